@@ -1,0 +1,80 @@
+"""Scoring, within a task, the smaller forests that one fitted forest contains.
+
+A tree is grown from the top, and no split depends on what comes below it. Cutting a deep tree off
+at some depth, or at nodes with few examples, thus leaves the tree that those limits would have
+grown. And the first trees of a forest are a forest too.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+
+
+class Tree:
+    """A fitted tree, from the rows that MLlib stores for its nodes. Node 0 is the root."""
+
+    def __init__(self, nodes: pd.DataFrame):
+        nodes = nodes.sort_values("node")
+        self.left, self.right = nodes["left"].to_numpy(), nodes["right"].to_numpy()
+        self.feature, self.threshold = nodes["feature"].to_numpy(), nodes["threshold"].to_numpy()
+        examples = np.stack(nodes["examples"])
+        self.size = examples.sum(axis=1)
+        self.majority = examples.argmax(axis=1)
+        self.shares = examples / np.maximum(self.size, 1)[:, None]
+
+        self.forks_by_depth = []
+        level = np.array([0])
+        while (forks := level[self.left[level] >= 0]).size:
+            self.forks_by_depth.append(forks)
+            level = np.concatenate([self.left[forks], self.right[forks]])
+
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        """The leaf that each point reaches in the uncut tree."""
+        node = np.zeros(len(points), dtype=int)
+        for _ in self.forks_by_depth:
+            goes_left = points[np.arange(len(points)), self.feature[node]] <= self.threshold[node]
+            child = np.where(goes_left, self.left[node], self.right[node])
+            node = np.where(child >= 0, child, node)
+        return node
+
+    def cut(self, max_depth: int, min_split: int) -> np.ndarray:
+        """For each node, the node at which the way to it ends once the tree is cut."""
+        ends = self.left < 0
+        for depth, forks in reversed(list(enumerate(self.forks_by_depth))):
+            left, right = self.left[forks], self.right[forks]
+            # MLlib also merges two leaves that predict the same class.
+            alike = ends[left] & ends[right] & (self.majority[left] == self.majority[right])
+            ends[forks] = (depth >= max_depth) | (self.size[forks] < min_split) | alike
+
+        end_of = np.arange(len(ends))
+        for forks in self.forks_by_depth:
+            ended = forks[ends[end_of[forks]]]
+            end_of[self.left[ended]] = end_of[self.right[ended]] = end_of[ended]
+        return end_of
+
+
+def accuracies(
+    nodes: pd.DataFrame,
+    cells: pd.DataFrame,
+    sizes: Sequence[int],
+    cuts: Sequence[tuple[int, int]],
+) -> pd.DataFrame:
+    """The accuracy of the first `sizes` trees under each cut (max_depth, min_split).
+
+    `cells` are validation examples with a `point`, a `label` and a `weight`.
+    """
+    points = np.stack(cells["point"])
+    votes = dict.fromkeys(cuts, 0.0)
+    results = []
+    for n_trees, (_, tree_nodes) in enumerate(nodes.groupby("tree"), start=1):
+        tree = Tree(tree_nodes)
+        leaves = tree.leaves(points)
+        for cut in cuts:
+            votes[cut] = votes[cut] + tree.shares[tree.cut(*cut)[leaves]]
+            if n_trees in sizes:
+                correct = votes[cut].argmax(axis=1) == cells["label"]
+                results.append((n_trees, *cut, np.average(correct, weights=cells["weight"])))
+    return pd.DataFrame(results, columns=["num_trees", "max_depth", "min_split", "accuracy"])
