@@ -2,12 +2,13 @@
 
 Spark's CSV reader repairs broken quoting, assigns fields by position, and casts leniently. A load
 that must account for every line needs the opposite, so these expressions check first.
+
+A `field` is given as SQL: a column name, or an expression such as `fields[0]`. Writing these
+expressions as SQL too builds the plan of a wide table several times faster than the Column API.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,20 +20,20 @@ _FIELD = rf'(?:"{_IN_QUOTES}"|{_BARE})'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _NEXT_FIELD = rf'\G"?((?<="){_IN_QUOTES}|{_BARE})"?,'
 
-# How the source system writes values.
+# How the source system writes values. No double has a longer exponent than three digits, and
+# rescaling a number such as 1E-99999999 to a decimal would stall its task.
 _INTEGER = r"[+-]?[0-9]++"
-_FRACTION = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"[eE][+-]?[0-9]++"
-_NUMBER = rf"{_FRACTION}(?:{_EXPONENT})?"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,3})?"
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 _FORMATS = {
-    T.IntegerType(): _INTEGER,
-    T.LongType(): _INTEGER,
-    T.DoubleType(): _NUMBER,
-    T.DateType(): _DATE,
-    T.TimestampNTZType(): _TIMESTAMP,
+    T.IntegerType: _INTEGER,
+    T.LongType: _INTEGER,
+    T.DoubleType: _NUMBER,
+    T.DecimalType: _NUMBER,
+    T.DateType: _DATE,
+    T.TimestampNTZType: _TIMESTAMP,
 }
 
 # The types that inference chooses from, narrowest first. Each has one bit in a set of types.
@@ -47,70 +48,49 @@ INFERRED_TYPES = {
 _TYPE_BITS = {name: 1 << index for index, name in enumerate(INFERRED_TYPES)}
 
 
-def _reads(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
-
-
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """The fields of a record without their outer quotes; null if the quoting is broken.
 
-    Quotes inside a field are still doubled: see `unescape`.
+    Quotes inside a field stay doubled until its value is read.
     """
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        _reads(line, _RECORD), quoted_fields
-    )
+    return F.expr(_fields(line))
 
 
-def unescape(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+def split_names(header: str) -> Column:
+    """The names in a header, with null for an empty one; null if the quoting is broken."""
+    return F.expr(f"transform({_fields(header)}, name -> {_text('name')})")
 
 
-def typed_value(field: Column, data_type: T.DataType) -> Column:
+def typed_value(field: str, data_type: T.DataType) -> Column:
     """The value of a field; null if it is empty, in another format, or out of the type's range."""
-    if isinstance(data_type, T.StringType):
-        return unescape(field)
-    if isinstance(data_type, T.DecimalType):
-        return _decimal_value(field, data_type)
-    if data_type not in _FORMATS:
-        raise ValueError(f"CSV fields cannot be read as {data_type.simpleString()}")
-    return F.when(_reads(field, _FORMATS[data_type]), field.try_cast(data_type))
+    return F.expr(_checked_value(field, data_type))
 
 
-def fitting_value(field: Column, data_type: T.DataType) -> Column:
+def fitting_value(field: str, data_type: T.DataType) -> Column:
     """The value of a field under a type that was inferred from it, and so needs no check."""
-    return unescape(field) if isinstance(data_type, T.StringType) else field.try_cast(data_type)
-
+    return F.expr(_value(field, data_type))
 
-def _decimal_value(field: Column, data_type: T.DecimalType) -> Column:
-    # Rescaling a number such as 1E-99999999 would stall its task, so the size is looked at first.
-    size = F.abs(field.try_cast("double"))
-    value = field.try_cast(data_type)
-    from_exponent = F.when(size < 1e-40, F.lit(0).cast(data_type)).when(size < 1e40, value)
-    return F.when(_reads(field, _FRACTION), value).when(_reads(field, _NUMBER), from_exponent)
 
-
-def _type_set(names: Sequence[str]) -> int:
-    return sum(_TYPE_BITS[name] for name in (*names, "string"))
-
-
-def fitting_types(field: Column) -> Column:
-    """The inferred types that can hold a non-empty field, as a set of bits.
+def fitting_types(field: str) -> Column:
+    """The inferred types that can hold a field, as a set of bits; null for an empty field.
 
     `bit_and` over a column leaves the types that hold all its values.
     """
-    integer = (
-        F.when(field.try_cast("int").isNotNull(), _type_set(["int", "bigint", "double"]))
-        .when(field.try_cast("bigint").isNotNull(), _type_set(["bigint", "double"]))
-        .otherwise(_type_set(["double"]))
-    )
-    return (
-        F.when(_reads(field, _INTEGER), integer)
-        .when(_reads(field, _NUMBER), _type_set(["double"]))
-        .when(typed_value(field, T.DateType()).isNotNull(), _type_set(["date", "timestamp"]))
-        .when(typed_value(field, T.TimestampNTZType()).isNotNull(), _type_set(["timestamp"]))
-        .otherwise(_type_set([]))
+
+    def is_a(type_name: str) -> str:
+        return f"{_checked_value(field, INFERRED_TYPES[type_name])} IS NOT NULL"
+
+    return F.expr(
+        f"""
+        CASE WHEN {_reads(field, _INTEGER)} THEN
+            CASE WHEN try_cast({field} AS int) IS NOT NULL THEN {_bits("int", "bigint", "double")}
+                 WHEN try_cast({field} AS bigint) IS NOT NULL THEN {_bits("bigint", "double")}
+                 ELSE {_bits("double")} END
+             WHEN {_reads(field, _NUMBER)} THEN {_bits("double")}
+             WHEN {is_a("date")} THEN {_bits("date", "timestamp")}
+             WHEN {is_a("timestamp")} THEN {_bits("timestamp")}
+             WHEN {field} != '' THEN {_bits()} END
+        """
     )
 
 
@@ -118,3 +98,38 @@ def narrowest_type(type_set: Column) -> Column:
     """The name of the narrowest type in a set; 'string' for a column without values."""
     named = (F.when(type_set.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items())
     return F.coalesce(*named, F.lit("string"))
+
+
+def _reads(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
+
+def _fields(line: str) -> str:
+    return f"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {_reads(line, _RECORD)} THEN regexp_extract_all({line} || ',', r'{_NEXT_FIELD}')
+        END
+    """
+
+
+def _text(field: str) -> str:
+    return f"""if({field} != '', replace({field}, '""', '"'), NULL)"""
+
+
+def _value(field: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StringType):
+        return _text(field)
+    return f"try_cast({field} AS {data_type.simpleString()})"
+
+
+def _checked_value(field: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StringType):
+        return _text(field)
+    if type(data_type) not in _FORMATS:
+        raise ValueError(f"CSV fields cannot be read as {data_type.simpleString()}")
+    return f"if({_reads(field, _FORMATS[type(data_type)])}, {_value(field, data_type)}, NULL)"
+
+
+def _bits(*type_names: str) -> int:
+    """The set of some types and of 'string', which holds any value."""
+    return sum(_TYPE_BITS[name] for name in (*type_names, "string"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 import re
+import string
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -38,7 +39,11 @@ def snake_case(name: Column) -> Column:
             .otherwise(character)
         )
 
-    return F.array_join(F.transform(F.split(name, ""), convert), "")
+    # Going letter by letter through Unicode's case tables is slow, and few names need it.
+    any_alphabet = F.array_join(F.transform(F.split(name, ""), convert), "")
+    separated = F.regexp_replace(name, r"(?!\A)(?=[A-Z])", "_")
+    ascii_only = F.translate(separated, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(name) == F.length(name), ascii_only).otherwise(any_alphabet)
 
 
 def snake_case_name(name: str, keep_acronyms: bool = False) -> str:

@@ -11,14 +11,20 @@ from pyspark.ml.classification import (
 
 from salesmart.ml.examples import SEED
 
+SHALLOW_DEPTH = 5
+
 
 def random_forest(
     num_trees: int = 100, max_depth: int = 5, seed: int = SEED
 ) -> RandomForestClassifier:
     """A forest whose trees split by Gini impurity."""
-    return RandomForestClassifier(
+    forest = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, impurity="gini", seed=seed
     )
+    if max_depth > SHALLOW_DEPTH:
+        # Remembering each row's node spares sending all trees to the executors at every level.
+        forest.setParams(cacheNodeIds=True, checkpointInterval=2)
+    return forest
 
 
 def logistic_regression(max_iter: int = 100) -> LogisticRegression:

@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from salesmart.operators.aggregates import count_rows
-from salesmart.operators.frames import materialize
 from salesmart.schema import CATEGORY_NAME, LINE_REVISION, ORDER_LINE
 from salesmart.star import Star
 
@@ -58,13 +56,18 @@ def example_counts(star: Star) -> DataFrame:
     )
 
 
-def category_counts(examples: DataFrame) -> dict[str, int]:
-    """The number of examples per category, in the order of labels: commonest first, then by name."""
-    counts = count_rows(examples, ["category"]).orderBy(F.desc("n_rows"), "category")
-    rows = counts.take(MAX_CATEGORIES + 1)
+def summarize_categories(examples: DataFrame, *aggregates: Column) -> list[Row]:
+    """Each `category` with `n_examples` and `aggregates`: the commonest first, then by name."""
+    summary = examples.groupBy("category").agg(F.count("*").alias("n_examples"), *aggregates)
+    rows = summary.orderBy(F.desc("n_examples"), "category").take(MAX_CATEGORIES + 1)
     if len(rows) > MAX_CATEGORIES:
         raise ValueError(f"there are more than {MAX_CATEGORIES} categories to tell apart")
-    return dict(rows)
+    return rows
+
+
+def category_counts(examples: DataFrame) -> dict[str, int]:
+    """The number of examples per category, in the order of the labels."""
+    return dict(summarize_categories(examples))
 
 
 def label(categories: Sequence[str]) -> Column:
@@ -92,8 +95,7 @@ def fold_number(n_folds: int, seed: int = SEED) -> Column:
     return (F.floor(_lot(seed) / 100) % n_folds).cast("int")
 
 
-def split(examples: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> Split:
-    """Split examples for training and testing. They are stored, so that their joins run once."""
-    stored = materialize(examples.withColumn("held_out", is_held_out(train_percent, seed)))
-    held_out = F.col("held_out")
-    return Split(*(stored.where(side).drop("held_out") for side in (~held_out, held_out)))
+def split(star: Star, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> Split:
+    """The usable examples for training and for testing. The sales are split before any join."""
+    held_out = is_held_out(train_percent, seed)
+    return Split(usable_examples(star.where(~held_out)), usable_examples(star.where(held_out)))

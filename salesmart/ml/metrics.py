@@ -1,4 +1,4 @@
-"""Judging predictions. The rows are counted once, and all figures come from these few counts."""
+"""Measuring predictions. The rows are counted once, and all figures come from these counts."""
 
 from __future__ import annotations
 

@@ -88,7 +88,8 @@ def predict_next_category(histories: DataFrame) -> DataFrame:
 
 def _history_without_one_order() -> Column:
     """The row's `history`, less one order of the row's `category`."""
-    return F.transform_values("history", lambda name, n: n - (name == F.col("category")).cast("int"))
+    category = F.col("category")
+    return F.transform_values("history", lambda name, n: n - (name == category).cast("int"))
 
 
 def _with_features(rows: DataFrame, categories: Sequence[str]) -> DataFrame:

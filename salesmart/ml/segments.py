@@ -30,8 +30,8 @@ def with_segments(
         F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value))
         for value in coordinates
     ]
-    n_rows, *spreads = rows.agg(F.count("*"), *figures).first()
-    if not n_rows:
+    spreads = rows.agg(*figures).first()
+    if not any(varies for _, _, varies in spreads):
         return rows.withColumn("segment", F.lit(0))
     standardised = [
         (value - mean) / deviation if varies else F.lit(0.0)

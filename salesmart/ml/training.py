@@ -13,15 +13,15 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, NaiveBayes
 from pyspark.ml.feature import Bucketizer, QuantileDiscretizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.ml.examples import FEATURES, category_counts, label
+from salesmart.ml.examples import FEATURES, label, summarize_categories
 from salesmart.ml.model import CategoryModel
 from salesmart.operators.aggregates import count_rows
-from salesmart.operators.frames import materialize
+from salesmart.operators.frames import materialize, small_frame
 from salesmart.session import map_concurrently
 
 # As many as MLlib's trees use by default.
@@ -29,13 +29,19 @@ BINS_PER_FEATURE = 32
 
 
 class TrainingSet:
-    """Examples with a `category` and non-null features, prepared once for any number of fits."""
+    """Examples with a `category` and non-null features, prepared once for any number of fits.
 
-    def __init__(self, examples: DataFrame, features: Sequence[str] = FEATURES):
-        self.counts = category_counts(examples)
-        if not self.counts:
+    The examples are stored first, so that the joins behind them run once. That is a waste if only
+    a classifier that `learns_from_sums` is fitted, and `store=False` leaves it out.
+    """
+
+    def __init__(self, examples: DataFrame, features: Sequence[str] = FEATURES, store: bool = True):
+        examples = materialize(examples) if store else examples
+        self._means = summarize_categories(examples, *map(F.avg, features))
+        if not self._means:
             raise ValueError("there are no usable examples to learn from")
         self.spark = examples.sparkSession
+        self.counts = {row.category: row.n_examples for row in self._means}
         self.categories = list(self.counts)
         self.size = sum(self.counts.values())
         self.features = list(features)
@@ -55,7 +61,8 @@ class TrainingSet:
         # Without the binning's metadata, trees take the bins as ordered and not as categories.
         bins = [F.col(name).alias(name, metadata={"ml_attr": {}}) for name in self.bins]
         binned = self.binning.transform(self.examples).select(*keys, *bins, "label")
-        return materialize(count_rows(binned, binned.columns, "weight"))
+        cells = count_rows(binned, binned.columns, "weight")
+        return materialize(cells.sortWithinPartitions(*binned.columns))
 
     def fit(self, classifier: Estimator, cells: DataFrame | None = None) -> CategoryModel:
         """Fit a probabilistic classifier. Trees use `cells`, if these are counted already."""
@@ -68,9 +75,7 @@ class TrainingSet:
                 models = [self.fit_cells(classifier, cells)]
             stages = [self.binning, vector_of(self.bins), *models]
         else:
-            assembler = vector_of(self.features)
-            model = _configured(classifier, "scores").fit(assembler.transform(self.examples))
-            stages = [assembler, model]
+            stages = [vector_of(self.features), self._fit_unbinned(classifier)]
         return CategoryModel(
             PipelineModel(stages),
             self.features,
@@ -91,6 +96,21 @@ class TrainingSet:
 
         return map_concurrently(self.spark, against_the_rest, range(len(self.categories)))
 
+    def _fit_unbinned(self, classifier: Estimator) -> Transformer:
+        classifier, rows = _configured(classifier, "scores"), self.examples
+        if learns_from_sums(classifier):
+            # A category's mean example, weighted by their number, has the same sums as they have.
+            columns = ", ".join(f"`{feature}` double" for feature in self.features)
+            means = small_frame(self.spark, self._means, f"category string, n bigint, {columns}")
+            rows = means.select("*", label(self.categories))
+            classifier.setWeightCol("n")
+        return classifier.fit(vector_of(self.features).transform(rows))
+
+
+def learns_from_sums(classifier: Estimator) -> bool:
+    """Whether a classifier needs no more than the count and the feature sums of each category."""
+    return isinstance(classifier, NaiveBayes) and classifier.getModelType() == "multinomial"
+
 
 def vector_of(columns: Sequence[str]) -> VectorAssembler:
     """Packs some columns, in order and unscaled, into MLlib's `features` vector."""

@@ -30,6 +30,28 @@ def count_copies(df: DataFrame) -> DataFrame:
     return count_rows(df, df.columns, "n_copies")
 
 
+def cube_with_distinct_count(
+    df: DataFrame, keys: Sequence[str], measures: Sequence[str], member: str, name: str
+) -> DataFrame:
+    """Sums, and the number of distinct non-null `member` values, for every subset of `keys`.
+
+    `rolled_up` has a bit for each key that is left out, the highest for the first. A plain cube
+    multiplies the rows by the number of subsets and then shuffles them. Here they are shuffled
+    first, by member, so `df` should hold just one row per member and combination of keys.
+    """
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(keys) - 1)))
+    kept = {
+        key: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(key))
+        for bit, key in enumerate(reversed(keys))
+    }
+    cells = df.repartition(member).withColumn("rolled_up", subsets).withColumns(kept)
+    return (
+        totals(cells, [member, "rolled_up", *keys], measures)
+        .groupBy("rolled_up", *keys)
+        .agg(F.count(member).alias(name), *(F.sum(measure).alias(measure) for measure in measures))
+    )
+
+
 def greatest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str | Column]) -> DataFrame:
     """For each key, the whole row that comes last when sorted by `by`."""
     return _one_per_key(df, keys, by, F.max_by)

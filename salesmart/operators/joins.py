@@ -39,7 +39,7 @@ def measured(df: DataFrame) -> DataFrame:
     Spark assumes that filters and aggregates keep all rows, and would shuffle the large side of
     the join before it learns better. Storing the derived side first reveals its size in time.
     """
-    return df if is_broadcastable(df) else materialize(df)
+    return df if is_broadcastable(df) else materialize(df.hint("rebalance"))
 
 
 def lookup(
@@ -89,7 +89,7 @@ def balanced_lookup(
 
 
 def busiest_keys(rows: DataFrame, key: str, n: int) -> list:
-    """The `n` most frequent non-null values of `key`, judged from a sample of a large table.
+    """The `n` most frequent non-null values of `key`, going by a sample of a large table.
 
     The answer only decides how a join is partitioned, never which rows it returns.
     """

@@ -43,19 +43,21 @@ def quantile_estimates(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """One row per group and column: its exact count `n`, and a value near each named quantile."""
-    sketches = [
-        F.kll_sketch_agg_double(F.col(name).cast("double"), KLL_K).alias(name) for name in columns
-    ]
-    partial = _shards(df, keys).agg(*sketches)
-    merged = {name: {"sketch": F.kll_merge_agg_double(name, KLL_K)} for name in columns}
+    sketches = {
+        name: {"sketch": F.kll_sketch_agg_double(F.col(name).cast("double"), KLL_K)}
+        for name in columns
+    }
+    merged = (
+        per_column(_shards(df, keys), sketches)
+        .groupBy(*keys, "column_name")
+        .agg(F.kll_merge_agg_double("sketch", KLL_K).alias("sketch"))
+    )
     n = F.kll_sketch_get_n_double("sketch")
     estimates = [
         F.when(n > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share))).alias(name)
         for name, share in quantiles.items()
     ]
-    return per_column(partial.groupBy(*keys), merged).select(
-        *keys, "column_name", n.alias("n"), *estimates
-    )
+    return merged.select(*keys, "column_name", n.alias("n"), *estimates)
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -65,23 +67,17 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> Data
     `n_rows` is off by at most a twentieth of that share of `total_rows`.
     """
     # A frequent-items sketch with m counters overcounts by less than 3.5 / m of all rows.
-    counters = F.lit(math.ceil(20 * 3.5 / share))
-    threshold = 0.75 * share
-    most = F.lit(math.ceil(2 / share))
-
-    def leaders(name: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(name), counters)
-        return F.call_function("approx_top_k_estimate", merged, most)
-
-    sketches = [
-        F.call_function("approx_top_k_accumulate", F.col(name), counters).alias(name)
+    counters = math.ceil(20 * 3.5 / share)
+    sketches = {
+        name: {"sketch": F.expr(f"approx_top_k_accumulate({name}, {counters})"), "n": F.count("*")}
         for name in columns
-    ]
-    partial = _shards(df, []).agg(F.count("*").alias("_rows"), *sketches)
-    figures = {name: {"leaders": leaders(name), "total_rows": F.sum("_rows")} for name in columns}
+    }
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / share)})")
     return (
-        per_column(partial.groupBy(), figures)
+        per_column(_shards(df, []), sketches)
+        .groupBy("column_name")
+        .agg(leaders.alias("leaders"), F.sum("n").alias("total_rows"))
         .select("column_name", F.inline("leaders").alias("key_value", "n_rows"), "total_rows")
-        .where(F.col("key_value").isNotNull())
-        .where(F.col("n_rows") >= threshold * F.col("total_rows"))
+        .where(F.isnotnull("key_value") & (F.col("n_rows") >= 0.75 * share * F.col("total_rows")))
     )

@@ -1,6 +1,6 @@
 """Predicting a sale's product category from its quantity, amount and freight.
 
-All jobs learn from the same four fifths of the usable sales and are judged on the other fifth.
+All jobs learn from the same four fifths of the usable sales and are measured on the other fifth.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.measures import ratio
 from salesmart.ml import classifiers, metrics
 from salesmart.ml.comparison import METRICS_SCHEMA, Comparison, evaluate, standard_classifiers
-from salesmart.ml.examples import FEATURES, example_counts, split, usable_examples
+from salesmart.ml.examples import FEATURES, example_counts, split
 from salesmart.ml.model import CategoryModel
-from salesmart.ml.training import TrainingSet
+from salesmart.ml.training import TrainingSet, learns_from_sums
 from salesmart.ml.tuning import ForestGrid, Tuning, tune_forest
 from salesmart.operators.frames import small_frame
 from salesmart.schema import LINE_REVISION
@@ -30,15 +30,15 @@ FULL_GRID = ForestGrid(SIZE_GRID.num_trees, SIZE_GRID.max_depth, min_split=(2, 5
 CONVERGENCE_ITERATIONS = 2000
 
 
-def training_and_test(star: Star) -> tuple[TrainingSet, DataFrame]:
+def training_and_test(star: Star, store: bool = True) -> tuple[TrainingSet, DataFrame]:
     """The usable sales of a star, split into a training set and held-out examples."""
-    train, test = split(usable_examples(star))
-    return TrainingSet(train), test
+    train, test = split(star)
+    return TrainingSet(train, store=store), test
 
 
 def held_out_predictions(star: Star, classifier: Estimator) -> DataFrame:
     """Train any classifier, and give each held-out example its prediction and probability."""
-    training, test = training_and_test(star)
+    training, test = training_and_test(star, store=not learns_from_sums(classifier))
     return training.fit(classifier).score(test).drop(*FEATURES)
 
 
@@ -244,6 +244,6 @@ def batch_score(
 
 def store_naive_bayes(star: Star, path: str) -> str:
     """Train naive Bayes on the training examples, store it at `path`, and return that path."""
-    training, _ = training_and_test(star)
+    training, _ = training_and_test(star, store=False)
     training.fit(classifiers.naive_bayes()).save(training.spark, path)
     return path

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import percent, ratio
-from salesmart.operators.aggregates import count_rows, totals
+from salesmart.operators.aggregates import count_rows, cube_with_distinct_count, totals
 from salesmart.operators.frames import as_doubles, materialize
 from salesmart.operators.joins import lookup, measured
 from salesmart.operators.sequences import holds_median, running_totals, with_previous
@@ -103,15 +103,9 @@ def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = [_CUSTOMER, TERRITORY_GROUP, CATEGORY_NAME]
     by_customer = totals(star.sales_with(*keys), keys, measures)
     segment = [TERRITORY_GROUP, OCCUPATION, CATEGORY_NAME]
-    cube = (
-        star.attach_customers(by_customer, OCCUPATION, measures=list(measures))
-        .cube(*segment)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct(_CUSTOMER).alias("n_customers"),
-            F.sum("total_sales").alias("total_sales"),
-        )
+    with_occupation = star.attach_customers(by_customer, OCCUPATION, measures=list(measures))
+    cube = cube_with_distinct_count(
+        with_occupation, segment, list(measures), _CUSTOMER, "n_customers"
     )
     return as_doubles(cube.select("rolled_up", *segment, "n_rows", "n_customers", "total_sales"))
 

@@ -57,4 +57,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each feature per category and, under a null category, over all examples."""
     examples = usable_examples(open_star(spark, data_dir))
-    return profile(examples.rollup("category"), FEATURES, "feature")
+    twice = examples.withColumn("category", F.explode(F.array("category", F.lit(None))))
+    # A row of nulls adds to no figure, but gives the overall rows even without examples.
+    rows = twice.unionByName(spark.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    return profile(rows.groupBy("category"), FEATURES, "feature")

@@ -38,7 +38,8 @@ def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def load_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every delivered dataset into a table with inferred types, and account for its lines.
 
-    The table set `catalog` holds `dataset_<name>` for each dataset, and `malformed_lines`.
+    The table set `catalog` holds `dataset_<name>` for each dataset, the `malformed_lines`, and the
+    `line_account` that is returned.
     """
     delivery = open_delivery(spark, data_dir)
     profile = materialize(delivery.field_profile())
@@ -64,7 +65,7 @@ def _schemas(columns: DataFrame) -> dict[str, T.StructType]:
 def _line_account(
     delivery: Delivery, profile: DataFrame, schemas: dict[str, T.StructType]
 ) -> DataFrame:
-    by_width = profile.where(F.coalesce("position", F.lit(0)) == 0).select(*FILE, "width", "n_lines")
+    by_width = profile.where(F.col("position") == 0).select(*FILE, "width", "n_lines")
     well_formed = lookup(delivery.headers(), by_width, [*FILE, "width"], "inner")
     per_file = lookup(
         delivery.files(), well_formed.select(*FILE, F.col("n_lines").alias("n_rows")), FILE

@@ -4,7 +4,7 @@ from salesmart.schema import LINKS, SALES, STAR_TABLES, TableSpec, key_columns
 from salesmart.sources.delivery import delivered_columns
 
 _INTEGER = "[+-]?[0-9]+"
-_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?0*[0-9]{1,3})?"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = _DATE + " ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}"
 _FORMATS = {

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import names_where
-from salesmart.operators.aggregates import count_copies, greatest_per_key, least_per_key, totals
+from salesmart.operators.aggregates import (
+    count_copies,
+    count_rows,
+    greatest_per_key,
+    least_per_key,
+    totals,
+)
 from salesmart.operators.frames import as_doubles, materialize
 from salesmart.operators.joins import balanced_lookup, lookup
 from salesmart.operators.merge import newer_versions, replace_rows
@@ -116,9 +122,11 @@ def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     stored = table.ensure(lambda: open_star(spark, data_dir)[CUSTOMERS])
     lines = _stage(open_delivery(spark, data_dir), CUSTOMERS, key, output)
 
-    known = balanced_lookup(stored.select(*key), lines, key, "left_semi").distinct()
-    winners = lookup(greatest_per_key(lines, key, ARRIVAL), known.withColumn("known", F.lit(1)), key)
-    changes = winners.select(*stored.columns, _action(F.col("known").isNotNull()))
+    winners = greatest_per_key(lines, key, ARRIVAL)
+    concerned = balanced_lookup(stored.select(*key), winners.select(*key), key, "left_semi")
+    changes = lookup(winners, count_rows(concerned, key, "n_stored"), key).select(
+        *stored.columns, _action(F.isnotnull("n_stored"))
+    )
     return _merge(table, stored, changes)
 
 

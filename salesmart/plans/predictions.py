@@ -29,7 +29,7 @@ def future_purchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     years = sorted(row[0] for row in examples.select(year).distinct().collect())
 
     def test_on(test_year: int) -> tuple:
-        training = TrainingSet(examples.where(year < test_year))
+        training = TrainingSet(examples.where(year < test_year), store=False)
         predictions = training.fit(random_forest()).score(examples.where(year == test_year))
         guesses = (F.lit(training.categories[0]), F.col("predicted_category"))
         hit_rates = [F.avg((F.col("category") == guess).cast("int")) for guess in guesses]
@@ -65,7 +65,7 @@ def suggest_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.col(feature).cast("double") for feature in FEATURES),
         )
     )
-    model = TrainingSet(sales.where(F.isnotnull("category"))).fit(random_forest())
+    model = TrainingSet(sales.where(F.isnotnull("category")), store=False).fit(random_forest())
     votes = count_rows(model.score(sales), ["product_key", "category", "predicted_category"], "n")
     most_votes = F.struct(-F.col("n"), "predicted_category")
     return (

@@ -54,21 +54,21 @@ def _is_data_line() -> Column:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", csv_fields.split_fields(F.col("line_text")))
+    return lines.withColumn("fields", csv_fields.split_fields("line_text"))
 
 
-def _field(index: int) -> Column:
+def _field(index: int) -> str:
     """In lines from `Delivery._split`, the field of the `index`-th column asked for."""
-    return F.get("fields", F.col("positions")[index])
+    return f"get(fields, positions[{index}])"
 
 
-def _types_of_all(field: Column) -> Column:
-    return F.bit_and(F.when(field != "", csv_fields.fitting_types(field)))
+def _types_of_all(field: str) -> Column:
+    return F.bit_and(csv_fields.fitting_types(field))
 
 
 def _computed_once(*columns: Column) -> Column:
     # Spark moves a filter below a projection by pasting in the projected expressions, which would
-    # parse a line once for each of its fields. It does not move a filter below a generator.
+    # parse each line many times over. It does not move a filter below a generator.
     return F.inline(F.array(F.struct(*columns)))
 
 
@@ -88,15 +88,15 @@ class Delivery:
 
     def headers(self) -> DataFrame:
         """One row per header: its `width`, its `names` as written and as snake-case `columns`."""
-        names = F.transform(csv_fields.split_fields(F.col("line_text")), csv_fields.unescape)
+        names = csv_fields.split_names("line_text").alias("names")
         first_lines = self.lines.where((F.col("line_number") == 1) & (F.col("line_text") != ""))
-        return first_lines.select(*FILE, names.alias("names")).withColumns(
+        return first_lines.select(*FILE, _computed_once(names)).withColumns(
             {"width": F.array_size("names"), "columns": F.transform("names", snake_case)}
         )
 
     def header_columns(self) -> DataFrame:
         """One row per non-empty name in a header, with its `position`, counted from 0."""
-        named = F.posexplode("columns").alias("position", "column_name")
+        named = F.posexplode_outer("columns").alias("position", "column_name")
         return (
             self.headers()
             .select("*", named)
@@ -124,7 +124,7 @@ class Delivery:
         return fields.groupBy(*FILE, "width", "position").agg(
             F.count("*").alias("n_lines"),
             F.count_if(F.col("field") != "").alias("n_values"),
-            _types_of_all(F.col("field")).alias("types"),
+            _types_of_all("field").alias("types"),
         )
 
     def inferred_columns(self, profile: DataFrame | None = None) -> DataFrame:
@@ -181,14 +181,14 @@ class Delivery:
         value.
         """
         columns = delivered_columns(table)
-        fields = {f"{name}_field": _field(index) for index, name in enumerate(columns)}
-        values, faults = {}, []
+        fields, values, faults = {}, {}, []
         for index, name in enumerate(columns):
-            field = F.col(f"{name}_field")
+            field = f"{name}_field"
+            fields[field] = F.expr(_field(index))
             values[name] = csv_fields.typed_value(field, table.schema[name].dataType)
-            place = F.struct(F.col("positions")[index].alias("position"), F.lit(name).alias("name"))
-            faults.append(F.when((field != "") & F.isnull(name), place))
-
+            faults.append(F.expr(f"if({name} IS NULL AND {field} != '', positions[{index}], NULL)"))
+        leftmost = F.array_position("positions", F.least(*faults)).cast("int") - 1
+        unfit = F.when(F.col("well_formed"), F.get(F.lit(columns), leftmost))
         reason = (
             F.when(~F.col("well_formed"), "malformed")
             .when(F.isnotnull("column_name"), "bad_value")
@@ -199,7 +199,7 @@ class Delivery:
             ._split(columns)
             .withColumns(fields)
             .withColumns(values)
-            .withColumn("column_name", F.when(F.col("well_formed"), F.least(*faults)["name"]))
+            .withColumn("column_name", unfit)
             .select("*", _computed_once(reason.alias("reason")))
             .select(
                 *ARRIVAL,

@@ -65,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
-    """Where a job stores its tables: the `chosen` folder, or else a new one in the shared folder."""
+    """Where a job stores its tables: the `chosen` folder, or a new one in the shared folder."""
     return chosen or f"{shared_folder(spark)}/salesmart/{job}-{uuid.uuid4().hex}"
 
 

@@ -88,7 +88,7 @@ class TableSet(Commits):
 
     @contextmanager
     def writer(self) -> Iterator[Callable[..., DataFrame]]:
-        """Give `write(name, rows, partition_by)`. Its tables replace the set when the block ends."""
+        """Give `write(name, rows, partition_by)`. Its tables replace the set after the block."""
         with self.commit() as folder:
 
             def write(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

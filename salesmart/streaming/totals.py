@@ -61,7 +61,7 @@ class TopProducts(StatefulStreamJob):
 
 
 class TerritoryDailySales(StreamJob):
-    """Keep revenue per day of ordering and territory group current. Late sales correct their day."""
+    """Keep revenue per day of ordering and territory group current, however late sales come."""
 
     def __init__(self, spark: SparkSession, output_dir: str, star: Star):
         super().__init__(spark, output_dir)
@@ -121,7 +121,7 @@ class RevisedCategorySales(StreamJob):
         rows = sales.withColumns(revenue_and_profit()).select(*ORDER_LINE, *self._VALUES)
         incoming = greatest_per_key(rows, ORDER_LINE, ["revision_number"])
         stored = self._stored_near(batch) if self.revisions.exists() else incoming.limit(0)
-        newer = newer_versions(stored.select(*rows.columns), incoming, ORDER_LINE, "revision_number")
+        newer = newer_versions(stored.select(rows.columns), incoming, ORDER_LINE, "revision_number")
         return newer.select("*", _order_range())
 
     def _stored_near(self, batch: DataFrame) -> DataFrame:
@@ -158,7 +158,8 @@ class QualityMonitor(StatefulStreamJob):
         """Every sale, and beside them a row marked `is_first` for each that is no copy."""
         sales = stream.withColumn("load_day", F.col("loaded_at").cast("date"))
         firsts = first_arrivals(sales.select(*LINE_REVISION, "load_day"))
-        return sales.select("load_day", *REQUIRED_COLUMNS, F.lit(False).alias("is_first")).unionByName(
+        arrivals = sales.select("load_day", *REQUIRED_COLUMNS, F.lit(False).alias("is_first"))
+        return arrivals.unionByName(
             firsts.select("load_day", F.lit(True).alias("is_first")), allowMissingColumns=True
         )
 
