@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,3 +55,10 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result is what the statement gives for the tables in `folder`."""
     assert_same_rows(result, run_sql(sql, folder))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
