@@ -48,6 +48,7 @@ class Comparison:
 
     def __init__(self, candidates: Mapping[str, Estimator], training: TrainingSet, test: DataFrame):
         self._training = training
+        test = materialize(test)
         results = map_concurrently(
             training.spark, lambda name: evaluate(training.fit(candidates[name]), test), candidates
         )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -79,6 +80,11 @@ def label(categories: Sequence[str]) -> Column:
     return position.alias("label", metadata=classes)
 
 
+def vector_of(columns: Sequence[str]) -> VectorAssembler:
+    """Packs some columns, in order and unscaled, into MLlib's `features` vector."""
+    return VectorAssembler(inputCols=list(columns), outputCol="features")
+
+
 def _lot(seed: int) -> Column:
     """A number drawn for each order line, the same on every run and for all rows of the line."""
     digest = F.md5(F.concat_ws("|", F.lit(seed), *ORDER_LINE))

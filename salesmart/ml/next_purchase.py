@@ -14,8 +14,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.ml.examples import category_counts, label
-from salesmart.ml.training import vector_of
+from salesmart.ml.examples import category_counts, label, vector_of
+from salesmart.operators.aggregates import totals
+from salesmart.operators.frames import materialize
 from salesmart.operators.joins import lookup
 from salesmart.schema import CATEGORY_NAME, CUSTOMERS, INCOME, OCCUPATION
 from salesmart.star import Star
@@ -23,6 +24,7 @@ from salesmart.star import Star
 # Occupations are free text. Hashing them needs no list of all spellings.
 OCCUPATION_SLOTS = 64
 PENALTY = 0.01
+TOLERANCE = 1e-4
 
 _CUSTOMER = "customer_key"
 _ORDER = "sales_order_number"
@@ -78,10 +80,15 @@ def predict_next_category(histories: DataFrame) -> DataFrame:
     if not categories:
         return histories.withColumn("predicted_category", F.lit(None).cast("string"))
 
-    regression = LogisticRegression(family="multinomial", regParam=PENALTY, weightCol="weight")
-    model = regression.fit(_with_features(examples, categories).select("*", label(categories)))
+    # Many customers look alike, and the regression reads its examples many times.
+    described = _described(examples, categories)
+    alike = totals(described, ["numbers", OCCUPATION, "category"], ["weight"])
+    regression = LogisticRegression(
+        family="multinomial", regParam=PENALTY, tol=TOLERANCE, weightCol="weight"
+    )
+    model = regression.fit(_vectorized(materialize(alike)).select("*", label(categories)))
     predicted = F.get(F.lit(categories), F.col("prediction").cast("int"))
-    return model.transform(_with_features(histories, categories)).select(
+    return model.transform(_vectorized(_described(histories, categories))).select(
         *histories.columns, predicted.alias("predicted_category")
     )
 
@@ -92,16 +99,18 @@ def _history_without_one_order() -> Column:
     return F.transform_values("history", lambda name, n: n - (name == category).cast("int"))
 
 
-def _with_features(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+def _described(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add `numbers`: the orders per category and the income, on logarithmic scales."""
     counts = [F.coalesce(F.try_element_at("history", F.lit(name)), F.lit(0)) for name in categories]
     has_income = F.coalesce(F.col(INCOME) > 0, F.lit(False))
-    numbers = F.array(
-        *map(F.log1p, counts),
-        has_income.cast("double"),
-        F.when(has_income, F.log(INCOME)).otherwise(0.0),
-    )
+    income = F.when(has_income, F.round(F.log(INCOME), 1)).otherwise(0.0)
+    numbers = F.array(*map(F.log1p, counts), has_income.cast("double"), income)
+    return rows.withColumn("numbers", numbers)
+
+
+def _vectorized(described: DataFrame) -> DataFrame:
     occupations = FeatureHasher(
         inputCols=[OCCUPATION], outputCol="occupation_slots", numFeatures=OCCUPATION_SLOTS
     )
-    parts = occupations.transform(rows.withColumn("numbers", array_to_vector(numbers)))
+    parts = occupations.transform(described.withColumn("numbers", array_to_vector("numbers")))
     return vector_of(["numbers", "occupation_slots"]).transform(parts)

@@ -4,7 +4,7 @@ MLlib's trees cut each feature into a few quantile bins and never look closer, y
 example again for each level of each group of trees. Here the examples are binned and counted
 first. Trees then learn from one weighted row per combination of bins and category, a table whose
 size has a bound that does not depend on the data. A forest draws its bootstrap samples from those
-rows.
+rows. Naive Bayes and the logistic regression likewise learn from weighted summaries.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, NaiveBayes
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer, VectorAssembler
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.ml.examples import FEATURES, label, summarize_categories
+from salesmart.ml.examples import FEATURES, label, summarize_categories, vector_of
 from salesmart.ml.model import CategoryModel
+from salesmart.ml.regression import fit_regression
 from salesmart.operators.aggregates import count_rows
 from salesmart.operators.frames import materialize, small_frame
 from salesmart.session import map_concurrently
@@ -98,6 +99,8 @@ class TrainingSet:
 
     def _fit_unbinned(self, classifier: Estimator) -> Transformer:
         classifier, rows = _configured(classifier, "scores"), self.examples
+        if _is_multinomial_regression(classifier) and len(self.categories) > 1:
+            return fit_regression(classifier, rows, self.features)
         if learns_from_sums(classifier):
             # A category's mean example, weighted by their number, has the same sums as they have.
             columns = ", ".join(f"`{feature}` double" for feature in self.features)
@@ -112,9 +115,8 @@ def learns_from_sums(classifier: Estimator) -> bool:
     return isinstance(classifier, NaiveBayes) and classifier.getModelType() == "multinomial"
 
 
-def vector_of(columns: Sequence[str]) -> VectorAssembler:
-    """Packs some columns, in order and unscaled, into MLlib's `features` vector."""
-    return VectorAssembler(inputCols=list(columns), outputCol="features")
+def _is_multinomial_regression(classifier: Estimator) -> bool:
+    return isinstance(classifier, LogisticRegression) and classifier.getFamily() == "multinomial"
 
 
 def _configured(classifier: Estimator, scores: str) -> Estimator:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from salesmart.functions.text import snake_case_name
 from salesmart.sources.files import scratch_folder
 
+# In bytes of stored data.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+_WORTH_A_TASK = 256 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planning assumes for `df`. No job is run."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a small table over the cores before work that is heavy per row.
+
+    Spark reads a few megabytes with one or two tasks. A table large enough to fill the cores is
+    returned as it is.
+    """
+    cores, size = scanned.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scanned)
+    n_tasks = min(cores, size // _WORTH_A_TASK)
+    n_splits = math.ceil(size / _SMALLEST_SPLIT)
+    return scanned.repartition(n_tasks) if n_tasks > 2 * n_splits else scanned
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, into a scratch table in the shared folder, and read it back.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.frames import materialize
+from salesmart.operators.frames import estimated_bytes, materialize
 from salesmart.session import shuffle_partitions
 
 MAX_SALTED_KEYS = 1000
@@ -22,11 +22,6 @@ _JOIN_TYPES = ("left", "inner", *_FILTERING_JOINS)
 _SALT = "_salt"
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark's join planning assumes for `df`. No job is run."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def is_broadcastable(df: DataFrame) -> bool:
     """Whether Spark will broadcast `df` of its own accord."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()
@@ -67,28 +62,41 @@ def balanced_lookup(
 ) -> DataFrame:
     """A `lookup` in which any share of the rows may have the same key, or none.
 
-    If the join needs a shuffle, the rows of each busy key are spread over all partitions and only
-    that key's dimension rows are copied to each. Busy values of the first key column are looked
-    for in `probe`, if that is a cheaper way to the keys than `rows`.
+    A large dimension is cut down to the keys in use if the rows are few, as in a batch of a stream.
+    If the join still needs a shuffle, the rows of each busy key are split over many partitions and
+    only that key's dimension rows are copied to each.
+
+    `probe` is a cheaper way to the first key column than `rows`, and must have all its values.
     """
-    if is_broadcastable(dimension):
-        return lookup(rows, dimension, on, how)
     keys = [on] if isinstance(on, str) else list(on)
+    if is_broadcastable(dimension):
+        return lookup(rows, dimension, keys, how)
+    used = (rows if probe is None else probe).select(keys[0])
+    if is_broadcastable(used):
+        dimension = measured(lookup(dimension, used.distinct(), keys[0], "left_semi"))
+        if is_broadcastable(dimension):
+            return lookup(rows, dimension, keys, how)
+    return _salted_lookup(rows, dimension, keys, how, used)
+
+
+def _salted_lookup(
+    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, used: DataFrame
+) -> DataFrame:
     key = F.col(keys[0])
     salts = shuffle_partitions(rows.sparkSession)
     # A key outside the 2 * salts busiest fills less than half of an average partition.
-    n_busy = min(2 * salts, MAX_SALTED_KEYS)
-    busy = key.isin(busiest_keys(rows if probe is None else probe, keys[0], n_busy))
+    busy = key.isin(_busiest_keys(used, keys[0], min(2 * salts, MAX_SALTED_KEYS)))
 
     # The input partition is the salt: unlike a hash of the row it also separates identical rows,
-    # and unlike a random number it is the same when a lost task is run again.
+    # and unlike a random number it is the same when a lost task is run again. A busy key thus
+    # stays as widely spread as it arrives.
     salt = F.when(busy | key.isNull(), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(busy, salts - 1).otherwise(0))
     copies = dimension.where(key.isNotNull()).withColumn(_SALT, F.explode(every_salt))
     return lookup(rows.withColumn(_SALT, salt), copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def busiest_keys(rows: DataFrame, key: str, n: int) -> list:
+def _busiest_keys(rows: DataFrame, key: str, n: int) -> list:
     """The `n` most frequent non-null values of `key`, going by a sample of a large table.
 
     The answer only decides how a join is partitioned, never which rows it returns.

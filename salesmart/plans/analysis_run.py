@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import profit, rounded_percent
@@ -99,13 +99,11 @@ class AnalysisRun:
         tables.replace(parsed, BY_OUTCOME)
 
     def _audit_delivery(self, tables: TableSet) -> None:
-        reports = {
-            "schemas": self._delivery.inferred_columns(),
-            "key_presence": loading.key_presence_report(self._delivery),
-            "key_types": loading.key_type_report(self._delivery),
-            "key_nulls": audits.key_null_report(self._star),
-        }
-        tables.replace(reports)
+        with tables.writer() as write:
+            schemas = write("schemas", self._delivery.inferred_columns())
+            write("key_presence", loading.key_presence_report(self._delivery))
+            write("key_types", loading.key_type_report(schemas))
+            write("key_nulls", audits.key_null_report(self._star))
 
     def _join(self, tables: TableSet) -> None:
         star = self._star
@@ -127,7 +125,7 @@ class AnalysisRun:
         tables.replace(classification.tuning_tables(*self._examples, self.grid, model_dir))
 
     def _summary(self) -> DataFrame:
-        def figure(step: str, table: str, column: str):
+        def figure(step: str, table: str, column: str) -> Column:
             return self.tables(step).read(table).select(column).scalar()
 
         amount = F.col("sales_amount")

@@ -5,7 +5,6 @@ All jobs learn from the same four fifths of the usable sales and are measured on
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,10 @@ from salesmart.ml import classifiers, metrics
 from salesmart.ml.comparison import METRICS_SCHEMA, Comparison, evaluate, standard_classifiers
 from salesmart.ml.examples import FEATURES, example_counts, split
 from salesmart.ml.model import CategoryModel
+from salesmart.ml.regression import log_loss, weights_of
 from salesmart.ml.training import TrainingSet, learns_from_sums
 from salesmart.ml.tuning import ForestGrid, Tuning, tune_forest
-from salesmart.operators.frames import small_frame
+from salesmart.operators.frames import on_all_cores, small_frame
 from salesmart.schema import LINE_REVISION
 from salesmart.sources.files import output_folder
 from salesmart.sources.tables import SnapshotTable, TableSet
@@ -116,20 +116,18 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression until it converges, and show each feature's pull per category.
 
-    Adding one number to a weight of all categories changes no probability, so each weight is
-    centred on 0. `log_loss` is the mean loss over the training examples.
+    Each weight is centred on 0 over the categories. `log_loss` is the mean loss over the training
+    examples.
     """
     training, _ = training_and_test(open_star(spark, data_dir))
     if len(training.categories) == 1:
-        weights, log_loss = [[0.0] * (1 + len(FEATURES))], 0.0
+        weights, loss = [[0.0] * (1 + len(FEATURES))], 0.0
     else:
         model = training.fit(classifiers.logistic_regression(CONVERGENCE_ITERATIONS)).classifier
-        matrix = np.column_stack([model.interceptVector, model.coefficientMatrix.toArray()])
-        weights = (matrix - matrix.mean(axis=0)).tolist()
-        log_loss = model.summary.objectiveHistory[-1]
+        weights, loss = weights_of(model).tolist(), log_loss(model, training.examples, FEATURES)
     return small_frame(
         spark,
-        [(*counted, *row, log_loss) for counted, row in zip(training.counts.items(), weights)],
+        [(*counted, *row, loss) for counted, row in zip(training.counts.items(), weights)],
         "category string, n_train bigint, intercept double, w_quantity double, w_sales double, "
         "w_freight double, log_loss double",
     )
@@ -237,7 +235,7 @@ def batch_score(
     star = open_star(spark, data_dir)
     output = output_folder(spark, "batch_score", output_dir)
     model = CategoryModel.load(spark, model_dir or store_naive_bayes(star, f"{output}/model"))
-    scored = model.score(star.sales.select(*LINE_REVISION, *model.features))
+    scored = model.score(on_all_cores(star.sales).select(*LINE_REVISION, *model.features))
     predictions = SnapshotTable(spark, f"{output}/predictions")
     return predictions.replace(scored.select(*LINE_REVISION, "predicted_category"))
 

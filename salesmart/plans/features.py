@@ -6,8 +6,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.ml.examples import FEATURES, category_counts, is_held_out, label, usable_examples
-from salesmart.ml.training import vector_of
+from salesmart.ml.examples import (
+    FEATURES,
+    category_counts,
+    is_held_out,
+    label,
+    usable_examples,
+    vector_of,
+)
 from salesmart.operators.aggregates import profile
 from salesmart.operators.frames import as_doubles, small_frame
 from salesmart.schema import CATEGORY_NAME, LINE_REVISION, TERRITORY_GROUP

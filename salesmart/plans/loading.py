@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.csv_fields import INFERRED_TYPES
-from salesmart.operators.frames import as_doubles, materialize, small_frame, union_all
+from salesmart.operators.frames import as_doubles, materialize, small_frame
 from salesmart.operators.joins import lookup
-from salesmart.operators.quarantine import BY_OUTCOME, accepted, quarantined
+from salesmart.operators.quarantine import BY_OUTCOME, accepted
 from salesmart.schema import LINKS, SALES, STAR_TABLES, TableSpec, key_columns
 from salesmart.sources.delivery import FILE, Delivery, delivered_columns, open_delivery
 from salesmart.sources.files import output_folder
@@ -30,7 +30,7 @@ def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Quarantine and list every line of the star datasets that cannot be loaded, and say why."""
     delivery = open_delivery(spark, data_dir)
     columns = ["file_id", "line_number", "dataset_name", "reason", "column_name", "line_text"]
-    faulty = union_all(quarantined(delivery.parse(table)).select(*columns) for table in STAR_TABLES)
+    faulty = delivery.rejects(STAR_TABLES).select(*columns)
     output = output_folder(spark, "csv_rejects", output_dir)
     return SnapshotTable(spark, f"{output}/rejected_lines").replace(faulty)
 
@@ -65,15 +65,16 @@ def _schemas(columns: DataFrame) -> dict[str, T.StructType]:
 def _line_account(
     delivery: Delivery, profile: DataFrame, schemas: dict[str, T.StructType]
 ) -> DataFrame:
-    by_width = profile.where(F.col("position") == 0).select(*FILE, "width", "n_lines")
-    well_formed = lookup(delivery.headers(), by_width, [*FILE, "width"], "inner")
-    per_file = lookup(
-        delivery.files(), well_formed.select(*FILE, F.col("n_lines").alias("n_rows")), FILE
-    ).fillna(0, "n_rows")
-    counts = per_file.groupBy("dataset_name").agg(
-        F.count("*").alias("n_files"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum(F.col("n_lines") - F.col("n_rows")).alias("n_malformed"),
+    """Count files and lines from the profile, without reading the text of the lines again."""
+    by_width = profile.where(F.coalesce("position", F.lit(0)) == 0)
+    headers = delivery.headers().select(*FILE, F.col("width").alias("header_width"))
+    every_file = delivery.lines.select(*FILE).distinct()
+    shapes = lookup(lookup(every_file, headers, FILE), by_width, FILE).fillna(0, "n_lines")
+    n_rows = F.sum(F.when(F.col("width") == F.col("header_width"), F.col("n_lines")).otherwise(0))
+    counts = shapes.groupBy("dataset_name").agg(
+        F.count_distinct("file_id").alias("n_files"),
+        n_rows.alias("n_rows"),
+        (F.sum("n_lines") - n_rows).alias("n_malformed"),
     )
     widths = small_frame(
         profile.sparkSession,
@@ -130,19 +131,21 @@ def key_presence_report(delivery: Delivery) -> DataFrame:
 
 def key_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the inferred types on the two sides of every join in the delivery."""
-    return key_type_report(open_delivery(spark, data_dir))
+    keys = sorted({key for table in STAR_TABLES for key in key_columns(table)})
+    return key_type_report(_star_datasets(open_delivery(spark, data_dir)).inferred_types(keys))
 
 
-def key_type_report(delivery: Delivery) -> DataFrame:
-    """One row per link. A key that is no number counts as text, and an absent one has no type."""
-    keys = sorted({key for table in STAR_TABLES for key in key_columns(table)})
+def key_type_report(types: DataFrame) -> DataFrame:
+    """One row per link, from the inferred `data_type` of each dataset's columns.
+
+    A key that is no number counts as text, and an absent one has no type.
+    """
     inferred = F.col("data_type")
     key_type = F.when(inferred.isin("int", "bigint", "double"), inferred).otherwise("string")
-    types = _star_datasets(delivery).inferred_types(keys).withColumn("data_type", key_type)
 
-    def type_of(table: TableSpec, key: str):
+    def type_of(table: TableSpec, key: str) -> Column:
         is_key = (F.col("dataset_name") == table.dataset) & (F.col("column_name") == key)
-        return F.max(F.when(is_key, inferred))
+        return F.max(F.when(is_key, key_type))
 
     links = [
         F.struct(

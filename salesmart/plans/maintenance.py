@@ -159,7 +159,10 @@ def monthly_summary_refresh(
     star = open_star(spark, data_dir)
     output = output_folder(spark, "monthly_summary_refresh", output_dir)
     summary = TotalsTable(spark, f"{output}/monthly_summary", MONTHLY_SUMMARY_KEYS)
-    years = star.sales.select(F.year("loaded_at")).distinct().collect()
+    pending = star.sales
+    for year in summary.applied_batches():
+        pending = pending.where(~_loaded_in(year))
+    years = pending.select(F.year("loaded_at")).distinct().collect()
     for year in sorted(row[0] for row in years):
         summary.add(year, partial(monthly_totals, star.where(_loaded_in(year))))
     return as_doubles(summary.read() if summary.exists() else monthly_totals(star))

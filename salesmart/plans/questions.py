@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import rounded_percent
@@ -188,7 +188,7 @@ def _by_income(report: DataFrame) -> DataFrame:
 def _as_report_rows(name: str, report: DataFrame) -> DataFrame:
     group, *others = report.columns
 
-    def if_shown(column: str):
+    def if_shown(column: str) -> Column:
         return F.col(column) if column in others else F.lit(None)
 
     return report.select(

@@ -10,7 +10,8 @@ Lines meet their header in a join, so a file is never gathered in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from salesmart.functions import csv_fields
 from salesmart.functions.text import snake_case
 from salesmart.operators.aggregates import per_column
+from salesmart.operators.frames import on_all_cores
 from salesmart.operators.joins import balanced_lookup, lookup, measured
 from salesmart.operators.quality import any_null
 from salesmart.operators.quarantine import outcome
@@ -35,6 +37,9 @@ FILE = ("file_id", "dataset_name")
 # The order in which lines were delivered.
 ARRIVAL = ("delivered_at", "file_id", "line_number")
 
+_IS_HEADER = "line_number = 1 AND line_text != ''"
+_IS_DATA = "line_number != 1 AND line_text != ''"
+
 
 def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     """The delivery in `<folder>/extract_lines.parquet`, or else in the CSV files of the folder."""
@@ -49,10 +54,6 @@ def delivered_columns(table: TableSpec) -> list[str]:
     return [column for column in table.columns if column != "loaded_at"]
 
 
-def _is_data_line() -> Column:
-    return (F.col("line_number") != 1) & (F.col("line_text") != "")
-
-
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", csv_fields.split_fields("line_text"))
 
@@ -75,22 +76,25 @@ def _computed_once(*columns: Column) -> Column:
 class Delivery:
     """CSV files of several datasets, given as one row per line in the shape of `LINES_SCHEMA`."""
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, find_headers: Callable[[], DataFrame] | None = None):
         self.lines = lines
+        # Finding the header lines takes a scan, so it is done once and shared with all parts.
+        self._header_lines = find_headers or cache(lambda: measured(lines.where(_IS_HEADER)))
 
     def only(self, *datasets: str) -> Delivery:
-        """The files of some datasets."""
-        return Delivery(self.lines.where(F.col("dataset_name").isin(*datasets)))
+        """The part of the delivery that holds some datasets."""
+        chosen = F.col("dataset_name").isin(*datasets)
+        return Delivery(self.lines.where(chosen), lambda: self._header_lines().where(chosen))
 
     def files(self) -> DataFrame:
         """One row per file, with its number of data lines as `n_lines`."""
-        return self.lines.groupBy(*FILE).agg(F.count_if(_is_data_line()).alias("n_lines"))
+        return self.lines.groupBy(*FILE).agg(F.count_if(F.expr(_IS_DATA)).alias("n_lines"))
 
     def headers(self) -> DataFrame:
         """One row per header: its `width`, its `names` as written and as snake-case `columns`."""
         names = csv_fields.split_names("line_text").alias("names")
-        first_lines = self.lines.where((F.col("line_number") == 1) & (F.col("line_text") != ""))
-        return first_lines.select(*FILE, _computed_once(names)).withColumns(
+        named = self._header_lines().select(*FILE, _computed_once(names))
+        return named.withColumns(
             {"width": F.array_size("names"), "columns": F.transform("names", snake_case)}
         )
 
@@ -212,15 +216,46 @@ class Delivery:
             )
         )
 
+    def rejects(self, tables: Sequence[TableSpec]) -> DataFrame:
+        """The lines that `parse` quarantines for any of some tables, found in a single scan."""
+        declared = {
+            f"{table.dataset}.{name}": table.schema[name].dataType
+            for table in tables
+            for name in delivered_columns(table)
+        }
+        types = list(dict.fromkeys(declared.values()))
+        entries = ", ".join(f"'{name}', {types.index(kind)}" for name, kind in declared.items())
+        type_numbers = f"transform(columns, name -> map({entries})[dataset_name || '.' || name])"
+        lines = self.only(*(table.dataset for table in tables))._with_header(
+            "columns", F.expr(type_numbers).alias("types")
+        )
+
+        well_formed, position = F.col("well_formed"), F.col("position")
+        misfits = (
+            F.when(F.get("types", position) == n, csv_fields.typed_value("field", kind).isNull())
+            for n, kind in enumerate(types)
+        )
+        fields = F.posexplode_outer(F.when(well_formed, F.col("fields"))).alias("position", "field")
+        reason = F.when(well_formed, "bad_value").otherwise("malformed").alias("reason")
+        return (
+            lines.select("*", fields)
+            .where(position.isNull() | (F.col("field") != "") & F.coalesce(*misfits))
+            .groupBy(*self.lines.columns, reason)
+            .agg(F.min_by(F.get("columns", position), position).alias("column_name"))
+        )
+
     def _data_lines(self) -> DataFrame:
-        return self.lines.where(_is_data_line())
+        return on_all_cores(self.lines.where(_IS_DATA))
 
     def _split(self, columns: Sequence[str]) -> DataFrame:
-        """The data lines with their `fields`, the `positions` of `columns`, and `well_formed`."""
-        positions = F.array(*(F.array_position("columns", name) - 1 for name in columns))
-        layouts = self.headers().select(
-            *FILE, "width", positions.cast("array<int>").alias("positions")
-        )
-        lines = balanced_lookup(self._data_lines(), measured(layouts), FILE, probe=self.lines)
-        well_formed = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
-        return _with_fields(lines).select("*", _computed_once(well_formed.alias("well_formed")))
+        """The data lines `_with_header`, and the `positions` of `columns` among their fields."""
+        wanted = F.lit(list(columns)).cast("array<string>")
+        positions = F.transform(wanted, lambda name: F.array_position("columns", name) - 1)
+        return self._with_header(positions.cast("array<int>").alias("positions"))
+
+    def _with_header(self, *header_columns: Column | str) -> DataFrame:
+        """The data lines with `fields`, `well_formed`, and some columns made from their header."""
+        layouts = self.headers().select(*FILE, "width", *header_columns)
+        lines = balanced_lookup(self._data_lines(), layouts, FILE, probe=self.lines)
+        well_formed = F.expr("coalesce(array_size(fields) = width, false) AS well_formed")
+        return _with_fields(lines).select("*", _computed_once(well_formed))

@@ -43,24 +43,30 @@ class Commits:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.folders())
+        return self._last_finished() is not None
 
     def latest(self) -> str:
         """The folder of the last finished write."""
-        folders = self.folders()
-        if not folders:
+        folder = self._last_finished()
+        if folder is None:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        return folders[-1]
+        return folder
 
     @contextmanager
     def commit(self, label: int | str = "all") -> Iterator[str]:
         """Give a new folder to write into, and mark it as finished if the block succeeds."""
-        folders = self.folders()
-        sequence = int(_commit_name(folders[-1])["sequence"]) + 1 if folders else 0
+        previous = self._last_finished()
+        sequence = int(_commit_name(previous)["sequence"]) + 1 if previous else 0
         folder = f"{self.path}/commit={sequence:010d}_{label}_{uuid.uuid4().hex[:12]}"
         yield folder
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")
 
+    def _last_finished(self) -> str | None:
+        # Going back from the newest folder looks for one marker, however long the history is.
+        newest_first = reversed(files.matching(self.spark, self.path, "commit=*"))
+        finished = (path for path in newest_first if files.exists(self.spark, f"{path}/{_MARKER}"))
+        return next(finished, None)
+
 
 class SnapshotTable(Commits):
     """A table that each write replaces as a whole."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import profit
 from salesmart.operators.aggregates import count_rows, totals
+from salesmart.operators.frames import on_all_cores
 from salesmart.operators.joins import balanced_lookup, lookup
 from salesmart.schema import CUSTOMERS, LINKS, PRODUCT_NAME, SALES, SALES_LINKS, Link, TableSpec
 
@@ -107,7 +108,7 @@ class Star:
 
         No sale is lost, and a key that repeats in a dimension multiplies the sale.
         """
-        rows = self.sales
+        rows = on_all_cores(self.sales)
         for key, dimension in self.sales_dimensions().items():
             rows = balanced_lookup(rows, dimension, key, probe=self.sales)
         own = self.sales.columns

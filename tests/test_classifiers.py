@@ -7,10 +7,10 @@ from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from salesmart.ml import classifiers, metrics, model
-from salesmart.ml.examples import FEATURES, fold_number, split, usable_examples
+from salesmart.ml import classifiers, metrics, model, regression
+from salesmart.ml.examples import FEATURES, fold_number, split, usable_examples, vector_of
 from salesmart.ml.model import CategoryModel
-from salesmart.ml.training import BINS_PER_FEATURE, TrainingSet, vector_of
+from salesmart.ml.training import BINS_PER_FEATURE, TrainingSet
 from salesmart.operators.frames import small_frame
 from salesmart.plans import classification
 from salesmart.plans.features_sql import USABLE_EXAMPLES
@@ -192,6 +192,15 @@ def test_regression_weights_are_centred_and_as_good_as_newtons(spark, small_shop
     assert loss(weights) <= loss(best) + 0.01
 
 
+def test_the_regression_uses_the_examples_where_their_means_mislead(spark):
+    """Both categories lie in one cell. Their two means are separable, but they are not."""
+    rows = spark.range(400).selectExpr("string(id % 2) AS category", "100 + id / 1000d AS x")
+    training = TrainingSet(rows, ["x"])
+    fitted = training.fit(classifiers.logistic_regression()).classifier
+    assert not fitted.isSet("weightCol")
+    assert regression.log_loss(fitted, training.examples, ["x"]) == pytest.approx(np.log(2), 1e-3)
+
+
 def test_the_comparison_stores_its_winner_and_findings(spark, small_shop, examples, tmp_path):
     table = classification.model_comparison(spark, small_shop, str(tmp_path))
     rows = {row.model: row for row in table.collect()}

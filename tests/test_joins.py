@@ -57,6 +57,15 @@ def test_a_derived_side_is_broadcast_only_if_it_proves_small(spark, settings):
     assert not is_broadcastable(measured(large.where("id >= 10")))
 
 
+def test_a_few_rows_do_not_shuffle_a_large_dimension(spark, settings):
+    large = materialize(spark.range(200_000).select("id", F.xxhash64("id").alias("noise")))
+    few = small_frame(spark, [(3,), (3,), (-1,), (None,)], "id bigint")
+    settings("spark.sql.autoBroadcastJoinThreshold", "100k")
+    joined = balanced_lookup(few, large, "id")
+    assert "SortMergeJoin" not in plan_of(joined)
+    assert_same_rows(joined, few.join(large, "id", "left"))
+
+
 def test_lookup_refuses_to_repeat_a_column_name(dimension):
     with pytest.raises(ValueError, match="name"):
         lookup(dimension, dimension, "key")

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators import aggregates, quality, sequences, sketches
-from salesmart.operators.frames import materialize, rename_to_snake_case, small_frame
+from salesmart.operators.frames import materialize, on_all_cores, rename_to_snake_case, small_frame
 from salesmart.operators.ranking import top_k
 from tests.compare import assert_same_rows, plan_of, rows_of
 
@@ -111,6 +111,17 @@ def test_join_checks_equal_those_of_the_built_join(spark):
     ]
 
 
+def test_only_a_table_with_too_few_splits_is_spread(spark):
+    def table(n_rows: int):
+        return materialize(spark.range(n_rows, numPartitions=1).select(F.xxhash64("id").alias("x")))
+
+    cores = spark.sparkContext.defaultParallelism
+    tiny, small, large = table(10), table(300_000), table(cores * 300_000)
+    assert on_all_cores(tiny) is tiny
+    assert on_all_cores(small).rdd.getNumPartitions() > 2 or cores <= 2
+    assert on_all_cores(large) is large
+
+
 def test_colliding_snake_case_names_are_refused(spark):
     with pytest.raises(ValueError, match="sales_amount"):
         rename_to_snake_case(small_frame(spark, [], "SalesAmount int, sales_amount int"))

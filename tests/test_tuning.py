@@ -57,7 +57,8 @@ def test_cut_forests_score_as_forests_that_were_grown_to_that_depth(spark, small
     cells = training.count_cells(fold.alias("fold"))
 
     def grown_accuracy(max_depth: int, held_back: int) -> float:
-        others = tuning.pooled(training, cells.where(F.col("fold") != held_back), 1)
+        other_folds = cells.where(F.col("fold") != held_back)
+        others = tuning.pooled(training, other_folds, tuning.CELLS_PER_SEARCH_TASK)
         model = training.fit(random_forest(6, max_depth), others)
         predictions = model.score(training.examples.where(fold == held_back))
         return predictions.agg(F.avg(F.expr("int(category = predicted_category)"))).first()[0]
