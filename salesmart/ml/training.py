@@ -73,7 +73,7 @@ class TrainingSet:
             if one_per_category:
                 models = self._fit_each_category(classifier, cells)
             else:
-                models = [self.fit_cells(classifier, cells)]
+                models = [self._fit_trees(classifier, cells)]
             stages = [self.binning, vector_of(self.bins), *models]
         else:
             stages = [vector_of(self.features), self._fit_unbinned(classifier)]
@@ -85,15 +85,14 @@ class TrainingSet:
             one_per_category,
         )
 
-    def fit_cells(self, trees: Estimator, cells: DataFrame, scores: str = "scores") -> Transformer:
-        """The bare MLlib model that a tree classifier learns from rows of `count_cells`."""
+    def _fit_trees(self, trees: Estimator, cells: DataFrame, scores: str = "scores") -> Transformer:
         weighted = _configured(trees, scores).setWeightCol("weight")
         return weighted.fit(vector_of(self.bins).transform(cells))
 
     def _fit_each_category(self, trees: Estimator, cells: DataFrame) -> list[Transformer]:
         def against_the_rest(index: int) -> Transformer:
             is_it = (F.col("label") == index).cast("double")
-            return self.fit_cells(trees, cells.withColumn("label", is_it), f"scores_{index}")
+            return self._fit_trees(trees, cells.withColumn("label", is_it), f"scores_{index}")
 
         return map_concurrently(self.spark, against_the_rest, range(len(self.categories)))
 

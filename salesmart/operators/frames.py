@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from salesmart.functions.text import snake_case_name
 from salesmart.sources.files import scratch_folder
@@ -67,8 +66,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows that are known already, such as a model's weights, under a DDL schema."""
     struct = T.StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = list(zip(*rows, strict=True)) or [()] * len(struct)
+    # Unlike a list, an Arrow table reaches Spark with a known size and needs no Python workers.
+    return spark.createDataFrame(pa.table(list(map(list, columns)), struct.names), struct)
 
 
 def as_doubles(df: DataFrame) -> DataFrame:

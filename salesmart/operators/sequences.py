@@ -72,10 +72,9 @@ def holds_median(count: str) -> Column:
 def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     # Block borders come from a sample, so callers store these rows before reading them twice.
     grouped = df.withColumn(_GROUP, F.struct(*keys) if keys else F.lit(True))
-    n_blocks = shuffle_partitions(df.sparkSession)
-    ranges = grouped.repartitionByRange(n_blocks, *keys, *order)
+    blocks = grouped.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
     # The window must see a partitioning by block. Hashing would put several blocks in one task.
-    return ranges.withColumn(_BLOCK, F.spark_partition_id()).repartitionById(n_blocks, _BLOCK)
+    return blocks.repartitionById(shuffle_partitions(df.sparkSession), _BLOCK)
 
 
 def _piece(order: Sequence[str | Column]) -> WindowSpec:

@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list | None] = ContextVar("short_lived_scratch", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -74,5 +79,22 @@ def scratch_folder(spark: SparkSession) -> str:
     path = f"{shared_folder(spark)}/salesmart/scratch-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    made_in_block = _short_lived.get()
+    if made_in_block is None:
+        file_system.deleteOnExit(location)
+    else:
+        made_in_block.append((file_system, location))
     return path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in a block when it ends, as each batch of a stream must."""
+    made_in_block = []
+    token = _short_lived.set(made_in_block)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for file_system, location in made_in_block:
+            file_system.delete(location, True)

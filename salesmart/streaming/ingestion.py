@@ -20,7 +20,7 @@ from salesmart.sources.csv_files import number_lines
 from salesmart.sources.delivery import Delivery
 from salesmart.sources.tables import AppendTable, TotalsTable
 from salesmart.star import Star
-from salesmart.streaming.job import StatefulStreamJob, StreamJob, first_arrivals
+from salesmart.streaming.job import DeduplicatingStreamJob, StreamJob, first_arrivals
 
 
 class CsvIngest(StreamJob):
@@ -57,7 +57,7 @@ class CsvIngest(StreamJob):
         return as_doubles(self.accounts.read())
 
 
-class SalesEnrichment(StatefulStreamJob):
+class SalesEnrichment(DeduplicatingStreamJob):
     """Add product, category, territory group and day to arriving sales, and drop resent copies."""
 
     _ADDED = (PRODUCT_NAME, CATEGORY_NAME, TERRITORY_GROUP, "full_date")

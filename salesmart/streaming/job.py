@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.operators.frames import cached
 from salesmart.schema import SALES
 from salesmart.session import default_settings
+from salesmart.sources.files import short_lived_scratch
 
 # State grows with the data, so it is kept on the executors' disks and saved as changes.
 STATE_SETTINGS = {
@@ -71,11 +72,12 @@ class StreamJob(ABC):
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
+        with short_lived_scratch():
+            self.process(batch, batch_id)
 
 
-class StatefulStreamJob(StreamJob):
-    """A job whose prepared stream keeps state in Spark's state store."""
+class DeduplicatingStreamJob(StreamJob):
+    """A job whose prepared stream tells `first_arrivals` from their copies."""
 
     output_mode = "update"
 
@@ -84,11 +86,11 @@ class StatefulStreamJob(StreamJob):
         # to be stored already, and should not happen twice.
         with cached(batch):
             batch.count()
-            self.process(batch, batch_id)
+            super()._run_batch(batch, batch_id)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first arrives. Needs update mode.
+    """Each distinct row of a stream, in the batch in which it first arrives.
 
     `dropDuplicates` would send all copies of a row to one task. An aggregate combines them before
     the shuffle. It reports the rows that a batch touches, and those are new that no batch with

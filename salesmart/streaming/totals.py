@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import quality
 from salesmart.operators.aggregates import greatest_per_key, totals
-from salesmart.operators.frames import as_doubles
+from salesmart.operators.frames import as_doubles, materialize
 from salesmart.operators.merge import newer_versions
 from salesmart.operators.ranking import top_k
 from salesmart.schema import (
@@ -24,14 +24,14 @@ from salesmart.schema import (
 )
 from salesmart.sources.tables import AppendTable, SnapshotTable, TotalsTable
 from salesmart.star import REVENUE_AND_PROFIT, Star, best_selling_first, revenue_and_profit
-from salesmart.streaming.job import StatefulStreamJob, StreamJob, first_arrivals
+from salesmart.streaming.job import DeduplicatingStreamJob, StreamJob, first_arrivals
 
 LATE_AFTER = timedelta(hours=24)
 ORDERS_PER_RANGE = 10_000_000
 MAX_LISTED_RANGES = 1000
 
 
-class TopProducts(StatefulStreamJob):
+class TopProducts(StreamJob):
     """Keep the best-selling product names of each territory group current.
 
     A return can push a leader down, so the state holds the totals of all products, not only theirs.
@@ -120,13 +120,17 @@ class RevisedCategorySales(StreamJob):
         sales = self.star.with_sales(batch).sales_with(CATEGORY_NAME)
         rows = sales.withColumns(revenue_and_profit()).select(*ORDER_LINE, *self._VALUES)
         incoming = greatest_per_key(rows, ORDER_LINE, ["revision_number"])
-        stored = self._stored_near(batch) if self.revisions.exists() else incoming.limit(0)
-        newer = newer_versions(stored.select(rows.columns), incoming, ORDER_LINE, "revision_number")
+        if self.revisions.exists():
+            incoming = materialize(incoming)
+            stored = self._stored_near(incoming).select(rows.columns)
+        else:
+            stored = incoming.limit(0)
+        newer = newer_versions(stored, incoming, ORDER_LINE, "revision_number")
         return newer.select("*", _order_range())
 
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
+    def _stored_near(self, lines: DataFrame) -> DataFrame:
         stored = self.revisions.read()
-        ranges = batch.select(_order_range()).distinct().take(MAX_LISTED_RANGES + 1)
+        ranges = lines.select(_order_range()).distinct().take(MAX_LISTED_RANGES + 1)
         if len(ranges) > MAX_LISTED_RANGES:
             return stored
         return stored.where(F.col("order_range").isin([row.order_range for row in ranges]))
@@ -146,7 +150,7 @@ def _signed(lines: DataFrame, sign: int) -> DataFrame:
     )
 
 
-class QualityMonitor(StatefulStreamJob):
+class QualityMonitor(DeduplicatingStreamJob):
     """Count incomplete sales, unknown products and customers, and copies, per day of loading."""
 
     def __init__(self, spark: SparkSession, output_dir: str, star: Star):

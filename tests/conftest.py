@@ -42,6 +42,12 @@ def no_broadcast(settings) -> None:
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def many_partitions(settings) -> None:
+    """Keep Spark from merging the few rows of a test into one partition."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -57,6 +63,11 @@ def awkward_shop(tmp_path_factory) -> str:
     return made_up.write_awkward_shop(tmp_path_factory.mktemp("awkward_shop"))
 
 
+@pytest.fixture(scope="session")
+def model_shop(tmp_path_factory) -> str:
+    return made_up.write_learnable_shop(tmp_path_factory.mktemp("model_shop"))
+
+
 @pytest.fixture(scope="session")
 def tiny_shop(tmp_path_factory) -> str:
     return made_up.write_shop(tmp_path_factory.mktemp("tiny_shop"), made_up.TINY_SALES)

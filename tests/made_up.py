@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
@@ -91,7 +93,7 @@ def write_rows(path: Path, table: TableSpec, rows: Iterable[Mapping | Sequence])
     money = [field.name for field in table.schema if field.dataType == schema.MONEY]
     records = []
     for row in rows:
-        record = dict(row if isinstance(row, Mapping) else zip(table.columns, row))
+        record = _by_name(table, row)
         exact = {name: Decimal(str(record[name])) for name in money if record.get(name) is not None}
         records.append(record | exact)
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -161,6 +163,73 @@ def write_awkward_shop(folder: Path) -> str:
     return write_shop(folder, _awkward_sales(draw, days), dimensions, _awkward_lines(draw))
 
 
+def write_learnable_shop(folder: Path) -> str:
+    """A shop whose categories show in amount and freight, and whose customers have favourites.
+
+    Odd rows are mixed in. The delivery holds the same tables, with a product sent twice.
+    """
+    draw = random.Random(11)
+    usual = {"Cycles": (900, 20), "Apparel": (30, 3), "Gadgets": (120, 0.8)}
+    days = [date(year, 6, day) for year in (2021, 2022, 2023) for day in (1, 2, 3)]
+    sales = []
+    for order in range(1, 701):
+        customer = 1 if draw.random() < 0.3 else draw.randint(2, 80)
+        kind = customer % 3 if draw.random() < 0.8 else draw.randrange(3)
+        typical = list(usual.values())[kind]
+        amount, freight = (round(value * draw.lognormvariate(0, 0.5), 2) for value in typical)
+        day = draw.choice(days)
+        values = {
+            "product_key": 3 * draw.randint(1, 8) + kind,
+            "customer_key": customer,
+            "order_date_key": _date_key(day),
+            "order_date": datetime.combine(day, datetime.min.time()),
+            "order_quantity": draw.randint(1, 3),
+            "sales_amount": amount,
+            "freight": freight,
+        }
+        oddities = [{name: None} for name in values]
+        oddities += [{"sales_amount": -amount}, {"sales_amount": 0}, {"product_key": -1}]
+        odd = draw.choice(oddities) if draw.random() < 0.12 else {}
+        sales += [sale(order, **values | odd)] * draw.choice([1] * 15 + [3])
+        if draw.random() < 0.05:
+            sales.append(sale(order, revision=2, **values))
+
+    dimensions = {
+        **TINY_DIMENSIONS,
+        schema.CATEGORIES: [*enumerate(usual), (3, "Unsold")],
+        schema.SUBCATEGORIES: [(kind, kind, None, kind) for kind in range(4)],
+        schema.PRODUCTS: [
+            (key, key % 3 if key < 25 else None, f"Mountain-200 Black, {key}" if key < 6 else None)
+            for key in range(3, 30)
+        ],
+        schema.CUSTOMERS: [
+            (key, "N", None, draw.choice([None, 0, 30000, 90000]), draw.choice([None, "Clerk"]))
+            for key in [*range(1, 75), 1, 2, None]
+        ],
+        schema.DATES: [(_date_key(day), day, day.year, 2, 6) for day in days],
+    }
+    delivered = {**dimensions, schema.SALES: sales}
+    delivered[schema.PRODUCTS] = [*dimensions[schema.PRODUCTS], dimensions[schema.PRODUCTS][0]]
+    lines = [
+        line
+        for file_id, table in enumerate(schema.STAR_TABLES)
+        for line in csv_file(file_id, table.dataset, *_as_csv(table, delivered[table]), '"cut off')
+    ]
+    return write_shop(folder, sales, dimensions, lines)
+
+
+def _as_csv(table: TableSpec, rows: Iterable[Mapping | Sequence]) -> list[str]:
+    text = io.StringIO()
+    writer = csv.DictWriter(text, table.columns)
+    writer.writerow({name: name.title().replace("_", "") for name in table.columns})
+    writer.writerows(_by_name(table, row) for row in rows)
+    return text.getvalue().splitlines()
+
+
+def _by_name(table: TableSpec, row: Mapping | Sequence) -> dict:
+    return dict(row if isinstance(row, Mapping) else zip(table.columns, row))
+
+
 def _date_key(day: date) -> int:
     return int(day.strftime("%Y%m%d"))
 

@@ -34,20 +34,20 @@ def finished_writes(output: Path) -> set[Path]:
 
 
 def test_a_stopped_run_is_completed_without_redoing_anything(
-    spark, small_shop, tmp_path, monkeypatch
+    spark, model_shop, tmp_path, monkeypatch
 ):
     def stop(*_):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(classification, "tune_forest", stop)
-        sales_analysis_run(spark, small_shop, str(tmp_path))
+        sales_analysis_run(spark, model_shop, str(tmp_path))
     before = finished_writes(tmp_path)
 
-    summary = sales_analysis_run(spark, small_shop, str(tmp_path))
+    summary = sales_analysis_run(spark, model_shop, str(tmp_path))
     after = finished_writes(tmp_path)
     assert sorted(path.parts[-3] for path in after - before) == ["summary", "tuned_model", "tuning"]
-    assert_matches_sql(summary.drop("tuned_accuracy"), HEADLINE_FIGURES, small_shop)
+    assert_matches_sql(summary.drop("tuned_accuracy"), HEADLINE_FIGURES, model_shop)
     assert summary.first().tuned_accuracy >= 0.7
     for step, names in OUTPUTS.items():
         assert all(TableSet(spark, f"{tmp_path}/{step}").read(name).take(1) for name in names)

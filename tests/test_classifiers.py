@@ -22,13 +22,13 @@ from tests.made_up import sale, write_shop
 
 
 @pytest.fixture(scope="module")
-def examples(small_shop) -> pd.DataFrame:
-    return run_sql(USABLE_EXAMPLES, small_shop).to_pandas()
+def examples(model_shop) -> pd.DataFrame:
+    return run_sql(USABLE_EXAMPLES, model_shop).to_pandas()
 
 
 @pytest.fixture(scope="module")
-def training(spark, small_shop) -> TrainingSet:
-    return TrainingSet(split(open_star(spark, small_shop)).train)
+def training(spark, model_shop) -> TrainingSet:
+    return TrainingSet(split(open_star(spark, model_shop)).train)
 
 
 def assert_good_predictions(predictions: pd.DataFrame, examples: pd.DataFrame) -> float:
@@ -44,20 +44,20 @@ def assert_good_predictions(predictions: pd.DataFrame, examples: pd.DataFrame) -
 
 
 @pytest.mark.parametrize("job", [classification.random_forest, classification.logistic_regression])
-def test_held_out_sales_are_mostly_predicted_right(spark, small_shop, examples, job):
-    predictions = job(spark, small_shop).toPandas()
+def test_held_out_sales_are_mostly_predicted_right(spark, model_shop, examples, job):
+    predictions = job(spark, model_shop).toPandas()
     assert_good_predictions(predictions, examples)
     assert predictions.probability.between(1 / examples.category.nunique(), 1).all()
 
 
-def test_boosted_trees_report_their_accuracy(spark, small_shop, examples, tmp_path):
-    predictions = classification.boosted_trees(spark, small_shop, str(tmp_path)).toPandas()
+def test_boosted_trees_report_their_accuracy(spark, model_shop, examples, tmp_path):
+    predictions = classification.boosted_trees(spark, model_shop, str(tmp_path)).toPandas()
     reported = SnapshotTable(spark, f"{tmp_path}/metrics").read().first()
     assert reported.accuracy == pytest.approx(assert_good_predictions(predictions, examples))
 
 
-def test_any_probabilistic_classifier_can_be_evaluated(spark, small_shop):
-    figures = classification.weighted_metrics(spark, small_shop, DecisionTreeClassifier(seed=1))
+def test_any_probabilistic_classifier_can_be_evaluated(spark, model_shop):
+    figures = classification.weighted_metrics(spark, model_shop, DecisionTreeClassifier(seed=1))
     assert figures.first().accuracy >= 0.8
 
 
@@ -69,9 +69,10 @@ def test_the_split_keeps_order_lines_together_and_ignores_row_order(spark, awkwa
     assert_same_rows(split(star.with_sales(star.sales.repartition(5))).test, test)
 
 
-def test_folds_are_about_equal(training):
-    sizes = [n for _, n in training.examples.groupBy(fold_number(5)).count().collect()]
-    assert sizes == pytest.approx([training.size / 5] * 5, rel=0.15)
+def test_folds_are_about_equal(spark, shop):
+    train = split(open_star(spark, shop)).train
+    sizes = [n for _, n in train.groupBy(fold_number(5)).count().collect()]
+    assert sizes == pytest.approx([sum(sizes) / 5] * 5, rel=0.05)
 
 
 def test_the_cells_of_many_examples_are_few_and_weigh_as_much(spark):
@@ -111,8 +112,8 @@ def test_stored_and_tabulated_trees_predict_as_the_fitted_ones(
         assert (row["predicted_category"] is not None) == usable
 
 
-def test_scoring_needs_only_the_stored_model(spark, small_shop, tmp_path):
-    stored = classification.store_naive_bayes(open_star(spark, small_shop), f"{tmp_path}/model")
+def test_scoring_needs_only_the_stored_model(spark, model_shop, tmp_path):
+    stored = classification.store_naive_bayes(open_star(spark, model_shop), f"{tmp_path}/model")
     other_shop = write_shop(tmp_path / "in", [sale(1, product_key=None, sales_amount=10**13)])
     (row,) = classification.batch_score(spark, other_shop, str(tmp_path), stored).collect()
     assert row.predicted_category in CategoryModel.load(spark, stored).categories
@@ -156,16 +157,16 @@ def test_metrics_equal_those_of_mllib(spark):
     assert np.reshape(cells, (4, 4)).tolist() == [[2, 1, 0, 0], [0, 2, 0, 1], [1, 0, 0, 0], [0] * 4]
 
 
-def test_quantity_matters_least_to_the_forest(spark, small_shop):
-    ranking = classification.feature_importance(spark, small_shop).collect()
+def test_quantity_matters_least_to_the_forest(spark, model_shop):
+    ranking = classification.feature_importance(spark, model_shop).collect()
     assert [row.importance_rank for row in ranking] == [1, 2, 3]
     assert sum(row.importance for row in ranking) == pytest.approx(1)
     assert ranking[-1].feature == "order_quantity"
     assert ranking[-1].importance > 0
 
 
-def test_regression_weights_are_centred_and_as_good_as_newtons(spark, small_shop, examples):
-    found = classification.logistic_regression_weights(spark, small_shop).toPandas()
+def test_regression_weights_are_centred_and_as_good_as_newtons(spark, model_shop, examples):
+    found = classification.logistic_regression_weights(spark, model_shop).toPandas()
     train = examples[~examples.held_out]
     assert dict(zip(found.category, found.n_train)) == train.category.value_counts().to_dict()
     x = np.column_stack([np.ones(len(train)), train[list(FEATURES)].astype(float)])
@@ -201,8 +202,8 @@ def test_the_regression_uses_the_examples_where_their_means_mislead(spark):
     assert regression.log_loss(fitted, training.examples, ["x"]) == pytest.approx(np.log(2), 1e-3)
 
 
-def test_the_comparison_stores_its_winner_and_findings(spark, small_shop, examples, tmp_path):
-    table = classification.model_comparison(spark, small_shop, str(tmp_path))
+def test_the_comparison_stores_its_winner_and_findings(spark, model_shop, examples, tmp_path):
+    table = classification.model_comparison(spark, model_shop, str(tmp_path))
     rows = {row.model: row for row in table.collect()}
     floors = {"random_forest": 0.8, "logistic_regression": 0.8, "naive_bayes": 0.6}
     assert all(rows[name].accuracy >= floor for name, floor in floors.items())
@@ -213,7 +214,7 @@ def test_the_comparison_stores_its_winner_and_findings(spark, small_shop, exampl
 
     findings = TableSet(spark, f"{tmp_path}/model_comparison")
     winner = CategoryModel.load(spark, f"{tmp_path}/best_model")
-    outcomes = metrics.count_outcomes(winner.score(split(open_star(spark, small_shop)).test))
+    outcomes = metrics.count_outcomes(winner.score(split(open_star(spark, model_shop)).test))
     assert_same_rows(findings.read("confusion_matrix"), metrics.confusion_matrix(outcomes))
     assert metrics.weighted_metrics(outcomes).first().accuracy == best.accuracy
     assert findings.read("feature_importances").count() == len(FEATURES)

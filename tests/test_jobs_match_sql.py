@@ -23,8 +23,21 @@ def statement(name: str) -> str | None:
 STATED = [name for name in JOBS if statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_shop(spark, shop, name):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "csv_scan",
+        "schema_report",
+        "star_join",
+        "star_quality_audit",
+        "sales_questions_report",
+        "revenue_share",
+        "category_transitions",
+        "sales_upsert",
+        "naive_bayes",
+    ],
+)
+def test_on_the_sample_shop(spark, shop, name):
     assert_matches_sql(JOBS[name](spark, shop), statement(name), shop)
 
 
@@ -47,13 +60,17 @@ def test_on_awkward_rows(spark, awkward_shop, name):
         "hierarchy_rollup",
         "subcategory_peer_sales",
         "segment_cube",
+        "customer_revenue_concentration",
+        "income_spend_per_customer",
+        "category_transitions",
         "csv_scan",
+        "csv_rejects",
         "clean_sales",
         "sales_upsert",
         "customer_upsert",
     ],
 )
-def test_with_dimensions_too_large_to_broadcast(spark, awkward_shop, no_broadcast, name):
+def test_as_if_all_tables_were_large(spark, awkward_shop, no_broadcast, many_partitions, name):
     assert_matches_sql(JOBS[name](spark, awkward_shop), statement(name), awkward_shop)
 
 

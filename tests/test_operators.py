@@ -23,7 +23,7 @@ def events(spark):
 
 @pytest.mark.parametrize("keys", [[], ["g"]])
 @pytest.mark.parametrize("n_blocks", ["1", "23"])
-def test_running_totals_equal_a_plain_window(events, settings, keys, n_blocks):
+def test_running_totals_equal_a_plain_window(events, settings, many_partitions, keys, n_blocks):
     settings("spark.sql.shuffle.partitions", n_blocks)
     order = [F.desc("amount"), "id"]
     group = Window.partitionBy(*keys)
@@ -32,20 +32,20 @@ def test_running_totals_equal_a_plain_window(events, settings, keys, n_blocks):
     assert rows_of(sequences.running_totals(events, keys, order, ["amount"])) == rows_of(plain)
 
 
-def test_previous_values_cross_block_borders(events, settings):
+def test_previous_values_cross_block_borders(events, settings, many_partitions):
     settings("spark.sql.shuffle.partitions", "23")
     order = ["amount", "id"]
     plain = events.withColumn("before", F.lag("id").over(Window.partitionBy("g").orderBy(*order)))
     assert_same_rows(sequences.with_previous(events, ["g"], order, "id", "before"), plain)
 
 
-def test_a_large_group_is_cut_into_blocks(spark, events):
+def test_a_large_group_is_cut_into_blocks(spark, events, many_partitions):
     result = sequences.running_totals(events, ["g"], ["amount", "id"], ["amount"])
     pieces = spark.read.parquet(*result.inputFiles()).groupBy("_block", "g").count()
     assert pieces.agg(F.max("count")).first()[0] < 3000 / 5
 
 
-def test_the_middle_values_give_the_exact_median(events):
+def test_the_middle_values_give_the_exact_median(events, many_partitions):
     frequencies = aggregates.count_rows(events, ["g", "amount"], "n")
     counted = sequences.running_totals(frequencies, ["g"], ["amount"], ["n"])
     middle = counted.where(sequences.holds_median("n")).groupBy("g")
@@ -138,7 +138,7 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark):
     assert estimate(small_frame(spark, [(None,)], "id bigint")) == 0
 
 
-def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark):
+def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, many_partitions):
     n = 600_000
     square = (F.col("id") * 7919 % n) ** 2
     rows = spark.range(n).select(square.alias("x"), F.lit(None).cast("int").alias("none"))
@@ -151,7 +151,7 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark):
     assert ranks == pytest.approx([share * n for share in shares.values()], abs=0.001 * n)
 
 
-def test_frequent_values_keep_their_bounds_among_many_rare_ones(spark):
+def test_frequent_values_keep_their_bounds_among_many_rare_ones(spark, many_partitions):
     n = 500_000
     slot = F.col("id") % 1000
     key = (

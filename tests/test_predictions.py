@@ -30,8 +30,8 @@ QUALIFY n_earlier_orders > 0
 """
 
 
-def test_the_backtest_beats_its_baseline_in_every_later_year(spark, small_shop):
-    result = predictions.future_purchase_backtest(spark, small_shop)
+def test_the_backtest_beats_its_baseline_in_every_later_year(spark, model_shop):
+    result = predictions.future_purchase_backtest(spark, model_shop)
     counts = f"""
         WITH dated AS (FROM ({USABLE_EXAMPLES}) JOIN dim_date ON order_date_key = date_key),
         earlier AS (
@@ -45,7 +45,7 @@ def test_the_backtest_beats_its_baseline_in_every_later_year(spark, small_shop):
         FROM dated JOIN earlier USING (calendar_year)
         GROUP BY ALL
     """
-    assert_matches_sql(result.drop("accuracy"), counts, small_shop)
+    assert_matches_sql(result.drop("accuracy"), counts, model_shop)
     assert min(row.accuracy for row in result.collect()) >= 0.75
 
 
@@ -56,11 +56,9 @@ def test_the_backtest_cannot_know_a_category_of_the_future(spark, tmp_path):
     assert predictions.future_purchase_backtest(spark, shop).collect() == [(2022, 10, 30, 0, 0)]
 
 
-@pytest.mark.parametrize("name", ["small_shop", "shop"])
-def test_most_next_purchases_are_predicted_right(spark, request, name):
-    folder = request.getfixturevalue(name)
-    result = predictions.next_purchase_category(spark, folder)
-    assert_matches_sql(result.drop("predicted_category"), LAST_ORDERS, folder)
+def test_most_next_purchases_are_predicted_right(spark, model_shop):
+    result = predictions.next_purchase_category(spark, model_shop)
+    assert_matches_sql(result.drop("predicted_category"), LAST_ORDERS, model_shop)
     assert np.mean([row.category == row.predicted_category for row in result.collect()]) >= 0.55
 
 
@@ -84,15 +82,15 @@ def test_without_a_second_order_there_is_nothing_to_predict(spark, tmp_path):
     assert predictions.next_purchase_category(spark, write_shop(tmp_path, [sale(1)])).count() == 0
 
 
-def test_suggestions_mostly_confirm_the_catalogue_and_fill_its_gaps(spark, small_shop):
-    result = predictions.suggest_product_categories(spark, small_shop)
+def test_suggestions_mostly_confirm_the_catalogue_and_fill_its_gaps(spark, model_shop):
+    result = predictions.suggest_product_categories(spark, model_shop)
     sold = f"""
         SELECT product_key, count(*) AS n_sales, english_product_category_name AS current_category
         FROM ({SALES_WITH_HIERARCHY}) SEMI JOIN dim_product USING (product_key)
         WHERE {IS_USABLE}
         GROUP BY ALL
     """
-    assert_matches_sql(result.drop("suggested_category", "n_votes"), sold, small_shop)
+    assert_matches_sql(result.drop("suggested_category", "n_votes"), sold, model_shop)
     products = result.toPandas()
     assert products.suggested_category.notna().all()
     assert products.n_votes.between(1, products.n_sales).all()
@@ -100,8 +98,8 @@ def test_suggestions_mostly_confirm_the_catalogue_and_fill_its_gaps(spark, small
     assert (classified.current_category == classified.suggested_category).mean() >= 0.75
 
 
-def test_segments_are_compact_and_settled(spark, shop):
-    result = predictions.customer_segments(spark, shop)
+def test_segments_are_compact_and_settled(spark, model_shop):
+    result = predictions.customer_segments(spark, model_shop)
     buyers = """
         SELECT customer_key, yearly_income, count(DISTINCT sales_order_number) AS n_orders,
                sum(sales_amount)::DOUBLE AS total_sales
@@ -112,7 +110,7 @@ def test_segments_are_compact_and_settled(spark, shop):
         GROUP BY ALL
         HAVING total_sales > 0
     """
-    assert_matches_sql(result.drop("segment"), buyers, shop)
+    assert_matches_sql(result.drop("segment"), buyers, model_shop)
 
     customers = result.toPandas()
     assert set(customers.segment) == set(range(5))

@@ -114,6 +114,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, pairs):
     assert all(shared in path for path in materialize(pairs((1, 1))).inputFiles())
 
 
+def test_a_block_removes_only_its_own_scratch_folders(spark):
+    outer = files.scratch_folder(spark)
+    with files.short_lived_scratch():
+        inner = files.scratch_folder(spark)
+        assert files.exists(spark, inner)
+    assert not files.exists(spark, inner)
+    assert files.exists(spark, outer)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     def session(settings: dict):

@@ -50,8 +50,8 @@ def test_a_smaller_forest_is_the_first_trees():
     assert found[["num_trees", "accuracy"]].values.tolist() == [[1, 1.0], [3, 0.25]]
 
 
-def test_cut_forests_score_as_forests_that_were_grown_to_that_depth(spark, small_shop):
-    training = TrainingSet(split(open_star(spark, small_shop)).train)
+def test_cut_forests_score_as_forests_that_were_grown_to_that_depth(spark, model_shop):
+    training = TrainingSet(split(open_star(spark, model_shop)).train)
     grid = tuning.ForestGrid(num_trees=(6,), max_depth=(2, 4, 9), n_folds=2)
     fold = fold_number(grid.n_folds)
     cells = training.count_cells(fold.alias("fold"))
@@ -75,9 +75,9 @@ def test_cut_forests_score_as_forests_that_were_grown_to_that_depth(spark, small
     ("job", "n_candidates"), [(classification.cross_validate, 9), (classification.grid_search, 27)]
 )
 def test_the_search_scores_all_candidates_and_refits_the_best(
-    spark, small_shop, tmp_path, job, n_candidates
+    spark, model_shop, tmp_path, job, n_candidates
 ):
-    rows = sorted(job(spark, small_shop, str(tmp_path)).collect())
+    rows = sorted(job(spark, model_shop, str(tmp_path)).collect())
     assert len(rows) == n_candidates
     assert len({row.mean_accuracy for row in rows}) > 1
     assert min(row.mean_accuracy for row in rows) >= 0.8
@@ -88,12 +88,12 @@ def test_the_search_scores_all_candidates_and_refits_the_best(
     assert (forest.getNumTrees, forest.getMaxDepth()) == (best.num_trees, best.max_depth)
 
 
-def test_the_tuned_model_is_measured_on_held_out_sales_and_stored(spark, small_shop, tmp_path):
-    row = classification.tuned_model_metrics(spark, small_shop, str(tmp_path)).first()
+def test_the_tuned_model_is_measured_on_held_out_sales_and_stored(spark, model_shop, tmp_path):
+    row = classification.tuned_model_metrics(spark, model_shop, str(tmp_path)).first()
     stored = CategoryModel.load(spark, f"{tmp_path}/tuned_model")
     assert (stored.parameters["numTrees"], stored.parameters["maxDepth"]) == row[:2]
 
-    train, test = split(open_star(spark, small_shop))
+    train, test = split(open_star(spark, model_shop))
     predictions = stored.score(test).toPandas()
     assert (row.n_train, row.n_test) == (train.count(), len(predictions))
     hits = predictions.category == predictions.predicted_category
