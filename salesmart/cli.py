@@ -50,7 +50,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
     run = _run_batch if options.command == "run" else _run_stream
-    run(build_session(options.master), options).show(options.show, truncate=False)
+    try:
+        result = run(build_session(options.master), options)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
+    result.show(options.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -40,7 +40,11 @@ def key_null_report(star: Star) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the key values that point to no dimension row, which a count of nulls cannot see."""
+    """Report dangling keys: those that are filled in but unknown to their dimension.
+
+    All six links are followed. Each unknown value gets a row under the table and column that hold
+    it, with the number of rows affected.
+    """
     star = open_star(spark, data_dir)
     return union_all(
         quality.orphans(star[link.left], star.dimension(link), link.left_key).select(
@@ -54,7 +58,11 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, join by join, where building the wide sales table adds rows or finds no match."""
+    """Trace the row count through the four joins of the wide table, to see which one is at fault.
+
+    A step that is not `preserved` has met repeated dimension keys. `unmatched_rows` counts the rows
+    that enter a step with a null or unknown key.
+    """
     star = open_star(spark, data_dir)
     names = small_frame(
         spark,
@@ -67,7 +75,12 @@ def join_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the wide sales table in one row: rows added by the joins, duplicates and nulls."""
+    """Sum up in one row whether the wide table can be trusted.
+
+    It gives the number of rows before and after the joins, the distinct joined rows that repeat
+    (`duplicate_groups`) with their surplus (`extra_rows`), and the joined rows that lack a key or
+    an amount.
+    """
     star = open_star(spark, data_dir)
     # The line revision tells stored rows apart, so their other columns need not be compared.
     sales = star.sales.select(*LINE_REVISION, *REQUIRED_COLUMNS)
@@ -90,7 +103,10 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sales rows that were loaded more than once, with the revenue their copies add."""
+    """Find resent sales, and by how much each overstates revenue.
+
+    `extra_sales` is the amount of all copies but one. Another revision of a line is no copy.
+    """
     sales = open_star(spark, data_dir).sales
     rows = sales.select(*LINE_REVISION, "product_key", "customer_key", "sales_amount")
     repeated = count_copies(rows).where(F.col("n_copies") > 1)
@@ -99,7 +115,11 @@ def repeated_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customer keys that are not unique, and the rows and revenue they add to a join."""
+    """Show which customers make a join grow, and by how much.
+
+    `n_versions` counts the different rows of a key: 1 means harmless copies, more means a conflict.
+    `extra_rows` and `extra_sales` are what joining that key adds to the sales.
+    """
     star = open_star(spark, data_dir)
     repeats = measured(quality.repeated_keys(star[CUSTOMERS], "customer_key"))
     affected = balanced_lookup(star.sales, repeats, "customer_key", "left_semi")
@@ -122,7 +142,10 @@ def repeated_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incomplete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sales that lack a key or their amount, so that the source can repair them."""
+    """Hand back for repair every sale in which a key or the amount is null.
+
+    `missing_columns` names those columns, separated by commas.
+    """
     sales = open_star(spark, data_dir).sales.select(*LINE_REVISION, *REQUIRED_COLUMNS)
     missing = names_where({column: F.isnull(column) for column in REQUIRED_COLUMNS})
     incomplete = sales.where(quality.any_null(REQUIRED_COLUMNS))
@@ -130,14 +153,21 @@ def incomplete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the sales measures by count, mean, standard deviation, minimum and maximum."""
+    """Check quantity, price, amount, tax and freight for plausibility by their basic statistics.
+
+    Each column skips its own nulls, and `stddev` is that of a sample.
+    """
     return profile(open_star(spark, data_dir).sales.groupBy(), PROFILED_MEASURES)
 
 
 def sales_amount_outliers(
     spark: SparkSession, data_dir: str, max_deviations: float = 3.0
 ) -> DataFrame:
-    """List the sales whose amount lies far from the usual amounts of their subcategory."""
+    """Flag suspicious amounts by their z-score among the sales of the same subcategory.
+
+    A sale is flagged beyond `max_deviations` sample standard deviations from the mean, on either
+    side. A subcategory whose amounts are all equal flags nothing.
+    """
     subcategory = "product_subcategory_key"
     star = open_star(spark, data_dir).having("sales_amount")
     sales = as_doubles(

@@ -43,22 +43,22 @@ def held_out_predictions(star: Star, classifier: Estimator) -> DataFrame:
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the category of the held-out sales with a random forest."""
+    """Classify the held-out sales by the averaged votes of 100 shallow trees."""
     return held_out_predictions(open_star(spark, data_dir), classifiers.random_forest())
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the category of the held-out sales with a multinomial logistic regression."""
+    """Classify the held-out sales with a linear model, the yardstick for the tree models."""
     return held_out_predictions(open_star(spark, data_dir), classifiers.logistic_regression())
 
 
 def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the category of the held-out sales with multinomial naive Bayes."""
+    """Classify the held-out sales with naive Bayes, the cheapest model to train."""
     return held_out_predictions(open_star(spark, data_dir), classifiers.naive_bayes())
 
 
 def boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict the category of the held-out sales with boosted trees, and store their `metrics`."""
+    """Classify the held-out sales with boosted trees; store the `predictions` and `metrics`."""
     output = output_folder(spark, "boosted_trees", output_dir)
     predicted = held_out_predictions(open_star(spark, data_dir), classifiers.boosted_trees())
     stored = SnapshotTable(spark, f"{output}/predictions").replace(predicted.drop("probability"))
@@ -103,18 +103,21 @@ def category_metrics(
 def confusion_matrix(
     spark: SparkSession, data_dir: str, classifier: Estimator | None = None
 ) -> DataFrame:
-    """Count the held-out sales by true and predicted category, empty cells included."""
+    """Show which categories a classifier mistakes for which, as the full grid of a heat map."""
     return metrics.confusion_matrix(_outcomes(spark, data_dir, classifier))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the three features by how much the random forest relies on them."""
+    """Say which of quantity, amount and freight does most to separate the categories.
+
+    The importances are the forest's shares of its fall in Gini impurity, and add up to 1.
+    """
     training, _ = training_and_test(open_star(spark, data_dir))
     return metrics.feature_importances(spark, training.fit(classifiers.random_forest()))
 
 
 def logistic_regression_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic regression until it converges, and show each feature's pull per category.
+    """Explain the categories by the weights of a converged regression on the unscaled features.
 
     Each weight is centred on 0 over the categories. `log_loss` is the mean loss over the training
     examples.
@@ -168,7 +171,10 @@ def comparison_tables(
 def cross_validate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: ForestGrid = SIZE_GRID
 ) -> DataFrame:
-    """Search forest size and depth by three-fold cross-validation, and store the `tuned_model`."""
+    """Choose the number and depth of trees on three folds, and store the refitted `tuned_model`.
+
+    Each candidate gets a row with its `mean_accuracy`. The held-out sales take no part.
+    """
     output = output_folder(spark, "cross_validate", output_dir)
     return grid_search(spark, data_dir, output, grid).drop("min_split")
 
@@ -176,7 +182,7 @@ def cross_validate(
 def grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: ForestGrid = FULL_GRID
 ) -> DataFrame:
-    """Search forest size, depth and minimum split size on five folds; store the `tuned_model`."""
+    """Widen `cross_validate` to five folds and to the least size of a node that may split."""
     training, _ = training_and_test(open_star(spark, data_dir))
     tuning = tune_forest(training, grid)
     tuning.model.save(spark, f"{output_folder(spark, 'grid_search', output_dir)}/tuned_model")
@@ -186,7 +192,7 @@ def grid_search(
 def tuned_model_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: ForestGrid = SIZE_GRID
 ) -> DataFrame:
-    """Tune the forest on the training set, and measure the winner on the held-out set.
+    """Say how good the tuned forest is on sales that played no part in choosing or fitting it.
 
     Stores the winner as `tuned_model`, and the `tuning_tables` as the set `tuning`.
     """

@@ -23,7 +23,11 @@ _CUSTOMER = "customer_key"
 
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all customers by revenue, and show what share of it the leading ones bring together."""
+    """Show how much revenue depends on the best customers, as the points of a Pareto curve.
+
+    Every customer key gets a `sales_rank`, ties by key, and the revenue of all ranks up to its own.
+    Customers who returned more than they bought come last, so the curve can pass 100 before them.
+    """
     customers = (
         open_star(spark, data_dir)
         .having(_CUSTOMER)
@@ -45,9 +49,11 @@ def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def income_category_preference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each income level prefers each category, compared with all customers.
+    """Tell whether income shapes what people buy.
 
-    `lift` is the category's share of the income's revenue over its share of all revenue.
+    `share_pct` is a category's part in the revenue of one income, and `overall_pct` its part in
+    that of all incomes. A `lift` above 1, their ratio, marks a preference. Sales without an amount,
+    a category or an income are left out.
     """
     star = open_star(spark, data_dir).having("sales_amount")
     known = F.col(INCOME).isNotNull() & F.col(CATEGORY_NAME).isNotNull()
@@ -66,7 +72,7 @@ def income_category_preference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether an income level brings revenue through many customers or through high spending.
+    """Break each income's revenue down into how many customers it has and what they spend.
 
     Mean and exact median include the customers who never bought. A key that is listed with two
     incomes belongs to both.
@@ -111,7 +117,11 @@ def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_purchase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per buying customer with orders, revenue, profit and favourite category."""
+    """Condense each customer's sales into one row that a campaign can select from.
+
+    It has the numbers of distinct orders and products, revenue, profit, the times of the first and
+    last order, and as `favourite_category` the one with the most revenue.
+    """
     star = open_star(spark, data_dir).having(_CUSTOMER)
     placed = F.col("order_date")
     sales = star.sales.withColumns(
@@ -140,9 +150,10 @@ def customer_purchase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which category customers buy next after each category.
+    """Follow customers from order to order, and count their moves between categories.
 
-    The category of an order is the one that brings most of its revenue.
+    An order belongs to the category that brings most of its revenue. Orders follow each other by
+    time, then by number. `share` is a move's part in all moves from its category.
     """
     star = open_star(spark, data_dir).having(_CUSTOMER, "order_date", "sales_amount")
     order = [_CUSTOMER, "sales_order_number"]

@@ -13,7 +13,10 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct customers and orders per category, for each year and for 'all'."""
+    """Gauge the reach of each category: about how many customers and orders it has.
+
+    `period` is a year, 'unknown' for sales outside the calendar, or 'all'. `n_rows` is exact.
+    """
     sales = open_star(spark, data_dir).sales_with(CATEGORY_NAME, "calendar_year")
     yearly = sketches.distinct_sketches(
         sales, [CATEGORY_NAME, "calendar_year"], ["customer_key", "sales_order_number"]
@@ -37,5 +40,9 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the products, customers, days and territories with an outsized share of the sales."""
+    """Spot the keys that would skew a join or a partitioning of the sales.
+
+    Any value of the four keys with at least `share` of the rows is returned, with an estimate of
+    its rows.
+    """
     return sketches.frequent_values(open_star(spark, data_dir).sales, SALES_KEYS, share)

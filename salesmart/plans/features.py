@@ -29,7 +29,7 @@ def labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the product categories by falling frequency, as labels for the classifiers."""
+    """Give the label that stands for each category in a model: 0 for the commonest, and so on."""
     counts = category_counts(usable_examples(open_star(spark, data_dir)))
     return small_frame(
         spark,
@@ -39,7 +39,7 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each usable sale into a label and a feature vector, and show the vector's elements."""
+    """Show what a classifier gets to see: each example's label and its vector, unpacked."""
     vectors = labeled_vectors(usable_examples(open_star(spark, data_dir)))
     elements = [F.col("values")[index].alias(f"feature_{index}") for index in range(len(FEATURES))]
     return vectors.withColumn("values", vector_to_array(F.col("features"))).select(

@@ -20,14 +20,22 @@ MAX_CATALOG_COLUMNS = 100_000
 
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the delivered sales files into typed rows, and set bad lines aside with their text."""
+    """Turn the sales files of a delivery into rows with the types of the stored sales.
+
+    The table `delivered_sales` gets every data line, either accepted or quarantined with its reason
+    and text. The accepted ones are returned with their file and line number, repeats included.
+    """
     table = SnapshotTable(spark, f"{output_folder(spark, 'csv_scan', output_dir)}/delivered_sales")
     lines = table.replace(open_delivery(spark, data_dir).parse(SALES), BY_OUTCOME)
     return as_doubles(accepted(lines).select("file_id", "line_number", *delivered_columns(SALES)))
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine and list every line of the star datasets that cannot be loaded, and say why."""
+    """Tell the sender of a delivery which lines are unusable, and store them as `rejected_lines`.
+
+    The `reason` is 'malformed', or 'bad_value' with the leftmost offender as `column_name`. Only
+    the datasets of the star are checked, because only they have declared types.
+    """
     delivery = open_delivery(spark, data_dir)
     columns = ["file_id", "line_number", "dataset_name", "reason", "column_name", "line_text"]
     faulty = delivery.rejects(STAR_TABLES).select(*columns)
@@ -36,7 +44,7 @@ def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def load_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load every delivered dataset into a table with inferred types, and account for its lines.
+    """Make a table of each dataset in a delivery, known or not, with types inferred from it.
 
     The table set `catalog` holds `dataset_<name>` for each dataset, the `malformed_lines`, and the
     `line_account` that is returned.
@@ -89,7 +97,11 @@ def _line_account(
 
 
 def snake_case_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the snake-case name of every delivered column, and flag names that would collide."""
+    """Preview the renaming of the delivered columns.
+
+    A spelling `collides` if another one in its dataset gets the same snake-case name, so that a
+    load would take both for one column.
+    """
     column = ["dataset_name", "column_name"]
     spellings = (
         open_delivery(spark, data_dir)
@@ -109,7 +121,7 @@ def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell, for every delivered file, whether its header has the key columns of its dataset."""
+    """Catch files that omit or misname a key column, before their lines load with null keys."""
     return key_presence_report(open_delivery(spark, data_dir))
 
 
@@ -130,7 +142,7 @@ def key_presence_report(delivery: Delivery) -> DataFrame:
 
 
 def key_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the inferred types on the two sides of every join in the delivery."""
+    """Catch joins whose key reads as one type in one dataset and as another in the other."""
     keys = sorted({key for table in STAR_TABLES for key in key_columns(table)})
     return key_type_report(_star_datasets(open_delivery(spark, data_dir)).inferred_types(keys))
 

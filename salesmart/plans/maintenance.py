@@ -40,10 +40,10 @@ MONTHLY_SUMMARY_KEYS = ("calendar_year", "month_number", CATEGORY_NAME)
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish one current, complete row per order line, and quarantine the lines that fail.
+    """Reduce the sales to the latest revision of each order line, and set faulty lines aside.
 
-    The table `current_sales` holds both, told apart by `outcome`. `row_account` says what became of
-    every input row.
+    The table `current_sales` holds the sound and the faulty lines, told apart by `outcome`; the
+    sound ones are returned. `row_account` says what became of every input row.
     """
     star = open_star(spark, data_dir)
     output = output_folder(spark, "clean_sales", output_dir)
@@ -88,7 +88,7 @@ def _row_account(sales: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the delivered new and corrected order lines into the stored table `sales`.
+    """Apply a delivery to the stored table `sales`, which has one row per order line.
 
     On first use that table starts with the highest revision of each order line in the star. Of the
     delivered lines the highest revision wins, and of equal ones the first to arrive. It replaces a
@@ -110,7 +110,7 @@ def sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the delivered new and changed customers into the stored table `customers`.
+    """Apply a delivery to the stored table `customers`.
 
     On first use that table starts with the customers of the star. The last delivered line of a key
     becomes its only row; all other rows stay, repeated and null keys too. `action` says what this

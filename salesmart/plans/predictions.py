@@ -80,8 +80,9 @@ def suggest_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Group the buying customers into segments by income, number of orders and revenue.
+    """Cluster the customers by income, number of orders and revenue, to address each cluster.
 
+    Only those with an income and positive revenue take part; a repeated key has its highest income.
     Orders and revenue enter as logarithms, so that a few very large customers do not set the scale.
     """
     star = open_star(spark, data_dir).having("customer_key")

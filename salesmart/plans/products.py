@@ -23,7 +23,7 @@ _LEVELS = {"category": CATEGORY_NAME, "subcategory": SUBCATEGORY_NAME, "product"
 
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill down from total revenue and profit to category, subcategory and product.
+    """Lay out revenue and profit as a tree: total, categories, subcategories, product names.
 
     `level` is 0 for the total and 3 for a product; `share_pct` is a row's share of its parent. A
     missing name is null, so no sale is dropped and children add up to their parent.
@@ -55,7 +55,11 @@ def _path_to(level: Column) -> Column:
 
 
 def top_profit_products_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The most profitable product names of each category, with profit as a share of revenue."""
+    """Rank the product names within each category by profit, and keep the first `k`.
+
+    Only sales with both an amount and a cost count, so that `margin_pct`, profit as a percentage of
+    revenue, compares like with like.
+    """
     star = open_star(spark, data_dir).having("sales_amount", "total_product_cost")
     names = [CATEGORY_NAME, PRODUCT_NAME]
     named = star.attach(star.totals("product_key"), *names, how="inner").dropna(subset=names)
@@ -69,7 +73,11 @@ def top_profit_products_per_category(spark: SparkSession, data_dir: str, k: int
 
 
 def subcategory_peer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each product, sold or not, against all sales of its subcategory."""
+    """Give every product with a subcategory key its market share within that subcategory.
+
+    The `peer_` columns cover the whole subcategory, the product included. An unsold product has
+    null `own_sales`.
+    """
     products = materialize(_classified_products(open_star(spark, data_dir)))
     peers = measured(_peer_totals(products))
     return as_doubles(
@@ -119,7 +127,7 @@ def _peer_totals(products: DataFrame) -> DataFrame:
 def product_family_sales(
     spark: SparkSession, data_dir: str, patterns: Sequence[str] = LEADING_FAMILIES
 ) -> DataFrame:
-    """Extract the single sales of the products whose name matches a LIKE pattern."""
+    """List, sale by sale, what lies behind `revenue_share` for the same patterns."""
     star = open_star(spark, data_dir)
     family = star[PRODUCTS].where(like_any(PRODUCT_NAME, patterns))
     members = measured(family.select("product_key", PRODUCT_NAME))
@@ -129,7 +137,11 @@ def product_family_sales(
 
 
 def sales_profit_points(spark: SparkSession, data_dir: str, bin_width: int = 50) -> DataFrame:
-    """Bin all sales by amount and profit per category, as the data of a scatter plot."""
+    """Count the sales in a grid of amount by profit, so that any number of them can be plotted.
+
+    Bin n covers n to n + 1 times `bin_width`. Each category has its own grid, and so do
+    unclassified sales.
+    """
     star = open_star(spark, data_dir).having("sales_amount", "total_product_cost")
     points = star.sales_with(CATEGORY_NAME).groupBy(
         F.col(CATEGORY_NAME).alias("category"),

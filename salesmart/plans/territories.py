@@ -42,7 +42,10 @@ def territory_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def territory_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each territory's yearly revenue with the target that was entered last."""
+    """Measure each territory and year against its target; of several, the one entered last.
+
+    Targets without sales and sales without a target both get a row.
+    """
     star = open_star(spark, data_dir)
     pair = ["sales_territory_key", "calendar_year"]
     days = star.attach(star.totals("sales_territory_key", "order_date_key"), "calendar_year")

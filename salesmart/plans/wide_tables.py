@@ -26,7 +26,7 @@ from salesmart.sources.warehouse import open_star
 
 
 def star_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and store the wide sales table: each sale with product, customer, day and territory.
+    """Denormalise the sales once, so that later readers need no joins.
 
     `wide_sales` gets all columns, and `wide_sales_counts` the number of rows before and after the
     joins. The result shows the columns that the reports use.
@@ -79,7 +79,7 @@ def limit_preview(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataF
 
 
 def product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten product, subcategory and category into one row per product, classified or not."""
+    """Give each product the names of its subcategory and category, or nulls where it has none."""
     star = open_star(spark, data_dir)
     return star.attach(star[PRODUCTS], SUBCATEGORY_NAME, CATEGORY_NAME).select(
         "product_key",
@@ -92,7 +92,7 @@ def product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inner_hierarchy_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fully classified sales with product, subcategory, category and line profit."""
+    """Name all three product levels of each sale that reaches a category, and add its profit."""
     names = [PRODUCT_NAME, SUBCATEGORY_NAME, CATEGORY_NAME]
     sales = open_star(spark, data_dir).sales_with(*names, how="inner")
     return as_doubles(

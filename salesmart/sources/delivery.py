@@ -225,7 +225,11 @@ class Delivery:
         }
         types = list(dict.fromkeys(declared.values()))
         entries = ", ".join(f"'{name}', {types.index(kind)}" for name, kind in declared.items())
-        type_numbers = f"transform(columns, name -> map({entries})[dataset_name || '.' || name])"
+        type_numbers = f"""
+            transform(columns, (name, index) ->
+                CASE WHEN array_position(columns, name) = index + 1
+                     THEN map({entries})[dataset_name || '.' || name] END)
+        """
         lines = self.only(*(table.dataset for table in tables))._with_header(
             "columns", F.expr(type_numbers).alias("types")
         )

@@ -109,10 +109,12 @@ class Star:
         No sale is lost, and a key that repeats in a dimension multiplies the sale.
         """
         rows = on_all_cores(self.sales)
-        for key, dimension in self.sales_dimensions().items():
-            rows = balanced_lookup(rows, dimension, key, probe=self.sales)
-        own = self.sales.columns
-        return rows.select(*own, *(column for column in rows.columns if column not in own))
+        dimensions = self.sales_dimensions()
+        # Only the first two joins may shuffle. In this order no shuffled sale carries a long text.
+        for key in ("customer_key", "product_key", "order_date_key", "sales_territory_key"):
+            rows = balanced_lookup(rows, dimensions[key], key, probe=self.sales)
+        added = [name for key, table in dimensions.items() for name in table.columns if name != key]
+        return rows.select(*self.sales.columns, *added)
 
     def _route(self, rows: DataFrame, columns: Sequence[str]) -> list[tuple[Link, DataFrame]]:
         """The links from `rows` to `columns`, each with the needed part of its dimension."""

@@ -24,7 +24,7 @@ from salesmart.streaming.job import DeduplicatingStreamJob, StreamJob, first_arr
 
 
 class CsvIngest(StreamJob):
-    """Load sales CSV files as they land, with an account per file.
+    """Turn arriving sales files into typed rows, and count each file's good and bad lines.
 
     The stream is `stream_csv_text`, or numbered lines with each file whole in one batch. The table
     `delivered_sales` gets the accepted rows and the quarantined lines, told apart by `outcome`.

@@ -32,7 +32,7 @@ MAX_LISTED_RANGES = 1000
 
 
 class TopProducts(StreamJob):
-    """Keep the best-selling product names of each territory group current.
+    """Publish, after every batch, the leader board of product names for each territory group.
 
     A return can push a leader down, so the state holds the totals of all products, not only theirs.
     """
@@ -61,7 +61,10 @@ class TopProducts(StreamJob):
 
 
 class TerritoryDailySales(StreamJob):
-    """Keep revenue per day of ordering and territory group current, however late sales come."""
+    """Add each batch to the revenue of its days of ordering, per territory group.
+
+    `n_late` counts the sales that were loaded more than a day after their order.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, star: Star):
         super().__init__(spark, output_dir)
@@ -84,7 +87,7 @@ class TerritoryDailySales(StreamJob):
 
 
 class RevisedCategorySales(StreamJob):
-    """Keep revenue and profit per category right while order lines are revised and resent.
+    """Total each category over the highest revision of every order line seen so far.
 
     The table `revisions` lists every revision that became current, with the one that it `replaced`.
     A batch adds the former to the totals and withdraws the latter, so nothing is summed again. That

@@ -326,6 +326,7 @@ def _awkward_lines(draw: random.Random) -> list[tuple]:
             '3000000000,b,2,z,1e-3,2024-02-29,2025-01-01 10:00:00,""',
         ),
         csv_file(15, "Headless", "1,2", first=5),
+        csv_file(16, "DimDate", "DateKey,dateKey", "1,twice", "twice,1"),
     ]
     lines = [line for file in files for line in file]
     draw.shuffle(lines)

@@ -28,6 +28,11 @@ def test_a_batch_job_prints_and_stores_its_result(spark, tiny_shop, tmp_path, ca
     assert rows_of(stored) == [("NA", 30), ("West", 370)]
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match="fact_internet_sales.parquet"):
+        main(["run", "territory_sales", str(tmp_path)])
+
+
 def test_a_streaming_job_takes_only_what_is_new(spark, tiny_shop, tmp_path):
     command = ["stream", "territory_daily_sales", str(tmp_path / "landing")]
     command += ["--output", str(tmp_path / "output")]

@@ -43,6 +43,18 @@ def test_salting_spreads_copies_and_null_keys(skewed, dimension, no_broadcast, s
     assert largest_partition_share(balanced_lookup(skewed, dimension, "key")) < 0.3
 
 
+def test_a_repeated_task_sends_its_rows_to_the_same_partitions(
+    skewed, dimension, no_broadcast, settings
+):
+    """After the loss of an executor, a task may see its rows in another order."""
+    settings("spark.sql.adaptive.enabled", "false")
+
+    def placed(rows):
+        return balanced_lookup(rows, dimension, "key").withColumn("at", F.spark_partition_id())
+
+    assert_same_rows(placed(skewed.sortWithinPartitions(F.rand(3))), placed(skewed))
+
+
 def test_a_small_dimension_is_broadcast_without_salt(skewed, dimension):
     plan = plan_of(balanced_lookup(skewed, dimension, "key"))
     assert "BroadcastHashJoin" in plan
