@@ -29,6 +29,10 @@ from salesmart.session import map_concurrently
 BINS_PER_FEATURE = 32
 
 
+class TooFewExamples(ValueError):
+    """The data leave nothing to learn from, or nothing to validate on."""
+
+
 class TrainingSet:
     """Examples with a `category` and non-null features, prepared once for any number of fits.
 
@@ -40,7 +44,7 @@ class TrainingSet:
         examples = materialize(examples) if store else examples
         self._means = summarize_categories(examples, *map(F.avg, features))
         if not self._means:
-            raise ValueError("there are no usable examples to learn from")
+            raise TooFewExamples("there are no usable examples to learn from")
         self.spark = examples.sparkSession
         self.counts = {row.category: row.n_examples for row in self._means}
         self.categories = list(self.counts)

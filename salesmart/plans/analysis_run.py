@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import profit, rounded_percent
 from salesmart.functions.text import like_any
-from salesmart.ml.training import TrainingSet
+from salesmart.ml.examples import usable_examples
+from salesmart.ml.training import TooFewExamples, TrainingSet
 from salesmart.ml.tuning import ForestGrid
-from salesmart.operators.aggregates import profile
+from salesmart.operators.aggregates import count_rows, profile
 from salesmart.operators.frames import as_doubles
 from salesmart.operators.quality import join_audit
 from salesmart.operators.quarantine import BY_OUTCOME, accepted
@@ -37,7 +38,8 @@ def sales_analysis_run(
     """Load a delivery, audit and join it, answer the sales questions, train and tune the models.
 
     Returns one row of headline figures. `output_dir` belongs to this delivery: a run that finds
-    finished outputs there keeps them and does only the rest.
+    finished outputs there keeps them and does only the rest. A delivery with too few examples for
+    a model still gets its audits and reports, and a null `tuned_accuracy`.
     """
     output = output_folder(spark, "sales_analysis_run", output_dir)
     return AnalysisRun(spark, data_dir, output, grid).run()
@@ -76,8 +78,12 @@ class AnalysisRun:
         tables = self.tables(name)
         if tables.exists():
             _log.info("%s: kept from an earlier run", name)
-        else:
+            return
+        try:
             work(tables)
+        except TooFewExamples as problem:
+            _log.warning("%s: left out, because %s", name, problem)
+        else:
             _log.info("%s: stored", name)
 
     @cached_property
@@ -126,7 +132,8 @@ class AnalysisRun:
 
     def _summary(self) -> DataFrame:
         def figure(step: str, table: str, column: str) -> Column:
-            return self.tables(step).read(table).select(column).scalar()
+            tables = self.tables(step)
+            return tables.read(table).select(column).scalar() if tables.exists() else F.lit(None)
 
         amount = F.col("sales_amount")
         of_leading_families = F.when(like_any(PRODUCT_NAME, questions.LEADING_FAMILIES), amount)
@@ -139,6 +146,6 @@ class AnalysisRun:
         return as_doubles(sums).select(
             figure("wide_sales", "audit", "rows_before").alias("n_sales"),
             "*",
-            figure("model_comparison", "example_counts", "n_examples").alias("n_examples"),
-            figure("tuning", "metrics", "accuracy").alias("tuned_accuracy"),
+            count_rows(usable_examples(self._star), []).scalar().alias("n_examples"),
+            figure("tuning", "metrics", "accuracy").cast("double").alias("tuned_accuracy"),
         )

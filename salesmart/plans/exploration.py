@@ -142,8 +142,9 @@ def country_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def territory_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per territory group and product category."""
-    cells = open_star(spark, data_dir).totals(TERRITORY_GROUP, CATEGORY_NAME)
-    return as_doubles(cells.drop("profit_margin"))
+    star = open_star(spark, data_dir)
+    products = star.attach(star.totals(TERRITORY_GROUP, "product_key"), CATEGORY_NAME)
+    return as_doubles(totals(products, [TERRITORY_GROUP, CATEGORY_NAME], ["total_sales"]))
 
 
 def largest_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

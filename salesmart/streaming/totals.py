@@ -182,7 +182,8 @@ class QualityMonitor(DeduplicatingStreamJob):
 
         is_sale = ~F.col("is_first")
         return (
-            quality.count_matches(batch, self.dimensions)
+            quality.count_matches(batch.where(is_sale), self.dimensions)
+            .unionByName(batch.where(~is_sale), allowMissingColumns=True)
             .groupBy("load_day")
             .agg(
                 F.count_if(is_sale).alias("n_rows"),

@@ -56,3 +56,10 @@ def test_a_stopped_run_is_completed_without_redoing_anything(
     again = sales_analysis_run(spark, str(tmp_path / "no longer there"), str(tmp_path))
     assert again.collect() == summary.collect()
     assert finished_writes(tmp_path) == after
+
+
+def test_a_delivery_without_examples_is_still_reported(spark, awkward_shop, tmp_path, caplog):
+    summary = sales_analysis_run(spark, awkward_shop, str(tmp_path))
+    assert_matches_sql(summary.drop("tuned_accuracy"), HEADLINE_FIGURES, awkward_shop)
+    assert summary.select("n_examples", "tuned_accuracy").collect() == [(0, None)]
+    assert "tuning: left out" in caplog.text
