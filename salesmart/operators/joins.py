@@ -8,18 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.frames import estimated_bytes, materialize
 from salesmart.session import shuffle_partitions
 
 MAX_SALTED_KEYS = 1000
+MIN_CROWD = 100
 KEY_SAMPLE_BYTES = 256 * 1024 * 1024
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("left", "inner", *_FILTERING_JOINS)
 _SALT = "_salt"
+_FOUND = "_found"
 
 
 def is_broadcastable(df: DataFrame) -> bool:
@@ -59,14 +61,17 @@ def balanced_lookup(
     on: str | Sequence[str],
     how: str = "left",
     probe: DataFrame | None = None,
+    keys_repeat: bool = False,
 ) -> DataFrame:
     """A `lookup` in which any share of the rows may have the same key, or none.
 
     A large dimension is cut down to the keys in use if the rows are few, as in a batch of a stream.
     If the join still needs a shuffle, the rows of each busy key are split over many partitions and
-    only that key's dimension rows are copied to each.
+    only that key's dimension rows are copied to each. With `keys_repeat`, a key that crowds the
+    dimension is split likewise, and the rows with that key are copied.
 
-    `probe` is a cheaper way to the first key column than `rows`, and must have all its values.
+    Of several key columns, the first must be the one that identifies a dimension row. `probe` is a
+    cheaper way to that column than `rows`, and must have all its values.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_broadcastable(dimension):
@@ -76,32 +81,52 @@ def balanced_lookup(
         dimension = measured(lookup(dimension, used.distinct(), keys[0], "left_semi"))
         if is_broadcastable(dimension):
             return lookup(rows, dimension, keys, how)
-    return _salted_lookup(rows, dimension, keys, how, used)
+
+    crowded = []
+    if keys_repeat and how not in _FILTERING_JOINS:
+        # From this size on, a row has more matches than the copies that are made of it.
+        crowd = max(shuffle_partitions(rows.sparkSession), MIN_CROWD)
+        crowded = _commonest_keys(dimension, keys[0], at_least=crowd)
+    busy = [value for value in _commonest_keys(used, keys[0]) if value not in crowded]
+    return _salted_lookup(rows, dimension, keys, how, busy, crowded)
 
 
 def _salted_lookup(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, used: DataFrame
+    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, busy: list, crowded: list
 ) -> DataFrame:
     key = F.col(keys[0])
-    salts = shuffle_partitions(rows.sparkSession)
-    # A key outside the 2 * salts busiest fills less than half of an average partition.
-    busy = key.isin(_busiest_keys(used, keys[0], min(2 * salts, MAX_SALTED_KEYS)))
+    n_salts = shuffle_partitions(rows.sparkSession)
+
+    def split(side: DataFrame, chosen: Column) -> DataFrame:
+        # The input partition is the salt: unlike a hash of the row it also separates identical
+        # rows, and unlike a random number it is the same when a lost task is run again. A key thus
+        # stays as widely spread as it arrives.
+        return side.withColumn(_SALT, F.when(chosen, F.spark_partition_id() % n_salts).otherwise(0))
+
+    def copied(side: DataFrame, chosen: Column) -> DataFrame:
+        salts = F.when(chosen, F.sequence(F.lit(0), F.lit(n_salts - 1))).otherwise(F.array(_SALT))
+        return side.withColumn(_SALT, F.explode(salts))
 
-    # The input partition is the salt: unlike a hash of the row it also separates identical rows,
-    # and unlike a random number it is the same when a lost task is run again. A busy key thus
-    # stays as widely spread as it arrives.
-    salt = F.when(busy | key.isNull(), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(busy, salts - 1).otherwise(0))
-    copies = dimension.where(key.isNotNull()).withColumn(_SALT, F.explode(every_salt))
-    return lookup(rows.withColumn(_SALT, salt), copies, [*keys, _SALT], how).drop(_SALT)
+    is_busy, is_crowded = (key.isNotNull() & key.isin(values) for values in (busy, crowded))
+    left = split(rows, is_busy | key.isNull())
+    right = copied(split(dimension.where(key.isNotNull()), is_crowded), is_busy)
+    if not crowded:
+        return lookup(left, right, [*keys, _SALT], how).drop(_SALT)
+    # A crowded key has matches, so a copy that finds none under its salt is not an unmatched row.
+    marked = right.withColumn(_FOUND, F.lit(True))
+    joined = lookup(copied(left, is_crowded), marked, [*keys, _SALT], how)
+    return joined.where(F.col(_FOUND) | ~is_crowded).drop(_SALT, _FOUND)
 
 
-def _busiest_keys(rows: DataFrame, key: str, n: int) -> list:
-    """The `n` most frequent non-null values of `key`, going by a sample of a large table.
+def _commonest_keys(rows: DataFrame, key: str, at_least: int = 1) -> list:
+    """The non-null values of `key` that could overload a partition, going by a sample.
 
     The answer only decides how a join is partitioned, never which rows it returns.
     """
+    # A key below this rank fills less than half of an average partition.
+    n = min(2 * shuffle_partitions(rows.sparkSession), MAX_SALTED_KEYS)
     keys = rows.select(key).dropna()
     fraction = min(1.0, KEY_SAMPLE_BYTES / max(estimated_bytes(keys), 1))
     counts = keys.sample(fraction=fraction, seed=0).groupBy(key).count()
-    return [row[key] for row in counts.orderBy(F.desc("count"), key).limit(n).collect()]
+    commonest = counts.where(F.col("count") >= at_least).orderBy(F.desc("count"), key)
+    return [row[key] for row in commonest.take(n)]

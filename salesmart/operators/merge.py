@@ -11,9 +11,15 @@ from salesmart.operators.aggregates import greatest_per_key
 from salesmart.operators.joins import balanced_lookup, lookup
 
 
-def replace_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `changes`, together with the stored rows whose key they do not have."""
-    untouched = balanced_lookup(stored, changes.select(*keys), keys, "left_anti")
+def replace_rows(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], keys_repeat: bool = False
+) -> DataFrame:
+    """The `changes`, together with the stored rows whose key they do not have.
+
+    `keys_repeat` says that any number of stored rows may share a key.
+    """
+    join = balanced_lookup if keys_repeat else lookup
+    untouched = join(stored, changes.select(*keys), keys, "left_anti")
     return untouched.unionByName(changes).select(*stored.columns)
 
 
@@ -26,7 +32,7 @@ def newer_versions(
     The stored rows are narrowed to the incoming keys first, so that they are only scanned, not
     shuffled, while the incoming keys are few.
     """
-    concerned = balanced_lookup(stored, incoming.select(*keys), keys, "left_semi")
+    concerned = lookup(stored, incoming.select(*keys), keys, "left_semi")
     current = greatest_per_key(concerned, keys, [version])
     values = [column for column in stored.columns if column not in keys]
     paired = lookup(incoming, current.select(*keys, F.struct(*values).alias("replaced")), keys)

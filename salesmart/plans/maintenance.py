@@ -118,7 +118,7 @@ def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output = output_folder(spark, "customer_upsert", output_dir)
     key = ["customer_key"]
-    table = MergeTable(spark, f"{output}/customers", key)
+    table = MergeTable(spark, f"{output}/customers", key, keys_repeat=True)
     stored = table.ensure(lambda: open_star(spark, data_dir)[CUSTOMERS])
     lines = _stage(open_delivery(spark, data_dir), CUSTOMERS, key, output)
 
@@ -144,7 +144,8 @@ def _action(was_stored: Column) -> Column:
 def _merge(table: MergeTable, stored: DataFrame, changes: DataFrame) -> DataFrame:
     changes = materialize(changes)
     table.merge(changes.drop("action"))
-    return replace_rows(stored.withColumn("action", F.lit("kept")), changes, table.keys)
+    kept = stored.withColumn("action", F.lit("kept"))
+    return replace_rows(kept, changes, table.keys, table.keys_repeat)
 
 
 def monthly_summary_refresh(

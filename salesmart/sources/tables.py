@@ -167,11 +167,15 @@ class TotalsTable(SnapshotTable):
 class MergeTable:
     """A large table that is changed by key, at the cost of writing only the changed rows.
 
-    It is stored as a base and the changes since, which reading lays over the base.
+    It is stored as a base and the changes since, which reading lays over the base. `keys_repeat`
+    says that any number of rows of the base may share a key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], keys_repeat: bool = False
+    ):
         self.keys = list(keys)
+        self.keys_repeat = keys_repeat
         self._base = SnapshotTable(spark, path)
 
     def ensure(self, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -184,7 +188,7 @@ class MergeTable:
         if not changes.exists():
             return self._base.read()
         newest = greatest_per_key(changes.history(), self.keys, ["commit"]).drop("commit")
-        return replace_rows(self._base.read(), newest, self.keys)
+        return replace_rows(self._base.read(), newest, self.keys, self.keys_repeat)
 
     def merge(self, rows: DataFrame) -> None:
         """Make each of `rows`, whose keys must be unique and not null, the only row of its key."""

@@ -74,7 +74,8 @@ class Star:
         """
         rows = self.sales
         for link, dimension in self._route(rows, columns):
-            rows = balanced_lookup(rows, dimension, link.left_key, how, probe=self[link.left])
+            probe = self[link.left]
+            rows = balanced_lookup(rows, dimension, link.left_key, how, probe, keys_repeat=True)
         return rows
 
     def totals(self, *keys: str) -> DataFrame:
@@ -112,7 +113,7 @@ class Star:
         dimensions = self.sales_dimensions()
         # Only the first two joins may shuffle. In this order no shuffled sale carries a long text.
         for key in ("customer_key", "product_key", "order_date_key", "sales_territory_key"):
-            rows = balanced_lookup(rows, dimensions[key], key, probe=self.sales)
+            rows = balanced_lookup(rows, dimensions[key], key, probe=self.sales, keys_repeat=True)
         added = [name for key, table in dimensions.items() for name in table.columns if name != key]
         return rows.select(*self.sales.columns, *added)
 

@@ -43,6 +43,18 @@ def test_salting_spreads_copies_and_null_keys(skewed, dimension, no_broadcast, s
     assert largest_partition_share(balanced_lookup(skewed, dimension, "key")) < 0.3
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_key_that_crowds_the_dimension_is_split_too(spark, no_broadcast, settings, how):
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = small_frame(spark, [(5, 1), (5, 1), (7000, 2), (-1, 3), (None, 4)], "key bigint, x int")
+    # Key 5 fills six of the eight partitions, so two salts find no row for it.
+    dimension = spark.range(8000, numPartitions=8).selectExpr("if(id < 6000, 5, id) AS key", "id")
+    joined = balanced_lookup(rows, dimension, "key", how, keys_repeat=True)
+    assert_same_rows(joined, rows.join(dimension, "key", how))
+    assert largest_partition_share(lookup(rows, dimension, "key", how)) > 0.99
+    assert largest_partition_share(joined) <= 0.51
+
+
 def test_a_repeated_task_sends_its_rows_to_the_same_partitions(
     skewed, dimension, no_broadcast, settings
 ):
