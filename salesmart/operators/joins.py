@@ -1,12 +1,13 @@
 """Joining many rows to a dimension, whatever the dimension's size and the skew of the key.
 
 No broadcast is forced here. Spark broadcasts a dimension whose size is within
-`spark.sql.autoBroadcastJoinThreshold`; a larger one is shuffled, with the busiest keys salted.
+`spark.sql.autoBroadcastJoinThreshold`; a larger one is shuffled, with its hot keys salted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from salesmart.operators.frames import estimated_bytes, materialize
 from salesmart.session import shuffle_partitions
 
-MAX_SALTED_KEYS = 1000
 MIN_CROWD = 100
 KEY_SAMPLE_BYTES = 256 * 1024 * 1024
 
@@ -55,78 +55,118 @@ def lookup(
     return rows.join(dimension, keys, how)
 
 
+class HotKeys:
+    """The keys of a table that would overload a partition. Each column is measured once.
+
+    The answer comes from a sample. It decides how a join is partitioned, never what it returns.
+    """
+
+    def __init__(self, rows: DataFrame, at_least: int = MIN_CROWD):
+        self.rows = rows
+        self._at_least = at_least
+        self._salts = {}
+
+    def salts(self, key: str) -> dict:
+        """Into how many parts to split each non-null value that fills over half a partition.
+
+        The numbers are powers of two, and together at most four times the number of partitions.
+        """
+        if key not in self._salts:
+            self._salts[key] = self._measure(key)
+        return self._salts[key]
+
+    def _measure(self, key: str) -> dict:
+        n_halves = 2 * shuffle_partitions(self.rows.sparkSession)
+        keys = self.rows.select(F.col(key).alias("key")).dropna()
+        fraction = min(1.0, KEY_SAMPLE_BYTES / max(estimated_bytes(keys), 1))
+        counts = keys.sample(fraction=fraction, seed=0).rollup("key").count()
+        commonest = dict(counts.orderBy(F.desc("count"), "key").take(n_halves + 1))
+        half = commonest.pop(None, 0) / n_halves
+        return {
+            value: 2 ** math.ceil(math.log2(count / half))
+            for value, count in commonest.items()
+            if count > half and count >= self._at_least * fraction
+        }
+
+
 def balanced_lookup(
     rows: DataFrame,
     dimension: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    probe: DataFrame | None = None,
+    probe: DataFrame | HotKeys | None = None,
     keys_repeat: bool = False,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A `lookup` in which any share of the rows may have the same key, or none.
 
     A large dimension is cut down to the keys in use if the rows are few, as in a batch of a stream.
-    If the join still needs a shuffle, the rows of each busy key are split over many partitions and
-    only that key's dimension rows are copied to each. With `keys_repeat`, a key that crowds the
-    dimension is split likewise, and the rows with that key are copied.
+    If the join still needs a shuffle, the rows of each hot key are split as finely as their share
+    asks for, and only that key's dimension rows are copied. With `keys_repeat`, a key that crowds
+    the dimension is split likewise, and the rows with that key are copied.
 
     Of several key columns, the first must be the one that identifies a dimension row. `probe` is a
-    cheaper way to that column than `rows`, and must have all its values.
+    cheaper way to that column than `rows`, and must have all its values. The rows of a hot key are
+    split by their input partition, and within it by the columns `spread_by`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_broadcastable(dimension):
         return lookup(rows, dimension, keys, how)
-    used = (rows if probe is None else probe).select(keys[0])
+    if not isinstance(probe, HotKeys):
+        probe = HotKeys(rows if probe is None else probe)
+    used = probe.rows.select(keys[0])
     if is_broadcastable(used):
         dimension = measured(lookup(dimension, used.distinct(), keys[0], "left_semi"))
         if is_broadcastable(dimension):
             return lookup(rows, dimension, keys, how)
 
-    crowded = []
+    crowded = {}
     if keys_repeat and how not in _FILTERING_JOINS:
         # From this size on, a row has more matches than the copies that are made of it.
-        crowd = max(shuffle_partitions(rows.sparkSession), MIN_CROWD)
-        crowded = _commonest_keys(dimension, keys[0], at_least=crowd)
-    busy = [value for value in _commonest_keys(used, keys[0]) if value not in crowded]
-    return _salted_lookup(rows, dimension, keys, how, busy, crowded)
+        crowd = max(4 * shuffle_partitions(rows.sparkSession), MIN_CROWD)
+        crowded = HotKeys(dimension, at_least=crowd).salts(keys[0])
+    busy = {value: n for value, n in probe.salts(keys[0]).items() if value not in crowded}
+    return _salted_lookup(rows, dimension, keys, how, busy, crowded, spread_by)
 
 
 def _salted_lookup(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, busy: list, crowded: list
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    how: str,
+    busy: Mapping,
+    crowded: Mapping,
+    spread_by: Sequence[str],
 ) -> DataFrame:
     key = F.col(keys[0])
-    n_salts = shuffle_partitions(rows.sparkSession)
-
-    def split(side: DataFrame, chosen: Column) -> DataFrame:
-        # The input partition is the salt: unlike a hash of the row it also separates identical
-        # rows, and unlike a random number it is the same when a lost task is run again. A key thus
-        # stays as widely spread as it arrives.
-        return side.withColumn(_SALT, F.when(chosen, F.spark_partition_id() % n_salts).otherwise(0))
-
-    def copied(side: DataFrame, chosen: Column) -> DataFrame:
-        salts = F.when(chosen, F.sequence(F.lit(0), F.lit(n_salts - 1))).otherwise(F.array(_SALT))
-        return side.withColumn(_SALT, F.explode(salts))
 
-    is_busy, is_crowded = (key.isNotNull() & key.isin(values) for values in (busy, crowded))
-    left = split(rows, is_busy | key.isNull())
-    right = copied(split(dimension.where(key.isNotNull()), is_crowded), is_busy)
+    def split(side: DataFrame, n_salts: Column, columns: Sequence[str] = ()) -> DataFrame:
+        # The input partition separates even identical rows, and unlike a random number it is the
+        # same when a lost task is run again.
+        lot = F.spark_partition_id() + (F.hash(*columns).cast("long") if columns else 0)
+        return side.withColumn(_SALT, F.pmod(lot, n_salts).cast("int"))
+
+    def copied(side: DataFrame, salts: Mapping) -> DataFrame:
+        if not salts:
+            return side
+        last = F.col(_SALT) + _number_of_salts(key, salts) - 1
+        return side.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
+
+    for_nulls = F.when(key.isNull(), 2 * shuffle_partitions(rows.sparkSession))
+    left = split(rows, for_nulls.otherwise(_number_of_salts(key, busy)), spread_by)
+    right = copied(split(dimension.where(key.isNotNull()), _number_of_salts(key, crowded)), busy)
     if not crowded:
         return lookup(left, right, [*keys, _SALT], how).drop(_SALT)
     # A crowded key has matches, so a copy that finds none under its salt is not an unmatched row.
     marked = right.withColumn(_FOUND, F.lit(True))
-    joined = lookup(copied(left, is_crowded), marked, [*keys, _SALT], how)
-    return joined.where(F.col(_FOUND) | ~is_crowded).drop(_SALT, _FOUND)
+    joined = lookup(copied(left, crowded), marked, [*keys, _SALT], how)
+    return joined.where(F.col(_FOUND) | (_number_of_salts(key, crowded) == 1)).drop(_SALT, _FOUND)
 
 
-def _commonest_keys(rows: DataFrame, key: str, at_least: int = 1) -> list:
-    """The non-null values of `key` that could overload a partition, going by a sample.
-
-    The answer only decides how a join is partitioned, never which rows it returns.
-    """
-    # A key below this rank fills less than half of an average partition.
-    n = min(2 * shuffle_partitions(rows.sparkSession), MAX_SALTED_KEYS)
-    keys = rows.select(key).dropna()
-    fraction = min(1.0, KEY_SAMPLE_BYTES / max(estimated_bytes(keys), 1))
-    counts = keys.sample(fraction=fraction, seed=0).groupBy(key).count()
-    commonest = counts.where(F.col("count") >= at_least).orderBy(F.desc("count"), key)
-    return [row[key] for row in commonest.take(n)]
+def _number_of_salts(key: Column, salts: Mapping) -> Column:
+    """One set lookup per power of two, however many keys are hot."""
+    number = F.lit(1)
+    for n in sorted(set(salts.values())):
+        values = [value for value in salts if salts[value] == n]
+        number = F.when(key.isin(values), n).otherwise(number)
+    return number

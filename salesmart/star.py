@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.measures import profit
 from salesmart.operators.aggregates import count_rows, totals
 from salesmart.operators.frames import on_all_cores
-from salesmart.operators.joins import balanced_lookup, lookup
+from salesmart.operators.joins import HotKeys, balanced_lookup, lookup
 from salesmart.schema import CUSTOMERS, LINKS, PRODUCT_NAME, SALES, SALES_LINKS, Link, TableSpec
 
 REVENUE_AND_PROFIT = ("total_sales", "profit_margin")
@@ -31,11 +31,13 @@ class Star:
     """A sales table with its dimensions.
 
     `load` is called once per table, when the table is first needed. Its files are listed at that
-    moment, so everything computed from one `Star` sees the same state of the table.
+    moment, so everything computed from one `Star` sees the same state of the table. The hot keys
+    of the sales are likewise measured once, when a join first has to know them.
     """
 
     def __init__(self, load: Callable[[TableSpec], DataFrame]):
         self._load = cache(load)
+        self._hot_keys = cache(lambda: HotKeys(self.sales))
 
     def __getitem__(self, table: TableSpec) -> DataFrame:
         return self._load(table)
@@ -50,14 +52,17 @@ class Star:
 
     def where(self, condition: Column) -> Star:
         """The same dimensions around the sales that meet a condition."""
-        return self.with_sales(self.sales.where(condition))
+        part = self.with_sales(self.sales.where(condition))
+        # No key has more rows in a part than in the whole.
+        part._hot_keys = self._hot_keys
+        return part
 
     def having(self, *columns: str) -> Star:
         """The same dimensions around the sales in which none of `columns` is null."""
-        sales = self.sales
+        star = self
         for column in columns:
-            sales = sales.where(F.col(column).isNotNull())
-        return self.with_sales(sales)
+            star = star.where(F.isnotnull(column))
+        return star
 
     def dimension(self, link: Link) -> DataFrame:
         """The table that `link` points to, with its key named as on the referring side."""
@@ -74,8 +79,7 @@ class Star:
         """
         rows = self.sales
         for link, dimension in self._route(rows, columns):
-            probe = self[link.left]
-            rows = balanced_lookup(rows, dimension, link.left_key, how, probe, keys_repeat=True)
+            rows = self._join(rows, dimension, link.left_key, how)
         return rows
 
     def totals(self, *keys: str) -> DataFrame:
@@ -113,10 +117,15 @@ class Star:
         dimensions = self.sales_dimensions()
         # Only the first two joins may shuffle. In this order no shuffled sale carries a long text.
         for key in ("customer_key", "product_key", "order_date_key", "sales_territory_key"):
-            rows = balanced_lookup(rows, dimensions[key], key, probe=self.sales, keys_repeat=True)
+            rows = self._join(rows, dimensions[key], key)
         added = [name for key, table in dimensions.items() for name in table.columns if name != key]
         return rows.select(*self.sales.columns, *added)
 
+    def _join(self, rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+        probe = self._hot_keys() if key in self.sales.columns else rows
+        orders = [name for name in rows.columns if name == "sales_order_number"]
+        return balanced_lookup(rows, dimension, key, how, probe, keys_repeat=True, spread_by=orders)
+
     def _route(self, rows: DataFrame, columns: Sequence[str]) -> list[tuple[Link, DataFrame]]:
         """The links from `rows` to `columns`, each with the needed part of its dimension."""
         missing = set(columns) - set(rows.columns)

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.ml.examples import split
 from salesmart.operators.frames import materialize, small_frame
-from salesmart.operators.joins import balanced_lookup, is_broadcastable, lookup, measured
+from salesmart.operators.joins import HotKeys, balanced_lookup, is_broadcastable, lookup, measured
 from salesmart.schema import CATEGORY_NAME, PRODUCTS
 from salesmart.sources.warehouse import open_star
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -43,11 +44,42 @@ def test_salting_spreads_copies_and_null_keys(skewed, dimension, no_broadcast, s
     assert largest_partition_share(balanced_lookup(skewed, dimension, "key")) < 0.3
 
 
+def test_uniform_keys_copy_no_dimension_rows(spark, dimension, no_broadcast):
+    even = spark.range(N_ROWS).selectExpr("id % 100 AS key")
+    assert HotKeys(even).salts("key") == {}
+    assert "Generate" not in plan_of(balanced_lookup(even, dimension, "key"))
+
+
+def test_each_hot_key_gets_the_salts_that_its_share_needs(spark):
+    keys = "CASE WHEN id % 10 < 4 THEN -1 WHEN id % 10 = 4 THEN -2 ELSE id END AS key"
+    assert HotKeys(spark.range(N_ROWS).selectExpr(keys)).salts("key") == {-1: 8, -2: 2}
+
+
+def test_a_hot_key_within_one_input_partition_is_spread(spark, dimension, no_broadcast, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(N_ROWS, numPartitions=1).withColumn("key", F.least("id", F.lit(7)))
+    joined = balanced_lookup(rows, dimension, "key", spread_by=["id"])
+    assert joined.count() == N_ROWS + 1
+    assert largest_partition_share(joined) < 0.4
+
+
+def test_a_split_measures_the_sales_once(spark, tiny_shop, no_broadcast, monkeypatch):
+    measure, measured_keys = HotKeys._measure, []
+
+    def recording(hot_keys, key):
+        measured_keys.append((key, "sales_amount" in hot_keys.rows.columns))
+        return measure(hot_keys, key)
+
+    monkeypatch.setattr(HotKeys, "_measure", recording)
+    split(open_star(spark, tiny_shop))
+    assert measured_keys.count(("product_key", True)) == 1
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_key_that_crowds_the_dimension_is_split_too(spark, no_broadcast, settings, how):
     settings("spark.sql.adaptive.enabled", "false")
     rows = small_frame(spark, [(5, 1), (5, 1), (7000, 2), (-1, 3), (None, 4)], "key bigint, x int")
-    # Key 5 fills six of the eight partitions, so two salts find no row for it.
+    # Key 5 fills six of the eight partitions, so some salts find no row for it.
     dimension = spark.range(8000, numPartitions=8).selectExpr("if(id < 6000, 5, id) AS key", "id")
     joined = balanced_lookup(rows, dimension, "key", how, keys_repeat=True)
     assert_same_rows(joined, rows.join(dimension, "key", how))
