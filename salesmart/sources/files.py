@@ -54,6 +54,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which a cluster names in `spark.checkpoint.dir`.
 
