@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import map_slices, starts_run, struct_array, text_or_empty, with_fields
-from salesmart.operators.frames import materialize
-from salesmart.operators.joins import balanced_lookup
+from salesmart.operators.frames import materialize, small_frame
+from salesmart.sources.files import short_lived_scratch
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -49,6 +49,7 @@ def has_letter(text_col: str = "text") -> Column:
     return text_or_empty(text_col).rlike(r"\p{L}")
 
 
+@short_lived_scratch()
 def train(
     labelled: DataFrame,
     text_col: str = "text",
@@ -144,17 +145,22 @@ def _sample(labelled: DataFrame, text_col: str, lang_col: str, most: int) -> Dat
     )
     rows = rows.where(F.isnotnull("lang") & has_letter()).withColumn("hash", F.xxhash64("*"))
     # The texts are chosen by their hashes alone, so that only chosen texts are shuffled.
-    number = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    numbered = rows.select("lang", "hash").distinct().withColumn("number", number)
-    chosen = materialize(numbered.where(F.col("number") <= most).select("hash", "number"))
-    if chosen.where("number = 1").count() > MAX_LANGUAGES:
+    hashes = materialize(rows.select("lang", "hash").distinct())
+    sizes = hashes.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
+    sizes = small_frame(rows.sparkSession, sizes, "lang string, size long")
+    # Hashes are uniform, so the smallest lie in a known part of the range. Only that is sorted.
+    is_small = F.col("hash") / 2.0**64 + 0.5 <= (1.5 * most + 100) / F.col("size")
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("hash")).alias("number")
+    numbered = hashes.join(F.broadcast(sizes), "lang").where(is_small).select("hash", number)
+    chosen = numbered.where(F.col("number") <= most)
 
     def of_texts(texts: pa.Array) -> pa.Array:
         sets = [ngrams(text).view(np.int32) for text in texts.to_pylist()]
         return pa.array(sets, pa.list_(pa.int32()))
 
-    texts = balanced_lookup(rows, chosen, "hash", "inner").dropDuplicates(["hash"])
+    texts = rows.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"])
     sets = map_slices(of_texts, F.col("text"), "array<int>", _SLICE_BYTES)
     return materialize(texts.select("lang", "number", sets.alias("ngrams")))
 
