@@ -24,7 +24,7 @@ SHINGLE_WORDS = 5
 def sketch(text: Column, k: int = K, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sketch of a whole text, whose words are split at ASCII white space and taken as they are.
 
-    A text of fewer words than a shingle is one shingle. A null or wordless text has an empty sketch.
+    A text of fewer words than a shingle is one shingle. A null or wordless text has no values.
     """
 
     def hashes(words: Column) -> Column:
@@ -94,7 +94,8 @@ def distinct_shingles(values: Column, k: int = K) -> Column:
 
 def to_hex(values: Column) -> Column:
     """A sketch as text: 16 hexadecimal digits per value."""
-    return F.lower(F.array_join(F.transform(values, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    digits = F.transform(values, lambda value: F.lpad(F.hex(value), 16, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def _smallest(values: Column, k: int) -> Column:

@@ -37,7 +37,8 @@ class FmIndex:
             open_ = np.flatnonzero((column < lengths) & (low < high))
             symbols = phrases[open_, column]
             for bound in (low, high):
-                bound[open_] = self._first_row[symbols] + self._preceding.rank(symbols, bound[open_])
+                ranks = self._preceding.rank(symbols, bound[open_])
+                bound[open_] = self._first_row[symbols] + ranks
         return low, high - low
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
@@ -46,7 +47,8 @@ class FmIndex:
         walking, steps = np.arange(len(rows)), 0
         while len(walking):
             arrived = self._is_sampled[rows]
-            positions[walking[arrived]] = self._samples[self._is_sampled.rank(rows[arrived])] + steps
+            samples = self._samples[self._is_sampled.rank(rows[arrived])]
+            positions[walking[arrived]] = samples + steps
             symbols, ranks = self._preceding.symbol_and_rank(rows[~arrived])
             walking, rows, steps = walking[~arrived], self._first_row[symbols] + ranks, steps + 1
         return positions

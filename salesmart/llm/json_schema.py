@@ -18,7 +18,7 @@ _PARTS = "array<struct<path string, value variant, schema variant>>"
 
 
 def violations(value: Column, schema_text: Column) -> Column:
-    """The sorted faults of a variant, such as `$.days: maximum`. A null schema or value has none."""
+    """A variant's sorted faults, such as `$.days: maximum`. A null schema or value has none."""
 
     def state(parts: Column, faults: Column) -> Column:
         checkable = F.filter(parts, lambda part: F.isnotnull(part.value) & F.isnotnull(part.schema))
@@ -26,7 +26,8 @@ def violations(value: Column, schema_text: Column) -> Column:
 
     def descend(so_far: Column, _: Column) -> Column:
         faults = F.flatten(F.transform(so_far.parts, _faults))
-        return state(F.flatten(F.transform(so_far.parts, _children)), F.concat(so_far.faults, faults))
+        children = F.flatten(F.transform(so_far.parts, _children))
+        return state(children, F.concat(so_far.faults, faults))
 
     # A schema is no deeper than the number of its objects.
     depth = F.coalesce(F.regexp_count(schema_text, F.lit(r"\{")), F.lit(0))
@@ -57,9 +58,10 @@ def _faults(part: Column) -> Column:
         _keyword(part, "type", "array<string>"), F.split(_keyword(part, "type", "string"), " ")
     )
     is_whole = F.coalesce(number % 1 == 0, F.lit(False))
+    is_allowed_integer = is_whole & F.array_contains(allowed, "integer")
     broken = {
         "not allowed": F.to_json(part.schema) == "false",
-        "type": ~(F.array_contains(allowed, kind) | is_whole & F.array_contains(allowed, "integer")),
+        "type": ~(F.array_contains(allowed, kind) | is_allowed_integer),
         "enum": ~F.exists(_keyword(part, "enum", _ELEMENTS), lambda one: F.to_json(one) == written),
         "minimum": number < _keyword(part, "minimum", "double"),
         "maximum": number > _keyword(part, "maximum", "double"),
@@ -68,7 +70,7 @@ def _faults(part: Column) -> Column:
         "minItems": n_items < _keyword(part, "minItems", "long"),
         "maxItems": n_items > _keyword(part, "maxItems", "long"),
     }
-    faults = [F.when(test, F.concat(part.path, F.lit(f": {rule}"))) for rule, test in broken.items()]
+    faults = [F.when(broken[rule], F.concat(part.path, F.lit(f": {rule}"))) for rule in broken]
     absent = F.array_except(
         _keyword(part, "required", "array<string>"), F.map_keys(_value(part, _MEMBERS))
     )

@@ -49,8 +49,8 @@ def scan_licenses(
     """
     if templates is None:
         templates = small_frame(files.sparkSession, TEMPLATES, "license string, text string")
-    prefix = unused_name(files)
-    key, folder, notice, own, above = (prefix + name for name in "abcde")
+    working = ("key", "folder", "notice", "own", "above")
+    key, folder, notice, own, above = (unused_name(files) + name for name in working)
     path = F.col(path_col).cast("string")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     text = text_or_empty(text_col)
@@ -60,7 +60,7 @@ def scan_licenses(
         .drop(text_col, *_FINDINGS)
     )
 
-    notices = scanned.select(F.col(key).alias("id"), F.col(notice).alias("text")).dropna().distinct()
+    notices = scanned.select(key, notice).toDF("id", "text").dropna().distinct()
     matches = best_templates(notices, templates).where(F.col("score") >= min_score)
     matches = matches.select(F.col("id").alias(key), F.struct("score", "license").alias(own))
     unmatched = F.struct(F.lit(0.0).alias("score"), F.lit(UNRECOGNISED).alias("license"))
@@ -87,7 +87,8 @@ def scan_licenses(
 def legal_passages(text: Column) -> Column:
     """The lines and comment blocks of a whole text that speak of licences or rights."""
     cues = f"(?i){'|'.join(_LEGAL_CUES)}"
-    return F.array_join(F.filter(F.split(text, _PASSAGE_BREAK), lambda part: part.rlike(cues)), "\n")
+    passages = F.split(text, _PASSAGE_BREAK)
+    return F.array_join(F.filter(passages, lambda passage: passage.rlike(cues)), "\n")
 
 
 def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
@@ -107,9 +108,9 @@ def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     template = F.struct("license", F.xxhash64("text").alias("wording"))
     known = _term_frequencies(templates.select(template.alias("id"), "text"))
     known = known.withColumn("idf", rarity(F.count("*").over(Window.partitionBy("term"))))
-    postings = _unit_vectors(known).groupBy("term", "idf").agg(
-        F.collect_list(F.struct(F.col("id").alias("template"), F.col("weight").alias("factor"))).alias("postings")
-    )
+    posting = F.struct(F.col("id").alias("template"), F.col("weight").alias("factor"))
+    by_term = _unit_vectors(known).groupBy("term", "idf")
+    postings = by_term.agg(F.collect_list(posting).alias("postings"))
     terms = _term_frequencies(notices).join(F.broadcast(postings), "term", "left")
     return (
         _unit_vectors(terms.withColumn("idf", F.coalesce("idf", rarity(F.lit(0)))))
@@ -138,7 +139,8 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
 
 def _unit_vectors(terms: DataFrame) -> DataFrame:
     weight = F.col("tf") * F.col("idf")
-    return terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("id"))))
+    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("id")))
+    return terms.withColumn("weight", weight / length)
 
 
 def _folder_of(path: Column) -> Column:

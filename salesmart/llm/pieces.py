@@ -60,7 +60,7 @@ class Vocabulary:
 
         self._rules = MergeRules(pieces)
         self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32)
-        characters = {ord(piece): number for piece, (number, _) in pieces.items() if len(piece) == 1}
+        characters = {ord(piece): pieces[piece][0] for piece in pieces if len(piece) == 1}
         self._character_ids = np.full(max(characters) + 2, -1, np.int32)
         self._character_ids[list(characters)] = list(characters.values())
         self._splits_at_spaces = not any(_SPACE in piece.lstrip(_SPACE) for piece in pieces)
@@ -93,7 +93,8 @@ class Vocabulary:
         shown = np.flatnonzero(is_known & ~self._is_silent.take(numbers, mode="clip"))
         numbers, offsets = numbers[shown], np.searchsorted(shown, offsets)
 
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(numbers)), b"")
+        surfaces = pa.ListArray.from_arrays(offsets, self._surfaces.take(numbers))
+        joined = pc.binary_join(surfaces, b"")
         skips = np.append(self._has_dummy_space[numbers], False)[offsets[:-1]].tolist()
         texts = [_as_text(data[skip:]) for data, skip in zip(joined.to_pylist(), skips)]
         if check:
@@ -109,7 +110,8 @@ class Vocabulary:
         is_cut[offsets] = True
         if self._splits_at_spaces:
             first, second, third = _SPACE.encode()
-            spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+            is_space = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+            spaces = np.flatnonzero(is_space)
             is_cut[spaces[np.diff(spaces, prepend=0) != 3]] = True
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
@@ -160,7 +162,7 @@ def decode(
 
 def _default_path() -> str:
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"name a model file, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
+        raise ValueError(f"name a model, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
 
 

@@ -63,7 +63,7 @@ class PiiModel(NamedTuple):
             for span in certain:
                 taken[span.start : span.end] = b"\1" * (span.end - span.start)
             added = [span for span in spans[row] if not any(taken[span.start : span.end])]
-            spans[row] = sorted(certain + added, key=lambda span: (span.start, order.index(span.kind)))
+            spans[row] = sorted(certain + added, key=lambda s: (s.start, order.index(s.kind)))
         return spans
 
     def predict(self, texts: Iterable[tuple[int, str]]) -> Iterator[tuple[int, Span]]:
@@ -104,9 +104,10 @@ def train(labelled: DataFrame, max_passages: int = 20_000, anchors: str = ANCHOR
 def find_spans(docs: DataFrame, model: PiiModel | None = None, text_col: str = "text") -> DataFrame:
     """Add the personal data of each whole text as `spans`, in place of a column of that name.
 
-    A span has `kind`, `start` and `end` (code points from 0, without the end) and `by_pattern`. Spans
-    are ordered by start, then email, ip, card, phone. Those of different patterns may overlap. A
-    null or empty text has none. Each row is judged alone, so repeated rows get equal spans.
+    A span has `kind`, `start` and `end` (code points from 0, without the end) and `by_pattern`.
+    Spans are ordered by start, then email, ip, card, phone. Those of different patterns may
+    overlap. A null or empty text has none. Each row is judged alone, so repeated rows get equal
+    spans.
     """
     model = model or default_model()
 
@@ -114,7 +115,8 @@ def find_spans(docs: DataFrame, model: PiiModel | None = None, text_col: str = "
         return pa.array(model.find(texts), _SPANS)
 
     returns = "array<struct<kind string, start long, end long, by_pattern boolean>>"
-    return docs.withColumn("spans", map_slices(find, text_or_empty(text_col), returns, _SLICE_BYTES))
+    spans = map_slices(find, text_or_empty(text_col), returns, _SLICE_BYTES)
+    return docs.withColumn("spans", spans)
 
 
 def redact(docs: DataFrame, model: PiiModel | None = None, text_col: str = "text") -> DataFrame:
@@ -125,7 +127,10 @@ def redact(docs: DataFrame, model: PiiModel | None = None, text_col: str = "text
     model = model or default_model()
 
     def rewrite(texts: pa.Array) -> pa.Array:
-        edits = ([(s.start, s.end, f"<{s.kind.upper()}>") for s in spans] for spans in model.find(texts))
+        edits = (
+            [(span.start, span.end, f"<{span.kind.upper()}>") for span in spans]
+            for spans in model.find(texts)
+        )
         changed = [splice(text.as_py(), edit) if edit else None for text, edit in zip(texts, edits)]
         return pa.array(changed, pa.string())
 

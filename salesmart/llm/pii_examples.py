@@ -12,7 +12,7 @@ import string
 
 from salesmart.llm.pii_patterns import Span, passes_luhn
 
-# In a form, # is a digit, % a digit from 2 to 9, ^ a capital letter, w a word, W a capitalised word,
+# In a form, # is a digit, % a digit from 2 to 9, ^ a capital, w a word, W a capitalised word,
 # b a number up to 255, B a larger one, h a hexadecimal digest, and {x|y} one of some literal texts.
 _MONTH = "{January|February|March|April|May|June|July|August|September|October|November|December}"
 _STREET = "{Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Way|Court|Place}"
@@ -55,7 +55,10 @@ _ENTITIES = {
         + ("Mme ", "Sr. ", "Sra. ", "my name is ", "Name: "),
         ("W", "W W", "W W", "W ^. W", "W W-W"),
     ),
-    "address": (("", "lives at ", "Address: "), (f"b W {_STREET}", f"B W {_STREET}", f"b W W {_STREET}")),
+    "address": (
+        ("", "lives at ", "Address: "),
+        (f"b W {_STREET}", f"B W {_STREET}", f"b W W {_STREET}"),
+    ),
     "national_id": (("", "SSN ", "SSN: "), ("%##-##-####",)),
     "iban": (
         ("", "IBAN ", "IBAN: "),
@@ -66,14 +69,16 @@ _ENTITIES = {
 
 _LOOK_ALIKES = (
     *_DATES,
-    *("b", "B", "b.", "b b", "19##", "19##-20##", "%.#", "%.##.#", "B.B.b.b", "b.b.B.b", "b.b.b.b.b"),
+    *("b", "B", "b.", "b b", "19##", "19##-20##", "%.#", "%.##.#"),
+    *("B.B.b.b", "b.b.B.b", "b.b.b.b.b"),
     *("{Version|version|release|Chapter|page|Table} %{|.0|.1}", "^^ ^^-^^ %.#", "W W W, W %.#"),
     *("{$|€|}%##.##", "%,###,###", "1#:##", "1#:##:##", "b{%| km| kg}", "B W", "b W W"),
     *("{order|invoice|ticket|No.} ######", "##########", "ISBN 978-#-###-#####-#", 'w = "h"', "h"),
     *("W W", "W W W", f"w.{_DOMAIN}", "@w", "w at w", "at W W", "{on|since|until} 20##-0%-1#"),
     *("{is|was|by} W", "w: W", "w. W", "{the name is} w"),
 )
-_SYLLABLES = [start + end for start in ("", *"bcdfghklmnprstv") for end in ("a", "en", "i", "or", "é")]
+_ONSETS, _RHYMES = ("", *"bcdfghklmnprstv"), ("a", "en", "i", "or", "é")
+_SYLLABLES = [onset + rhyme for onset in _ONSETS for rhyme in _RHYMES]
 _COMMON_WORDS = ("the", "is", "at", "on", "to", "from", "of", "and", "a", "de", "la", "der", "st")
 
 

@@ -50,7 +50,7 @@ def is_ip_address(dotted: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[Span]:
-    """Going back from each at sign takes linear time; trying every start of a long word does not."""
+    """Going back from each at sign takes linear time, unlike trying every start of a long word."""
     done = 0
     for domain in _AT_DOMAIN.finditer(text):
         before = text[done : domain.start()]

@@ -31,7 +31,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(base, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span.by_pattern)
     return pii.find_spans(read_table(spark, data_dir)).select(
@@ -84,13 +85,13 @@ def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None =
     return pieces.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word passages of benchmark items, and of which."""
     docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",

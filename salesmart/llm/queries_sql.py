@@ -66,7 +66,8 @@ WITH docs AS (
     WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING)
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM (SELECT doc_id FROM docs) LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import string
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -56,11 +57,12 @@ class Tokens:
         self._spaced = np.array([bool(gap) for gap in gaps], np.uint64)
         self._breaks = offsets_of((self.passage < 0) | (np.array(gaps) == "\n"))
         self._n_digits, self._too_large = offsets_of(n_digits), offsets_of(too_large)
-        # Luhn doubles every other digit from the end, so there are sums for both parities of the end.
+        # Luhn doubles every other digit from the end, so there are sums for odd and for even ends.
         ends_odd = self._n_digits[1:] % 2 == 1
         by_parity = (np.where(ends_odd == odd, luhn_even, luhn_odd) for odd in (False, True))
         self._luhn = np.array([offsets_of(sums) for sums in by_parity])
-        self._opens = np.array([text[:1].isalnum() or text in ("+", "(") for text in distinct])[spelling]
+        opens = [text[:1].isalnum() or text in ("+", "(") for text in distinct]
+        self._opens = np.array(opens)[spelling]
         self._closes = np.array([text[:1].isalnum() for text in distinct])[spelling]
 
     def candidates(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,25 +135,35 @@ class SemiCrf(NamedTuple):
             promising += zip(*(column.tolist() for column in columns))
         found = [[] for _ in passages]
         for label, first, last in best_segmentation(promising, self.transitions):
-            found[tokens.passage[first]].append((label, int(tokens.starts[first]), int(tokens.ends[last])))
+            start, end = int(tokens.starts[first]), int(tokens.ends[last])
+            found[tokens.passage[first]].append((label, start, end))
         return found
 
 
+class _Path(NamedTuple):
+    """A segmentation up to its last `entity`."""
+
+    score: float
+    entity: Entity | None
+    before: _Path | None
+
+
 def best_segmentation(
     spans: Iterable[tuple[int, int, int, float]], transitions: np.ndarray
 ) -> list[Entity]:
-    """Choose among (last token, first token, label, score) by Viterbi; gives (label, first, last)."""
+    """Viterbi over spans of (last token, first token, label, score). Gives (label, first, last)."""
     spans = sorted(spans)
-    lasts = np.array([last for last, *_ in spans])
-    # A path is (score, entity, path before). `best[i]` is the best that uses only the first i spans.
-    best, ending_with = [(0.0, None, None)], []
+    lasts = [last for last, *_ in spans]
+    # `best[i]` is the best path within the first i spans, `ending_with[i]` the best to span i.
+    best, ending_with = [_Path(0.0, None, None)], []
     for last, first, label, score in spans:
-        apart, touching = np.searchsorted(lasts, [first - 1, first])
-        options = [(best[apart][0], best[apart])]
-        options += [(path[0] + transitions[path[1][0], label], path) for path in ending_with[apart:touching]]
-        total, before = max(options, key=lambda option: option[0])
-        ending_with.append((float(total) + score, (label, first, last), before))
-        best.append(max(best[-1], ending_with[-1], key=lambda path: path[0]))
+        apart, touching = bisect_left(lasts, first - 1), bisect_left(lasts, first)
+        total, before = best[apart].score, best[apart]
+        for path in ending_with[apart:touching]:
+            if (joined := path.score + transitions.item(path.entity[0], label)) > total:
+                total, before = joined, path
+        ending_with.append(_Path(total + score, (label, first, last), before))
+        best.append(max(best[-1], ending_with[-1], key=lambda path: path.score))
     entities, (_, entity, before) = [], best[-1]
     while entity:
         entities.append(entity)
@@ -174,7 +186,8 @@ def fit(
     model = SemiCrf(*(np.zeros(shape, np.float32) for shape in shapes))
     squares = [np.full(shape, 0.1, np.float32) for shape in shapes]
     batches = [
-        _Batch(examples[at : at + batch_size], n_labels) for at in range(0, len(examples), batch_size)
+        _Batch(examples[first : first + batch_size], n_labels)
+        for first in range(0, len(examples), batch_size)
     ]
     for batch in batches * epochs:
         for values, square, rows, gradient in zip(

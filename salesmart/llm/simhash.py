@@ -114,7 +114,8 @@ def drop_near_duplicates(
     firsts = groups.where("identity = component_id").select(F.col("identity").alias(key)).distinct()
 
     copy = f"{key}copy"
-    copies = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(*_others(docs, text_col)))))
+    rest_of_row = F.to_json(F.struct(*_others(docs, text_col)))
+    copies = Window.partitionBy(key).orderBy(F.xxhash64(rest_of_row))
     numbered = docs.withColumn(key, identity).withColumn(copy, F.row_number().over(copies))
     return numbered.where(F.col(copy) == 1).join(firsts, key, "left_semi").drop(key, copy)
 

@@ -1,8 +1,8 @@
 """Formatting chats with tool use: link, order, validate and serialise their messages.
 
 A log has a row per message, with `conv_id`, `turn`, `role` and `text`. A message of the role
-`tool_call` also has `call_id`, `tool`, its `arguments` as JSON and, in `depends_on`, the calls whose
-results it uses. A message of the role `tool_result` has the `call_id` that it answers.
+`tool_call` also has `call_id`, `tool`, its `arguments` as JSON and, in `depends_on`, the calls
+whose results it uses. A message of the role `tool_result` has the `call_id` that it answers.
 
 Only built-in expressions are used. Linking and ordering work on narrow rows, the texts are shuffled
 once, and no step needs a whole conversation in one task.
@@ -76,11 +76,13 @@ def format_messages(log: DataFrame, tools: DataFrame) -> DataFrame:
         "unreadable_arguments": is_call & F.isnull(arguments),
     }
     named = F.array_compact(F.array(*(F.when(found, name) for name, found in problems.items())))
+    written = F.coalesce(arguments, F.col("arguments").cast("variant"))
+    needs = F.sort_array(F.array_distinct(F.array_compact("depends_on")))
     fields = F.struct(
-        F.when(is_call, F.coalesce(arguments, F.col("arguments").cast("variant"))).alias("arguments"),
+        F.when(is_call, written).alias("arguments"),
         F.when(is_call | is_result, F.col("call_id")).alias("call_id"),
         F.col("text").alias("content"),
-        F.when(is_call, F.sort_array(F.array_distinct(F.array_compact("depends_on")))).alias("depends_on"),
+        F.when(is_call, needs).alias("depends_on"),
         F.col("role"),
         F.when(is_call, F.col("tool")).when(is_result, F.col("called")).alias("tool"),
     )
@@ -166,7 +168,7 @@ def _put_off(links: DataFrame, needs: DataFrame) -> DataFrame:
 
 
 def _in_order(linked: DataFrame) -> DataFrame:
-    """Number the messages of each conversation. Calls take even steps of a turn, results odd ones."""
+    """Number each conversation's messages. Calls take the even steps of a turn, results the odd."""
     step = 2 * F.col("place.depth") + (F.col("role") == RESULT).cast("int")
     earliest = F.struct(F.col("place.turn").alias("turn"), step.alias("step"))
     keyed = linked.withColumns(
@@ -178,5 +180,6 @@ def _in_order(linked: DataFrame) -> DataFrame:
     )
     kept = ["message", "conv_id", "tool", "called", "n_calls", "n_results", "needs_unknown"]
     order = ["circular", "slot", "call_id"]
-    numbered = running_totals(keyed.select(*kept, *order, "one"), ["conv_id"], [*order, "message"], ["one"])
+    narrow = keyed.select(*kept, *order, "one")
+    numbered = running_totals(narrow, ["conv_id"], [*order, "message"], ["one"])
     return numbered.select(*kept, "circular", (F.col("running_one") - 1).alias("position"))

@@ -29,7 +29,9 @@ from salesmart.sources import files
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
-_HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADERS = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _SLICE_BYTES = 4 * 1024 * 1024
 # A gzip member ends with its size, whose last byte is zero up to here.
 _LARGEST_MEMBER = (1 << 24) - 1
@@ -62,7 +64,8 @@ def response_records(pages: DataFrame, date: str | Column = UNKNOWN_DATE) -> Dat
         F.format_string(_HTTP_HEADERS, F.length(payload)).cast("binary").alias("http_headers"),
         payload.alias("payload"),
     )
-    return records.withColumn("record_id", _new_id("page_id", "target_uri", "date", "payload_digest"))
+    record_id = _new_id("page_id", "target_uri", "date", "payload_digest")
+    return records.withColumn("record_id", record_id)
 
 
 def deduplicate(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
@@ -74,15 +77,17 @@ def deduplicate(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
     """
     is_eligible = (F.col("record_type") == "response") & (F.length("payload") >= min_bytes)
     header = F.struct("page_id", F.struct("record_id", "target_uri", "date").alias("reference"))
-    headers = materialize(records.select("payload_digest", F.when(is_eligible, header).alias("own")))
+    own = F.when(is_eligible, header).alias("own")
+    headers = materialize(records.select("payload_digest", own))
     originals = materialize(
         headers.groupBy("payload_digest")
         .agg(F.max("own")["reference"].alias("original"), F.count("own").alias("n_responses"))
         .where("n_responses > 1")
         .drop("n_responses")
     )
+    records = records.drop("original")
     joined = balanced_lookup(
-        records.drop("original"), originals, "payload_digest", probe=headers, spread_by=["record_id"]
+        records, originals, "payload_digest", probe=headers, spread_by=["record_id"]
     )
     repeats = is_eligible & (F.col("record_id") != F.col("original.record_id"))
     refers = repeats | (F.col("record_type") == "revisit")
@@ -111,7 +116,8 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
         .agg(F.max_by(F.struct(*columns), F.struct("page_id", "record_id")).alias("original"))
     )
     asking = records.withColumn("revisited", revisited)
-    return balanced_lookup(asking, originals, "revisited", spread_by=["record_id"]).drop("revisited")
+    resolved = balanced_lookup(asking, originals, "revisited", spread_by=["record_id"])
+    return resolved.drop("revisited")
 
 
 def write_archives(records: DataFrame, folder: str, compression_level: int = 3) -> None:
@@ -158,7 +164,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         parse, "fields map<string, string>, http_headers binary, payload binary"
     )
     is_revisit = field("type") == "revisit"
-    original = _reference(field("refers-to"), field("refers-to-target-uri"), field("refers-to-date"))
+    original = _reference(*map(field, ["refers-to", "refers-to-target-uri", "refers-to-date"]))
     digest = F.when(is_revisit, field("payload-digest")).otherwise(F.sha1("payload"))
     return parsed.select(
         field("type").alias("record_type"),
