@@ -92,7 +92,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The `text`, beside the whole row as `doc`, where no operator's output can replace a column."""
+    """The `text`, and the whole row as `doc`, where no operator's output can replace a column."""
     return docs.select("text", F.struct("*").alias("doc"))
 
 
