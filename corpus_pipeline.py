@@ -64,9 +64,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. Columns that have one of these names are replaced.
     """
-    vocabulary = pieces.Vocabulary()
     packed = _packed(docs.drop("token_ids", "n_tokens", "round_trips"))
-    return pieces.decode(pieces.encode(packed, vocabulary), vocabulary).select(
+    return pieces.round_trip(packed, pieces.Vocabulary()).select(
         "doc.*",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from salesmart.llm.batches import binary_array, bytes_of, map_slices, offsets_of, text_or_empty
+from salesmart.llm.batches import (
+    binary_array,
+    bytes_of,
+    map_slices,
+    offsets_of,
+    struct_array,
+    text_or_empty,
+    with_fields,
+)
 from salesmart.llm.merges import GAP, MergeRules
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -30,7 +38,8 @@ _SPACE = "▁"
 # Appended to a model file, this normaliser setting (no character map, no dummy prefix, no removal
 # of spaces) makes the library take a text as it is.
 _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
-_SLICE_BYTES = 6 * 1024 * 1024
+# Encoding a slice takes about fifty times its size in memory.
+_SLICE_BYTES = 2 * 1024 * 1024
 _SLICE_IDS = 1024 * 1024
 
 
@@ -160,6 +169,20 @@ def decode(
     return rows.withColumn("decoded", map_slices(decoder, ids, "string", _SLICE_IDS))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", check: bool = True
+) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts, check)
+        return struct_array(token_ids=ids, decoded=vocabulary.decode(ids, check))
+
+    returns = "token_ids array<int>, decoded string"
+    both = map_slices(there_and_back, text_or_empty(text_col), returns, _SLICE_BYTES)
+    return with_fields(docs, both, "token_ids", "decoded")
+
+
 def _default_path() -> str:
     if "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"name a model, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")

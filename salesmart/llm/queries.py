@@ -80,9 +80,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    vocabulary = pieces.Vocabulary(model_path)
-    encoded = pieces.encode(on_all_cores(read_table(spark, data_dir)), vocabulary)
-    return pieces.decode(encoded, vocabulary).select(
+    docs = on_all_cores(read_table(spark, data_dir))
+    return pieces.round_trip(docs, pieces.Vocabulary(model_path)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
