@@ -110,14 +110,20 @@ def drop_near_duplicates(
     )
     named = docs.select(identity.alias("identity"), F.col(text_col).alias("text"))
     groups = near_duplicate_groups(named, shingle_words, max_distance, "identity")
+    # With a plain text as their key, the window and the join share one shuffle of the documents.
     key = unused_name(docs)
-    firsts = groups.where("identity = component_id").select(F.col("identity").alias(key)).distinct()
+    firsts = groups.where("identity = component_id").select(F.to_json("identity").alias(key))
 
     copy = f"{key}copy"
     rest_of_row = F.to_json(F.struct(*_others(docs, text_col)))
-    copies = Window.partitionBy(key).orderBy(F.xxhash64(rest_of_row))
-    numbered = docs.withColumn(key, identity).withColumn(copy, F.row_number().over(copies))
-    return numbered.where(F.col(copy) == 1).join(firsts, key, "left_semi").drop(key, copy)
+    number = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(rest_of_row)))
+    return (
+        docs.withColumn(key, F.to_json(identity))
+        .withColumn(copy, number)
+        .where(F.col(copy) == 1)
+        .join(firsts.distinct(), key, "left_semi")
+        .drop(key, copy)
+    )
 
 
 def _others(docs: DataFrame, name: str) -> list[Column]:

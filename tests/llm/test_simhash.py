@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from salesmart.llm import simhash
 from salesmart.llm.components import smallest_reachable
 from salesmart.llm.hamming_trie import Trie
 from salesmart.operators.frames import small_frame
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -107,3 +108,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     found = sorted(rows_of(kept.select("doc_id", "text")), key=repr)
     assert found == sorted([(5, one), (5, other), (None, third), (8, None)], key=repr)
+
+
+def test_the_documents_are_shuffled_once(spark, small_shop, no_broadcast):
+    kept = simhash.drop_near_duplicates(spark.read.parquet(f"{small_shop}/documents.parquet"))
+    assert len(re.findall(r"\) Exchange\nInput.* text#", plan_of(kept))) == 1, plan_of(kept)
