@@ -20,18 +20,18 @@ _FIELD = rf'(?:"{_IN_QUOTES}"|{_BARE})'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _NEXT_FIELD = rf'\G"?((?<="){_IN_QUOTES}|{_BARE})"?,'
 
-# How the source system writes values. No double has a longer exponent than three digits, and
-# rescaling a number such as 1E-99999999 to a decimal would stall its task.
+# How the source system writes values.
 _INTEGER = r"[+-]?[0-9]++"
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,3})?"
+_PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_SCIENTIFIC = _PLAIN_NUMBER + r"[eE][+-]?[0-9]++"
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 _FORMATS = {
     T.IntegerType: _INTEGER,
     T.LongType: _INTEGER,
-    T.DoubleType: _NUMBER,
-    T.DecimalType: _NUMBER,
+    T.DoubleType: _PLAIN_NUMBER,
+    T.DecimalType: _PLAIN_NUMBER,
     T.DateType: _DATE,
     T.TimestampNTZType: _TIMESTAMP,
 }
@@ -86,7 +86,7 @@ def fitting_types(field: str) -> Column:
             CASE WHEN try_cast({field} AS int) IS NOT NULL THEN {_bits("int", "bigint", "double")}
                  WHEN try_cast({field} AS bigint) IS NOT NULL THEN {_bits("bigint", "double")}
                  ELSE {_bits("double")} END
-             WHEN {_reads(field, _NUMBER)} THEN {_bits("double")}
+             WHEN {_reads(field, _PLAIN_NUMBER)} OR {is_a("double")} THEN {_bits("double")}
              WHEN {is_a("date")} THEN {_bits("date", "timestamp")}
              WHEN {is_a("timestamp")} THEN {_bits("timestamp")}
              WHEN {field} != '' THEN {_bits()} END
@@ -127,7 +127,23 @@ def _checked_value(field: str, data_type: T.DataType) -> str:
         return _text(field)
     if type(data_type) not in _FORMATS:
         raise ValueError(f"CSV fields cannot be read as {data_type.simpleString()}")
-    return f"if({_reads(field, _FORMATS[type(data_type)])}, {_value(field, data_type)}, NULL)"
+    form = _FORMATS[type(data_type)]
+    otherwise = _scientific_value(field, data_type) if form == _PLAIN_NUMBER else "NULL"
+    return f"if({_reads(field, form)}, {_value(field, data_type)}, {otherwise})"
+
+
+def _scientific_value(field: str, data_type: T.DataType) -> str:
+    """A number with an exponent of any length: 0 if it is too small, and null if too large.
+
+    Its size is judged as a double first, because rescaling 1E-99999999 would stall the task.
+    """
+    size = f"abs(try_cast({field} AS double))"
+    low, high = ("1e-39", "1e39") if isinstance(data_type, T.DecimalType) else ("0", "'Infinity'")
+    return f"""
+        CASE WHEN NOT {_reads(field, _SCIENTIFIC)} THEN NULL
+             WHEN {size} <= double({low}) THEN CAST(0 AS {data_type.simpleString()})
+             WHEN {size} < double({high}) THEN {_value(field, data_type)} END
+    """
 
 
 def _bits(*type_names: str) -> int:

@@ -135,9 +135,14 @@ def test_very_long_lines_are_read_whole(spark):
         (
             MONEY,
             {".75": Decimal("0.75"), "2.5E+01": 25, "-1.00005": Decimal("-1.0001"), "1e-300": 0},
-            ["$5", "1e14", "NaN", ".", "1,5", "1E-99999999"],
+            ["$5", "1e14", "NaN", ".", "1,5"],
         ),
-        (T.DoubleType(), {"1e-3": 0.001}, ["Infinity", "1d", "0x1p3"]),
+        (
+            MONEY,
+            {"1E-1000": 0, "0E+1000": 0, "-1E-99999999999": 0, f"25{'0' * 1000}E-1001": 2.5},
+            ["1E+1000", "1E+99999999999"],
+        ),
+        (T.DoubleType(), {"1e-3": 0.001, "1E-1000": 0}, ["Infinity", "1d", "0x1p3", "1E+1000"]),
         (DATE, {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025-1-1", "2025-01-01 00:00"]),
         (
             TIMESTAMP,
@@ -157,6 +162,7 @@ def test_inference_picks_the_narrowest_type_for_all_values(spark):
         ("1", "3000000000"): "bigint",
         ("1", ".75"): "double",
         ("9" * 25,): "double",
+        ("1E-1000", "0E+1000"): "double",
         ("2025-01-01",): "date",
         ("2025-01-01", "2025-01-01 10:00:00"): "timestamp",
         ("1", "2025-01-01"): "string",
