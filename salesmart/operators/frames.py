@@ -38,13 +38,13 @@ def on_all_cores(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(n_tasks) if n_tasks > 2 * n_splits else scanned
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once, into a scratch table in the shared folder, and read it back.
 
     The table outlives any executor, and its files tell Spark's join planning its true size.
     """
     path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.csv_fields import INFERRED_TYPES
-from salesmart.operators.frames import as_doubles, materialize, small_frame
+from salesmart.operators.frames import as_doubles, materialize, small_frame, union_all
 from salesmart.operators.joins import lookup
 from salesmart.operators.quarantine import BY_OUTCOME, accepted
-from salesmart.schema import LINKS, SALES, STAR_TABLES, TableSpec, key_columns
+from salesmart.schema import (
+    LINKS,
+    SALES,
+    SALES_KEYS,
+    SALES_LINKS,
+    STAR_TABLES,
+    TableSpec,
+    key_columns,
+)
 from salesmart.sources.delivery import FILE, Delivery, delivered_columns, open_delivery
 from salesmart.sources.files import output_folder
 from salesmart.sources.tables import SnapshotTable, TableSet
+from salesmart.sources.warehouse import open_star
 
 # More header names than this mean that data lines have been taken for headers.
 MAX_CATALOG_COLUMNS = 100_000
@@ -49,7 +58,7 @@ def load_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The table set `catalog` holds `dataset_<name>` for each dataset, the `malformed_lines`, and the
     `line_account` that is returned.
     """
-    delivery = open_delivery(spark, data_dir)
+    delivery = open_delivery(spark, data_dir).by_dataset()
     profile = materialize(delivery.field_profile())
     schemas = _schemas(delivery.inferred_columns(profile))
     tables = {f"dataset_{name}": delivery.read(name, schema) for name, schema in schemas.items()}
@@ -176,5 +185,30 @@ def key_type_report(types: DataFrame) -> DataFrame:
     )
 
 
+def delivery_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys of delivered sales that would still point nowhere after the merge.
+
+    Each such value gets a row under its column, with the number of lines and files that hold it.
+    Lines that cannot be loaded count on neither side, and no table is changed.
+    """
+    star = open_star(spark, data_dir)
+    datasets = [SALES.dataset, *(link.right.dataset for link in SALES_LINKS)]
+    delivery = open_delivery(spark, data_dir).only(*datasets).by_dataset()
+    key = ["column_name", "key_value"]
+    known = union_all(
+        dimension.select(F.lit(link.left_key), link.right_key).toDF(*key)
+        for link in SALES_LINKS
+        for dimension in (star[link.right], accepted(delivery.parse(link.right)))
+    )
+    used = (
+        accepted(delivery.parse(SALES))
+        .unpivot("file_id", list(SALES_KEYS), *key)
+        .dropna(subset="key_value")
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("file_id").alias("n_files"))
+    )
+    return lookup(used, known.distinct(), key, "left_anti")
+
+
 def _star_datasets(delivery: Delivery) -> Delivery:
     return delivery.only(*(table.dataset for table in STAR_TABLES))

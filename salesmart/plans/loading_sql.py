@@ -1,10 +1,10 @@
 """The loads and checks of a delivery in SQL."""
 
-from salesmart.schema import LINKS, SALES, STAR_TABLES, TableSpec, key_columns
+from salesmart.schema import LINKS, SALES, SALES_LINKS, STAR_TABLES, TableSpec, key_columns
 from salesmart.sources.delivery import delivered_columns
 
 _INTEGER = "[+-]?[0-9]+"
-_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?0*[0-9]{1,3})?"
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = _DATE + " ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}"
 _FORMATS = {
@@ -20,7 +20,9 @@ _FORMATS = {
 
 def _value(type_name: str) -> str:
     pattern, sql_type = _FORMATS[type_name]
-    return f"CASE WHEN regexp_full_match(field, '{pattern}') THEN TRY_CAST(field AS {sql_type}) END"
+    value = f"TRY_CAST(field AS {sql_type})"
+    is_finite = f"isfinite({value})" if type_name == "double" else "true"
+    return f"CASE WHEN regexp_full_match(field, '{pattern}') AND {is_finite} THEN {value} END"
 
 
 def _all_fit(*type_names: str) -> str:
@@ -181,3 +183,17 @@ FROM (VALUES {_DECLARED_LINKS}) links(left_dataset, left_key, right_dataset, rig
 LEFT JOIN types l ON l.dataset_name = left_dataset AND l.column_name = left_key
 LEFT JOIN types r ON r.dataset_name = right_dataset AND r.column_name = right_key
 """
+
+DELIVERY_ORPHAN_KEYS = " UNION ALL ".join(
+    f"""
+    SELECT '{link.left_key}' AS column_name, s.{link.left_key} AS key_value, count(*) AS n_rows,
+           count(DISTINCT s.file_id) AS n_files
+    FROM ({parsed_lines(SALES)}) s
+    ANTI JOIN {link.right.name} stored_row ON stored_row.{link.right_key} = s.{link.left_key}
+    ANTI JOIN (FROM ({parsed_lines(link.right)}) WHERE reason IS NULL) delivered
+        ON delivered.{link.right_key} = s.{link.left_key}
+    WHERE s.reason IS NULL AND s.{link.left_key} IS NOT NULL
+    GROUP BY s.{link.left_key}
+    """
+    for link in SALES_LINKS
+)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from salesmart.functions import csv_fields
 from salesmart.functions.text import snake_case
 from salesmart.operators.aggregates import per_column
-from salesmart.operators.frames import on_all_cores
+from salesmart.operators.frames import materialize, on_all_cores
 from salesmart.operators.joins import balanced_lookup, lookup, measured
 from salesmart.operators.quality import any_null
 from salesmart.operators.quarantine import outcome
@@ -37,6 +37,8 @@ FILE = ("file_id", "dataset_name")
 # The order in which lines were delivered.
 ARRIVAL = ("delivered_at", "file_id", "line_number")
 
+# Names of datasets come from the data, so their hashes name the folders.
+_FOLDER = "dataset_hash"
 _IS_HEADER = "line_number = 1 AND line_text != ''"
 _IS_DATA = "line_number != 1 AND line_text != ''"
 
@@ -77,14 +79,23 @@ class Delivery:
     """CSV files of several datasets, given as one row per line in the shape of `LINES_SCHEMA`."""
 
     def __init__(self, lines: DataFrame, find_headers: Callable[[], DataFrame] | None = None):
-        self.lines = lines
+        self._stored = lines
+        self.lines = lines.drop(_FOLDER)
         # Finding the header lines takes a scan, so it is done once and shared with all parts.
-        self._header_lines = find_headers or cache(lambda: measured(lines.where(_IS_HEADER)))
+        self._header_lines = find_headers or cache(lambda: measured(self.lines.where(_IS_HEADER)))
 
     def only(self, *datasets: str) -> Delivery:
         """The part of the delivery that holds some datasets."""
         chosen = F.col("dataset_name").isin(*datasets)
-        return Delivery(self.lines.where(chosen), lambda: self._header_lines().where(chosen))
+        lines = self._stored.where(chosen)
+        if _FOLDER in lines.columns:
+            lines = lines.where(F.col(_FOLDER).isin([F.xxhash64(F.lit(name)) for name in datasets]))
+        return Delivery(lines, lambda: self._header_lines().where(chosen))
+
+    def by_dataset(self) -> Delivery:
+        """Sort the lines into a folder per dataset in one scan, so that each reads only its own."""
+        hashed = self.lines.withColumn(_FOLDER, F.xxhash64("dataset_name"))
+        return Delivery(materialize(hashed, [_FOLDER]))
 
     def files(self) -> DataFrame:
         """One row per file, with its number of data lines as `n_lines`."""

@@ -1,5 +1,6 @@
 """What the loads store, and reading CSV files from disk. All lines are made up, some damaged."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import types as T
 from salesmart.operators.quarantine import accepted, quarantined
 from salesmart.plans import loading, questions
 from salesmart.sources.csv_files import read_csv_lines, read_csv_table
+from salesmart.sources.delivery import Delivery, open_delivery
 from salesmart.sources.tables import SnapshotTable, TableSet
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.made_up import csv_file, write_shop
 
 
@@ -61,6 +63,24 @@ def test_the_catalog_loses_no_line_and_no_value(spark, awkward_shop, tmp_path):
         assert len(tables[column.dataset_name][column.column_name].drop_null()) == column.n_values
 
 
+def test_a_delivery_is_read_once_however_many_datasets_it_has(spark, tmp_path, monkeypatch):
+    lines = [line for n in range(5) for line in csv_file(n, f"Set{n}", "Key", "1", "2")]
+    delivered = open_delivery(spark, write_shop(tmp_path, lines=lines)).lines
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    counted = Delivery(delivered.mapInArrow(count, delivered.schema))
+    monkeypatch.setattr(loading, "open_delivery", lambda *_: counted)
+    assert loading.load_catalog(spark, str(tmp_path)).count() == 5
+    assert n_read.value == len(lines)
+    one_dataset = Delivery(delivered).by_dataset().only("Set1").lines
+    assert re.search(r"PartitionFilters: \[.*dataset_hash#\w+ = ", plan_of(one_dataset))
+
+
 def test_lines_are_numbered_across_the_tasks_of_a_large_file(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "2000")
     texts = ["Key,Text", *(f"{n},{'x' * (n % 30)}" if n % 50 else "" for n in range(1000))]
