@@ -2,25 +2,48 @@
 
 from __future__ import annotations
 
+import inspect
+
+from pyspark.ml import Estimator, classification
 from pyspark.ml.classification import (
+    FMClassifier,
     GBTClassifier,
+    LinearSVC,
     LogisticRegression,
     NaiveBayes,
+    OneVsRest,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 
 from salesmart.ml.examples import SEED
+from salesmart.session import MAX_CONCURRENT_JOBS
 
 SHALLOW_DEPTH = 5
 
+_TWO_CLASSES_ONLY = (FMClassifier, GBTClassifier, LinearSVC)
+
+
+class RandomForestModel(RandomForestClassificationModel):
+    """Wraps its trees in Python objects when asked. Doing so in every fit would double its time."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class RandomForest(RandomForestClassifier):
+    """MLlib's random forest, unchanged but for the Python class of its fitted model."""
+
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return RandomForestModel(java_model)
+
 
 def random_forest(
     num_trees: int = 100, max_depth: int = 5, seed: int = SEED
 ) -> RandomForestClassifier:
     """A forest whose trees split by Gini impurity."""
-    forest = RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, impurity="gini", seed=seed
-    )
+    forest = RandomForest(numTrees=num_trees, maxDepth=max_depth, impurity="gini", seed=seed)
     if max_depth > SHALLOW_DEPTH:
         # Remembering each row's node spares sending all trees to the executors at every level.
         forest.setParams(cacheNodeIds=True, checkpointInterval=2)
@@ -42,3 +65,28 @@ def boosted_trees(
 ) -> GBTClassifier:
     """Gradient-boosted trees. They tell two classes apart, so each category gets its own."""
     return GBTClassifier(maxIter=num_trees, maxDepth=max_depth, stepSize=step, seed=seed)
+
+
+def by_name(name: str, **parameters) -> Estimator:
+    """The classifier of a class name in MLlib, such as `LinearSVC`, seeded unless told a seed."""
+    kind = getattr(classification, name, None)
+    if not (inspect.isclass(kind) and issubclass(kind, Estimator)) or inspect.isabstract(kind):
+        raise ValueError(f"MLlib has no classifier named {name}")
+    seed = {"seed": SEED} if hasattr(kind, "seed") else {}
+    return kind(**seed | parameters)
+
+
+def for_many_categories(classifier: Estimator) -> Estimator:
+    """The classifier itself or, if it knows only two classes, one of its kind per category."""
+    if isinstance(classifier, _TWO_CLASSES_ONLY):
+        return OneVsRest(classifier=classifier, parallelism=MAX_CONCURRENT_JOBS)
+    return classifier
+
+
+def chosen_parameters(classifier: Estimator) -> dict:
+    """The name of a classifier and the parameters that were set on it, or on one that it wraps."""
+    chosen = {"kind": type(classifier).__name__}
+    for parameter in filter(classifier.isSet, classifier.params):
+        value = classifier.getOrDefault(parameter)
+        chosen[parameter.name] = chosen_parameters(value) if isinstance(value, Estimator) else value
+    return chosen

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from salesmart.ml import classifiers, metrics
 from salesmart.ml.model import CategoryModel
 from salesmart.ml.training import TrainingSet
-from salesmart.operators.frames import materialize, small_frame
+from salesmart.operators.frames import cached, materialize, small_frame
 from salesmart.session import map_concurrently
 
 METRICS_SCHEMA = (
@@ -48,10 +48,12 @@ class Comparison:
 
     def __init__(self, candidates: Mapping[str, Estimator], training: TrainingSet, test: DataFrame):
         self._training = training
-        test = materialize(test)
-        results = map_concurrently(
-            training.spark, lambda name: evaluate(training.fit(candidates[name]), test), candidates
-        )
+        with cached(test.select("category", *training.features)) as held_out:
+            results = map_concurrently(
+                training.spark,
+                lambda classifier: evaluate(training.fit(classifier), held_out),
+                candidates.values(),
+            )
         self.evaluations = dict(zip(candidates, results))
         self.best_name = min(
             candidates, key=lambda name: (-(self.evaluations[name].figures.accuracy or 0), name)

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +14,15 @@ from salesmart.ml.examples import is_usable
 from salesmart.sources import files
 from salesmart.sources.tables import Commits
 
-# The most combinations of feature bins for which predictions are worked out ahead and broadcast.
-MAX_TABULATED_CELLS = 100_000
-_CELLS_PER_TASK = 4096
-
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Predicts one of `categories` from the columns `features`.
-
-    The pipeline ends in one classifier over all categories, or in a yes-or-no classifier for each.
-    """
+    """Predicts one of `categories` from the columns `features`."""
 
     pipeline: PipelineModel
     features: list[str]
     categories: list[str]
     parameters: dict
-    one_per_category: bool = False
 
     @property
     def classifier(self) -> Transformer:
@@ -40,7 +30,10 @@ class CategoryModel:
         return self.pipeline.stages[-1]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted_category` and its `probability`; null if a feature is null or negative."""
+        """Add `predicted_category` and its `probability`; null if a feature is null or negative.
+
+        The probability is also null if the classifier gives none.
+        """
         usable = is_usable(self.features)
         # Unusable rows pass through with zeros, which saves scanning the rows a second time.
         inputs = rows.select(
@@ -48,17 +41,24 @@ class CategoryModel:
             usable.alias("usable"),
             *(F.when(usable, F.col(name)).otherwise(0.0).alias(name) for name in self.features),
         )
-        outputs = ("predicted_category", "probability")
-        return self._predict(inputs).select(
-            "row.*", *(F.when(F.col("usable"), F.col(name)).alias(name) for name in outputs)
+        scored = self.pipeline.transform(inputs)
+        name = F.get(F.lit(self.categories), F.col("prediction").cast("int"))
+        probability = F.lit(None).cast("double")
+        if "probability" in scored.columns:
+            probability = F.array_max(vector_to_array(F.col("probability")))
+        return scored.select(
+            "row.*",
+            F.when(F.col("usable"), name).alias("predicted_category"),
+            F.when(F.col("usable"), probability).alias("probability"),
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model. One that was stored before stays in use until this one is complete."""
         description = {name: value for name, value in vars(self).items() if name != "pipeline"}
+        text = json.dumps(description, indent=2, default=str)
         with Commits(spark, path).commit() as folder:
             self.pipeline.save(f"{folder}/pipeline")
-            files.write_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
+            files.write_text(spark, f"{folder}/model.json", text)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoryModel:
@@ -66,45 +66,3 @@ class CategoryModel:
         folder = Commits(spark, path).latest()
         description = json.loads(files.read_text(spark, f"{folder}/model.json"))
         return cls(PipelineModel.load(f"{folder}/pipeline"), **description)
-
-    def _predict(self, inputs: DataFrame) -> DataFrame:
-        """Trees see only the bins of the features, and there are few combinations of bins.
-
-        Predicting each combination once makes the cost of a row independent of the model's size.
-        """
-        binning, *later_stages = self.pipeline.stages
-        if not isinstance(binning, Bucketizer) or _n_cells(binning) > MAX_TABULATED_CELLS:
-            return self._decide(self.pipeline.transform(inputs))
-        bins = binning.getOutputCols()
-        cells = PipelineModel(later_stages).transform(_all_cells(inputs.sparkSession, binning))
-        table = self._decide(cells).select(*bins, "predicted_category", "probability")
-        return binning.transform(inputs).join(F.broadcast(table), bins, "left")
-
-    def _decide(self, scored: DataFrame) -> DataFrame:
-        if self.one_per_category:
-            labels = range(len(self.categories))
-            scores = F.array(*(vector_to_array(F.col(f"scores_{label}"))[1] for label in labels))
-        else:
-            scores = vector_to_array(F.col("scores"))
-        best = F.array_max("scores")
-        name = F.get(F.lit(self.categories), F.array_position("scores", best).cast("int") - 1)
-        return scored.withColumn("scores", scores).withColumns(
-            {"predicted_category": name, "probability": best}
-        )
-
-
-def _bin_counts(binning: Bucketizer) -> list[int]:
-    return [len(borders) - 1 for borders in binning.getSplitsArray()]
-
-
-def _n_cells(binning: Bucketizer) -> int:
-    return math.prod(_bin_counts(binning))
-
-
-def _all_cells(spark: SparkSession, binning: Bucketizer) -> DataFrame:
-    """Every combination of bins, as the digits of a running number."""
-    digits, stride = [], 1
-    for name, n_bins in zip(binning.getOutputCols(), _bin_counts(binning)):
-        digits.append((F.floor(F.col("id") / stride) % n_bins).cast("double").alias(name))
-        stride *= n_bins
-    return spark.range(stride, numPartitions=math.ceil(stride / _CELLS_PER_TASK)).select(*digits)

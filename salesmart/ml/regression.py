@@ -1,42 +1,14 @@
-"""A multinomial logistic regression from two passes over the examples instead of one per iteration.
-
-Examples of one category whose features differ by a few percent are merged into their mean, with
-their number as its weight, and MLlib iterates over those means. The loss is convex, so it is never
-higher on the means than on the examples. The difference between the two therefore bounds what the
-merging has cost, and if that is not negligible the examples themselves are used after all.
-"""
+"""Reading a fitted multinomial logistic regression: its weights and its loss."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.ml.examples import vector_of
-from salesmart.operators.frames import materialize
-
-RELATIVE_CELL_WIDTH = 0.03
-NEGLIGIBLE_LOSS = 0.002
-
-
-def fit_regression(
-    regression: LogisticRegression, examples: DataFrame, features: Sequence[str]
-) -> LogisticRegressionModel:
-    """Fit a multinomial regression to examples that have a `label`."""
-    cell = [F.floor(F.log(feature) / RELATIVE_CELL_WIDTH) for feature in features]
-    means = materialize(
-        examples.groupBy("label", *cell)
-        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in features))
-        .select("label", "weight", *features)
-    )
-    vectors = vector_of(features)
-    model = regression.copy().setWeightCol("weight").fit(vectors.transform(means))
-    cost = log_loss(model, examples, features) - log_loss(model, means, features, "weight")
-    return model if cost <= NEGLIGIBLE_LOSS else regression.fit(vectors.transform(examples))
-
 
 def weights_of(model: LogisticRegressionModel) -> np.ndarray:
     """A row per category: its intercept, then a weight per feature.
@@ -47,9 +19,7 @@ def weights_of(model: LogisticRegressionModel) -> np.ndarray:
     return weights - weights.mean(axis=0)
 
 
-def log_loss(
-    model: LogisticRegressionModel, rows: DataFrame, features: Sequence[str], weight: str = "1"
-) -> float:
+def log_loss(model: LogisticRegressionModel, rows: DataFrame, features: Sequence[str]) -> float:
     """The mean of minus the logarithm of the probability that the model gives to a row's label."""
     inputs = ["1", *(f"`{feature}`" for feature in features)]
     scores = [
@@ -60,5 +30,4 @@ def log_loss(
     powers = " + ".join(f"exp(scores[{label}] - best)" for label in range(len(scores)))
     loss = f"best + ln({powers}) - scores[int(label)]"
     scored = rows.selectExpr("*", f"array({', '.join(scores)}) AS scores")
-    mean = F.expr(f"sum({weight} * ({loss})) / sum({weight})")
-    return scored.withColumn("best", F.array_max("scores")).agg(mean).first()[0]
+    return scored.withColumn("best", F.array_max("scores")).agg(F.avg(F.expr(loss))).first()[0]

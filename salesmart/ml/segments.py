@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.ml.examples import SEED
-from salesmart.operators.frames import materialize
+from salesmart.operators.aggregates import count_rows
+from salesmart.operators.frames import cached
 
-# In standard deviations: points this close are merged, and a centre that moves less has settled.
-CELL_WIDTH = 0.02
+# In standard deviations: a centre that moves less has settled.
 TOLERANCE = 0.002
-MIN_CELLS = 1000
 MAX_ITERATIONS = 300
 MAX_STARTS = 20
 
@@ -38,19 +37,12 @@ def with_segments(
         (value - mean) / deviation if varies else F.lit(0.0)
         for value, (mean, deviation, varies) in zip(coordinates, spreads)
     ]
-    # K-means reads its points many times, so close ones are merged unless that leaves only few.
-    points = _means(rows, standardised, [F.floor(value / CELL_WIDTH) for value in standardised])
-    if points.count() < MIN_CELLS:
-        points = _means(rows, standardised, standardised)
-    located = rows.withColumn("features", array_to_vector(F.array(*standardised)))
-    return _fit(points, k, seed).transform(located).drop("features")
-
-
-def _means(rows: DataFrame, coordinates: Sequence[Column], cell: Sequence[Column]) -> DataFrame:
-    """The mean point of each cell, with its number of rows as `weight`."""
-    mean = array_to_vector(F.array(*map(F.avg, coordinates))).alias("features")
-    cells = rows.groupBy(F.array(*cell).alias("cell")).agg(mean, F.count("*").alias("weight"))
-    return materialize(cells.drop("cell"))
+    # K-means reads its points many times, so equal ones enter once, with their number as a weight.
+    point = F.array(*standardised)
+    distinct = count_rows(rows, [point.alias("point")], "weight").sortWithinPartitions("point")
+    with cached(distinct.select(array_to_vector("point").alias("features"), "weight")) as points:
+        model = _fit(points, k, seed)
+    return model.transform(rows.withColumn("features", array_to_vector(point))).drop("features")
 
 
 def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:

@@ -1,32 +1,24 @@
-"""Fitting any MLlib classifier to examples.
-
-MLlib's trees cut each feature into a few quantile bins and never look closer, yet they read every
-example again for each level of each group of trees. Here the examples are binned and counted
-first. Trees then learn from one weighted row per combination of bins and category, a table whose
-size has a bound that does not depend on the data. A forest draws its bootstrap samples from those
-rows. Naive Bayes and the logistic regression likewise learn from weighted summaries.
-"""
+"""Fitting any MLlib classifier to the examples themselves, with their features as they are."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.ml.classifiers import chosen_parameters, for_many_categories
 from salesmart.ml.examples import FEATURES, label, summarize_categories, vector_of
 from salesmart.ml.model import CategoryModel
-from salesmart.ml.regression import fit_regression
-from salesmart.operators.aggregates import count_rows
-from salesmart.operators.frames import materialize, small_frame
-from salesmart.session import map_concurrently
+from salesmart.operators.frames import small_frame
+from salesmart.schema import ORDER_LINE
+from salesmart.session import shuffle_partitions
 
-# As many as MLlib's trees use by default.
-BINS_PER_FEATURE = 32
+# Each task of a fit keeps statistics for every open node, so it should have many rows to read.
+MIN_ROWS_PER_TASK = 5000
 
 
 class TooFewExamples(ValueError):
@@ -36,98 +28,74 @@ class TooFewExamples(ValueError):
 class TrainingSet:
     """Examples with a `category` and non-null features, prepared once for any number of fits.
 
-    The examples are stored first, so that the joins behind them run once. That is a waste if only
-    a classifier that `learns_from_sums` is fitted, and `store=False` leaves it out.
+    The examples are cached, so that the joins behind them run once, and released at the end of a
+    `with` block. A classifier that `learns_from_sums` needs only one pass, and no `cache`.
     """
 
-    def __init__(self, examples: DataFrame, features: Sequence[str] = FEATURES, store: bool = True):
-        examples = materialize(examples) if store else examples
-        self._means = summarize_categories(examples, *map(F.avg, features))
+    def __init__(self, examples: DataFrame, features: Sequence[str] = FEATURES, cache: bool = True):
+        self.spark = examples.sparkSession
+        self.features = list(features)
+        self._rows = examples.persist() if cache else examples
+        self._means = summarize_categories(self._rows, *map(F.avg, features))
         if not self._means:
+            self._rows.unpersist()
             raise TooFewExamples("there are no usable examples to learn from")
-        self.spark = examples.sparkSession
         self.counts = {row.category: row.n_examples for row in self._means}
         self.categories = list(self.counts)
         self.size = sum(self.counts.values())
-        self.features = list(features)
-        self.bins = [f"{feature}_bin" for feature in features]
-        self.examples = examples.select("*", label(self.categories))
-
-    @cached_property
-    def binning(self) -> Bucketizer:
-        """Turns each feature into the number of its quantile bin."""
-        quantiles = QuantileDiscretizer(
-            inputCols=self.features, outputCols=self.bins, numBuckets=BINS_PER_FEATURE
-        )
-        return quantiles.fit(self.examples)
-
-    def count_cells(self, *keys: Column) -> DataFrame:
-        """One row per combination of `keys`, bins and label, with its examples as `weight`."""
-        # Without the binning's metadata, trees take the bins as ordered and not as categories.
-        bins = [F.col(name).alias(name, metadata={"ml_attr": {}}) for name in self.bins]
-        binned = self.binning.transform(self.examples).select(*keys, *bins, "label")
-        cells = count_rows(binned, binned.columns, "weight")
-        return materialize(cells.sortWithinPartitions(*binned.columns))
-
-    def fit(self, classifier: Estimator, cells: DataFrame | None = None) -> CategoryModel:
-        """Fit a probabilistic classifier. Trees use `cells`, if these are counted already."""
-        one_per_category = isinstance(classifier, GBTClassifier)
-        if classifier.hasParam("maxBins"):
-            cells = self.count_cells() if cells is None else cells
-            if one_per_category:
-                models = self._fit_each_category(classifier, cells)
-            else:
-                models = [self._fit_trees(classifier, cells)]
-            stages = [self.binning, vector_of(self.bins), *models]
-        else:
-            stages = [vector_of(self.features), self._fit_unbinned(classifier)]
-        return CategoryModel(
-            PipelineModel(stages),
-            self.features,
-            self.categories,
-            _chosen_parameters(classifier),
-            one_per_category,
-        )
-
-    def _fit_trees(self, trees: Estimator, cells: DataFrame, scores: str = "scores") -> Transformer:
-        weighted = _configured(trees, scores).setWeightCol("weight")
-        return weighted.fit(vector_of(self.bins).transform(cells))
-
-    def _fit_each_category(self, trees: Estimator, cells: DataFrame) -> list[Transformer]:
-        def against_the_rest(index: int) -> Transformer:
-            is_it = (F.col("label") == index).cast("double")
-            return self._fit_trees(trees, cells.withColumn("label", is_it), f"scores_{index}")
-
-        return map_concurrently(self.spark, against_the_rest, range(len(self.categories)))
-
-    def _fit_unbinned(self, classifier: Estimator) -> Transformer:
-        classifier, rows = _configured(classifier, "scores"), self.examples
-        if _is_multinomial_regression(classifier) and len(self.categories) > 1:
-            return fit_regression(classifier, rows, self.features)
-        if learns_from_sums(classifier):
-            # A category's mean example, weighted by their number, has the same sums as they have.
-            columns = ", ".join(f"`{feature}` double" for feature in self.features)
-            means = small_frame(self.spark, self._means, f"category string, n bigint, {columns}")
-            rows = means.select("*", label(self.categories))
-            classifier.setWeightCol("n")
-        return classifier.fit(vector_of(self.features).transform(rows))
+        self.examples = self._rows.select("*", label(self.categories))
 
+    def __enter__(self) -> TrainingSet:
+        return self
 
-def learns_from_sums(classifier: Estimator) -> bool:
-    """Whether a classifier needs no more than the count and the feature sums of each category."""
-    return isinstance(classifier, NaiveBayes) and classifier.getModelType() == "multinomial"
+    def __exit__(self, *_) -> None:
+        self._rows.unpersist()
 
+    def sample(self, max_rows: int | None) -> DataFrame:
+        """The examples whose order lines have the smallest hashes; all if `max_rows` is None."""
+        if max_rows is None or max_rows >= self.size:
+            return self.examples
+        by_lot = [F.xxhash64(*ORDER_LINE), "label", *self.features]
+        return self.examples.orderBy(*by_lot).limit(max_rows)
 
-def _is_multinomial_regression(classifier: Estimator) -> bool:
-    return isinstance(classifier, LogisticRegression) and classifier.getFamily() == "multinomial"
+    def vectors(self, examples: DataFrame, n_rows: int, *extra: str) -> DataFrame:
+        """The `label`, `features` and `extra` columns of about `n_rows` examples, dealt evenly.
 
+        The rows of a task are sorted, so a task that is run again draws the same bootstrap sample.
+        """
+        most = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
+        narrow = examples.select("label", *self.features, *extra)
+        dealt = narrow.repartition(min(most, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+        in_order = dealt.sortWithinPartitions(*narrow.columns)
+        return vector_of(self.features).transform(in_order).select("label", "features", *extra)
 
-def _configured(classifier: Estimator, scores: str) -> Estimator:
-    """A copy that puts its probabilities in `scores`, and whose outputs clash with no other's."""
-    renamed = classifier.copy().setProbabilityCol(scores)
-    return renamed.setRawPredictionCol(f"raw_{scores}").setPredictionCol(f"best_of_{scores}")
+    def fit(self, classifier: Estimator) -> CategoryModel:
+        """Fit a classifier, with or without probabilities, to all examples.
 
+        Its parameters are left as they are, but its columns must have MLlib's usual names.
+        """
+        if learns_from_sums(classifier):
+            fitted = classifier.copy().setWeightCol("n").fit(self._mean_examples())
+        else:
+            fitted = for_many_categories(classifier).fit(self.vectors(self.examples, self.size))
+        pipeline = PipelineModel([vector_of(self.features), fitted])
+        parameters = chosen_parameters(classifier)
+        return CategoryModel(pipeline, self.features, self.categories, parameters)
+
+    def _mean_examples(self) -> DataFrame:
+        """A category's mean example, weighted by their number `n`, has the sums that they have."""
+        columns = ", ".join(f"`{feature}` double" for feature in self.features)
+        means = small_frame(self.spark, self._means, f"category string, n bigint, {columns}")
+        return vector_of(self.features).transform(means.select("*", label(self.categories)))
+
+
+def fit_once(examples: DataFrame, classifier: Estimator) -> CategoryModel:
+    """Fit one classifier to the categories and the usual features of some examples."""
+    narrow = examples.select("category", *FEATURES)
+    with TrainingSet(narrow, cache=not learns_from_sums(classifier)) as training:
+        return training.fit(classifier)
 
-def _chosen_parameters(classifier: Estimator) -> dict:
-    chosen = {p.name: classifier.getOrDefault(p) for p in classifier.params if classifier.isSet(p)}
-    return {"classifier": type(classifier).__name__, **chosen}
+
+def learns_from_sums(classifier: Estimator) -> bool:
+    """Whether a classifier needs no more than the count and the feature sums of each category."""
+    return isinstance(classifier, NaiveBayes) and classifier.getModelType() == "multinomial"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import profit, rounded_percent
 from salesmart.functions.text import like_any
-from salesmart.ml.examples import usable_examples
+from salesmart.ml.examples import split, usable_examples
 from salesmart.ml.training import TooFewExamples, TrainingSet
 from salesmart.ml.tuning import ForestGrid
 from salesmart.operators.aggregates import count_rows, profile
@@ -89,17 +89,13 @@ class AnalysisRun:
     @cached_property
     def _delivery(self) -> Delivery:
         datasets = [table.dataset for table in STAR_TABLES]
-        return open_delivery(self.spark, self.data_dir).only(*datasets)
+        return open_delivery(self.spark, self.data_dir).only(*datasets).by_dataset()
 
     @cached_property
     def _star(self) -> Star:
         lines = self.tables("delivered")
         return Star(lambda table: accepted(lines.read(table.name)).select(delivered_columns(table)))
 
-    @cached_property
-    def _examples(self) -> tuple[TrainingSet, DataFrame]:
-        return classification.training_and_test(self._star)
-
     def _load(self, tables: TableSet) -> None:
         parsed = {table.name: self._delivery.parse(table) for table in STAR_TABLES}
         tables.replace(parsed, BY_OUTCOME)
@@ -124,11 +120,15 @@ class AnalysisRun:
 
     def _compare_models(self, tables: TableSet) -> None:
         model_dir = f"{self.output}/best_model"
-        tables.replace(classification.comparison_tables(self._star, *self._examples, model_dir))
+        train, test = split(self._star)
+        with TrainingSet(train) as training:
+            tables.replace(classification.comparison_tables(self._star, training, test, model_dir))
 
     def _tune(self, tables: TableSet) -> None:
         model_dir = f"{self.output}/tuned_model"
-        tables.replace(classification.tuning_tables(*self._examples, self.grid, model_dir))
+        train, test = split(self._star)
+        with TrainingSet(train) as training:
+            tables.replace(classification.tuning_tables(training, test, self.grid, model_dir))
 
     def _summary(self) -> DataFrame:
         def figure(step: str, table: str, column: str) -> Column:

@@ -15,7 +15,7 @@ from salesmart.ml.comparison import METRICS_SCHEMA, Comparison, evaluate, standa
 from salesmart.ml.examples import FEATURES, example_counts, split
 from salesmart.ml.model import CategoryModel
 from salesmart.ml.regression import log_loss, weights_of
-from salesmart.ml.training import TrainingSet, learns_from_sums
+from salesmart.ml.training import TrainingSet, fit_once
 from salesmart.ml.tuning import ForestGrid, Tuning, tune_forest
 from salesmart.operators.frames import on_all_cores, small_frame
 from salesmart.schema import LINE_REVISION
@@ -30,16 +30,10 @@ FULL_GRID = ForestGrid(SIZE_GRID.num_trees, SIZE_GRID.max_depth, min_split=(2, 5
 CONVERGENCE_ITERATIONS = 2000
 
 
-def training_and_test(star: Star, store: bool = True) -> tuple[TrainingSet, DataFrame]:
-    """The usable sales of a star, split into a training set and held-out examples."""
-    train, test = split(star)
-    return TrainingSet(train, store=store), test
-
-
 def held_out_predictions(star: Star, classifier: Estimator) -> DataFrame:
     """Train any classifier, and give each held-out example its prediction and probability."""
-    training, test = training_and_test(star, store=not learns_from_sums(classifier))
-    return training.fit(classifier).score(test).drop(*FEATURES)
+    train, test = split(star)
+    return fit_once(train, classifier).score(test).drop(*FEATURES)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +106,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The importances are the forest's shares of its fall in Gini impurity, and add up to 1.
     """
-    training, _ = training_and_test(open_star(spark, data_dir))
-    return metrics.feature_importances(spark, training.fit(classifiers.random_forest()))
+    forest = fit_once(split(open_star(spark, data_dir)).train, classifiers.random_forest())
+    return metrics.feature_importances(spark, forest)
 
 
 def logistic_regression_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +116,13 @@ def logistic_regression_weights(spark: SparkSession, data_dir: str) -> DataFrame
     Each weight is centred on 0 over the categories. `log_loss` is the mean loss over the training
     examples.
     """
-    training, _ = training_and_test(open_star(spark, data_dir))
-    if len(training.categories) == 1:
-        weights, loss = [[0.0] * (1 + len(FEATURES))], 0.0
-    else:
-        model = training.fit(classifiers.logistic_regression(CONVERGENCE_ITERATIONS)).classifier
-        weights, loss = weights_of(model).tolist(), log_loss(model, training.examples, FEATURES)
+    train = split(open_star(spark, data_dir)).train
+    with TrainingSet(train.select("category", *FEATURES)) as training:
+        if len(training.categories) == 1:
+            weights, loss = [[0.0] * (1 + len(FEATURES))], 0.0
+        else:
+            model = training.fit(classifiers.logistic_regression(CONVERGENCE_ITERATIONS)).classifier
+            weights, loss = weights_of(model).tolist(), log_loss(model, training.examples, FEATURES)
     return small_frame(
         spark,
         [(*counted, *row, loss) for counted, row in zip(training.counts.items(), weights)],
@@ -145,7 +140,9 @@ def model_comparison(
     """
     star = open_star(spark, data_dir)
     output = output_folder(spark, "model_comparison", output_dir)
-    tables = comparison_tables(star, *training_and_test(star), f"{output}/best_model")
+    train, test = split(star)
+    with TrainingSet(train.select("category", *FEATURES)) as training:
+        tables = comparison_tables(star, training, test, f"{output}/best_model")
     return TableSet(spark, f"{output}/model_comparison").replace(tables)["metrics"]
 
 
@@ -173,7 +170,8 @@ def cross_validate(
 ) -> DataFrame:
     """Choose the number and depth of trees on three folds, and store the refitted `tuned_model`.
 
-    Each candidate gets a row with its `mean_accuracy`. The held-out sales take no part.
+    Each candidate gets a row with its `mean_accuracy` on at most `grid.max_search_rows` of the
+    `n_train` examples. The winner learns from all of them. The held-out sales take no part.
     """
     output = output_folder(spark, "cross_validate", output_dir)
     return grid_search(spark, data_dir, output, grid).drop("min_split")
@@ -183,8 +181,8 @@ def grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: ForestGrid = FULL_GRID
 ) -> DataFrame:
     """Widen `cross_validate` to five folds and to the least size of a node that may split."""
-    training, _ = training_and_test(open_star(spark, data_dir))
-    tuning = tune_forest(training, grid)
+    with TrainingSet(split(open_star(spark, data_dir)).train) as training:
+        tuning = tune_forest(training, grid)
     tuning.model.save(spark, f"{output_folder(spark, 'grid_search', output_dir)}/tuned_model")
     return _candidate_table(training, tuning)
 
@@ -197,8 +195,9 @@ def tuned_model_metrics(
     Stores the winner as `tuned_model`, and the `tuning_tables` as the set `tuning`.
     """
     output = output_folder(spark, "tuned_model_metrics", output_dir)
-    training, test = training_and_test(open_star(spark, data_dir))
-    tables = tuning_tables(training, test, grid, f"{output}/tuned_model")
+    train, test = split(open_star(spark, data_dir))
+    with TrainingSet(train) as training:
+        tables = tuning_tables(training, test, grid, f"{output}/tuned_model")
     return TableSet(spark, f"{output}/tuning").replace(tables)["metrics"]
 
 
@@ -248,6 +247,5 @@ def batch_score(
 
 def store_naive_bayes(star: Star, path: str) -> str:
     """Train naive Bayes on the training examples, store it at `path`, and return that path."""
-    training, _ = training_and_test(star, store=False)
-    training.fit(classifiers.naive_bayes()).save(training.spark, path)
+    fit_once(split(star).train, classifiers.naive_bayes()).save(star.sales.sparkSession, path)
     return path

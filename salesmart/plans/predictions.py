@@ -15,9 +15,11 @@ from salesmart.operators.frames import as_doubles, materialize, small_frame
 from salesmart.operators.joins import lookup
 from salesmart.schema import CATEGORY_NAME, CUSTOMERS, INCOME
 from salesmart.session import map_concurrently
+from salesmart.sources.files import short_lived_scratch
 from salesmart.sources.warehouse import open_star
 
 
+@short_lived_scratch()
 def future_purchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the category forest on each year after training it on the earlier years alone.
 
@@ -29,7 +31,7 @@ def future_purchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     years = sorted(row[0] for row in examples.select(year).distinct().collect())
 
     def test_on(test_year: int) -> tuple:
-        training = TrainingSet(examples.where(year < test_year), store=False)
+        training = TrainingSet(examples.where(year < test_year), cache=False)
         predictions = training.fit(random_forest()).score(examples.where(year == test_year))
         guesses = (F.lit(training.categories[0]), F.col("predicted_category"))
         hit_rates = [F.avg((F.col("category") == guess).cast("int")) for guess in guesses]
@@ -65,7 +67,7 @@ def suggest_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.col(feature).cast("double") for feature in FEATURES),
         )
     )
-    model = TrainingSet(sales.where(F.isnotnull("category")), store=False).fit(random_forest())
+    model = TrainingSet(sales.where(F.isnotnull("category")), cache=False).fit(random_forest())
     votes = count_rows(model.score(sales), ["product_key", "category", "predicted_category"], "n")
     most_votes = F.struct(-F.col("n"), "predicted_category")
     return (

@@ -3,21 +3,21 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, NaiveBayes, OneVsRest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from salesmart.ml import classifiers, metrics, model, regression
+from salesmart.ml import classifiers, metrics, regression
 from salesmart.ml.examples import FEATURES, fold_number, split, usable_examples, vector_of
 from salesmart.ml.model import CategoryModel
-from salesmart.ml.training import BINS_PER_FEATURE, TrainingSet
+from salesmart.ml.training import TrainingSet, fit_once
 from salesmart.operators.frames import small_frame
 from salesmart.plans import classification
 from salesmart.plans.features_sql import USABLE_EXAMPLES
 from salesmart.schema import LINE_REVISION, ORDER_LINE
 from salesmart.sources.tables import SnapshotTable, TableSet
 from salesmart.sources.warehouse import open_star
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, plan_of, rows_of, run_sql
 from tests.made_up import sale, write_shop
 
 
@@ -56,9 +56,14 @@ def test_boosted_trees_report_their_accuracy(spark, model_shop, examples, tmp_pa
     assert reported.accuracy == pytest.approx(assert_good_predictions(predictions, examples))
 
 
-def test_any_probabilistic_classifier_can_be_evaluated(spark, model_shop):
-    figures = classification.weighted_metrics(spark, model_shop, DecisionTreeClassifier(seed=1))
-    assert figures.first().accuracy >= 0.8
+@pytest.mark.parametrize(
+    "make",
+    [lambda: DecisionTreeClassifier(seed=1), lambda: OneVsRest(classifier=LinearSVC(maxIter=20))],
+    ids=["with probabilities", "without"],
+)
+def test_any_classifier_can_be_evaluated(spark, model_shop, make):
+    figures = classification.category_metrics(spark, model_shop, make())
+    assert figures.agg(F.sum("n_correct") / F.sum("n_actual")).first()[0] >= 0.8
 
 
 def test_the_split_keeps_order_lines_together_and_ignores_row_order(spark, awkward_shop):
@@ -75,13 +80,47 @@ def test_folds_are_about_equal(spark, shop):
     assert sizes == pytest.approx([sum(sizes) / 5] * 5, rel=0.05)
 
 
-def test_the_cells_of_many_examples_are_few_and_weigh_as_much(spark):
-    n = 200_000
-    rows = spark.range(n).selectExpr("rand(1) AS x", "rand(2) AS y", "string(id % 2) AS category")
-    cells = TrainingSet(rows, ["x", "y"]).count_cells()
-    n_cells, weight = cells.agg(F.count("*"), F.sum("weight")).first()
-    assert n_cells <= 2 * BINS_PER_FEATURE**2
-    assert weight == n
+def made_up_examples(spark, n: int, category: str, quantity: str = "1", amount: str = "100"):
+    return spark.range(n).selectExpr(
+        f"string({category}) AS category",
+        f"double({quantity}) AS order_quantity",
+        f"double({amount}) AS sales_amount",
+        "2d AS freight",
+    )
+
+
+def test_a_rare_bulk_quantity_marks_its_category(spark):
+    rows = made_up_examples(spark, 10_000, "id % 50 = 0", quantity="if(id % 50 = 0, 50, 1)")
+    forest = fit_once(rows, classifiers.random_forest())
+    assert forest.score(rows).where("category != predicted_category").isEmpty()
+    assert metrics.feature_importances(spark, forest).first()[:2] == ("order_quantity", 1)
+
+
+def test_a_forest_is_sure_of_a_fixed_price_list(spark):
+    rows = made_up_examples(spark, 12_000, "id % 6 div 2", amount="10 + id % 6")
+    rows = rows.withColumn("freight", F.col("sales_amount") / 40)
+    predictions = fit_once(rows, classifiers.random_forest()).score(rows)
+    assert predictions.agg(F.avg("probability")).first()[0] > 0.95
+
+
+def test_tree_parameters_mean_what_they_mean_in_mllib(spark):
+    rows = made_up_examples(spark, 600, "id % 6 div 2", amount="10 + id % 6")
+    rows = rows.union(made_up_examples(spark, 3, "'too rare'", amount="99"))
+    tree = DecisionTreeClassifier(minInstancesPerNode=5, seed=1)
+    with TrainingSet(rows) as training:
+        vectors = vector_of(FEATURES).transform(training.examples)
+        plain = tree.fit(vectors).transform(vectors).select("sales_amount", "prediction").distinct()
+        expected = [(price, training.categories[int(label)]) for price, label in rows_of(plain)]
+        found = training.fit(tree).score(rows).select("sales_amount", "predicted_category")
+    assert rows_of(found.distinct()) == expected
+    assert [category for _, category in expected] == list("0011222")
+
+
+def test_the_examples_are_released_after_their_fits(spark):
+    rows = made_up_examples(spark, 10, "id % 2")
+    with TrainingSet(rows):
+        assert rows.storageLevel.useMemory
+    assert not rows.storageLevel.useMemory
 
 
 def test_naive_bayes_from_means_equals_naive_bayes_from_rows(training):
@@ -96,15 +135,13 @@ def test_naive_bayes_from_means_equals_naive_bayes_from_rows(training):
     [lambda: classifiers.random_forest(5), lambda: classifiers.boosted_trees(2, 2)],
     ids=["forest", "boosted"],
 )
-def test_stored_and_tabulated_trees_predict_as_the_fitted_ones(
-    spark, training, awkward_shop, tmp_path, monkeypatch, make
-):
+def test_stored_trees_predict_as_the_fitted_ones(spark, training, awkward_shop, tmp_path, make):
     sales = open_star(spark, awkward_shop).sales
     fitted = training.fit(make())
     fitted.save(spark, str(tmp_path))
     scored = CategoryModel.load(spark, str(tmp_path)).score(sales).toArrow()
 
-    monkeypatch.setattr(model, "MAX_TABULATED_CELLS", 0)
+    assert "EvalPython" not in plan_of(fitted.score(sales))
     assert_same_rows(scored, fitted.score(sales))
     assert len(scored) == sales.count()
     for row in scored.to_pylist():
@@ -193,10 +230,10 @@ def test_regression_weights_are_centred_and_as_good_as_newtons(spark, model_shop
     assert loss(weights) <= loss(best) + 0.01
 
 
-def test_the_regression_uses_the_examples_where_their_means_mislead(spark):
-    """Both categories lie in one cell. Their two means are separable, but they are not."""
+def test_the_regression_is_not_misled_by_nearly_equal_examples(spark):
+    """The means of the two categories are separable, but their examples are not."""
     rows = spark.range(400).selectExpr("string(id % 2) AS category", "100 + id / 1000d AS x")
-    training = TrainingSet(rows, ["x"])
+    training = TrainingSet(rows, ["x"], cache=False)
     fitted = training.fit(classifiers.logistic_regression()).classifier
     assert not fitted.isSet("weightCol")
     assert regression.log_loss(fitted, training.examples, ["x"]) == pytest.approx(np.log(2), 1e-3)

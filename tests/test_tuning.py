@@ -1,84 +1,65 @@
 """The forest search, against fitting every candidate on its own."""
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
-from salesmart.ml import tuning
-from salesmart.ml.classifiers import random_forest
-from salesmart.ml.examples import fold_number, split
+from salesmart.ml import classifiers, tuning
+from salesmart.ml.examples import FEATURES, fold_number, split, vector_of
 from salesmart.ml.model import CategoryModel
-from salesmart.ml.subforests import Tree, accuracies
 from salesmart.ml.training import TrainingSet
 from salesmart.plans import classification
 from salesmart.sources.warehouse import open_star
+from tests.compare import assert_same_rows
 
 
-def nodes(tree: int, *rows) -> pd.DataFrame:
-    columns = ["left", "right", "feature", "threshold", "examples"]
-    return pd.DataFrame(rows, columns=columns).assign(node=range(len(rows)), tree=tree)
-
-
-def leaf(*examples: float) -> tuple:
-    return -1, -1, -1, np.nan, np.array(examples)
-
-
-# Splits at 0.5, and on the right again at 1.5, in a node of five examples.
-FORKED = [
-    (1, 2, 0, 0.5, np.array([12.0, 3.0])),
-    leaf(10, 0),
-    (3, 4, 0, 1.5, np.array([2.0, 3.0])),
-    leaf(0, 3),
-    leaf(2, 0),
-]
-
-
-def test_a_tree_is_cut_by_depth_and_by_node_size():
-    tree = Tree(nodes(0, *FORKED))
-    leaves = tree.leaves(np.array([[0.0], [1.0], [2.0]]))
-    assert tree.cut(max_depth=2, min_split=5)[leaves].tolist() == [1, 3, 4]
-    assert tree.cut(max_depth=2, min_split=6)[leaves].tolist() == [1, 2, 2]
-    assert tree.cut(max_depth=1, min_split=2)[leaves].tolist() == [1, 2, 2]
-    assert tree.cut(max_depth=2, min_split=16)[leaves].tolist() == [0, 0, 0]
-
-
-def test_a_smaller_forest_is_the_first_trees():
-    forest = pd.concat([nodes(2, leaf(0, 1)), nodes(0, *FORKED), nodes(1, leaf(0, 1))])
-    cells = pd.DataFrame({"point": [[0.0], [1.0]], "label": [0.0, 1.0], "weight": [3, 1]})
-    found = accuracies(forest, cells, [1, 3], [(5, 2)])
-    assert found[["num_trees", "accuracy"]].values.tolist() == [[1, 1.0], [3, 0.25]]
+def test_scores_equal_those_of_separate_fits_on_the_rows(spark, model_shop):
+    grid = tuning.ForestGrid(num_trees=(6,), max_depth=(2, 9), min_split=(2, 41), n_folds=2)
+    fold = fold_number(grid.n_folds)
+    with TrainingSet(split(open_star(spark, model_shop)).train) as training:
+        rows = training.examples.coalesce(1).sortWithinPartitions("label", *FEATURES)
+        rows = vector_of(FEATURES).transform(rows)
 
+        def accuracy(depth: int, per_child: int, held_back: int) -> float:
+            forest = RandomForestClassifier(
+                numTrees=6, maxDepth=depth, minInstancesPerNode=per_child, seed=42
+            ).fit(rows.where(fold != held_back))
+            predictions = forest.transform(rows.where(fold == held_back))
+            return MulticlassClassificationEvaluator(metricName="accuracy").evaluate(predictions)
 
-def test_cut_forests_score_as_forests_that_were_grown_to_that_depth(spark, model_shop):
-    training = TrainingSet(split(open_star(spark, model_shop)).train)
-    grid = tuning.ForestGrid(num_trees=(6,), max_depth=(2, 4, 9), n_folds=2)
-    fold = fold_number(grid.n_folds)
-    cells = training.count_cells(fold.alias("fold"))
+        expected = {
+            (6, depth, min_split): np.mean([accuracy(depth, per_child, k) for k in range(2)])
+            for depth in grid.max_depth
+            for min_split, per_child in ((2, 1), (41, 21))
+        }
+        assert tuning.mean_accuracies(training, grid) == pytest.approx(expected)
+    assert len(set(expected.values())) > 2
 
-    def grown_accuracy(max_depth: int, held_back: int) -> float:
-        other_folds = cells.where(F.col("fold") != held_back)
-        others = tuning.pooled(training, other_folds, tuning.CELLS_PER_SEARCH_TASK)
-        model = training.fit(random_forest(6, max_depth), others)
-        predictions = model.score(training.examples.where(fold == held_back))
-        return predictions.agg(F.avg(F.expr("int(category = predicted_category)"))).first()[0]
 
-    scores = tuning.mean_accuracies(training, cells, grid)
-    assert scores == {
-        (6, depth, 2): pytest.approx(np.mean([grown_accuracy(depth, k) for k in range(2)]))
-        for depth in grid.max_depth
-    }
-    assert len(set(scores.values())) == 3
+def test_the_search_sample_is_bounded_and_repeatable(spark, awkward_shop):
+    train = split(open_star(spark, awkward_shop)).train
+    one, other = (TrainingSet(rows, cache=False) for rows in (train, train.repartition(5)))
+    assert_same_rows(one.sample(50), other.sample(50))
+    assert (one.sample(50).count(), one.sample(None).count()) == (50, one.size)
 
 
 @pytest.mark.parametrize(
-    ("job", "n_candidates"), [(classification.cross_validate, 9), (classification.grid_search, 27)]
+    ("job", "n_candidates", "n_fits"),
+    [(classification.cross_validate, 9, 28), (classification.grid_search, 27, 136)],
 )
 def test_the_search_scores_all_candidates_and_refits_the_best(
-    spark, model_shop, tmp_path, job, n_candidates
+    spark, model_shop, tmp_path, monkeypatch, job, n_candidates, n_fits
 ):
+    fitted = []
+
+    def fit(forest, rows):
+        fitted.append(forest)
+        return RandomForestClassifier.fit(forest, rows)
+
+    monkeypatch.setattr(classifiers.RandomForest, "fit", fit)
     rows = sorted(job(spark, model_shop, str(tmp_path)).collect())
-    assert len(rows) == n_candidates
+    assert (len(rows), len(fitted)) == (n_candidates, n_fits)
     assert len({row.mean_accuracy for row in rows}) > 1
     assert min(row.mean_accuracy for row in rows) >= 0.8
     best = max(rows, key=lambda row: row.mean_accuracy)
