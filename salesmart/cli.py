@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -12,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import plans
+from salesmart.ml import classifiers
 from salesmart.schema import SALES
 from salesmart.session import build_session
 from salesmart.sources.csv_files import stream_csv_text
@@ -30,6 +33,16 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "quality_monitor": totals.QualityMonitor,
 }
 
+# Options of the command line, and the parameters of a batch job that they set.
+_JOB_OPTIONS = {
+    "model": "model_dir",
+    "classifier": "classifier",
+    "patterns": "patterns",
+    "k": "k",
+    "bin_width": "bin_width",
+    "max_search_rows": "grid",
+}
+
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `salesmart.plans` that take a session and a data folder, by name."""
@@ -70,6 +83,23 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("job", choices=batch_jobs(), metavar="job")
     batch.add_argument("data_dir", help="the folder of the star, or of the delivery")
     batch.add_argument("--output", help="where to store the result and the job's tables")
+    tuned = batch.add_argument_group("options of some jobs")
+    tuned.add_argument("--model", help="a stored model to score with, or to challenge")
+    tuned.add_argument("--classifier", metavar="CLASS", help="one of MLlib's, such as LinearSVC")
+    tuned.add_argument(
+        "--param",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of that classifier, such as maxIter=20; may be repeated",
+    )
+    tuned.add_argument("--patterns", nargs="+", metavar="LIKE", help="patterns of product names")
+    tuned.add_argument("--k", type=int, help="the number of leaders or of segments")
+    tuned.add_argument("--bin-width", type=int, help="the width of a bin of amounts")
+    tuned.add_argument(
+        "--max-search-rows", type=int, metavar="N", help="examples to tune on; 0 for all"
+    )
 
     stream = commands.add_parser("stream", parents=[common], help="run a streaming job")
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -90,13 +120,43 @@ def _list_jobs() -> None:
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = batch_jobs()[options.job]
-    storage = {"output_dir": options.output} if "output_dir" in _parameters(job) else {}
-    result = job(spark, options.data_dir, **storage)
+    result = job(spark, options.data_dir, **_job_arguments(job, options))
     if not options.output:
         return result
     return SnapshotTable(spark, f"{options.output}/results/{options.job}").replace(result)
 
 
+def _job_arguments(job: Callable, options: argparse.Namespace) -> dict:
+    """The job's keyword arguments. An option that the job would ignore is an error."""
+    accepted = inspect.signature(job).parameters
+    arguments = {"output_dir": options.output} if "output_dir" in accepted else {}
+    for option, name in _JOB_OPTIONS.items():
+        if getattr(options, option) is not None:
+            if name not in accepted:
+                raise SystemExit(f"the {options.job} job takes no --{option.replace('_', '-')}")
+            arguments[name] = getattr(options, option)
+    if options.param and not options.classifier:
+        raise SystemExit("--param needs --classifier")
+    if options.classifier:
+        try:
+            arguments["classifier"] = classifiers.by_name(options.classifier, **dict(options.param))
+        except (TypeError, ValueError) as problem:
+            raise SystemExit(str(problem)) from problem
+    if options.max_search_rows is not None:
+        bound = options.max_search_rows or None
+        arguments["grid"] = dataclasses.replace(accepted["grid"].default, max_search_rows=bound)
+    return arguments
+
+
+def _parameter(assignment: str) -> tuple[str, object]:
+    """A value is read as JSON, or else taken as text."""
+    name, value = assignment.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     def required(option: str) -> str:
         if not getattr(options, option):

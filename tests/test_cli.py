@@ -28,6 +28,29 @@ def test_a_batch_job_prints_and_stores_its_result(spark, tiny_shop, tmp_path, ca
     assert rows_of(stored) == [("NA", 30), ("West", 370)]
 
 
+def test_options_reach_their_job(spark, tiny_shop, tmp_path):
+    def result_of(job: str, *options: str) -> list[tuple]:
+        main(["run", job, tiny_shop, "--output", str(tmp_path), *options])
+        return rows_of(SnapshotTable(spark, f"{tmp_path}/results/{job}").read())
+
+    assert result_of("top_products", "--k", "1") == [(1, "Alpha Silver", 200, 50)]
+    assert result_of("revenue_share", "--patterns", "Beta%", "Loose%") == [(50, 400, 12.5)]
+
+
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [
+        (["--k", "3"], "takes no --k"),
+        (["--param", "maxIter=3"], "needs --classifier"),
+        (["--classifier", "Oracle"], "no classifier named Oracle"),
+        (["--classifier", "LinearSVC", "--param", "depth=3"], "depth"),
+    ],
+)
+def test_unfit_options_are_refused(spark, tiny_shop, options, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(["run", "confusion_matrix", tiny_shop, *options])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="fact_internet_sales.parquet"):
         main(["run", "territory_sales", str(tmp_path)])
