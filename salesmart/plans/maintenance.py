@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,25 +15,37 @@ from salesmart.operators.aggregates import (
     least_per_key,
     totals,
 )
-from salesmart.operators.frames import as_doubles, materialize
+from salesmart.operators.frames import as_doubles, materialize, union_all
 from salesmart.operators.joins import balanced_lookup, lookup
 from salesmart.operators.merge import newer_versions, replace_rows
 from salesmart.operators.quality import count_matches, matches
-from salesmart.operators.quarantine import BY_OUTCOME, OUTCOME, accepted, is_accepted, outcome
+from salesmart.operators.quarantine import (
+    BY_OUTCOME,
+    OUTCOME,
+    accepted,
+    is_accepted,
+    outcome,
+    quarantined,
+)
 from salesmart.schema import (
     CATEGORY_NAME,
     CUSTOMERS,
     LINE_REVISION,
+    OCCUPATION,
     ORDER_LINE,
     SALES,
     SALES_KEYS,
+    STAR_TABLES,
+    TERRITORY_GROUP,
     TableSpec,
+    identifying_columns,
 )
+from salesmart.session import map_concurrently
 from salesmart.sources.delivery import ARRIVAL, Delivery, delivered_columns, open_delivery
 from salesmart.sources.files import output_folder
-from salesmart.sources.tables import MergeTable, SnapshotTable, TotalsTable
+from salesmart.sources.tables import MergeTable, SnapshotTable, TableSet, clustered
 from salesmart.sources.warehouse import open_star
-from salesmart.star import Star, revenue_and_profit
+from salesmart.star import REVENUE_AND_PROFIT, Star, revenue_and_profit
 
 MONTHLY_SUMMARY_KEYS = ("calendar_year", "month_number", CATEGORY_NAME)
 
@@ -58,7 +69,7 @@ def check_current_rows(star: Star) -> DataFrame:
 
     It passes if it has an amount and its four keys are known. An earlier revision never stands in.
     """
-    current = _current_rows(star.sales)
+    current = star.current().sales
     failures = {"missing_sales_amount": F.isnull("sales_amount")}
     for key in SALES_KEYS:
         failures[f"missing_{key}"] = F.isnull(key)
@@ -70,10 +81,6 @@ def check_current_rows(star: Star) -> DataFrame:
     )
 
 
-def _current_rows(sales: DataFrame) -> DataFrame:
-    return greatest_per_key(sales, ORDER_LINE, ["revision_number"])
-
-
 def _row_account(sales: DataFrame, checked: DataFrame) -> DataFrame:
     revisions = count_copies(sales.select(*LINE_REVISION)).select("n_copies")
     both = revisions.unionByName(checked.select(OUTCOME), allowMissingColumns=True)
@@ -96,17 +103,9 @@ def sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     output = output_folder(spark, "sales_upsert", output_dir)
     table = MergeTable(spark, f"{output}/sales", ORDER_LINE)
-    stored = table.ensure(lambda: _current_rows(open_star(spark, data_dir).sales))
-    lines = _stage(open_delivery(spark, data_dir), SALES, LINE_REVISION, output)
-
-    precedence = [-F.col("revision_number").cast("bigint"), *ARRIVAL]
-    winners = least_per_key(lines, ORDER_LINE, precedence).withColumnRenamed(
-        "delivered_at", "loaded_at"
-    )
-    changes = newer_versions(
-        stored.select(*LINE_REVISION), winners, ORDER_LINE, "revision_number"
-    ).select(*stored.columns, _action(F.col("replaced").isNotNull()))
-    return as_doubles(_merge(table, stored, changes).drop("loaded_at"))
+    stored = table.start_with(lambda: open_star(spark, data_dir).current().sales)
+    lines = _stage(open_delivery(spark, data_dir), SALES, output)
+    return as_doubles(_merge(table, stored, _sales_changes(stored, lines)).drop("loaded_at"))
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,24 +116,88 @@ def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     merge did to each row.
     """
     output = output_folder(spark, "customer_upsert", output_dir)
-    key = ["customer_key"]
+    key = identifying_columns(CUSTOMERS)
     table = MergeTable(spark, f"{output}/customers", key, keys_repeat=True)
-    stored = table.ensure(lambda: open_star(spark, data_dir)[CUSTOMERS])
-    lines = _stage(open_delivery(spark, data_dir), CUSTOMERS, key, output)
+    stored = table.start_with(lambda: open_star(spark, data_dir)[CUSTOMERS])
+    lines = _stage(open_delivery(spark, data_dir), CUSTOMERS, output)
+    return _merge(table, stored, _dimension_changes(stored, lines, key))
 
-    winners = greatest_per_key(lines, key, ARRIVAL)
-    concerned = balanced_lookup(stored.select(*key), winners.select(*key), key, "left_semi")
-    changes = lookup(winners, count_rows(concerned, key, "n_stored"), key).select(
-        *stored.columns, _action(F.isnotnull("n_stored"))
+
+def star_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge a delivery into all seven tables of the stored `star`, and publish them as one version.
+
+    On first use that star starts as the one in `data_dir`, with one row per order line. Sales are
+    merged as in `sales_upsert`, and every dimension as in `customer_upsert`. `merge_report` counts
+    each table's inserted, updated and kept rows, and the lines in quarantine.
+
+    Returns the new star's rows, revenue and profit per year, category, territory group and
+    occupation. A sale counts once for each row of its customer.
+    """
+    output = output_folder(spark, "star_refresh", output_dir)
+    keys = {table.name: identifying_columns(table) for table in STAR_TABLES}
+    tables = TableSet(spark, f"{output}/star")
+    if not tables.exists():
+        first = open_star(spark, data_dir).current()
+        tables.replace({t.name: clustered(first[t], keys[t.name]) for t in STAR_TABLES})
+    delivery = open_delivery(spark, data_dir).only(*(t.dataset for t in STAR_TABLES)).by_dataset()
+
+    def prepare(table: TableSpec) -> tuple[DataFrame, DataFrame]:
+        stored, lines = tables.read(table.name), _stage(delivery, table, output)
+        if table == SALES:
+            return lines, materialize(_sales_changes(stored, lines))
+        return lines, materialize(_dimension_changes(stored, lines, keys[table.name]))
+
+    prepared = dict(zip(keys, map_concurrently(spark, prepare, STAR_TABLES)))
+    merged = tables.merge({name: changes for name, (_, changes) in prepared.items()}, keys)
+    report = union_all(_merge_account(name, *prepared[name], merged[name]) for name in keys)
+    SnapshotTable(spark, f"{output}/merge_report").replace(report)
+    return as_doubles(_segment_totals(Star(lambda table: merged[table.name])))
+
+
+def _merge_account(name: str, lines: DataFrame, changes: DataFrame, merged: DataFrame) -> DataFrame:
+    def count(action: str) -> Column:
+        return F.count_if(F.col("action") == action)
+
+    rejected = quarantined(lines).select(F.lit("rejected").alias("action"))
+    stored = merged.select(F.lit("stored").alias("action"))
+    return union_all([changes.select("action"), rejected, stored]).agg(
+        F.lit(name).alias("table_name"),
+        count("inserted").alias("n_inserted"),
+        count("updated").alias("n_updated"),
+        (count("stored") - count("inserted") - count("updated")).alias("n_kept"),
+        count("rejected").alias("n_rejected"),
     )
-    return _merge(table, stored, changes)
 
 
-def _stage(delivery: Delivery, table: TableSpec, keys: Sequence[str], output: str) -> DataFrame:
-    """Store a dataset's lines, with those in quarantine that lack a key. Returns the others."""
-    parsed = delivery.parse(table, required=keys)
+def _segment_totals(star: Star) -> DataFrame:
+    keys = ["calendar_year", CATEGORY_NAME, TERRITORY_GROUP]
+    measures = {"n_rows": F.lit(1), **revenue_and_profit()}
+    by_customer = totals(star.sales_with(*keys), ["customer_key", *keys], measures)
+    with_occupation = star.attach_customers(by_customer, OCCUPATION, measures=list(measures))
+    return totals(with_occupation, [*keys, OCCUPATION], list(measures))
+
+
+def _stage(delivery: Delivery, table: TableSpec, output: str) -> DataFrame:
+    """Store a dataset's lines by their outcome. Those that lack their key go into quarantine."""
+    required = LINE_REVISION if table == SALES else identifying_columns(table)
+    parsed = delivery.parse(table, required)
     staged = SnapshotTable(parsed.sparkSession, f"{output}/delivered_{table.name}")
-    return accepted(staged.replace(parsed, BY_OUTCOME)).select(*ARRIVAL, *delivered_columns(table))
+    return staged.replace(parsed, BY_OUTCOME).select(*ARRIVAL, *delivered_columns(table), OUTCOME)
+
+
+def _sales_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    precedence = [-F.col("revision_number").cast("bigint"), *ARRIVAL]
+    winners = least_per_key(accepted(lines), ORDER_LINE, precedence)
+    newer = newer_versions(stored.select(*LINE_REVISION), winners, ORDER_LINE, "revision_number")
+    loaded = newer.withColumnRenamed("delivered_at", "loaded_at")
+    return loaded.select(*stored.columns, _action(F.isnotnull("replaced")))
+
+
+def _dimension_changes(stored: DataFrame, lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    winners = greatest_per_key(accepted(lines), key, ARRIVAL)
+    concerned = balanced_lookup(stored.select(*key), winners.select(*key), key, "left_semi")
+    counted = lookup(winners, count_rows(concerned, key, "n_stored"), key)
+    return counted.select(*stored.columns, _action(F.isnotnull("n_stored")))
 
 
 def _action(was_stored: Column) -> Column:
@@ -154,19 +217,36 @@ def monthly_summary_refresh(
     """Bring the stored `monthly_summary` of revenue and profit per month and category up to date.
 
     Each year of loading is one batch. Batches that the summary lacks are added, oldest first, and
-    their late rows correct earlier months. Batches that it has are not summed again, so a year
-    should be offered once it is complete.
+    their late rows correct earlier months. Beside the `summary`, `batch_totals` keeps each batch's
+    share and its number of rows. A batch is summed again only if that number has changed, as it
+    does while a year is still open, and its share is then replaced.
     """
     star = open_star(spark, data_dir)
     output = output_folder(spark, "monthly_summary_refresh", output_dir)
-    summary = TotalsTable(spark, f"{output}/monthly_summary", MONTHLY_SUMMARY_KEYS)
-    pending = star.sales
-    for year in summary.applied_batches():
-        pending = pending.where(~_loaded_in(year))
-    years = pending.select(F.year("loaded_at")).distinct().collect()
-    for year in sorted(row[0] for row in years):
-        summary.add(year, partial(monthly_totals, star.where(_loaded_in(year))))
-    return as_doubles(summary.read() if summary.exists() else monthly_totals(star))
+    tables = TableSet(spark, f"{output}/monthly_summary")
+    applied = applied_batches(tables)
+    for year, n_rows in sorted(count_rows(star.sales, [F.year("loaded_at")]).collect()):
+        if applied.get(year) != n_rows:
+            share = monthly_totals(star.where(_loaded_in(year)))
+            _apply_batch(tables, year, share.withColumn("batch_rows", F.lit(n_rows).cast("long")))
+    return as_doubles(tables.read("summary") if tables.exists() else monthly_totals(star))
+
+
+def applied_batches(monthly_summary: TableSet) -> dict[int, int]:
+    """The years of loading that a stored summary includes, each with its number of rows."""
+    if not monthly_summary.exists():
+        return {}
+    batches = monthly_summary.read("batch_totals").select("load_year", "batch_rows")
+    return dict(batches.distinct().collect())
+
+
+def _apply_batch(tables: TableSet, year: int, share: DataFrame) -> None:
+    shares = share.withColumn("load_year", F.lit(year))
+    if tables.exists():
+        shares = shares.unionByName(tables.read("batch_totals").where(F.col("load_year") != year))
+    with tables.writer() as write:
+        stored = write("batch_totals", shares)
+        write("summary", totals(stored, MONTHLY_SUMMARY_KEYS, ["n_rows", *REVENUE_AND_PROFIT]))
 
 
 def monthly_totals(star: Star) -> DataFrame:

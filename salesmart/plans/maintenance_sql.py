@@ -3,7 +3,16 @@
 from salesmart.plans.loading_sql import parsed_lines
 from salesmart.plans.questions_sql import PROFIT, REVENUE
 from salesmart.plans.wide_tables_sql import SALES_WITH_HIERARCHY
-from salesmart.schema import CUSTOMERS, SALES
+from salesmart.schema import (
+    CATEGORIES,
+    CUSTOMERS,
+    DATES,
+    PRODUCTS,
+    SALES,
+    SUBCATEGORIES,
+    TERRITORIES,
+    TableSpec,
+)
 
 CURRENT_SALES = """
 SELECT *
@@ -29,7 +38,7 @@ WHERE sales_amount IS NOT NULL
   AND sales_territory_key IN (SELECT sales_territory_key FROM dim_sales_territory)
 """
 
-SALES_UPSERT = f"""
+_MERGED_SALES = f"""
 WITH versions AS (
     SELECT *, true AS is_stored FROM ({CURRENT_SALES})
     UNION ALL BY NAME
@@ -38,7 +47,7 @@ WITH versions AS (
     WHERE reason IS NULL AND sales_order_number IS NOT NULL
       AND sales_order_line_number IS NOT NULL AND revision_number IS NOT NULL
 )
-SELECT {_SALES_COLUMNS}, order_date,
+SELECT *,
        CASE WHEN is_stored THEN 'kept'
             WHEN bool_or(is_stored) OVER order_line THEN 'updated'
             ELSE 'inserted' END AS action
@@ -49,19 +58,40 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
-CUSTOMER_UPSERT = f"""
-WITH winners AS (
-    SELECT customer_key, customer_name, email_address, yearly_income, english_occupation
-    FROM ({parsed_lines(CUSTOMERS)})
-    WHERE reason IS NULL AND customer_key IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_key
-                               ORDER BY delivered_at DESC, file_id DESC, line_number DESC) = 1
-)
-SELECT *, 'kept' AS action FROM dim_customer ANTI JOIN winners USING (customer_key)
-UNION ALL
-SELECT *, 'updated' FROM winners SEMI JOIN dim_customer USING (customer_key)
-UNION ALL
-SELECT *, 'inserted' FROM winners ANTI JOIN dim_customer USING (customer_key)
+SALES_UPSERT = f"SELECT {_SALES_COLUMNS}, order_date, action FROM ({_MERGED_SALES})"
+
+
+def _merged(dimension: TableSpec) -> str:
+    key = dimension.columns[0]
+    return f"""
+    WITH winners AS (
+        SELECT {", ".join(dimension.columns)}
+        FROM ({parsed_lines(dimension)})
+        WHERE reason IS NULL AND {key} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY {key}
+                                   ORDER BY delivered_at DESC, file_id DESC, line_number DESC) = 1
+    )
+    SELECT *, 'kept' AS action FROM {dimension.name} ANTI JOIN winners USING ({key})
+    UNION ALL
+    SELECT *, 'updated' FROM winners SEMI JOIN {dimension.name} USING ({key})
+    UNION ALL
+    SELECT *, 'inserted' FROM winners ANTI JOIN {dimension.name} USING ({key})
+    """
+
+
+CUSTOMER_UPSERT = _merged(CUSTOMERS)
+
+STAR_REFRESH = f"""
+SELECT calendar_year, english_product_category_name, sales_territory_group, english_occupation,
+       count(*) AS n_rows, {REVENUE}, {PROFIT}
+FROM ({_MERGED_SALES})
+LEFT JOIN ({_merged(PRODUCTS)}) USING (product_key)
+LEFT JOIN ({_merged(SUBCATEGORIES)}) USING (product_subcategory_key)
+LEFT JOIN ({_merged(CATEGORIES)}) USING (product_category_key)
+LEFT JOIN ({_merged(CUSTOMERS)}) USING (customer_key)
+LEFT JOIN ({_merged(TERRITORIES)}) USING (sales_territory_key)
+LEFT JOIN ({_merged(DATES)}) ON order_date_key = date_key
+GROUP BY ALL
 """
 
 MONTHLY_SUMMARY_REFRESH = f"""

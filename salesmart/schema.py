@@ -166,3 +166,10 @@ def key_columns(table: TableSpec) -> list[str]:
     keys = {link.left_key for link in LINKS if link.left == table}
     keys |= {link.right_key for link in LINKS if link.right == table}
     return [column for column in table.columns if column in keys]
+
+
+def identifying_columns(table: TableSpec) -> list[str]:
+    """The columns by which a row of a star table is replaced: the order line, or its own key."""
+    if table == SALES:
+        return list(ORDER_LINE)
+    return [link.right_key for link in LINKS if link.right == table]

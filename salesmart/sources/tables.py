@@ -16,15 +16,19 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators.aggregates import greatest_per_key, totals
+from salesmart.operators.aggregates import totals
+from salesmart.operators.joins import balanced_lookup, lookup
 from salesmart.operators.merge import replace_rows
 from salesmart.session import map_concurrently
 from salesmart.sources import files
 
 _MARKER = "_COMMITTED"
 _SCHEMA = "_schema.json"
+# The files of earlier writes that a merged table still consists of, beside its own.
+_KEPT_FILES = "_kept_files.json"
 # The folder names are partition values, which gives the rows of a table their order of writing.
 _COMMIT_NAME = re.compile(r"commit=(?P<sequence>\d+)_(?P<label>[^_]+)_\w+")
 
@@ -112,18 +116,32 @@ class TableSet(Commits):
             )
         return dict(zip(tables, stored))
 
+    def merge(
+        self, changes: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
+    ) -> dict[str, DataFrame]:
+        """Change every table of the set as `MergeTable.merge` does, and publish them together."""
+        previous = self.latest()
+        with self.commit() as folder:
+
+            def merge_table(name: str) -> None:
+                old, new = (f"{commit}/{_folder_name(name)}" for commit in (previous, folder))
+                _write_merged(old, changes[name], keys[name], new, keys_repeat=True)
+
+            map_concurrently(self.spark, merge_table, changes)
+        return {name: self.read(name) for name in changes}
+
 
 class AppendTable(Commits):
     """A table that grows by numbered batches, each of which is stored at most once."""
 
     def read(self) -> DataFrame:
-        return self.history().drop("commit")
-
-    def history(self) -> DataFrame:
-        """All rows, with a `commit` column that sorts the batches by their time of writing."""
         schema = _stored_schema(self.spark, self.latest()).add("commit", T.StringType())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*self.folders())
+        return reader.parquet(*self.folders()).drop("commit")
+
+    def last_batch(self) -> DataFrame:
+        """The rows of the batch that was stored last."""
+        return _read(self.spark, self.latest())
 
     def append(
         self, batch_id: int, compute: Callable[[], DataFrame], partition_by: Sequence[str] = ()
@@ -164,44 +182,36 @@ class TotalsTable(SnapshotTable):
             _write(totals(rows, self.keys, measures), folder)
 
 
-class MergeTable:
-    """A large table that is changed by key, at the cost of writing only the changed rows.
+class MergeTable(SnapshotTable):
+    """A large table that is changed by key, at the cost of rewriting the files that hold the keys.
 
-    It is stored as a base and the changes since, which reading lays over the base. `keys_repeat`
-    says that any number of rows of the base may share a key.
+    Files hold ranges of keys, so changes to recent orders touch few. A version lists the earlier
+    files that it keeps, and reading it is a plain scan however many merges came before.
+    `keys_repeat` says that any number of stored rows may share a key.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], keys_repeat: bool = False
     ):
+        super().__init__(spark, path)
         self.keys = list(keys)
         self.keys_repeat = keys_repeat
-        self._base = SnapshotTable(spark, path)
 
-    def ensure(self, compute: Callable[[], DataFrame]) -> DataFrame:
+    def start_with(self, compute: Callable[[], DataFrame]) -> DataFrame:
         """The table's content. A table that does not exist yet starts with the computed rows."""
-        self._base.ensure(compute)
-        return self.read()
-
-    def read(self) -> DataFrame:
-        changes = self._changes()
-        if not changes.exists():
-            return self._base.read()
-        newest = greatest_per_key(changes.history(), self.keys, ["commit"]).drop("commit")
-        return replace_rows(self._base.read(), newest, self.keys, self.keys_repeat)
+        return self.ensure(lambda: clustered(compute(), self.keys))
 
     def merge(self, rows: DataFrame) -> None:
         """Make each of `rows`, whose keys must be unique and not null, the only row of its key."""
-        changes = self._changes()
-        changes.append(len(changes.folders()), lambda: rows.to(self._base.read().schema))
+        previous = self.latest()
+        with self.commit() as folder:
+            _write_merged(previous, rows, self.keys, folder, self.keys_repeat)
 
-    def compact(self) -> None:
-        """Fold the changes into a new base, which makes reading cheap again."""
-        self._base.replace(self.read())
 
-    def _changes(self) -> AppendTable:
-        base = _commit_name(self._base.latest())["sequence"]
-        return AppendTable(self._base.spark, f"{self._base.path}/changes-since-{base}")
+def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in ranges of their keys. Those of a hot key are split by where they came from."""
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(*keys, "_origin").drop("_origin")
 
 
 def _commit_name(folder: str) -> re.Match:
@@ -224,4 +234,32 @@ def _stored_schema(spark: SparkSession, folder: str) -> T.StructType:
 
 
 def _read(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_stored_schema(spark, folder)).parquet(folder)
+    reader = spark.read.schema(_stored_schema(spark, folder))
+    return reader.parquet(folder, *_kept_files(spark, folder))
+
+
+def _kept_files(spark: SparkSession, folder: str) -> list[str]:
+    if not files.exists(spark, f"{folder}/{_KEPT_FILES}"):
+        return []
+    table = folder[: folder.rindex("/commit=")]
+    return [table + path for path in json.loads(files.read_text(spark, f"{folder}/{_KEPT_FILES}"))]
+
+
+def _write_merged(
+    previous: str, changes: DataFrame, keys: Sequence[str], folder: str, keys_repeat: bool
+) -> None:
+    """Rewrite those files of the `previous` version that hold a changed key, and list the rest."""
+    spark = changes.sparkSession
+    stored = _read(spark, previous)
+    join = balanced_lookup if keys_repeat else lookup
+    located = stored.select(*keys, "_metadata.file_name")
+    hits = join(located, changes.select(*keys), keys, "left_semi").select("file_name").distinct()
+    touched = {row.file_name for row in hits.collect()}
+
+    paths = [*files.matching(spark, previous, "part-*"), *_kept_files(spark, previous)]
+    stale = [path for path in paths if posixpath.basename(path) in touched]
+    kept = [path[path.rindex("/commit=") :] for path in sorted(set(paths) - set(stale))]
+    rows = spark.read.schema(stored.schema).parquet(*stale) if stale else stored.limit(0)
+    merged = replace_rows(rows, changes.to(stored.schema), keys, keys_repeat)
+    _write(clustered(merged, keys), folder)
+    files.write_text(spark, f"{folder}/{_KEPT_FILES}", json.dumps(kept))

@@ -9,10 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import profit
-from salesmart.operators.aggregates import count_rows, totals
+from salesmart.operators.aggregates import count_rows, greatest_per_key, totals
 from salesmart.operators.frames import on_all_cores
 from salesmart.operators.joins import HotKeys, balanced_lookup, lookup
-from salesmart.schema import CUSTOMERS, LINKS, PRODUCT_NAME, SALES, SALES_LINKS, Link, TableSpec
+from salesmart.schema import (
+    CUSTOMERS,
+    LINKS,
+    ORDER_LINE,
+    PRODUCT_NAME,
+    SALES,
+    SALES_LINKS,
+    Link,
+    TableSpec,
+)
 
 REVENUE_AND_PROFIT = ("total_sales", "profit_margin")
 
@@ -64,6 +73,17 @@ class Star:
             star = star.where(F.isnotnull(column))
         return star
 
+    def current(self, *columns: str) -> Star:
+        """The same dimensions around one copy of the highest revision of each order line.
+
+        Naming the `columns` that are needed keeps the others out of the shuffle.
+        """
+        kept = [*ORDER_LINE, "revision_number", *columns] if columns else self.sales.columns
+        sales = self.sales.select(*kept)
+        part = self.with_sales(greatest_per_key(sales, ORDER_LINE, ["revision_number"]))
+        part._hot_keys = self._hot_keys
+        return part
+
     def dimension(self, link: Link) -> DataFrame:
         """The table that `link` points to, with its key named as on the referring side."""
         return self[link.right].withColumnRenamed(link.right_key, link.left_key)
@@ -121,7 +141,9 @@ class Star:
         added = [name for key, table in dimensions.items() for name in table.columns if name != key]
         return rows.select(*self.sales.columns, *added)
 
-    def _join(self, rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    def _join(
+        self, rows: DataFrame, dimension: DataFrame, key: str, how: str = "left"
+    ) -> DataFrame:
         probe = self._hot_keys() if key in self.sales.columns else rows
         orders = [name for name in rows.columns if name == "sales_order_number"]
         return balanced_lookup(rows, dimension, key, how, probe, keys_repeat=True, spread_by=orders)

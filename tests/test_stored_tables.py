@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from salesmart.operators.quarantine import accepted, quarantined
 from salesmart.plans import maintenance, maintenance_sql, questions, wide_tables
 from salesmart.plans.wide_tables_sql import WIDE_SALES
-from salesmart.schema import CUSTOMERS, ORDER_LINE, SALES
-from salesmart.sources.tables import MergeTable, SnapshotTable, TableSet, TotalsTable
+from salesmart.schema import CUSTOMERS, ORDER_LINE, PRODUCTS, SALES, STAR_TABLES
+from salesmart.sources import tables
+from salesmart.sources.tables import MergeTable, SnapshotTable, TableSet
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import csv_file, sale, write_shop
 
@@ -126,7 +127,7 @@ def test_the_monthly_summary_goes_on_where_it_stopped(spark, tmp_path, monkeypat
     sales = [sale(year, loaded_at=datetime(year, 1, 1)) for year in (2020, 2021, 2022)]
     sales.append(sale(1, loaded_at=datetime(2020, 12, 31, 23, 59, 59, 999999)))
     shop = write_shop(tmp_path / "in", sales)
-    summary = TotalsTable(spark, f"{tmp_path}/monthly_summary", maintenance.MONTHLY_SUMMARY_KEYS)
+    summary = TableSet(spark, f"{tmp_path}/monthly_summary")
     monthly_totals, batch_sizes = maintenance.monthly_totals, []
 
     def stopping_in_the_second_batch(star):
@@ -136,10 +137,55 @@ def test_the_monthly_summary_goes_on_where_it_stopped(spark, tmp_path, monkeypat
     monkeypatch.setattr(maintenance, "monthly_totals", stopping_in_the_second_batch)
     with pytest.raises(Stopped):
         maintenance.monthly_summary_refresh(spark, shop, str(tmp_path))
-    assert summary.applied_batches() == [2020]
+    assert maintenance.applied_batches(summary) == {2020: 2}
 
     for _ in range(2):
         result = maintenance.monthly_summary_refresh(spark, shop, str(tmp_path))
         assert rows_of(result) == [(2020, 1, "Cycles", 4, 400, 160)]
-    assert summary.applied_batches() == [2020, 2021, 2022]
+    assert maintenance.applied_batches(summary) == {2020: 2, 2021: 1, 2022: 1}
     assert batch_sizes == [2, 1, 1, 1]
+
+
+def test_the_monthly_summary_takes_in_more_rows_of_an_applied_year(spark, tmp_path):
+    sales = [sale(1), sale(2, loaded_at=datetime(2021, 3, 1))]
+    output = tmp_path / "output"
+    maintenance.monthly_summary_refresh(spark, write_shop(tmp_path / "march", sales), str(output))
+
+    grown = write_shop(tmp_path / "june", [*sales, sale(3, loaded_at=datetime(2021, 6, 1))])
+    for _ in range(2):
+        result = maintenance.monthly_summary_refresh(spark, grown, str(output))
+        assert_matches_sql(result, maintenance_sql.MONTHLY_SUMMARY_REFRESH, grown)
+        assert len(list(output.rglob("_COMMITTED"))) == 3
+
+
+def test_the_star_is_refreshed_as_one_version(spark, tmp_path, monkeypatch):
+    header = "SalesOrderNumber,SalesOrderLineNumber,RevisionNumber,ProductKey,SalesAmount"
+    lines = csv_file(1, SALES.dataset, header, "1,1,2,9,70", "3,1,1,1,30", "4,1,,1,5")
+    lines += csv_file(2, PRODUCTS.dataset, "ProductKey,ProductSubcategoryKey", "9,20", "1,", ",10")
+    shop = write_shop(tmp_path / "in", [sale(1), sale(2), sale(2)], lines=lines)
+    star, write_merged = TableSet(spark, f"{tmp_path}/star"), tables._write_merged
+
+    def content() -> dict:
+        return {table: rows_of(star.read(table.name)) for table in STAR_TABLES}
+
+    def stopping_at_the_products(previous, *arguments, **options):
+        if previous.endswith(PRODUCTS.name):
+            stop()
+        write_merged(previous, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables, "_write_merged", stopping_at_the_products)
+        maintenance.star_refresh(spark, shop, str(tmp_path))
+    assert [row[:3] for row in content()[SALES]] == [(1, 1, 1), (2, 1, 1)]
+
+    assert rows_of(maintenance.star_refresh(spark, shop, str(tmp_path))) == [
+        (None, None, None, None, 1, 30, None),
+        (None, "Apparel", None, None, 1, 70, None),
+        (2020, None, "West", "Engineer", 1, 100, 40),
+    ]
+    report = rows_of(SnapshotTable(spark, f"{tmp_path}/merge_report").read())
+    assert {(SALES.name, 1, 1, 1, 1), (PRODUCTS.name, 1, 1, 3, 1)} < set(report)
+
+    merged = content()
+    maintenance.star_refresh(spark, shop, str(tmp_path))
+    assert content() == merged

@@ -1,4 +1,4 @@
-from pathlib import Path
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.frames import materialize, small_frame
 from salesmart.sources import files
 from salesmart.sources.tables import AppendTable, MergeTable, SnapshotTable, TableSet, TotalsTable
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 
 @pytest.fixture
@@ -95,18 +95,26 @@ def test_a_batch_is_added_to_totals_once_in_any_order(spark, tmp_path, pairs, fa
     assert rows_of(table.read()) == [(None, 2), (1, 15), (2, None)]
 
 
-def test_merges_replace_all_rows_of_a_key_and_leave_the_base_unwritten(spark, tmp_path, pairs):
-    table = MergeTable(spark, str(tmp_path), ["k"])
-    base_files = set(table.ensure(lambda: pairs((1, 1), (1, 2), (2, 2), (None, 0))).inputFiles())
+def test_merges_replace_all_rows_of_a_key(spark, tmp_path, pairs):
+    table = MergeTable(spark, str(tmp_path / "with space"), ["k"])
+    table.start_with(lambda: pairs((1, 1), (1, 2), (2, 2), (None, 0)))
     table.merge(pairs((1, 10), (3, 30)))
-    table.merge(pairs((3, None)))
-    merged = [(None, 0), (1, 10), (2, 2), (3, None)]
-    assert rows_of(table.ensure(never)) == merged
-    assert base_files < set(table.read().inputFiles())
-
-    table.compact()
-    assert rows_of(table.read()) == merged
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+    table.merge(pairs((4, 40)))
+    table.merge(pairs((4, None)))
+    table.merge(pairs())
+    assert rows_of(table.start_with(never)) == [(None, 0), (1, 10), (2, 2), (3, 30), (4, None)]
+
+
+def test_merges_rewrite_only_their_files_and_a_read_stays_a_scan(
+    spark, tmp_path, pairs, no_broadcast, many_partitions
+):
+    table = MergeTable(spark, str(tmp_path), ["k"])
+    first_files = set(table.start_with(lambda: pairs(*((k, 0) for k in range(800)))).inputFiles())
+    for key in range(797, 803):
+        table.merge(pairs((key, 1)))
+    assert rows_of(table.read()) == [(key, int(key >= 797)) for key in range(803)]
+    assert len(first_files & set(table.read().inputFiles())) == len(first_files) - 1 > 0
+    assert not re.search("Exchange|Join", plan_of(table.read()))
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark, pairs):
