@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,8 +77,8 @@ class StreamJob(ABC):
             self.process(batch, batch_id)
 
 
-class DeduplicatingStreamJob(StreamJob):
-    """A job whose prepared stream tells `first_arrivals` from their copies."""
+class StatefulStreamJob(StreamJob):
+    """A job whose prepared stream keeps state, as `first_arrivals` and `version_changes` do."""
 
     output_mode = "update"
 
@@ -99,3 +100,26 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
+def version_changes(stream: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Each row that becomes the highest `version` of its key, with `sign` 1, and with -1 the row
+    that it replaces.
+
+    The state of a key is its distinct versions, each once per batch in which it arrived. Copies
+    within a batch are combined before the shuffle.
+    """
+    row = F.struct(version, *stream.drop(*keys, version).columns).alias("row")
+    arrivals = stream.select(*keys, F.struct(row, F.current_timestamp().alias("at")).alias("seen"))
+    earlier = F.filter("seen", lambda arrival: arrival.at != F.current_timestamp())
+    current, replaced = F.array_max("seen.row"), F.array_max(earlier.row)
+
+    def signed(versioned: Column, sign: int) -> Column:
+        return versioned.withField("sign", F.lit(sign))
+
+    return (
+        arrivals.groupBy(*keys)
+        .agg(F.collect_set("seen").alias("seen"))
+        .where(replaced.isNull() | (current[version] > replaced[version]))
+        .select(*keys, F.inline(F.array_compact(F.array(signed(current, 1), signed(replaced, -1)))))
+    )

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import quality
-from salesmart.operators.aggregates import greatest_per_key, totals
+from salesmart.operators.aggregates import totals
 from salesmart.operators.frames import as_doubles, materialize
-from salesmart.operators.merge import newer_versions
 from salesmart.operators.ranking import top_k
 from salesmart.schema import (
     CATEGORY_NAME,
@@ -24,34 +23,40 @@ from salesmart.schema import (
 )
 from salesmart.sources.tables import AppendTable, SnapshotTable, TotalsTable
 from salesmart.star import REVENUE_AND_PROFIT, Star, best_selling_first, revenue_and_profit
-from salesmart.streaming.job import DeduplicatingStreamJob, StreamJob, first_arrivals
+from salesmart.streaming.job import StatefulStreamJob, StreamJob, first_arrivals, version_changes
 
 LATE_AFTER = timedelta(hours=24)
-ORDERS_PER_RANGE = 10_000_000
-MAX_LISTED_RANGES = 1000
+
+_GROUP_AND_NAME = (TERRITORY_GROUP, PRODUCT_NAME)
 
 
 class TopProducts(StreamJob):
     """Publish, after every batch, the leader board of product names for each territory group.
 
-    A return can push a leader down, so the state holds the totals of all products, not only theirs.
+    A batch updates only a shortlist: the exact totals of each group's `k` + `reserve` best names,
+    and one row that is not `listed`, with a ceiling on the revenue of any other name. While no
+    ceiling reaches the first `k`, they are certain. Otherwise, as after a large return, all names
+    are ranked again from `batch_totals`. `reserve` changes how often that happens, not the result.
     """
 
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, output_dir: str, star: Star, k: int = 10):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, star: Star, k: int = 10, reserve: int = 1000
+    ):
         super().__init__(spark, output_dir)
         self.star = star
         self.k = k
+        self.reserve = reserve
+        self.batch_totals = AppendTable(spark, f"{output_dir}/batch_totals")
+        self.shortlists = AppendTable(spark, f"{output_dir}/shortlists")
         self.ranking = SnapshotTable(spark, f"{output_dir}/top_products")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return totals(stream, ["product_key", "sales_territory_key"], revenue_and_profit())
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        names = [TERRITORY_GROUP, PRODUCT_NAME]
-        products = totals(self.star.attach(batch, *names), names, REVENUE_AND_PROFIT)
-        leaders = top_k(products, best_selling_first(), self.k, "sales_rank", [TERRITORY_GROUP])
+        by_key = totals(batch, ["product_key", "sales_territory_key"], revenue_and_profit())
+        named = self.star.attach(by_key, *_GROUP_AND_NAME)
+        added = self.batch_totals.append(
+            batch_id, lambda: totals(named, _GROUP_AND_NAME, REVENUE_AND_PROFIT)
+        )
+        leaders = self._leaders(self.shortlists.append(batch_id, lambda: self._shortlist(added)))
         self.ranking.replace(
             leaders.select(TERRITORY_GROUP, "sales_rank", PRODUCT_NAME, *REVENUE_AND_PROFIT)
         )
@@ -59,6 +64,43 @@ class TopProducts(StreamJob):
     def result(self) -> DataFrame:
         return as_doubles(self.ranking.read())
 
+    def _leaders(self, shortlist: DataFrame) -> DataFrame:
+        by_revenue, by_name = best_selling_first()
+        order = [by_revenue, "listed", by_name]
+        return top_k(shortlist, order, self.k, "sales_rank", [TERRITORY_GROUP])
+
+    def _shortlist(self, added: DataFrame) -> DataFrame:
+        if self.shortlists.exists():
+            carried = materialize(_carry_forward(self.shortlists.last_batch(), added))
+            if self._leaders(carried).where("NOT listed").isEmpty():
+                return carried
+        n_listed = self.k + self.reserve
+        names = totals(self.batch_totals.read(), _GROUP_AND_NAME, REVENUE_AND_PROFIT)
+        best = top_k(names, best_selling_first(), n_listed + 1, "place", [TERRITORY_GROUP])
+        listed = F.col("place") <= n_listed
+        revenue = F.when(listed, F.col("total_sales")).otherwise(_at_least_zero("total_sales"))
+        return best.withColumns({"listed": listed, "total_sales": revenue}).drop("place")
+
+
+def _carry_forward(shortlist: DataFrame, added: DataFrame) -> DataFrame:
+    """Add a batch to the listed names, and raise each ceiling by the most that another gained."""
+    names = (
+        shortlist.where("listed")
+        .unionByName(added.withColumn("listed", F.lit(False)))
+        .groupBy(*_GROUP_AND_NAME)
+        .agg(F.max("listed").alias("listed"), *(F.sum(m).alias(m) for m in REVENUE_AND_PROFIT))
+    )
+    key = [TERRITORY_GROUP, "listed"]
+    gains = names.where("NOT listed").groupBy(*key).agg(F.max(_at_least_zero("total_sales")))
+    steps = shortlist.where("NOT listed").select(*key, "total_sales").union(gains)
+    ceilings = totals(steps, key, ["total_sales"])
+    return names.where("listed").unionByName(ceilings, allowMissingColumns=True)
+
+
+def _at_least_zero(revenue: str) -> Column:
+    """A ceiling must also hold for the names that have not sold yet."""
+    return F.greatest(revenue, F.lit(0))
+
 
 class TerritoryDailySales(StreamJob):
     """Add each batch to the revenue of its days of ordering, per territory group.
@@ -86,27 +128,33 @@ class TerritoryDailySales(StreamJob):
         return as_doubles(self.days.read())
 
 
-class RevisedCategorySales(StreamJob):
+class RevisedCategorySales(StatefulStreamJob):
     """Total each category over the highest revision of every order line seen so far.
 
-    The table `revisions` lists every revision that became current, with the one that it `replaced`.
-    A batch adds the former to the totals and withdraws the latter, so nothing is summed again. That
-    table is partitioned by ranges of order numbers, and a batch reads only the ranges it touches.
+    Spark's state store knows the revisions of each order line, and a batch looks up only its own
+    lines there. It adds the revisions that became current and withdraws those that they replaced,
+    so nothing is summed or read again. A product must stay in its category while the job runs.
     """
 
-    _VALUES = ("revision_number", CATEGORY_NAME, *REVENUE_AND_PROFIT)
-
     def __init__(self, spark: SparkSession, output_dir: str, star: Star):
         super().__init__(spark, output_dir)
         self.star = star
-        self.revisions = AppendTable(spark, f"{output_dir}/revisions")
         self.categories = TotalsTable(spark, f"{output_dir}/category_sales", [CATEGORY_NAME])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        lines = stream.withColumns(revenue_and_profit())
+        lines = lines.select(*LINE_REVISION, "product_key", *REVENUE_AND_PROFIT)
+        return version_changes(lines, ORDER_LINE, "revision_number")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.revisions.append(batch_id, lambda: self._newer(batch), ["order_range"])
-        withdrawn = current.where(F.isnotnull("replaced")).select("replaced.*")
-        changes = _signed(current, 1).unionByName(_signed(withdrawn, -1))
-        self.categories.add(batch_id, lambda: changes)
+        # Counting the values behind each sum tells a sum of nothing, which is null, from one of 0.
+        sign = F.col("sign")
+        measures = {"n_lines": sign}
+        for name in REVENUE_AND_PROFIT:
+            measures[name] = F.when(sign > 0, F.col(name)).otherwise(-F.col(name))
+            measures[f"n_{name}"] = F.when(F.isnotnull(name), sign).otherwise(0)
+        changes = self.star.attach(totals(batch, ["product_key"], measures), CATEGORY_NAME)
+        self.categories.add(batch_id, lambda: changes.select(CATEGORY_NAME, *measures))
 
     def result(self) -> DataFrame:
         return as_doubles(
@@ -119,41 +167,8 @@ class RevisedCategorySales(StreamJob):
             )
         )
 
-    def _newer(self, batch: DataFrame) -> DataFrame:
-        sales = self.star.with_sales(batch).sales_with(CATEGORY_NAME)
-        rows = sales.withColumns(revenue_and_profit()).select(*ORDER_LINE, *self._VALUES)
-        incoming = greatest_per_key(rows, ORDER_LINE, ["revision_number"])
-        if self.revisions.exists():
-            incoming = materialize(incoming)
-            stored = self._stored_near(incoming).select(rows.columns)
-        else:
-            stored = incoming.limit(0)
-        newer = newer_versions(stored, incoming, ORDER_LINE, "revision_number")
-        return newer.select("*", _order_range())
-
-    def _stored_near(self, lines: DataFrame) -> DataFrame:
-        stored = self.revisions.read()
-        ranges = lines.select(_order_range()).distinct().take(MAX_LISTED_RANGES + 1)
-        if len(ranges) > MAX_LISTED_RANGES:
-            return stored
-        return stored.where(F.col("order_range").isin([row.order_range for row in ranges]))
-
-
-def _order_range() -> Column:
-    return F.expr(f"sales_order_number div {ORDERS_PER_RANGE}").alias("order_range")
-
-
-def _signed(lines: DataFrame, sign: int) -> DataFrame:
-    # Counting the values behind each sum tells a sum of nothing, which is null, from a sum of 0.
-    return lines.select(
-        CATEGORY_NAME,
-        F.lit(sign).alias("n_lines"),
-        *((sign * F.col(measure)).alias(measure) for measure in REVENUE_AND_PROFIT),
-        *(F.when(F.isnotnull(m), sign).otherwise(0).alias(f"n_{m}") for m in REVENUE_AND_PROFIT),
-    )
-
 
-class QualityMonitor(DeduplicatingStreamJob):
+class QualityMonitor(StatefulStreamJob):
     """Count incomplete sales, unknown products and customers, and copies, per day of loading."""
 
     def __init__(self, spark: SparkSession, output_dir: str, star: Star):

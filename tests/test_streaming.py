@@ -1,6 +1,8 @@
 """Each streaming job on a few made-up batches, with a crash in the middle."""
 
 import os
+import random
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -8,13 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from salesmart.operators.quarantine import accepted, quarantined
 from salesmart.plans.classification import store_naive_bayes
-from salesmart.schema import LINE_REVISION, SALES
+from salesmart.schema import LINE_REVISION, PRODUCTS, SALES
 from salesmart.sources.csv_files import stream_csv_text
 from salesmart.sources.warehouse import open_star
 from salesmart.streaming.ingestion import CsvIngest, SalesEnrichment, SalesScoring
 from salesmart.streaming.job import STATE_SETTINGS, stream_sales
 from salesmart.streaming.totals import (
-    ORDERS_PER_RANGE,
     QualityMonitor,
     RevisedCategorySales,
     TerritoryDailySales,
@@ -128,6 +129,35 @@ def test_a_return_can_bring_back_a_product_from_below_the_top(spark, star, strea
     assert rows_of(job.catch_up(stream)) == [unknown, ("West", 1, "Alpha Silver", 90, 30)]
 
 
+def test_small_batches_leave_the_history_of_the_ranking_unread(spark, stream_of, output, tmp_path):
+    products = {PRODUCTS: [(key, None, f"P{key:02d}") for key in range(20)]}
+    star = open_star(spark, write_shop(tmp_path / "in", dimensions=products))
+    draw = random.Random(1)
+    amounts = [{key: 100 * key for key in range(20)}]
+    amounts += [{draw.randrange(20): draw.randint(-9, 9)} for _ in range(7)]
+    amounts += [{19: -5000, 18: -5000}, {0: 9000}]
+    batches = [[sale(1, product_key=k, sales_amount=v) for k, v in one.items()] for one in amounts]
+
+    job = TopProducts(spark, output, star, k=2, reserve=1)
+    process, read_history, published, reread = job.process, job.batch_totals.read, [], []
+
+    def note_reading():
+        reread.append(len(published))
+        return read_history()
+
+    def note_leaders(batch, batch_id):
+        process(batch, batch_id)
+        published.append([row[2:4] for row in rows_of(job.result())])
+
+    job.process, job.batch_totals.read = note_leaders, note_reading
+    job.catch_up(stream_of(*batches))
+    revenue = Counter()
+    for added, leaders in zip(amounts, published, strict=True):
+        revenue.update(added)
+        assert leaders == [(f"P{key:02d}", total) for key, total in revenue.most_common(2)]
+    assert reread == [0, 8, 9]
+
+
 def test_late_sales_correct_their_day(spark, star, stream_of, output):
     stream = stream_of(
         [sale(1), sale(2, order_date=datetime(2021, 5, 5, 23, 30), sales_territory_key=2)],
@@ -144,18 +174,29 @@ def test_late_sales_correct_their_day(spark, star, stream_of, output):
 
 
 def test_a_higher_revision_withdraws_the_earlier_one(spark, star, stream_of, output):
-    far = 5 * ORDERS_PER_RANGE
+    far = 50_000_000
     stream = stream_of(
         [sale(1), sale(far, revision=3, product_key=3), sale(3, product_key=99)],
         [sale(1, revision=2, sales_amount=70), sale(far, revision=2), sale(3, product_key=99)],
         [sale(1, revision=3, sales_amount=None), sale(3, revision=2, product_key=3), sale(1)],
     )
     job = RevisedCategorySales(spark, output, star)
-    crash_in_second_batch(job, stream, job.revisions, "append")
+    crash_in_second_batch(job, stream, star, "attach")
     assert rows_of(job.result()) == [(name, 1, 100, 40) for name in (None, "Apparel", "Cycles")]
     assert rows_of(job.catch_up(stream)) == [("Apparel", 2, 200, 80), ("Cycles", 1, None, None)]
 
 
+def test_a_batch_of_revisions_touches_only_its_own_lines(spark, star, stream_of, output, settings):
+    settings("spark.sql.shuffle.partitions", "2")
+    revisions = [[sale(7 * n % 3, revision=n, sales_amount=n)] for n in range(2, 11)]
+    job = RevisedCategorySales(spark, output, star)
+    query = job.start(stream_of(map(sale, range(500)), *revisions), availableNow=True)
+    query.awaitTermination()
+    touched = [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress]
+    assert touched == [500] + [1] * 9
+    assert rows_of(job.result())[0][:3] == ("Cycles", 500, 497 * 100 + 8 + 9 + 10)
+
+
 def test_the_monitor_counts_copies_across_batches(spark, star, stream_of, output):
     faulty = sale(2, product_key=99, customer_key=99, sales_amount=None)
     next_day = sale(3, product_key=None, loaded_at=datetime(2020, 1, 2))
