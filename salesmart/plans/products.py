@@ -1,4 +1,4 @@
-"""Closer looks at products: drill-downs, leaders by profit, peers and families."""
+"""Closer looks at products: drill-downs, leaders by profit, peers, families and baskets."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.measures import bin_number, percent, profit, rounded_percent
 from salesmart.functions.text import like_any
 from salesmart.operators.aggregates import totals
+from salesmart.operators.baskets import repeated_pairs
 from salesmart.operators.frames import as_doubles, materialize
 from salesmart.operators.joins import balanced_lookup, lookup, measured
 from salesmart.operators.ranking import top_k
@@ -149,3 +150,33 @@ def sales_profit_points(spark: SparkSession, data_dir: str, bin_width: int = 50)
         bin_number(profit(), bin_width).alias("profit_bin"),
     )
     return points.agg(F.count("*").alias("n_rows"), F.sum("order_quantity").alias("order_quantity"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, in both directions, the pairs of products that share two orders or more.
+
+    An order's basket is the known products on its current lines with a positive quantity.
+    `confidence` is the share of the product's baskets that also hold the other, and `lift` says how
+    many times more that is than the other's share of all baskets.
+    """
+    star = open_star(spark, data_dir)
+    lines = star.current("product_key", "order_quantity").where(F.col("order_quantity") > 0)
+    bought = lines.sales_with(_SUBCATEGORY, how="inner").select("sales_order_number", "product_key")
+    contents = materialize(bought.toDF("basket", "item").distinct())
+    n_baskets = contents.agg(F.count_distinct("basket")).scalar()
+
+    def direction(one: str, other: str) -> Column:
+        return F.struct(
+            F.col(one).alias("product_key"),
+            F.col(other).alias("other_product_key"),
+            "n_together",
+            F.col(f"n_{one}").alias("n_product"),
+            F.col(f"n_{other}").alias("n_other"),
+        )
+
+    return (
+        repeated_pairs(contents)
+        .select(F.inline(F.array(direction("item", "other"), direction("other", "item"))))
+        .withColumn("confidence", F.col("n_together") / F.col("n_product"))
+        .withColumn("lift", F.col("confidence") * n_baskets / F.col("n_other"))
+    )

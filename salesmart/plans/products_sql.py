@@ -1,5 +1,6 @@
 """The product analyses in SQL."""
 
+from salesmart.plans.maintenance_sql import CURRENT_SALES
 from salesmart.plans.questions_sql import IN_LEADING_FAMILY, PROFIT, REVENUE
 from salesmart.plans.wide_tables_sql import SALES_WITH_HIERARCHY
 
@@ -71,3 +72,19 @@ FROM ({SALES_WITH_HIERARCHY})
 WHERE profit IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH baskets AS (
+    SELECT DISTINCT sales_order_number, product_key
+    FROM ({CURRENT_SALES}) SEMI JOIN dim_product USING (product_key)
+    WHERE order_quantity > 0
+),
+counted AS (SELECT *, count(*) OVER (PARTITION BY product_key) AS n FROM baskets)
+SELECT a.product_key, b.product_key AS other_product_key, count(*) AS n_together,
+       a.n AS n_product, b.n AS n_other, count(*) / a.n AS confidence,
+       count(*) / a.n * (SELECT count(DISTINCT sales_order_number) FROM baskets) / b.n AS lift
+FROM counted a JOIN counted b USING (sales_order_number)
+WHERE a.product_key <> b.product_key
+GROUP BY a.product_key, b.product_key, a.n, b.n
+HAVING count(*) >= 2
+"""
