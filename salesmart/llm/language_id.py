@@ -8,6 +8,7 @@ texts (Nyström), and has one output per language, trained as 1 for it and 0 for
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ _HASH_BASE = 0x9E3779B1
 _CHARACTERS_AT_ONCE = 1 << 18
 _SLICE_BYTES = 2 * 1024 * 1024
 _TEXTS_PER_PRODUCT = 32
-_FITTING_TASKS = 8
+_FITTING_PARTS = 16
 
 
 class LanguageModel(NamedTuple):
@@ -74,16 +75,21 @@ def train(
     n_chosen, one_hot = len(landmark_ngrams), np.array(languages, object)
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is None:
+            return
         known, landmarks = _presence(landmark_ngrams)
         by_ngram = np.ascontiguousarray(landmarks.T)
         sums = np.zeros((n_chosen, n_chosen + len(languages)))
-        for batch in batches:
+        for batch in itertools.chain([first], batches):
             kernel = _times(_ngram_sets(batch["ngrams"]), known, by_ngram)
             targets = batch["lang"].to_numpy(zero_copy_only=False)[:, None] == one_hot
             sums += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    parts = sample.repartition(_FITTING_TASKS, "number").sortWithinPartitions("number", "lang")
+    # Only tasks with a part of the sample answer, which bounds the sums that are collected.
+    parts = sample.repartition(_FITTING_PARTS, F.col("number") % _FITTING_PARTS)
+    parts = parts.sortWithinPartitions("number", "lang")
     parts = parts.mapInArrow(normal_equations, "sums binary").collect()
     sums = sum(np.frombuffer(part.sums) for part in parts).reshape(n_chosen, -1)
 
