@@ -35,6 +35,9 @@ STATED = [name for name in JOBS if statement(name)]
         "category_transitions",
         "sales_upsert",
         "naive_bayes",
+        "star_refresh",
+        "delivery_orphan_keys",
+        "products_bought_together",
     ],
 )
 def test_on_the_sample_shop(spark, shop, name):
@@ -68,6 +71,8 @@ def test_on_awkward_rows(spark, awkward_shop, name):
         "clean_sales",
         "sales_upsert",
         "customer_upsert",
+        "clean_sales_questions",
+        "products_bought_together",
     ],
 )
 def test_as_if_all_tables_were_large(spark, awkward_shop, no_broadcast, many_partitions, name):
@@ -90,6 +95,8 @@ def test_as_if_all_tables_were_large(spark, awkward_shop, no_broadcast, many_par
         "clean_sales",
         "sales_upsert",
         "monthly_summary_refresh",
+        "clean_sales_questions",
+        "products_bought_together",
     ],
 )
 def test_without_sales_or_lines(spark, tmp_path, name):
