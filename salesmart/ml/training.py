@@ -16,6 +16,7 @@ from salesmart.ml.model import CategoryModel
 from salesmart.operators.frames import small_frame
 from salesmart.schema import ORDER_LINE
 from salesmart.session import shuffle_partitions
+from salesmart.sources.files import shared_folder
 
 # Each task of a fit keeps statistics for every open node, so it should have many rows to read.
 MIN_ROWS_PER_TASK = 5000
@@ -34,6 +35,8 @@ class TrainingSet:
 
     def __init__(self, examples: DataFrame, features: Sequence[str] = FEATURES, cache: bool = True):
         self.spark = examples.sparkSession
+        # Without a folder to checkpoint in, each level of a deep tree resends all earlier ones.
+        shared_folder(self.spark)
         self.features = list(features)
         self._rows = examples.persist() if cache else examples
         self._means = summarize_categories(self._rows, *map(F.avg, features))

@@ -40,6 +40,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def jobs_that_fit(spark: SparkSession, bytes_each: int) -> int:
+    """How many jobs may run side by side if each holds so much in the session's own JVM."""
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return max(1, min(MAX_CONCURRENT_JOBS, heap // bytes_each))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of `settings` that the session leaves unset."""
@@ -54,13 +60,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
     """Run `job` for every item, several at a time, and return the results in order.
 
     A job that is too small to fill the cluster then does not hold up the others. The jobs inherit
     the caller's job group and scheduler pool, so they can be cancelled together.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
