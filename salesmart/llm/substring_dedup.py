@@ -42,7 +42,8 @@ _WORD_BYTE = rb"[^\x20\x09-\x0D]"
 # Odd multipliers of two polynomial hashes over word hashes.
 _KEY_BASE, _BUCKET_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
-# The first row of a shard also carries its candidates, a bit per word, to the next level.
+# One row of each shard also carries its candidates, a bit per word, to the next level. Shards pick
+# different rows for that, so that no bucket gets the bits of all.
 _QUESTIONS = "shard long, bucket long, n_keys long, candidates binary, keys binary, owners binary"
 _ANSWERS = "shard long, bucket long, n_keys long, candidates binary, flags binary"
 _RESULT = "id long, n_copies long, n_words long, n_removed long, kept_text string"
@@ -188,12 +189,15 @@ class _Candidates:
             smallest = np.minimum.reduceat(self._shard.owners[self._starts], self._firsts)
             owners = binary_array(smallest[self._by_bucket], offsets)
         keys = binary_array(self._keys.astype(self._level.key_type), offsets)
+        number = self._shard.rows["shard"][0]
+        candidates = [None] * n_rows
+        candidates[number.as_py() % n_rows] = np.packbits(self._is_candidate).tobytes()
         return pa.table(
             {
-                "shard": pa.repeat(self._shard.rows["shard"][0], n_rows),
+                "shard": pa.repeat(number, n_rows),
                 "bucket": self._buckets[offsets[:-1]].astype(np.int64),
                 "n_keys": np.diff(offsets),
-                "candidates": [np.packbits(self._is_candidate).tobytes()] + [None] * (n_rows - 1),
+                "candidates": candidates,
                 "keys": keys.cast(pa.binary()),
                 "owners": owners.cast(pa.binary()),
             }
@@ -259,7 +263,8 @@ def _confirmed(shard: _Shard, level: _Level, answers: pa.Table) -> np.ndarray:
     if not answers.num_rows:
         return np.empty(0, np.int64)
     columns = answers.sort_by("bucket").to_pydict()
-    candidates = _Candidates(shard, level, unpack(columns["candidates"][0], shard.size))
+    (carried,) = filter(None, columns["candidates"])
+    candidates = _Candidates(shard, level, unpack(carried, shard.size))
     return candidates.confirmed(np.concatenate([*map(unpack, columns["flags"], columns["n_keys"])]))
 
 
