@@ -77,7 +77,7 @@ def remove_repeated_passages(
     with the same id. A null id counts as the largest. An empty table gives an empty result.
     """
     lengths = window_lengths(window, first_window)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long"), text_or_empty(text_col)).toDF("id", "text")
     sharded, n_shards = _deal(rows, shard_bytes)
     levels = [_Level(length, n_shards, length == window) for length in lengths]
 
