@@ -58,6 +58,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def unused_name(*frames: DataFrame) -> str:
+    """A name for a working column that no column of the frames has, whatever is appended to it."""
+    return "_" * (1 + max((len(name) for frame in frames for name in frame.columns), default=0))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of some frames that have the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.frames import estimated_bytes, materialize
+from salesmart.operators.frames import estimated_bytes, materialize, unused_name
 from salesmart.session import shuffle_partitions
 
 MIN_CROWD = 100
@@ -20,8 +20,6 @@ KEY_SAMPLE_BYTES = 256 * 1024 * 1024
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("left", "inner", *_FILTERING_JOINS)
-_SALT = "_salt"
-_FOUND = "_found"
 
 
 def is_broadcastable(df: DataFrame) -> bool:
@@ -139,28 +137,29 @@ def _salted_lookup(
     spread_by: Sequence[str],
 ) -> DataFrame:
     key = F.col(keys[0])
+    salt, found = (unused_name(rows, dimension) + name for name in ("salt", "found"))
 
     def split(side: DataFrame, n_salts: Column, columns: Sequence[str] = ()) -> DataFrame:
         # The input partition separates even identical rows, and unlike a random number it is the
         # same when a lost task is run again.
         lot = F.spark_partition_id() + (F.hash(*columns).cast("long") if columns else 0)
-        return side.withColumn(_SALT, F.pmod(lot, n_salts).cast("int"))
+        return side.withColumn(salt, F.pmod(lot, n_salts).cast("int"))
 
     def copied(side: DataFrame, salts: Mapping) -> DataFrame:
         if not salts:
             return side
-        last = F.col(_SALT) + _number_of_salts(key, salts) - 1
-        return side.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
+        last = F.col(salt) + _number_of_salts(key, salts) - 1
+        return side.withColumn(salt, F.explode(F.sequence(salt, last)))
 
     for_nulls = F.when(key.isNull(), 2 * shuffle_partitions(rows.sparkSession))
     left = split(rows, for_nulls.otherwise(_number_of_salts(key, busy)), spread_by)
     right = copied(split(dimension.where(key.isNotNull()), _number_of_salts(key, crowded)), busy)
     if not crowded:
-        return lookup(left, right, [*keys, _SALT], how).drop(_SALT)
+        return lookup(left, right, [*keys, salt], how).drop(salt)
     # A crowded key has matches, so a copy that finds none under its salt is not an unmatched row.
-    marked = right.withColumn(_FOUND, F.lit(True))
-    joined = lookup(copied(left, crowded), marked, [*keys, _SALT], how)
-    return joined.where(F.col(_FOUND) | (_number_of_salts(key, crowded) == 1)).drop(_SALT, _FOUND)
+    marked = right.withColumn(found, F.lit(True))
+    joined = lookup(copied(left, crowded), marked, [*keys, salt], how)
+    return joined.where(F.col(found) | (_number_of_salts(key, crowded) == 1)).drop(salt, found)
 
 
 def _number_of_salts(key: Column, salts: Mapping) -> Column:

@@ -148,3 +148,10 @@ def test_the_star_reports_a_column_that_cannot_be_reached(spark, tiny_shop):
     star = open_star(spark, tiny_shop)
     with pytest.raises(ValueError, match="no link"):
         star.attach(star[PRODUCTS], "yearly_income")
+
+
+def test_salting_leaves_columns_with_the_names_of_its_own_alone(spark, no_broadcast):
+    rows = spark.range(1000).selectExpr("id % 2 AS key", "'mine' AS _salt", "'too' AS _found")
+    dimension = spark.range(2).selectExpr("id AS key", "id + 1 AS salt")
+    joined = balanced_lookup(rows, dimension, "key")
+    assert sorted(joined.collect()) == [(0, "mine", "too", 1)] * 500 + [(1, "mine", "too", 2)] * 500
