@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.frames import unused_name
+
 # What a row counts for beside its content, so that a slice of empty rows is bounded too.
 _ROW_OVERHEAD = 256
 
@@ -48,11 +50,6 @@ def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     return rows.withColumn(holder, struct).withColumns(fields).drop(holder)
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that no column of `rows` has."""
-    return "_" * (1 + max(map(len, rows.columns), default=0))
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive parts starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -1,8 +1,9 @@
 """Finding passages of benchmark items in training documents.
 
 Each task cuts its documents into shards, builds an FM-index over the words of a shard and searches
-it for every window of the benchmark. The corpus is never shuffled. The benchmark goes to the tasks
-in blocks of a bounded size, and a benchmark of several blocks takes one pass for each.
+it for every window of the benchmark. The benchmark goes to the tasks in blocks of a bounded size.
+With one block the corpus is never shuffled. Each further block takes a pass that stores only its
+hits, and all those hits are joined to the documents at once.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from salesmart.llm.batches import (
     struct_array,
     text_or_empty,
     true_runs,
-    unused_name,
     with_fields,
 )
 from salesmart.llm.fm_index import SEPARATOR, FmIndex
 from salesmart.llm.words import Words, splice
-from salesmart.operators.frames import materialize
+from salesmart.operators.frames import materialize, union_all, unused_name
+from salesmart.operators.joins import balanced_lookup
 
 SHARD_BYTES = 2 * 1024 * 1024
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -70,17 +71,23 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    found = unused_name(docs)
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        search = partial(_search_shard, _Windows(items, window))
-        hits = map_slices(search, text_or_empty(text_col), _HITS, shard_bytes)
-        if number:
-            # Storing the hits so far means that no task holds two blocks.
-            docs = materialize(docs)
-            new = unused_name(docs)
-            docs = docs.withColumn(new, hits).withColumn(found, _combined(found, new)).drop(new)
-        else:
-            docs = docs.withColumn(found, hits)
+    found, key, further = (unused_name(docs) + name for name in ("found", "key", "further"))
+    text = text_or_empty(text_col)
+    searches = (
+        map_slices(partial(_search_shard, _Windows(items, window)), text, _HITS, shard_bytes)
+        for items in _blocks(benchmark, block_bytes)
+    )
+    first, digest = next(searches), F.sha2(text, 256)
+    stored = [_stored_hits(docs, digest, hits) for hits in searches]
+    if stored:
+        docs = (
+            balanced_lookup(docs.withColumn(key, digest), _by_text(stored).toDF(key, further), key)
+            .withColumn(found, first)
+            .withColumn(found, _combined(found, further))
+            .drop(key, further)
+        )
+    else:
+        docs = docs.withColumn(found, first)
     n_hit = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word
     )
@@ -113,6 +120,19 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
 
 
+def _stored_hits(docs: DataFrame, digest: Column, hits: Column) -> DataFrame:
+    """One block's `hits`, once for the `digest` of each text that has any."""
+    searched = docs.select(digest.alias("digest"), hits.alias("hits"))
+    return materialize(searched.where(F.size("hits.spans") > 0).dropDuplicates(["digest"]))
+
+
+def _by_text(stored: list[DataFrame]) -> DataFrame:
+    """Each digest with the spans and items of all blocks, of which each has at most one row."""
+    names = ("spans", "item_ids")
+    lists = [F.flatten(F.collect_list(f"hits.{name}")).alias(name) for name in names]
+    return materialize(union_all(stored).groupBy("digest").agg(F.struct(*lists).alias("hits")))
+
+
 class _Windows:
     """The distinct windows of some items as rows of word numbers, and the items that have each."""
 
@@ -183,7 +203,7 @@ def _search_shard(windows: _Windows, texts: pa.Array) -> pa.Array:
 
 
 def _combined(left: str, right: str) -> Column:
-    """The hits of two blocks together.
+    """The hits of one block together with those of the others, which are null if there are none.
 
     With starts and ends sorted apart, a merged span begins at each start beyond the previous end.
     """
@@ -201,4 +221,5 @@ def _combined(left: str, right: str) -> Column:
         lambda start, end: F.struct(start[0], end[0], start[1], end[1]),
     )
     item_ids = F.sort_array(F.array_union(f"{left}.item_ids", f"{right}.item_ids"))
-    return F.struct(f"{left}.n_words", merged, item_ids).cast(f"struct<{_HITS}>")
+    both = F.struct(f"{left}.n_words", merged, item_ids).cast(f"struct<{_HITS}>")
+    return F.when(F.isnull(right), F.col(left)).otherwise(both)

@@ -15,7 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.batches import text_or_empty, unused_name
+from salesmart.llm.batches import text_or_empty
+from salesmart.operators.frames import unused_name
 
 K = 128
 SHINGLE_WORDS = 5

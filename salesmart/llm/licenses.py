@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.batches import text_or_empty, unused_name
+from salesmart.llm.batches import text_or_empty
 from salesmart.llm.license_templates import TEMPLATES
-from salesmart.operators.frames import materialize, small_frame
+from salesmart.operators.frames import materialize, small_frame, unused_name
 from salesmart.operators.joins import balanced_lookup
 
 UNRECOGNISED = "NOASSERTION"

@@ -19,10 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.batches import map_slices, text_or_empty, unused_name
+from salesmart.llm.batches import map_slices, text_or_empty
 from salesmart.llm.components import smallest_reachable
 from salesmart.llm.hamming_trie import Trie, unite
-from salesmart.operators.frames import materialize
+from salesmart.operators.frames import materialize, unused_name
 from salesmart.operators.joins import balanced_lookup
 from salesmart.session import shuffle_partitions
 

@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salesmart.llm import decontamination
 from salesmart.llm.batches import ranges
 from salesmart.llm.decontamination import find_contamination, remove_spans
 from salesmart.llm.fm_index import SEPARATOR, FmIndex, WaveletTree
-from salesmart.operators.frames import small_frame
+from salesmart.operators.frames import materialize, small_frame
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -88,6 +89,24 @@ def test_shards_and_blocks_change_no_result(spark, options):
     assert_like_brute_force(found, 100, benchmark, window=4)
 
 
+def test_further_blocks_store_only_their_hits(spark, no_broadcast, monkeypatch):
+    stored = []
+
+    def record(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", record)
+    benchmark = [(item, prose(item, 12)) for item in range(8)]
+    all_items = " and ".join(text for _, text in benchmark)
+    texts = [*ODD_TEXTS, *(prose(seed, 30) for seed in range(100, 150)), *[all_items] * 200]
+    docs = with_clashes(documents(spark, enumerate(texts)), "digest", "hits")
+    found = find_contamination(docs, items(spark, benchmark), block_bytes=len(all_items) // 3)
+    assert_like_brute_force(found, len(texts), benchmark)
+    assert found.columns[: len(docs.columns)] == docs.columns
+    assert max(table.count() for table in stored) == 1
+
+
 def test_odd_rows_match_brute_force(spark):
     item, unnamed = prose(1, 14), prose(2, 10)
     halves = item.split(" ", 7)
