@@ -8,10 +8,16 @@ The documents are dealt into shards of a few megabytes, once. At each level a sh
 of its distinct candidates to buckets, packed into one row per bucket, and gets one bit per hash
 back. However often a passage is copied, its bucket thus sees it once per shard. The early levels
 only sift, and make do with short hashes; the last one decides, on 64 bits and the bucket's number.
+
+There are about as many buckets as shards, so a very large corpus would leave one hash to a row.
+There the hashes travel through relays: each takes one share of the hashes of some shards, puts
+equal ones together and packs them anew. No task then has more than `max_fan_out` senders or
+receivers, whatever the size of the corpus and however common a passage.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from functools import partial
 from typing import NamedTuple
@@ -36,6 +42,7 @@ from salesmart.llm.words import Words
 from salesmart.session import shuffle_partitions
 
 SHARD_BYTES = 4 * 1024 * 1024
+MAX_FAN_OUT = 8192
 
 _SMALLEST_SHARD_BYTES = 128 * 1024
 _WORD_BYTE = rb"[^\x20\x09-\x0D]"
@@ -44,15 +51,17 @@ _KEY_BASE, _BUCKET_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 # One row of each shard also carries its candidates, a bit per word, to the next level. Shards pick
 # different rows for that, so that no bucket gets the bits of all.
-_QUESTIONS = "shard long, bucket long, n_keys long, candidates binary, keys binary, owners binary"
-_ANSWERS = "shard long, bucket long, n_keys long, candidates binary, flags binary"
+_ENVELOPE = "sender long, receiver long, n_keys long, candidates binary"
+_QUESTIONS = f"{_ENVELOPE}, keys binary, routes binary, owners binary"
+_ANSWERS = f"{_ENVELOPE}, flags binary"
 _RESULT = "id long, n_copies long, n_words long, n_removed long, kept_text string"
 
 
 class _Level(NamedTuple):
     length: int
-    n_buckets: int
     decides: bool
+    fan_out: int
+    n_buckets: int
 
     @property
     def key_type(self) -> type:
@@ -66,12 +75,14 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_bytes: int = SHARD_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Remove each word in a run of `window` words that a document with a smaller id has too.
 
     Returns, per input row, the integer `id_col`, `n_words`, `n_removed` and `kept_text`: the other
     words, joined by single spaces. Other columns are ignored. Words are split at ASCII white space
-    and compared as they are. `first_window` and `shard_bytes` change the cost, not the result.
+    and compared as they are. `first_window`, `shard_bytes` and `max_fan_out` change the cost, not
+    the result.
 
     A null or empty text has no words. Repeats within a document stay, and so do those between rows
     with the same id. A null id counts as the largest. An empty table gives an empty result.
@@ -79,15 +90,16 @@ def remove_repeated_passages(
     lengths = window_lengths(window, first_window)
     rows = docs.select(F.col(id_col).cast("long"), text_or_empty(text_col)).toDF("id", "text")
     sharded, n_shards = _deal(rows, shard_bytes)
-    levels = [_Level(length, n_shards, length == window) for length in lengths]
+    network = plan_routes(n_shards, max_fan_out)
+    levels = [_Level(length, length == window, *network) for length in lengths]
 
     # Every level reads the same shuffle of the texts.
     shards = sharded.groupBy("shard")
     questions = shards.applyInArrow(lambda shard: _ask_first(levels[0], shard), _QUESTIONS)
     for level, following in zip(levels, levels[1:]):
-        answered = shards.cogroup(_answers(questions, level).groupBy("shard"))
+        answered = shards.cogroup(_answers(questions, level).groupBy("sender"))
         questions = answered.applyInArrow(partial(_ask_next, level, following), _QUESTIONS)
-    answered = shards.cogroup(_answers(questions, levels[-1]).groupBy("shard"))
+    answered = shards.cogroup(_answers(questions, levels[-1]).groupBy("sender"))
     return (
         answered.applyInArrow(partial(_remove, levels[-1]), _RESULT)
         .transform(_one_row_per_copy)
@@ -105,6 +117,15 @@ def window_lengths(window: int, first_window: int) -> list[int]:
     return lengths
 
 
+def plan_routes(n_shards: int, max_fan_out: int) -> tuple[int, int]:
+    """The fan-out and the number of buckets, a power of it, that need the fewest relays."""
+    if max_fan_out < 2:
+        raise ValueError("a shard must be able to send to two receivers")
+    n_steps = next(steps for steps in itertools.count(1) if max_fan_out**steps >= n_shards)
+    fan_out = next(width for width in itertools.count(1) if width**n_steps >= n_shards)
+    return fan_out, fan_out**n_steps
+
+
 def _deal(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """Give each row a `shard` by its content, so that a task that is run again deals alike."""
     content = F.xxhash64("id", "text")
@@ -163,6 +184,46 @@ class _Shard:
         return hashes
 
 
+class _Keys(NamedTuple):
+    """Distinct keys in order of their `routes`: which of `n_routes` buckets each is bound for."""
+
+    values: np.ndarray
+    routes: np.ndarray
+    n_routes: int
+    owners: np.ndarray | None
+
+    def pack(self, level: _Level, sender: int, candidates: bytes | None = None) -> pa.Table:
+        """A row of questions per receiver.
+
+        Each step trades one digit of the sender's number for one of the route, so after the last
+        step the receiver depends on the route alone.
+        """
+        n_onward = self.n_routes // level.fan_out
+        digits, onward = np.divmod(self.routes, n_onward)
+        offsets = np.append(np.flatnonzero(starts_run(digits)), len(digits))
+        n_rows = len(offsets) - 1
+        leading = digits[offsets[:-1]].astype(np.int64) * (level.n_buckets // level.fan_out)
+        onward = onward.astype(np.min_scalar_type(n_onward)) if n_onward > 1 else None
+        carried = [None] * n_rows
+        carried[sender % n_rows] = candidates
+
+        def by_row(values: np.ndarray | None) -> pa.Array:
+            parts = pa.nulls(n_rows) if values is None else binary_array(values, offsets)
+            return parts.cast(pa.binary())
+
+        return pa.table(
+            {
+                "sender": pa.repeat(sender, n_rows),
+                "receiver": leading + sender // level.fan_out,
+                "n_keys": np.diff(offsets),
+                "candidates": pa.array(carried, pa.binary()),
+                "keys": by_row(self.values),
+                "routes": by_row(onward),
+                "owners": by_row(self.owners),
+            }
+        )
+
+
 class _Candidates:
     """A shard's candidate windows at one level, as distinct keys in order of their buckets."""
 
@@ -181,27 +242,14 @@ class _Candidates:
         self._keys = keys[by_key[firsts[self._by_bucket]]]
 
     def questions(self) -> pa.Table:
-        """A row per bucket with the keys and, to decide on, the smallest id that has each."""
-        offsets = np.append(np.flatnonzero(starts_run(self._buckets)), len(self._buckets))
-        n_rows = len(offsets) - 1
-        owners = pa.nulls(n_rows)
-        if self._level.decides:
+        """The keys and, to decide on, the smallest id that has each."""
+        level, owners = self._level, None
+        if level.decides:
             smallest = np.minimum.reduceat(self._shard.owners[self._starts], self._firsts)
-            owners = binary_array(smallest[self._by_bucket], offsets)
-        keys = binary_array(self._keys.astype(self._level.key_type), offsets)
-        number = self._shard.rows["shard"][0]
-        candidates = [None] * n_rows
-        candidates[number.as_py() % n_rows] = np.packbits(self._is_candidate).tobytes()
-        return pa.table(
-            {
-                "shard": pa.repeat(number, n_rows),
-                "bucket": self._buckets[offsets[:-1]].astype(np.int64),
-                "n_keys": np.diff(offsets),
-                "candidates": candidates,
-                "keys": keys.cast(pa.binary()),
-                "owners": owners.cast(pa.binary()),
-            }
-        )
+            owners = smallest[self._by_bucket]
+        keys = _Keys(self._keys.astype(level.key_type), self._buckets, level.n_buckets, owners)
+        number = self._shard.rows["shard"][0].as_py()
+        return keys.pack(level, number, np.packbits(self._is_candidate).tobytes())
 
     def confirmed(self, flags: np.ndarray) -> np.ndarray:
         """The starts of the windows that the buckets' flags or the shard itself confirm."""
@@ -235,37 +283,77 @@ def _ask_next(level: _Level, following: _Level, rows: pa.Table, answers: pa.Tabl
     return _ask(shard, following, repeated[:-step] & repeated[step:] & shard.fits(following.length))
 
 
-def _answers(questions: DataFrame, level: _Level) -> DataFrame:
-    """Flag each key that another shard has too; at the last level, with a smaller id."""
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        keys = bytes_of(bucket["keys"].combine_chunks())[0].view(level.key_type)
-        by_key = np.argsort(keys)
-        firsts = np.flatnonzero(starts_run(keys[by_key]))
-        n_shards = np.diff(firsts, append=len(keys))
-        flags = np.empty(len(keys), bool)
+class _Inbox:
+    """The keys that were sent to a bucket, or to a relay with `n_routes` buckets behind it."""
+
+    def __init__(self, questions: pa.Table, level: _Level, n_routes: int):
+        def unpack(column: str, as_type: type) -> np.ndarray:
+            return bytes_of(questions[column].combine_chunks())[0].view(as_type)
+
+        self._envelopes = questions.drop_columns(["keys", "routes", "owners"])
+        keys = unpack("keys", level.key_type)
+        routes, owners = np.zeros(len(keys), np.uint8), None
+        self._order = np.argsort(keys)
+        if n_routes > 1:
+            routes = unpack("routes", np.min_scalar_type(n_routes))[self._order]
+            by_route = np.argsort(routes, kind="stable")
+            routes, self._order = routes[by_route], self._order[by_route]
+        keys = keys[self._order]
+        firsts = np.flatnonzero(starts_run(keys) | starts_run(routes))
+        self._n_senders = np.diff(firsts, append=len(keys))
         if level.decides:
-            owners = bytes_of(bucket["owners"].combine_chunks())[0].view(np.int64)[by_key]
-            flags[by_key] = owners > np.repeat(np.minimum.reduceat(owners, firsts), n_shards)
+            sent = unpack("owners", np.int64)[self._order]
+            owners = np.minimum.reduceat(sent, firsts)
+            self._met_here = sent > np.repeat(owners, self._n_senders)
         else:
-            flags[by_key] = np.repeat(n_shards > 1, n_shards)
-        parts = np.split(flags, offsets_of(bucket["n_keys"].to_numpy())[1:-1])
+            self._met_here = np.repeat(self._n_senders > 1, self._n_senders)
+        self.distinct = _Keys(keys[firsts], routes[firsts], n_routes, owners)
+
+    def answers(self, met_beyond: np.ndarray | None = None) -> pa.Table:
+        """A flag for each key that was sent. A relay adds those of its `distinct` keys."""
+        met = self._met_here
+        if met_beyond is not None:
+            met = met | np.repeat(met_beyond, self._n_senders)
+        flags = np.empty(len(met), bool)
+        flags[self._order] = met
+        parts = np.split(flags, offsets_of(self._envelopes["n_keys"].to_numpy())[1:-1])
         packed = pa.array([np.packbits(part).tobytes() for part in parts])
-        return bucket.drop_columns(["keys", "owners"]).append_column("flags", packed)
+        return self._envelopes.append_column("flags", packed)
 
-    return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
 
+def _answers(questions: DataFrame, level: _Level, step: int = 1) -> DataFrame:
+    """Flag each key that another sender has too; at the last level, with a smaller id."""
+    n_routes = level.n_buckets // level.fan_out**step
+    inbox = partial(_Inbox, level=level, n_routes=n_routes)
+    receivers = questions.groupBy("receiver")
+    if n_routes == 1:
+        return receivers.applyInArrow(lambda sent: inbox(sent).answers(), _ANSWERS)
 
-def _confirmed(shard: _Shard, level: _Level, answers: pa.Table) -> np.ndarray:
-    def unpack(packed: bytes, count: int) -> np.ndarray:
-        return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).view(bool)
+    def pass_on(sent: pa.Table) -> pa.Table:
+        return inbox(sent).distinct.pack(level, sent["receiver"][0].as_py())
+
+    def pass_back(sent: pa.Table, answers: pa.Table) -> pa.Table:
+        return inbox(sent).answers(_flags(answers))
+
+    beyond = _answers(receivers.applyInArrow(pass_on, _QUESTIONS), level, step + 1)
+    return receivers.cogroup(beyond.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _bits(packed: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).view(bool)
 
+
+def _flags(answers: pa.Table) -> np.ndarray:
+    """One sender's flags, in the order of the keys that it sent."""
+    columns = answers.sort_by("receiver").select(["flags", "n_keys"]).to_pydict()
+    return np.concatenate([*map(_bits, columns["flags"], columns["n_keys"])])
+
+
+def _confirmed(shard: _Shard, level: _Level, answers: pa.Table) -> np.ndarray:
     if not answers.num_rows:
         return np.empty(0, np.int64)
-    columns = answers.sort_by("bucket").to_pydict()
-    (carried,) = filter(None, columns["candidates"])
-    candidates = _Candidates(shard, level, unpack(carried, shard.size))
-    return candidates.confirmed(np.concatenate([*map(unpack, columns["flags"], columns["n_keys"])]))
+    (carried,) = answers["candidates"].drop_null().to_pylist()
+    return _Candidates(shard, level, _bits(carried, shard.size)).confirmed(_flags(answers))
 
 
 def _remove(level: _Level, rows: pa.Table, answers: pa.Table) -> pa.Table:

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from salesmart.llm.substring_dedup import remove_repeated_passages, window_lengths
+from salesmart.llm.substring_dedup import plan_routes, remove_repeated_passages, window_lengths
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -46,6 +46,26 @@ def test_chance_repeats_in_two_word_texts_match_brute_force(spark, window, first
     assert cleaned(documents(spark, rows), **options) == brute_force(rows, window)
 
 
+def test_relays_keep_the_fan_out_bounded():
+    assert plan_routes(1, 8192) == (1, 1)
+    assert plan_routes(8192, 8192) == (8192, 8192)
+    assert plan_routes(8193, 8192) == (91, 91**2)
+    assert plan_routes(25_000_000, 8192) == (5000, 5000**2)
+    assert plan_routes(20, 3) == (3, 3**3)
+
+
+@pytest.mark.parametrize(("max_fan_out", "first_window"), [(5, 4), (3, 7)], ids=["one", "two"])
+def test_hashes_that_pass_through_relays_give_the_same_result(spark, max_fan_out, first_window):
+    draw = random.Random(max_fan_out)
+    texts = [" ".join(draw.choices("ab", k=draw.randint(0, 60))) for _ in range(80)]
+    texts += [f"{prose(seed, 3)} {prose(seed % 7, 15)}" for seed in range(30)]
+    rows = [*zip(draw.sample(range(-500, 500), len(texts)), texts), (None, texts[-1]), (501, None)]
+    shard_bytes = sum(map(len, texts)) // 20
+    options = {"shard_bytes": shard_bytes, "max_fan_out": max_fan_out, "first_window": first_window}
+    result = remove_repeated_passages(documents(spark, rows), **options)
+    assert sorted(map(tuple, result.collect()), key=repr) == brute_force(rows, 13)
+
+
 def test_odd_rows_match_brute_force(spark):
     passage, long_text = prose(1, 13), prose(2, 120_000)
     rows = [
@@ -80,3 +100,11 @@ def test_all_levels_share_one_shuffle_of_the_texts(spark, small_shop):
     result = remove_repeated_passages(spark.read.parquet(f"{small_shop}/documents.parquet"))
     result.collect()
     assert len(re.findall(r"\) ReusedExchange", plan_of(result))) == 3
+
+
+def test_a_relay_reads_one_shuffle_on_the_way_there_and_back(spark, small_shop):
+    docs = spark.read.parquet(f"{small_shop}/documents.parquet")
+    size = docs.selectExpr("sum(octet_length(text))").first()[0]
+    result = remove_repeated_passages(docs, first_window=13, shard_bytes=size // 8, max_fan_out=3)
+    result.collect()
+    assert len(re.findall(r"\) ReusedExchange", plan_of(result))) == 2
