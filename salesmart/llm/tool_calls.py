@@ -5,7 +5,8 @@ A log has a row per message, with `conv_id`, `turn`, `role` and `text`. A messag
 whose results it uses. A message of the role `tool_result` has the `call_id` that it answers.
 
 Only built-in expressions are used. Linking and ordering work on narrow rows, the texts are shuffled
-once, and no step needs a whole conversation in one task.
+once (twice if the tools are too many to broadcast), and no step needs a whole conversation in one
+task.
 """
 
 from __future__ import annotations
@@ -58,11 +59,14 @@ def format_messages(log: DataFrame, tools: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("link", F.when(is_call | is_result, _link(F.col("call_id"))))
     )
-    linked = balanced_lookup(outline, _placed_links(outline), "link", spread_by=["message"])
+    linkable = outline.dropna(subset="link")
+    linked = balanced_lookup(linkable, _placed_links(linkable), "link", spread_by=["message"])
+    others = outline.where(F.isnull("link"))
+    findings = _in_order(linked.unionByName(others, allowMissingColumns=True))
+    ordered = messages.dropDuplicates(["message"]).join(findings, "message")
     schemas = tools.groupBy(F.col("name").alias("tool")).agg(
         F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters")
     )
-    findings = balanced_lookup(_in_order(linked), schemas, "tool", spread_by=["message"])
 
     arguments = F.col("parsed")
     problems = {
@@ -87,8 +91,7 @@ def format_messages(log: DataFrame, tools: DataFrame) -> DataFrame:
         F.when(is_call, F.col("tool")).when(is_result, F.col("called")).alias("tool"),
     )
     return (
-        messages.dropDuplicates(["message"])
-        .join(findings.drop("conv_id", "tool"), "message")
+        balanced_lookup(ordered, schemas, "tool", probe=outline, spread_by=["message"])
         .withColumn("parsed", F.when(is_call, F.try_parse_json("arguments")))
         .select(
             "conv_id",
@@ -122,9 +125,8 @@ def _place(circular: Column, turn: Column, chain: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _placed_links(outline: DataFrame) -> DataFrame:
+def _placed_links(linkable: DataFrame) -> DataFrame:
     """One row per `link`, with what its calls and results have in common."""
-    linkable = outline.dropna(subset="link")
     call_rows = linkable.where(F.col("role") == CALL)
     calls = call_rows.groupBy("link").agg(
         F.count("*").alias("n_calls"),
@@ -135,36 +137,62 @@ def _placed_links(outline: DataFrame) -> DataFrame:
     results = results.agg(F.count("*").alias("n_results"), F.max("turn").alias("answered_at"))
     links = materialize(calls.join(results.hint("shuffle_hash"), "link", "full"))
 
-    needs = call_rows.select("link", F.explode(F.transform("depends_on", _link)).alias("needs"))
-    needs = materialize(needs.dropna().distinct())
-    known = links.dropna(subset="n_calls").select(F.col("link").alias("needs"))
-    unmet = balanced_lookup(needs, known, "needs", "left_anti", spread_by=["link"])
-    unmet = unmet.select("link", F.lit(True).alias("needs_unknown")).distinct()
-    return _put_off(links, needs).join(unmet, "link", "left")
+    needed = F.explode(F.array_compact(F.transform("depends_on", _link))).alias("needs")
+    needs = call_rows.select("link", "turn", needed).groupBy("link", "needs")
+    needs = materialize(needs.agg(F.max("turn").alias("turn")))
+    places = links.dropna(subset="n_calls").select("link", "place", "answered_at")
+    pushes = _pushes(needs, places, "left")
+    moved = _put_off(places, needs, pushes).select("link", F.col("place").alias("moved_to"))
+    return (
+        links.join(moved, "link", "left")
+        .join(pushes.drop("behind"), "link", "left")
+        .withColumn("place", F.coalesce("moved_to", "place").dropFields("chain"))
+        .drop("moved_to", "answered_at")
+    )
 
 
-def _put_off(links: DataFrame, needs: DataFrame) -> DataFrame:
-    """Move each call behind what it needs, until none moves.
+def _pushes(needs: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """The calls that may be too early for one of `places`, and the place `behind` all of those.
 
-    A log that is in order takes one pass, however long its chains of dependencies. A call that is
-    pushed by a chain with itself in it lies on a circle; it then stops moving, as do those behind.
+    A left join also gives the calls that need something without a place, as `needs_unknown`.
     """
-    links = links.withColumn("moved", F.isnotnull("n_calls"))
-    while True:
-        pushing = links.where("moved").select(F.col("link").alias("needs"), "place", "answered_at")
-        chain = F.array_append("place.chain", F.col("needs"))
-        circular = F.col("place.circular") | F.array_contains(chain, F.col("link"))
-        behind = _place(circular, F.greatest("place.turn", "answered_at"), chain)
-        pushed = balanced_lookup(needs, pushing, "needs", "inner", spread_by=["link"])
-        pushed = pushed.groupBy("link").agg(F.max(behind).alias("behind"))
-        moves = ~F.col("place.circular") & (
-            F.col("behind").dropFields("chain") > F.col("place").dropFields("chain")
+    needed = places.withColumnRenamed("link", "needs")
+    chain = F.array_append("place.chain", F.col("needs"))
+    circular = F.col("place.circular") | F.array_contains(chain, F.col("link"))
+    ready_at, is_known = F.greatest("place.turn", "answered_at"), F.isnotnull("place")
+    in_time = F.coalesce(~circular & (ready_at < F.col("turn")), F.lit(False))
+    return materialize(
+        balanced_lookup(needs, needed, "needs", how, spread_by=["link"])
+        .where(~in_time)
+        .groupBy("link")
+        .agg(
+            F.max(F.when(is_known, _place(circular, ready_at, chain))).alias("behind"),
+            F.bool_or(~is_known).alias("needs_unknown"),
         )
-        place = F.when(moves, F.col("behind")).otherwise(F.col("place"))
-        joined = links.join(pushed, "link", "left")
-        links = materialize(joined.withColumns({"moved": moves, "place": place}).drop("behind"))
-        if links.where("moved").isEmpty():
-            return links.drop("moved", "answered_at")
+    )
+
+
+def _put_off(places: DataFrame, needs: DataFrame, pushes: DataFrame) -> DataFrame:
+    """Move each call behind what it needs, until none moves, and return the calls that moved.
+
+    A log that is in order takes one pass, however long its chains of dependencies, and a pass
+    stores only calls that have moved. A call that is pushed by a chain with itself in it lies on a
+    circle; it then stops moving, as do those behind.
+    """
+    moves = ~F.col("place.circular") & (
+        F.col("behind").dropFields("chain") > F.col("place").dropFields("chain")
+    )
+    moved = places.limit(0)
+    while True:
+        pushed = _updated(places, moved).join(pushes, "link").where(moves)
+        moving = materialize(pushed.select("link", F.col("behind").alias("place"), "answered_at"))
+        if moving.isEmpty():
+            return moved
+        moved, pushes = materialize(_updated(moved, moving)), _pushes(needs, moving, "inner")
+
+
+def _updated(places: DataFrame, newer: DataFrame) -> DataFrame:
+    return places.join(newer, "link", "left_anti").unionByName(newer)
 
 
 def _in_order(linked: DataFrame) -> DataFrame:
@@ -178,8 +206,8 @@ def _in_order(linked: DataFrame) -> DataFrame:
             "one": F.lit(1),
         }
     )
-    kept = ["message", "conv_id", "tool", "called", "n_calls", "n_results", "needs_unknown"]
+    kept = ["message", "called", "n_calls", "n_results", "needs_unknown"]
     order = ["circular", "slot", "call_id"]
-    narrow = keyed.select(*kept, *order, "one")
+    narrow = keyed.select("conv_id", *kept, *order, "one")
     numbered = running_totals(narrow, ["conv_id"], [*order, "message"], ["one"])
     return numbered.select(*kept, "circular", (F.col("running_one") - 1).alias("position"))
