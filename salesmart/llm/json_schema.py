@@ -59,16 +59,17 @@ def _faults(part: Column) -> Column:
     )
     is_whole = F.coalesce(number % 1 == 0, F.lit(False))
     is_allowed_integer = is_whole & F.array_contains(allowed, "integer")
+    # A keyword stands on the left, so that the value is not looked at if the schema lacks it.
     broken = {
-        "not allowed": F.to_json(part.schema) == "false",
+        "not allowed": ~F.try_variant_get(part.schema, "$", "boolean"),
         "type": ~(F.array_contains(allowed, kind) | is_allowed_integer),
         "enum": ~F.exists(_keyword(part, "enum", _ELEMENTS), lambda one: F.to_json(one) == written),
-        "minimum": number < _keyword(part, "minimum", "double"),
-        "maximum": number > _keyword(part, "maximum", "double"),
-        "minLength": length < _keyword(part, "minLength", "long"),
-        "maxLength": length > _keyword(part, "maxLength", "long"),
-        "minItems": n_items < _keyword(part, "minItems", "long"),
-        "maxItems": n_items > _keyword(part, "maxItems", "long"),
+        "minimum": _keyword(part, "minimum", "double") > number,
+        "maximum": _keyword(part, "maximum", "double") < number,
+        "minLength": _keyword(part, "minLength", "long") > length,
+        "maxLength": _keyword(part, "maxLength", "long") < length,
+        "minItems": _keyword(part, "minItems", "long") > n_items,
+        "maxItems": _keyword(part, "maxItems", "long") < n_items,
     }
     faults = [F.when(broken[rule], F.concat(part.path, F.lit(f": {rule}"))) for rule in broken]
     absent = F.array_except(
