@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.batches import map_slices, text_or_empty
 from salesmart.operators.frames import materialize
 from salesmart.operators.joins import balanced_lookup
+from salesmart.session import map_concurrently
 from salesmart.sources import files
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -137,8 +138,12 @@ def write_archives(records: DataFrame, folder: str, compression_level: int = 3)
 
     compressed = map_slices(members, _serialised(), "binary", _SLICE_BYTES)
     records.select(compressed.cast("string")).write.text(folder, "none", lineSep="\0")
-    for path in files.matching(records.sparkSession, folder, "part-*.txt"):
-        files.rename(records.sparkSession, path, f"{path.removesuffix('.txt')}.warc.gz")
+    spark = records.sparkSession
+    map_concurrently(
+        spark,
+        lambda path: files.rename(spark, path, f"{path.removesuffix('.txt')}.warc.gz"),
+        files.matching(spark, folder, "part-*.txt"),
+    )
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
