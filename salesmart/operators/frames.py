@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.text import snake_case_name
-from salesmart.sources.files import scratch_folder
+from salesmart.session import default_settings
+from salesmart.sources.files import scratch_folder, short_lived_scratch
 
 # In bytes of stored data.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _WORTH_A_TASK = 256 * 1024
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The size that Spark's planning assumes for `df`. No job is run."""
@@ -48,6 +51,19 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a calculation of many steps returns, and free the disk that they took.
+
+    Each step's shuffle files go as soon as it ends, and its scratch tables once the result is
+    stored. No other frame that `compute` makes may be used afterwards.
+    """
+    path = f"{scratch_folder(spark)}/rows"
+    with short_lived_scratch(), default_settings(spark, _RELEASE_SHUFFLES):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block that reads it several times."""

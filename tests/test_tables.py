@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators.frames import materialize, small_frame
+from salesmart.operators.frames import keep_only_result, materialize, small_frame
 from salesmart.sources import files
 from salesmart.sources.tables import AppendTable, MergeTable, SnapshotTable, TableSet, TotalsTable
 from tests.compare import plan_of, rows_of
@@ -131,6 +131,20 @@ def test_a_block_removes_only_its_own_scratch_folders(spark):
     assert files.exists(spark, outer)
 
 
+def test_a_calculation_keeps_only_its_result(spark):
+    given, steps = materialize(spark.range(10)), []
+
+    def count_remainders():
+        steps.append(materialize(given.groupBy(given.id % 3).count().select("count")))
+        return steps[0].groupBy().sum("count").toDF("n")
+
+    settings_before = spark.conf.getAll
+    assert keep_only_result(spark, count_remainders).collect() == [(10,)]
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+    assert given.count() == 10
+    assert spark.conf.getAll == settings_before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     def session(settings: dict):
