@@ -4,20 +4,22 @@ A log has a row per message, with `conv_id`, `turn`, `role` and `text`. A messag
 `tool_call` also has `call_id`, `tool`, its `arguments` as JSON and, in `depends_on`, the calls
 whose results it uses. A message of the role `tool_result` has the `call_id` that it answers.
 
-Only built-in expressions are used. Linking and ordering work on narrow rows, the texts are shuffled
-once (twice if the tools are too many to broadcast), and no step needs a whole conversation in one
-task.
+Only built-in expressions are used. Calls and results are linked and placed as narrow rows. The
+messages are shuffled once, by conversation, and meet their links and get their numbers where they
+land (once more if the tools are too many to broadcast). A conversation that would crowd a task is
+instead numbered in pieces, by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.json_schema import violations
-from salesmart.operators.frames import materialize
-from salesmart.operators.joins import balanced_lookup
+from salesmart.operators.frames import keep_only_result, materialize
+from salesmart.operators.joins import HotKeys, balanced_lookup
 from salesmart.operators.sequences import running_totals
+from salesmart.session import shuffle_partitions
 
 CALL, RESULT = "tool_call", "tool_result"
 
@@ -30,6 +32,10 @@ _COLUMN_TYPES = {
     "arguments": "string",
     "depends_on": "array<string>",
 }
+_ORDER = ["circular", "slot", "call_id", "content"]
+_FINDINGS = ["position", "called", "many_calls", "many_results", "needs_unknown", "circular"]
+# The bucket of conversations that are too large for one task.
+_HUGE = -1
 
 
 def format_messages(log: DataFrame, tools: DataFrame) -> DataFrame:
@@ -48,32 +54,28 @@ def format_messages(log: DataFrame, tools: DataFrame) -> DataFrame:
     `repeated_call_id`, `several_results`, `unknown_dependency`, `circular_dependency`,
     `unknown_tool`, `unreadable_arguments` and the arguments' faults against the tool's schema.
     """
+    spark = log.sparkSession
+    n_buckets, conversation = shuffle_partitions(spark), F.xxhash64("conv_id")
+    huge = list(HotKeys(log.select(conversation.alias("key"))).salts("key"))
+    bucket = F.when(conversation.isin(huge), _HUGE).otherwise(F.pmod(conversation, n_buckets))
     typed = [F.col(name).cast(as_type).alias(name) for name, as_type in _COLUMN_TYPES.items()]
-    messages = log.select("conv_id", *typed)
-    content = F.xxhash64(F.to_json(F.struct(*_COLUMN_TYPES))).alias("content")
-    messages = messages.withColumn("message", F.struct("conv_id", content))
+    messages = log.select(bucket.cast("int").alias("bucket"), "conv_id", *typed)
 
-    is_call, is_result = F.col("role") == CALL, F.col("role") == RESULT
-    outline = materialize(
-        messages.drop("text", "arguments")
-        .distinct()
-        .withColumn("link", F.when(is_call | is_result, _link(F.col("call_id"))))
-    )
-    linkable = outline.dropna(subset="link")
-    linked = balanced_lookup(linkable, _placed_links(linkable), "link", spread_by=["message"])
-    others = outline.where(F.isnull("link"))
-    findings = _in_order(linked.unionByName(others, allowMissingColumns=True))
-    ordered = messages.dropDuplicates(["message"]).join(findings, "message")
+    links = keep_only_result(spark, lambda: _placed_links(messages))
+    ordered = _numbered_in_buckets(messages, links, n_buckets)
+    if huge:
+        ordered = ordered.unionByName(_numbered_in_pieces(messages, links))
     schemas = tools.groupBy(F.col("name").alias("tool")).agg(
         F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters")
     )
 
+    is_call, is_result = F.col("role") == CALL, F.col("role") == RESULT
     arguments = F.col("parsed")
     problems = {
-        "no_result": is_call & F.isnull("n_results"),
-        "no_call": is_result & F.isnull("n_calls"),
-        "repeated_call_id": F.col("n_calls") > 1,
-        "several_results": F.col("n_results") > 1,
+        "no_result": is_call & F.isnull("many_results"),
+        "no_call": is_result & F.isnull("many_calls"),
+        "repeated_call_id": F.col("many_calls"),
+        "several_results": F.col("many_results"),
         "unknown_dependency": is_call & F.col("needs_unknown"),
         "circular_dependency": is_call & F.col("circular"),
         "unknown_tool": is_call & F.isnull("parameters"),
@@ -91,7 +93,7 @@ def format_messages(log: DataFrame, tools: DataFrame) -> DataFrame:
         F.when(is_call, F.col("tool")).when(is_result, F.col("called")).alias("tool"),
     )
     return (
-        balanced_lookup(ordered, schemas, "tool", probe=outline, spread_by=["message"])
+        balanced_lookup(ordered, schemas, "tool", probe=messages, spread_by=["conv_id", "position"])
         .withColumn("parsed", F.when(is_call, F.try_parse_json("arguments")))
         .select(
             "conv_id",
@@ -125,22 +127,38 @@ def _place(circular: Column, turn: Column, chain: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _placed_links(linkable: DataFrame) -> DataFrame:
-    """One row per `link`, with what its calls and results have in common."""
-    call_rows = linkable.where(F.col("role") == CALL)
-    calls = call_rows.groupBy("link").agg(
-        F.count("*").alias("n_calls"),
+def _identified(messages: DataFrame) -> DataFrame:
+    """Add a hash of each message's `content` and, for a call or result with an id, its `link`."""
+    return messages.withColumns(
+        {
+            "content": F.xxhash64(F.to_json(F.struct(*_COLUMN_TYPES))),
+            "link": F.when(F.col("role").isin(CALL, RESULT), _link(F.col("call_id"))),
+        }
+    )
+
+
+def _placed_links(messages: DataFrame) -> DataFrame:
+    """One row per `link`, with what its calls and results have in common.
+
+    `many_calls` and `many_results` say whether there are different ones, and are null for none.
+    """
+    linkable = _identified(messages.dropna(subset="call_id"))
+    differ = F.min("content") != F.max("content")
+    call_rows = linkable.where(F.col("role") == CALL).drop("text", "arguments", "call_id", "role")
+    call_rows = materialize(call_rows)
+    calls = call_rows.groupBy("link", "bucket").agg(
+        differ.alias("many_calls"),
         F.min("tool").alias("called"),
         _place(F.lit(False), F.max("turn"), F.array().cast("array<string>")).alias("place"),
     )
-    results = linkable.where(F.col("role") == RESULT).groupBy("link")
-    results = results.agg(F.count("*").alias("n_results"), F.max("turn").alias("answered_at"))
-    links = materialize(calls.join(results.hint("shuffle_hash"), "link", "full"))
+    results = linkable.where(F.col("role") == RESULT).groupBy("link", "bucket")
+    results = results.agg(differ.alias("many_results"), F.max("turn").alias("answered_at"))
+    links = materialize(calls.join(results.hint("shuffle_hash"), ["link", "bucket"], "full"))
 
     needed = F.explode(F.array_compact(F.transform("depends_on", _link))).alias("needs")
     needs = call_rows.select("link", "turn", needed).groupBy("link", "needs")
     needs = materialize(needs.agg(F.max("turn").alias("turn")))
-    places = links.dropna(subset="n_calls").select("link", "place", "answered_at")
+    places = links.dropna(subset="many_calls").select("link", "place", "answered_at")
     pushes = _pushes(needs, places, "left")
     moved = _put_off(places, needs, pushes).select("link", F.col("place").alias("moved_to"))
     return (
@@ -195,19 +213,49 @@ def _updated(places: DataFrame, newer: DataFrame) -> DataFrame:
     return places.join(newer, "link", "left_anti").unionByName(newer)
 
 
-def _in_order(linked: DataFrame) -> DataFrame:
-    """Number each conversation's messages. Calls take the even steps of a turn, results the odd."""
+def _with_slots(linked: DataFrame) -> DataFrame:
+    """Add what messages are ordered by. Calls take the even steps of a turn, results the odd."""
     step = 2 * F.col("place.depth") + (F.col("role") == RESULT).cast("int")
     earliest = F.struct(F.col("place.turn").alias("turn"), step.alias("step"))
-    keyed = linked.withColumns(
+    return linked.withColumns(
         {
             "circular": F.coalesce("place.circular", F.lit(False)),
             "slot": F.greatest(F.struct("turn", F.lit(0).alias("step")), earliest),
-            "one": F.lit(1),
         }
     )
-    kept = ["message", "called", "n_calls", "n_results", "needs_unknown"]
-    order = ["circular", "slot", "call_id"]
-    narrow = keyed.select("conv_id", *kept, *order, "one")
-    numbered = running_totals(narrow, ["conv_id"], [*order, "message"], ["one"])
-    return numbered.select(*kept, "circular", (F.col("running_one") - 1).alias("position"))
+
+
+def _numbered_in_buckets(messages: DataFrame, links: DataFrame, n_buckets: int) -> DataFrame:
+    """The distinct messages of ordinary conversations. The join and the window share a shuffle."""
+    messages, links = (
+        side.where(F.col("bucket") != _HUGE).repartitionById(n_buckets, "bucket")
+        for side in (messages, links)
+    )
+    in_order = Window.partitionBy("conv_id", "bucket").orderBy(*_ORDER)
+    numbers = {
+        "position": F.dense_rank().over(in_order).cast("long") - 1,
+        "copy": F.row_number().over(in_order) - F.rank().over(in_order),
+    }
+    linked = _with_slots(_identified(messages).join(links, ["link", "bucket"], "left"))
+    distinct = linked.withColumns(numbers).where(F.col("copy") == 0)
+    return distinct.select("conv_id", *_COLUMN_TYPES, *_FINDINGS)
+
+
+def _numbered_in_pieces(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct messages of huge conversations, which are numbered without their texts."""
+    messages, links = (
+        side.where(F.col("bucket") == _HUGE).drop("bucket") for side in (messages, links)
+    )
+    messages = _identified(messages).withColumn("message", F.struct("conv_id", "content"))
+
+    def number_outline() -> DataFrame:
+        outline = materialize(messages.drop("text", "tool", "arguments", "depends_on").distinct())
+        linked = _with_slots(balanced_lookup(outline, links, "link", spread_by=["message"]))
+        narrow = linked.drop("link", "place", "turn", "role").withColumn("one", F.lit(1))
+        numbered = running_totals(narrow, ["conv_id"], _ORDER, ["one"])
+        numbered = numbered.withColumn("position", F.col("running_one") - 1)
+        return numbered.select("message", *_FINDINGS)
+
+    findings = keep_only_result(messages.sparkSession, number_outline)
+    distinct = messages.dropDuplicates(["message"]).join(findings, "message")
+    return distinct.select("conv_id", *_COLUMN_TYPES, *_FINDINGS)

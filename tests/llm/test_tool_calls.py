@@ -3,6 +3,7 @@
 import json
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.json_schema import violations
 from salesmart.llm.tool_calls import CALL, RESULT, format_messages, transcripts
 from salesmart.operators.frames import materialize, small_frame
+from salesmart.operators.joins import HotKeys
 from tests.compare import plan_of
 from tests.llm.corpus import with_clashes
 
@@ -149,6 +151,28 @@ def test_damaged_logs_keep_every_message_and_name_its_problems(spark):
     assert sorted(turns[-3:]) == [-3, -2, -1]
 
 
+def test_ordinary_conversations_are_shuffled_once(spark, no_broadcast):
+    rows = [call(1, "a"), said(0, RESULT, call_id="a"), said(0, "user", conv=2)]
+    exchanges = re.findall(r"\) Exchange\nInput.*", plan_of(formatted(spark, rows)))
+    # The second is for the tools, which are not broadcast here.
+    assert sum("text#" in exchange for exchange in exchanges) == 2
+
+
+def test_a_huge_conversation_is_spread_and_formatted_like_any_other(
+    spark, no_broadcast, many_partitions, monkeypatch
+):
+    rows = [said(n % 3 or None, "user", str(n), conv=None) for n in range(400)]
+    rows += [said(0, RESULT, str(n), "a", conv=None) for n in range(200)]
+    rows += [call(2, "a", "lost", conv=None), call(1, "x", "x", conv=None), said(0, "user")] * 9
+    in_pieces = formatted(spark, rows).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in in_pieces).values()) < len(rows) / 2
+
+    monkeypatch.setattr(HotKeys, "salts", lambda *_: {})
+    whole = formatted(spark, rows).collect()
+    assert len(whole) == 603
+    assert sorted(repr(row[:-1]) for row in in_pieces) == sorted(repr(row[:]) for row in whole)
+
+
 @pytest.mark.parametrize("rows", [[], [said(0, "user")]])
 def test_logs_without_tool_use(spark, rows):
     assert formatted(spark, rows).count() == len(rows)
