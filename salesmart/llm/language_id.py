@@ -30,6 +30,7 @@ _HASH_BASE = 0x9E3779B1
 _CHARACTERS_AT_ONCE = 1 << 18
 _SLICE_BYTES = 2 * 1024 * 1024
 _TEXTS_PER_PRODUCT = 32
+_NGRAMS_PER_PRODUCT = 1 << 16
 _FITTING_PARTS = 16
 
 
@@ -78,11 +79,9 @@ def train(
         first = next(batches, None)
         if first is None:
             return
-        known, landmarks = _presence(landmark_ngrams)
-        by_ngram = np.ascontiguousarray(landmarks.T)
         sums = np.zeros((n_chosen, n_chosen + len(languages)))
         for batch in itertools.chain([first], batches):
-            kernel = _times(_ngram_sets(batch["ngrams"]), known, by_ngram)
+            kernel = _kernel(_ngram_sets(batch["ngrams"]), landmark_ngrams)
             targets = batch["lang"].to_numpy(zero_copy_only=False)[:, None] == one_hot
             sums += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"sums": [sums.tobytes()]})
@@ -93,14 +92,15 @@ def train(
     parts = parts.mapInArrow(normal_equations, "sums binary").collect()
     sums = sum(np.frombuffer(part.sums) for part in parts).reshape(n_chosen, -1)
 
-    known, landmarks = _presence(landmark_ngrams)
     # Nyström features are kernel values times the inverse root of the landmarks' own kernel.
-    eigenvalues, eigenvectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    own_kernel = sum(block @ block.T for _, block in _presence(landmark_ngrams))
+    eigenvalues, eigenvectors = np.linalg.eigh(own_kernel.astype(np.float64))
     usable = eigenvalues > 1e-6 * eigenvalues[-1]
     root = eigenvectors[:, usable] / np.sqrt(eigenvalues[usable])
     gram = root.T @ sums[:, :n_chosen] @ root + ridge * np.eye(usable.sum())
-    coefficients = root @ np.linalg.solve(gram, root.T @ sums[:, n_chosen:])
-    return LanguageModel(languages, known, landmarks.T @ coefficients.astype(np.float32))
+    coefficients = (root @ np.linalg.solve(gram, root.T @ sums[:, n_chosen:])).astype(np.float32)
+    weighted = [(known, block.T @ coefficients) for known, block in _presence(landmark_ngrams)]
+    return LanguageModel(languages, *map(np.concatenate, zip(*weighted)))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -175,26 +175,40 @@ def _ngram_sets(lists: pa.Array) -> list[np.ndarray]:
     return [row.values.to_numpy() for row in lists]
 
 
-def _presence(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that any of some texts has, and which text has which, in rows of length 1."""
+def _presence(sets: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams that any of some texts has, and which text has which, in rows of length 1.
+
+    The columns come in blocks, whose size depends neither on the texts' lengths nor their scripts.
+    """
     everything = np.concatenate(sets)
     everything.sort()
     used = np.compress(starts_run(everything), everything)
     column = np.empty(1 << _HASH_BITS, np.int32)
-    column[used] = np.arange(len(used))
-    matrix = np.zeros((len(sets), len(used)), np.float32)
-    for row, its_ngrams in zip(matrix, sets):
-        row[column.take(its_ngrams)] = len(its_ngrams) ** -0.5
-    return used, matrix
+    for first in range(0, len(used), _NGRAMS_PER_PRODUCT):
+        some = used[first : first + _NGRAMS_PER_PRODUCT]
+        column[some] = np.arange(len(some))
+        borders = np.array([some[0], some[-1] + 1], some.dtype)
+        block = np.zeros((len(sets), len(some)), np.float32)
+        for row, its_ngrams in zip(block, sets):
+            start, end = its_ngrams.searchsorted(borders)
+            row[column.take(its_ngrams[start:end])] = len(its_ngrams) ** -0.5
+        yield some, block
+
+
+def _kernel(sets: Sequence[np.ndarray], landmarks: Sequence[np.ndarray]) -> np.ndarray:
+    """The kernel value of each text at each landmark."""
+    blocks = _presence(landmarks)
+    return sum(_times(sets, known, np.ascontiguousarray(block.T)) for known, block in blocks)
 
 
 def _times(sets: Sequence[np.ndarray], known: np.ndarray, by_ngram: np.ndarray) -> np.ndarray:
     """The presence rows of some texts times a matrix that has a row for each `known` n-gram."""
     row_of = np.full(1 << _HASH_BITS, -1, np.int32)
     row_of[known] = np.arange(len(known))
-    products = []
+    products = np.zeros((len(sets), by_ngram.shape[1]))
     for first in range(0, len(sets), _TEXTS_PER_PRODUCT):
-        used, presence = _presence(sets[first : first + _TEXTS_PER_PRODUCT])
-        rows = row_of.take(used)
-        products.append(presence @ (by_ngram.take(rows, axis=0) * (rows >= 0)[:, None]))
-    return np.vstack(products).astype(np.float64)
+        texts = slice(first, first + _TEXTS_PER_PRODUCT)
+        for used, presence in _presence(sets[texts]):
+            rows = row_of.take(used)
+            products[texts] += presence @ (by_ngram.take(rows, axis=0) * (rows >= 0)[:, None])
+    return products

@@ -33,6 +33,14 @@ def test_ngrams_are_those_of_one_to_four_characters(monkeypatch):
     assert np.array_equal(ngrams(prose(1, 300)), whole)
 
 
+def test_the_kernel_is_the_same_in_blocks_of_any_width(monkeypatch):
+    sets = [ngrams(text) for _, text in samples(range(10), 12)]
+    plain = [[len({*a} & {*b}) / (len(a) * len(b)) ** 0.5 for b in sets[:5]] for a in sets]
+    monkeypatch.setattr(language_id, "_NGRAMS_PER_PRODUCT", 37)
+    assert max(block.shape[1] for _, block in language_id._presence(sets)) == 37
+    assert language_id._kernel(sets, sets[:5]) == pytest.approx(np.array(plain), abs=1e-5)
+
+
 def test_unseen_texts_are_identified(spark, model):
     rows = identify(labelled(spark, samples(range(100, 150), 6)), model).collect()
     assert model.languages == sorted(SYLLABLES)
