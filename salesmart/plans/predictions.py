@@ -11,7 +11,7 @@ from salesmart.ml.next_purchase import customer_histories, predict_next_category
 from salesmart.ml.segments import with_segments
 from salesmart.ml.training import TrainingSet
 from salesmart.operators.aggregates import count_rows
-from salesmart.operators.frames import as_doubles, materialize, small_frame
+from salesmart.operators.frames import as_doubles, cached, materialize, small_frame
 from salesmart.operators.joins import lookup
 from salesmart.schema import CATEGORY_NAME, CUSTOMERS, INCOME
 from salesmart.session import map_concurrently
@@ -60,15 +60,15 @@ def suggest_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = open_star(spark, data_dir).where(is_usable())
     of_known_products = star.with_sales(star.sales_with("product_subcategory_key", how="inner"))
-    sales = materialize(
-        of_known_products.sales_with(CATEGORY_NAME).select(
-            "product_key",
-            F.col(CATEGORY_NAME).alias("category"),
-            *(F.col(feature).cast("double") for feature in FEATURES),
-        )
+    sales = of_known_products.sales_with(CATEGORY_NAME).select(
+        "product_key",
+        F.col(CATEGORY_NAME).alias("category"),
+        *(F.col(feature).cast("double") for feature in FEATURES),
     )
-    model = TrainingSet(sales.where(F.isnotnull("category")), cache=False).fit(random_forest())
-    votes = count_rows(model.score(sales), ["product_key", "category", "predicted_category"], "n")
+    with cached(sales):
+        model = TrainingSet(sales.where(F.isnotnull("category")), cache=False).fit(random_forest())
+        ballot = ["product_key", "category", "predicted_category"]
+        votes = materialize(count_rows(model.score(sales), ballot, "n"))
     most_votes = F.struct(-F.col("n"), "predicted_category")
     return (
         votes.groupBy("product_key", F.col("category").alias("current_category"))

@@ -11,7 +11,7 @@ from salesmart.functions.measures import bin_number, percent, profit, rounded_pe
 from salesmart.functions.text import like_any
 from salesmart.operators.aggregates import totals
 from salesmart.operators.baskets import repeated_pairs
-from salesmart.operators.frames import as_doubles, materialize
+from salesmart.operators.frames import as_doubles, keep_only_result, materialize
 from salesmart.operators.joins import balanced_lookup, lookup, measured
 from salesmart.operators.ranking import top_k
 from salesmart.plans.questions import LEADING_FAMILIES
@@ -159,7 +159,10 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     `confidence` is the share of the product's baskets that also hold the other, and `lift` says how
     many times more that is than the other's share of all baskets.
     """
-    star = open_star(spark, data_dir)
+    return keep_only_result(spark, lambda: _basket_pairs(open_star(spark, data_dir)))
+
+
+def _basket_pairs(star: Star) -> DataFrame:
     lines = star.current("product_key", "order_quantity").where(F.col("order_quantity") > 0)
     bought = lines.sales_with(_SUBCATEGORY, how="inner").select("sales_order_number", "product_key")
     contents = materialize(bought.toDF("basket", "item").distinct())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import profit
 from salesmart.operators.aggregates import totals
-from salesmart.operators.frames import as_doubles, materialize, union_all
+from salesmart.operators.frames import as_doubles, keep_only_result, materialize, union_all
 from salesmart.operators.quarantine import OUTCOME, is_accepted
 from salesmart.plans.maintenance import check_current_rows
 from salesmart.schema import (
@@ -37,9 +37,13 @@ def clean_sales_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     into `clean_sales`, from current rows that pass the checks of the job of that name;
     `failed_sales`, from the other current rows; and `extra_sales`, from copies and old revisions.
     """
-    star = _with_shares(open_star(spark, data_dir))
+    star = open_star(spark, data_dir)
+    return keep_only_result(spark, lambda: _all_reports(_with_shares(star)))
+
+
+def _all_reports(star: Star) -> DataFrame:
     by_product, by_territory, by_customer = map_concurrently(
-        spark,
+        star.sales.sparkSession,
         lambda keys: materialize(totals(star.sales_with(*keys), keys, _MEASURES)),
         [["product_key"], ["sales_territory_key"], ["customer_key", CATEGORY_NAME]],
     )
