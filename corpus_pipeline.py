@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination, language_id, pieces, pii, simhash
 from salesmart.llm.queries import read_table
-from salesmart.operators.frames import materialize
+from salesmart.operators.frames import keep_only_result
 from salesmart.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -83,11 +83,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each stage's result is stored in the shared folder."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents.
+
+    Each stage's result is stored as Parquet in the shared folder, where it stays until the next
+    one's is. So the folder never holds more than two versions of the corpus.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_table(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return keep_only_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _packed(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from salesmart.operators.frames import small_frame
+from salesmart.sources import files
 from tests.llm.corpus import SYLLABLES, prose, with_clashes
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -53,6 +54,21 @@ def test_each_stage_takes_odd_rows_and_keeps_extra_columns(spark, folder, stage,
     assert result.select(*extra).collect() == [("in the way",) * len(extra)] * n_kept
 
 
+def test_a_stage_is_stored_only_until_the_next_one_is(spark, folder, monkeypatch):
+    inputs, still_there = [], []
+
+    def stage(spark, docs, _):
+        inputs.append(docs.inputFiles()[0])
+        still_there.append([files.exists(spark, path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    table(spark, CLEAN).write.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == len(CLEAN)
+    assert still_there[-1] == [True, False, False, True]
+    assert [files.exists(spark, path) for path in inputs] == [True, False, False, False]
+
+
 def test_an_empty_corpus_passes_through(spark, folder):
     table(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
