@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.batches import map_slices, text_or_empty
 from salesmart.llm.components import smallest_reachable
 from salesmart.llm.hamming_trie import Trie, unite
-from salesmart.operators.frames import materialize, unused_name
+from salesmart.operators.frames import keep_only_result, materialize, unused_name
 from salesmart.operators.joins import balanced_lookup
 from salesmart.session import shuffle_partitions
 
@@ -78,6 +78,14 @@ def near_duplicate_groups(
             F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("fingerprint")
         )
     )
+    named = keep_only_result(docs.sparkSession, lambda: _component_ids(signed, max_distance))
+    return balanced_lookup(signed, named, "fingerprint").select(
+        F.col("id").alias(id_col), "fingerprint", "component_id"
+    )
+
+
+def _component_ids(signed: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct `fingerprint` with the smallest `id` of its group."""
     copies = materialize(signed.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     roots = smallest_reachable(near_links(copies.select("fingerprint"), max_distance))
     members = materialize(
@@ -85,10 +93,7 @@ def near_duplicate_groups(
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
     names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = balanced_lookup(members, names, "root").select("fingerprint", "component_id")
-    return balanced_lookup(signed, named, "fingerprint").select(
-        F.col("id").alias(id_col), "fingerprint", "component_id"
-    )
+    return balanced_lookup(members, names, "root").select("fingerprint", "component_id")
 
 
 def drop_near_duplicates(
