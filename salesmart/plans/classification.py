@@ -170,8 +170,9 @@ def cross_validate(
 ) -> DataFrame:
     """Choose the number and depth of trees on three folds, and store the refitted `tuned_model`.
 
-    Each candidate gets a row with its `mean_accuracy` on at most `grid.max_search_rows` of the
-    `n_train` examples. The winner learns from all of them. The held-out sales take no part.
+    Each candidate learns from at most `grid.max_search_rows` examples, and gets a row with its
+    `mean_accuracy` over the folds of all `n_train`. The winner learns from all of them. The
+    held-out sales take no part.
     """
     output = output_folder(spark, "cross_validate", output_dir)
     return grid_search(spark, data_dir, output, grid).drop("min_split")

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from salesmart.ml import classifiers, tuning
@@ -37,6 +37,28 @@ def test_scores_equal_those_of_separate_fits_on_the_rows(spark, model_shop):
     assert len(set(expected.values())) > 2
 
 
+def test_a_bounded_search_is_scored_on_every_example(spark, model_shop, monkeypatch):
+    fitted, scored = [], []
+
+    def fit(forest, rows):
+        fitted.append(rows.count())
+        return RandomForestClassifier.fit(forest, rows)
+
+    def transform(forest, rows):
+        predictions = RandomForestClassificationModel.transform(forest, rows)
+        scored.append([row.prediction == row.label for row in predictions.collect()])
+        return predictions
+
+    monkeypatch.setattr(classifiers.RandomForest, "fit", fit)
+    monkeypatch.setattr(classifiers.RandomForestModel, "transform", transform)
+    grid = tuning.ForestGrid(num_trees=(3,), max_depth=(2,), max_search_rows=40)
+    with TrainingSet(split(open_star(spark, model_shop)).train) as training:
+        [accuracy] = tuning.mean_accuracies(training, grid).values()
+    assert sum(fitted) == 40 * (grid.n_folds - 1)
+    assert sum(map(len, scored)) == training.size > 40
+    assert accuracy == pytest.approx(np.mean([np.mean(hits) for hits in scored]))
+
+
 def test_the_search_sample_is_bounded_and_repeatable(spark, awkward_shop):
     train = split(open_star(spark, awkward_shop)).train
     one, other = (TrainingSet(rows, cache=False) for rows in (train, train.repartition(5)))
