@@ -6,6 +6,8 @@ notices for all. To recognise the long full texts too, scan with the SPDX licenc
 
 from __future__ import annotations
 
+PROPRIETARY = "LicenseRef-Proprietary"
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -92,7 +94,7 @@ TEMPLATES = [
     ("GPL-3.0", _GNU_HEADER.format("GNU General Public License", 3)),
     ("ISC", _ISC),
     ("LGPL-3.0", _GNU_HEADER.format("GNU Lesser General Public License", 3)),
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    (PROPRIETARY, "All rights reserved."),
     ("MIT", _MIT),
     ("MPL-2.0", _MOZILLA_HEADER),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import text_or_empty
-from salesmart.llm.license_templates import TEMPLATES
+from salesmart.llm.license_templates import PROPRIETARY, TEMPLATES
 from salesmart.operators.frames import materialize, small_frame, unused_name
 from salesmart.operators.joins import balanced_lookup
 
@@ -20,10 +20,13 @@ UNRECOGNISED = "NOASSERTION"
 MAX_TEMPLATE_BYTES = 16 * 1024 * 1024
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(md|txt|rst|lesser))?$"
-# Lower-case parts of words that mark a passage as legal.
-_LEGAL_CUES = ("licen", "copyright", "rights reserved", "permission", "warrant", "distribut")
-# A passage is a line together with the comment lines that follow it.
-_PASSAGE_BREAK = r"\n(?![ \t]*(#|//|\*|--|;|%))"
+# Parts of words that mark a passage as legal, and those of them that point to terms of use.
+_LEGAL_CUES = "(?i)licen|copyright|rights reserved|permission|warrant|distribut"
+_GRANT_CUES = "(?i)licen|permission|redistribut"
+# A line that is empty, or has only comment marks and rules.
+_PARAGRAPH_BREAK = r"\n[ \t\r#/*;%=-]*+\n"
+# What ends a line with the comment lines that follow it, a line, and a sentence.
+_PART_BREAKS = (r"\n(?![ \t]*(#|//|\*|--|;|%))", r"\n", r"(?<=[.!?])\s")
 _FINDINGS = ("license", "license_score", "license_origin", "license_path")
 
 
@@ -40,9 +43,11 @@ def scan_licenses(
     - `license_origin`: `license_file`, `header` or `inherited`;
     - `license_path`, the file that states the licence.
 
-    A header is all legal passages of a file, wherever they stand. A licence file that matches no
-    template gives `NOASSERTION`, which is inherited like a licence. Of several licence files in one
-    folder the best match counts, then the last name. All four columns are null if nothing applies.
+    Every legal sentence, line, comment block, paragraph and run of paragraphs is a notice of its
+    own, wherever it stands, and so is the whole of a licence file. A file's best match counts, but
+    "All rights reserved" only if it names no licence. A licence file that matches no template gives
+    `NOASSERTION`, which is inherited like a licence. Of several licence files in one folder the
+    best match counts, then the last name. All four columns are null if nothing applies.
 
     A null text is empty. A file with a null path can only have a header. Repeated rows get equal
     results. `templates` has `license` and `text`, and is by default a list of common licences.
@@ -54,15 +59,24 @@ def scan_licenses(
     path = F.col(path_col).cast("string")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     text = text_or_empty(text_col)
+    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
+    digest = F.when(F.size(notice) > 0, F.md5(F.to_json(notice)))
     scanned = materialize(
-        files.withColumn(notice, F.when(is_license_file, text).otherwise(legal_passages(text)))
-        .withColumns({key: F.when(F.col(notice) != "", F.md5(notice)), folder: _folder_of(path)})
+        files.withColumn(notice, F.array_union(whole, legal_passages(text)))
+        .withColumns({key: digest, folder: _folder_of(path)})
         .drop(text_col, *_FINDINGS)
     )
 
-    notices = scanned.select(key, notice).toDF("id", "text").dropna().distinct()
-    matches = best_templates(notices, templates).where(F.col("score") >= min_score)
-    matches = matches.select(F.col("id").alias(key), F.struct("score", "license").alias(own))
+    legal = scanned.select(key, notice).toDF("file", "passages").dropna().distinct()
+    notices = legal.select("file", F.posexplode(_notices(F.col("passages"))).alias("part", "text"))
+    notices = notices.select(F.struct("file", "part").alias("id"), "text")
+    match = F.struct("score", "license")
+    matches = (
+        best_templates(notices, templates)
+        .where(F.col("score") >= min_score)
+        .groupBy(F.col("id.file").alias(key))
+        .agg(F.max_by(match, F.struct(F.col("license") != PROPRIETARY, match)).alias(own))
+    )
     unmatched = F.struct(F.lit(0.0).alias("score"), F.lit(UNRECOGNISED).alias("license"))
     stated = balanced_lookup(scanned.drop(notice), materialize(matches), key, spread_by=[path_col])
     stated = stated.withColumn(
@@ -85,10 +99,12 @@ def scan_licenses(
 
 
 def legal_passages(text: Column) -> Column:
-    """The lines and comment blocks of a whole text that speak of licences or rights."""
-    cues = f"(?i){'|'.join(_LEGAL_CUES)}"
-    passages = F.split(text, _PASSAGE_BREAK)
-    return F.array_join(F.filter(passages, lambda passage: passage.rlike(cues)), "\n")
+    """The runs of consecutive paragraphs of a whole text that speak of licences or rights."""
+    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+    kept = F.transform(paragraphs, lambda one: F.when(_is_legal(one), one).otherwise(""))
+    # A paragraph that was left out shows as two breaks in a row.
+    runs = F.split(F.array_join(kept, "\n\n"), r"\n{4,}")
+    return F.when(_is_legal(text), F.filter(runs, _is_legal)).otherwise(F.array())
 
 
 def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
@@ -123,6 +139,33 @@ def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def _is_legal(text: Column) -> Column:
+    return text.rlike(_LEGAL_CUES)
+
+
+def _notices(passages: Column) -> Column:
+    """Some passages together, each on its own, and their legal parts of every size.
+
+    The small ones keep a short statement from drowning in its neighbours. The large ones hold a
+    whole wording, whose parts alone would fit a related licence as well.
+    """
+
+    def parts(paragraph: Column) -> Column:
+        cut = F.concat(*(F.split(paragraph, pattern) for pattern in _PART_BREAKS))
+        legal = F.filter(cut, _is_legal)
+        # Rights that are reserved beside terms of use must not be read without these terms.
+        granting = F.filter(
+            legal, lambda part: part.rlike(_GRANT_CUES) | ~part.rlike("(?i)rights reserved")
+        )
+        return F.when(paragraph.rlike(_GRANT_CUES), granting).otherwise(legal)
+
+    together = F.array_join(passages, "\n\n")
+    paragraphs = F.filter(F.split(together, _PARAGRAPH_BREAK), _is_legal)
+    blocks = F.array_join(F.filter(F.split(together, _PART_BREAKS[0]), _is_legal), "\n")
+    smaller = F.flatten(F.transform(paragraphs, parts))
+    return F.array_distinct(F.concat(F.array(together, blocks), passages, paragraphs, smaller))
+
+
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     """The texts are shuffled once, by id, and not their far more numerous terms."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)

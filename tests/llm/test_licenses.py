@@ -3,6 +3,7 @@
 import itertools
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -80,6 +81,29 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark, settings, broadcast
     assert sorted(rows_of(found), key=repr) == sorted(expected, key=repr)
 
 
+def test_a_stated_licence_is_found_whatever_stands_around_it(spark):
+    mit, holder = "Released under the MIT License.", "Copyright 2020 Example Corp"
+    paragraphs = re.split("(?=THIS SOFTWARE IS)", FULL[BSD])
+    wrapped = "\n\n".join(textwrap.fill(paragraph, 50) for paragraph in paragraphs)
+    reserved = f"{holder}\nAll rights reserved."
+    statistics = "\n".join(f"{prose(n, 9)} has a normal distribution." for n in range(200))
+    cases = [
+        (f"{holder}\n{mit}", "MIT"),
+        (f"Heights follow a normal distribution in most of the groups we saw. {mit}", "MIT"),
+        (f"{statistics}\n{mit}\n{statistics}", "MIT"),
+        (f"# SPDX-License-Identifier: MIT\n# {holder}\n# {prose(1, 30)}\nimport os", "MIT"),
+        (f"{reserved}\n\n{mit}", "MIT"),
+        (f"{reserved}\n\n{wrapped}\n\nint x;\n\n{statistics}", BSD),
+        (textwrap.indent(f"{reserved}\n\n{wrapped}", " * ", bool).replace("\n", "\r\n"), BSD),
+        (f"{reserved}\n{statistics}", "LicenseRef-Proprietary"),
+        (f"// {holder}. All rights reserved.\n// Use is governed by the LICENSE file.", None),
+        (statistics, None),
+    ]
+    found = scan_licenses(tree(spark, [(str(n), text) for n, (text, _) in enumerate(cases)]))
+    expected = {str(n): name for n, (_, name) in enumerate(cases)}
+    assert dict(found.select("path", "license").collect()) == expected
+
+
 def test_own_templates_with_ties_and_a_licence_at_the_top(spark):
     rows = [("One", "share it"), *[("Two", "share it")] * 2, (None, "x"), ("No", None)]
     templates = small_frame(spark, rows, "license string, text string")
