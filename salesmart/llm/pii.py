@@ -4,8 +4,7 @@ Patterns with validity checks find well-formed email addresses, IP addresses, ca
 numbers. A semi-Markov conditional random field adds what they cannot: disguised addresses, national
 phone formats, names, street addresses, account numbers and dates of birth.
 
-Every entity that the model knows has a digit or an at sign, or follows a title. It therefore reads
-the passages around all such anchors, wherever in a text they are. Nothing is shuffled.
+The field reads every line of every text, each as a passage of its own. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -26,11 +25,6 @@ from salesmart.llm.pii_examples import made_up_passages
 from salesmart.llm.pii_patterns import Span, pattern_spans
 from salesmart.llm.words import splice
 
-# Digits, at signs and their disguises, titles of persons, and introductions of a name.
-ANCHORS = r"[0-9@]|[\[(]at[\])]| dot |(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)[. ]|[Nn]ame(?: is|:)"
-
-# Characters to each side of an anchor that are read with it.
-_REACH = 64
 _CHARACTERS_AT_ONCE = 200_000
 _SLICE_BYTES = 2 * 1024 * 1024
 _SPANS = pa.list_(pa.struct(zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.bool_()])))
@@ -43,23 +37,22 @@ class _Passage(NamedTuple):
 
 
 class PiiModel(NamedTuple):
-    """A random field, the kinds that its labels stand for, and a pattern that entities lie near."""
+    """A random field, and the kinds that its labels stand for."""
 
     field: semi_crf.SemiCrf
     kinds: list[str]
-    anchors: str = ANCHORS
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of the patterns and those of the field that overlap none of them, in order."""
-        spans = [[] for _ in range(len(texts))]
-        rows = pc.indices_nonzero(pc.match_substring_regex(texts, f"[0-9@]|{self.anchors}"))
-        anchored = dict(zip(rows.to_pylist(), texts.take(rows).to_pylist()))
-        for row, span in self.predict(anchored.items()):
+        strings = texts.to_pylist()
+        spans = [[] for _ in strings]
+        for row, span in self.predict(enumerate(text or "" for text in strings)):
             spans[row].append(span)
         order = [*pii_patterns.KINDS, *self.kinds]
-        for row, text in anchored.items():
-            certain = pattern_spans(text)
-            taken = bytearray(len(text))
+        # No pattern matches without a digit or an at sign.
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
+            certain = pattern_spans(strings[row])
+            taken = bytearray(len(strings[row]))
             for span in certain:
                 taken[span.start : span.end] = b"\1" * (span.end - span.start)
             added = [span for span in spans[row] if not any(taken[span.start : span.end])]
@@ -68,20 +61,13 @@ class PiiModel(NamedTuple):
 
     def predict(self, texts: Iterable[tuple[int, str]]) -> Iterator[tuple[int, Span]]:
         """What the field alone finds in some numbered texts."""
-        for batch in _in_batches(self._passages(texts)):
-            decoded = self.field.decode([passage.text for passage in batch])
+        known = {}
+        for batch in _in_batches(_lines(texts)):
+            decoded = self.field.decode([passage.text for passage in batch], known)
             for (row, offset, _), entities in zip(batch, decoded):
                 for label, start, end in entities:
                     yield row, Span(self.kinds[label], offset + start, offset + end)
 
-    def _passages(self, texts: Iterable[tuple[int, str]]) -> Iterator[_Passage]:
-        """Anchors of one line whose surroundings could meet are read as one passage."""
-        chain = re.compile(rf"(?:{self.anchors})(?:.{{0,{2 * _REACH}}}(?:{self.anchors}))*")
-        for row, text in texts:
-            for anchors in chain.finditer(text):
-                start, end = _surroundings(text, *anchors.span())
-                yield _Passage(row, start, text[start:end])
-
 
 @cache
 def default_model(n_passages: int = 4000) -> PiiModel:
@@ -89,16 +75,16 @@ def default_model(n_passages: int = 4000) -> PiiModel:
     return _fit(made_up_passages(n_passages))
 
 
-def train(labelled: DataFrame, max_passages: int = 20_000, anchors: str = ANCHORS) -> PiiModel:
+def train(labelled: DataFrame, max_passages: int = 20_000) -> PiiModel:
     """Fit a model to sentences: rows of `text` and of `spans` such as `find_spans` gives.
 
     At most `max_passages` distinct rows are used, chosen by their hash. Null texts are left out,
-    and null spans mean none. `anchors` must match in or near every entity that is to be found.
+    and null spans mean none.
     """
     rows = labelled.select("text", "spans").dropna(subset="text").distinct()
     rows = rows.orderBy(F.xxhash64("text", "spans")).take(max_passages)
     passages = [(row.text, [Span(**span.asDict()) for span in row.spans or ()]) for row in rows]
-    return _fit(passages)._replace(anchors=anchors)
+    return _fit(passages)
 
 
 def find_spans(docs: DataFrame, model: PiiModel | None = None, text_col: str = "text") -> DataFrame:
@@ -149,15 +135,10 @@ def _fit(passages: Sequence[tuple[str, Sequence[Span]]]) -> PiiModel:
     return PiiModel(semi_crf.fit(examples, len(kinds)), kinds)
 
 
-def _surroundings(text: str, start: int, end: int) -> tuple[int, int]:
-    """Widen a span by up to `_REACH` characters each way: within its line, and by whole words."""
-    before = text[max(start - _REACH, 0) : start].rpartition("\n")[2]
-    after = text[end : end + _REACH].partition("\n")[0]
-    if len(before) == _REACH:
-        before = before.split(" ", 1)[-1]
-    if len(after) == _REACH:
-        after = after.rsplit(" ", 1)[0]
-    return start - len(before), end + len(after)
+def _lines(texts: Iterable[tuple[int, str]]) -> Iterator[_Passage]:
+    for row, text in texts:
+        for line in re.finditer(".+", text):
+            yield _Passage(row, line.start(), line[0])
 
 
 def _in_batches(passages: Iterable[_Passage]) -> Iterator[list[_Passage]]:

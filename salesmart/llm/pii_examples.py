@@ -76,6 +76,8 @@ _LOOK_ALIKES = (
     *("{order|invoice|ticket|No.} ######", "##########", "ISBN 978-#-###-#####-#", 'w = "h"', "h"),
     *("W W", "W W W", f"w.{_DOMAIN}", "@w", "w at w", "at W W", "{on|since|until} 20##-0%-1#"),
     *("{is|was|by} W", "w: W", "w. W", "{the name is} w"),
+    # Short sentences, headings and lists, in which a capitalised word stands where a title could.
+    *("W. W", "W. W W", "W. W W. W W", "W. W. W. W", "W W. W W. W", "w. W W", "W: W W"),
 )
 _ONSETS, _RHYMES = ("", *"bcdfghklmnprstv"), ("a", "en", "i", "or", "é")
 _SYLLABLES = [onset + rhyme for onset in _ONSETS for rhyme in _RHYMES]

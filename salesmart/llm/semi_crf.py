@@ -11,7 +11,9 @@ import re
 import string
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,42 +22,56 @@ from salesmart.llm.batches import offsets_of
 
 MAX_TOKENS = 16
 
-_TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\S")
+# A token with the white space before it.
+_TOKEN = re.compile(r"\s*(?:[^\W\d_]+|[0-9]+|\S)")
 # Kinds of tokens: any other, digits, words by their case, spelled-out signs, and punctuation.
 _KINDS = ("", "0", "a", "Aa", "A", "at", "dot", *string.punctuation)
 _FEATURE_BITS = 18
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _TOKENS_AT_ONCE = 4096
 _IMPOSSIBLE = -1e9
+# Far more than the order of its terms can change a score by.
+_ROUNDING = 0.01
 
 Entity = tuple[int, int, int]
+# The values that each feature is hashed from, by the feature's number.
+_Features = dict[int, tuple[np.ndarray, ...]]
 
 
 class Tokens:
     """The tokens of some passages: runs of letters, runs of digits, and single other characters.
 
-    Each passage stands between empty tokens, which no span includes.
+    Each passage stands between empty tokens, which no span includes. `known` keeps the traits of
+    tokens from one batch of passages to the next.
     """
 
-    def __init__(self, passages: Iterable[str]):
-        border = (0, 0, "", "", -1)
-        rows = [border] * 3
-        for number, passage in enumerate(passages):
-            for token in _TOKEN.finditer(passage):
-                start, end = token.span()
-                before = passage[start - 1] if start else " "
-                rows.append((start, end, token[0], before if before.isspace() else "", number))
-            rows += [border] * 3
-        starts, ends, texts, gaps, numbers = zip(*rows, *[border] * MAX_TOKENS)
-        self.starts, self.ends, self.passage = map(np.array, (starts, ends, numbers))
-        self.real = np.flatnonzero(self.passage >= 0)
-
-        distinct = {}
-        spelling = [distinct.setdefault(text, len(distinct)) for text in texts]
-        traits = np.array([_traits(text) for text in distinct], np.uint64)[spelling].T
+    def __init__(self, passages: Iterable[str], known: dict | None = None):
+        border = [""] * 3
+        found = [_TOKEN.findall(passage.rstrip()) + border for passage in passages]
+        pieces = list(chain(border, *found, [""] * MAX_TOKENS))
+        numbers = {piece: number for number, piece in enumerate(dict.fromkeys(pieces))}
+        spelling = np.fromiter(map(numbers.get, pieces), np.int64, len(pieces))
+        distinct = [piece.lstrip() for piece in numbers]
+        widths = np.array([len(piece) for piece in numbers])[spelling]
+        lengths = np.array([len(text) for text in distinct])[spelling]
+
+        self.real = np.flatnonzero(lengths)
+        openings = len(border) + offsets_of([len(tokens) for tokens in found])
+        self.passage = np.full(len(pieces), -1)
+        self.passage[self.real] = np.searchsorted(openings, self.real, "right") - 1
+        places = offsets_of(widths)
+        self.ends = places[1:] - places[openings[self.passage]]
+        self.starts = self.ends - lengths
+
+        known = {} if known is None else known
+        traits = [known.get(text) or known.setdefault(text, _traits(text)) for text in distinct]
+        traits = np.array(traits, np.uint64).T.take(spelling, axis=1)
         self._word, self._shape, self._kind, n_digits, too_large, luhn_even, luhn_odd = traits
-        self._spaced = np.array([bool(gap) for gap in gaps], np.uint64)
-        self._breaks = offsets_of((self.passage < 0) | (np.array(gaps) == "\n"))
+        spaced = widths > lengths
+        spaced[openings] = lengths[openings] > 0
+        self._spaced = spaced.astype(np.uint64)
+        opens_line = np.array(["\n" in piece for piece in numbers])[spelling]
+        self._breaks = offsets_of((self.passage < 0) | opens_line)
         self._n_digits, self._too_large = offsets_of(n_digits), offsets_of(too_large)
         # Luhn doubles every other digit from the end, so there are sums for odd and for even ends.
         ends_odd = self._n_digits[1:] % 2 == 1
@@ -70,45 +86,88 @@ class Tokens:
 
         A span stays within one line, and does not start or end with loose punctuation.
         """
-        first = firsts[self._opens[firsts], None]
-        last = first + np.arange(MAX_TOKENS)
-        inner_space = self._spaced[last] * (last > first)
-        kinds = _hash_prefixes(2 * self._kind[last] + inner_space)
-        shapes = _hash_prefixes(2 * self._shape[last] + inner_space)
-        n_spaces = np.cumsum(inner_space, axis=1)
-        marks = np.bitwise_or.accumulate(np.uint64(1) << self._kind[last], axis=1)
-        valid = self._closes[last] & (self._breaks[last + 1] == self._breaks[first + 1])
-        first, last = np.broadcast_to(first, last.shape)[valid], last[valid]
-        kinds, shapes, n_spaces, marks = kinds[valid], shapes[valid], n_spaces[valid], marks[valid]
-
-        n_digits = self._n_digits[last + 1] - self._n_digits[first]
-        parity = self._n_digits[last + 1] % 2
-        passes_luhn = (self._luhn[parity, last + 1] - self._luhn[parity, first]) % 10 == 0
-        has_large_number = self._too_large[last + 1] > self._too_large[first]
-        word, shape, kind, spaced = self._word, self._shape, self._kind, self._spaced
-        features = (
-            (),
-            (kinds,),
-            (shapes,),
-            (kinds, has_large_number),
-            (kinds, word[first - 1]),
-            (kinds, word[first - 2], word[first - 1]),
-            (marks, n_spaces),
-            (marks, n_digits),
-            (np.clip(n_digits, 11, 20), passes_luhn & (n_digits > 11)),
-            (word[first],),
-            (word[last],),
-            (shape[first], shape[last]),
-            (word[first - 1],),
-            (word[first - 2],),
-            (word[first - 3],),
-            (spaced[first], kind[first - 1]),
-            (spaced[first], kind[first - 1], spaced[first - 1], kind[first - 2]),
-            (spaced[last + 1], kind[last + 1]),
-            (spaced[last + 1], kind[last + 1], spaced[last + 2], kind[last + 2]),
-        )
-        hashed = [_hash(number, parts, len(first)) for number, parts in enumerate(features)]
-        return first, last, (np.array(hashed) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
+        first = firsts[self._opens[firsts]]
+        opening, columns = self._opening(first), []
+        for last, valid, inner in self._by_length(first):
+            slots = _slots(opening | inner | self._closing(last), len(first))
+            columns.append((first, last, valid, np.array(list(slots), np.int32)))
+        first, last, valid, slots = (np.stack(column, axis=-1) for column in zip(*columns))
+        return first[valid], last[valid], slots[:, valid]
+
+    def ceilings(self, weights: np.ndarray, bonus: np.ndarray) -> np.ndarray:
+        """For each token, a score that no span from it exceeds, with the `bonus` of any label.
+
+        The features of a span's ends are summed once per token. The others count with the weight
+        of their best label, which is one lookup in place of one per label.
+        """
+
+        def best_sum(features: _Features, size: int, start: np.ndarray | int) -> np.ndarray:
+            rows = (weights.take(slots, axis=0) for slots in _slots(features, size))
+            return reduce(np.maximum, sum(rows, start).T)
+
+        best_weights = reduce(np.maximum, weights.T)
+        closing, ceilings = np.full((2, len(self.passage)), _IMPOSSIBLE, np.float32)
+        for last in _in_groups(self.real):
+            closing[last] = best_sum(self._closing(last), len(last), 0)
+        for first in _in_groups(np.flatnonzero(self._opens)):
+            best = ceilings[first]
+            for last, valid, inner in self._by_length(first):
+                rest = sum(map(best_weights.take, _slots(inner, len(first))), closing[last])
+                best = np.maximum(best, np.where(valid, rest, _IMPOSSIBLE))
+            ceilings[first] = best + best_sum(self._opening(first), len(first), bonus)
+        return ceilings + _ROUNDING
+
+    def _opening(self, first: np.ndarray) -> _Features:
+        word, kind, spaced = self._word, self._kind, self._spaced
+        return {
+            0: (),
+            9: (word[first],),
+            12: (word[first - 1],),
+            13: (word[first - 2],),
+            14: (word[first - 3],),
+            15: (spaced[first], kind[first - 1]),
+            16: (spaced[first], kind[first - 1], spaced[first - 1], kind[first - 2]),
+        }
+
+    def _closing(self, last: np.ndarray) -> _Features:
+        word, kind, spaced = self._word, self._kind, self._spaced
+        return {
+            10: (word[last],),
+            17: (spaced[last + 1], kind[last + 1]),
+            18: (spaced[last + 1], kind[last + 1], spaced[last + 2], kind[last + 2]),
+        }
+
+    def _by_length(self, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, _Features]]:
+        """Grow spans token by token: their last tokens, which are valid, and their features."""
+        kinds = shapes = n_spaces = marks = np.zeros(len(first), np.uint64)
+        before, two_before = self._word[first - 1], self._word[first - 2]
+        first_shape, line = self._shape[first], self._breaks[first + 1]
+        digits_before, large_before = self._n_digits[first], self._too_large[first]
+        for more, factor in enumerate(np.cumprod(np.full(MAX_TOKENS, _MIXER))):
+            last, end = first + more, first + (more + 1)
+            kind, shape = self._kind[last], self._shape[last]
+            space = self._spaced[last] if more else 0
+            kinds = kinds + (2 * kind + space) * factor
+            shapes = shapes + (2 * shape + space) * factor
+            n_spaces, marks = n_spaces + space, marks | np.uint64(1) << kind
+            n_digits = self._n_digits[end] - digits_before
+            passes_luhn = n_digits > 11
+            long = np.flatnonzero(passes_luhn)
+            parity = self._n_digits[end[long]] % 2
+            luhn = self._luhn[parity, end[long]] - self._luhn[parity, first[long]]
+            passes_luhn[long] = luhn % 10 == 0
+            features = {
+                1: (kinds,),
+                2: (shapes,),
+                3: (kinds, self._too_large[end] > large_before),
+                4: (kinds, before),
+                5: (kinds, two_before, before),
+                6: (marks, n_spaces),
+                7: (marks, n_digits),
+                8: (np.clip(n_digits, 11, 20), passes_luhn),
+                11: (first_shape, shape),
+            }
+            yield last, self._closes[last] & (self._breaks[end] == line), features
 
 
 class SemiCrf(NamedTuple):
@@ -121,14 +180,14 @@ class SemiCrf(NamedTuple):
         """The score of each candidate span under each label."""
         return sum(self.weights.take(column, axis=0) for column in features)
 
-    def decode(self, passages: Sequence[str]) -> list[list[Entity]]:
+    def decode(self, passages: Sequence[str], known: dict | None = None) -> list[list[Entity]]:
         """The best segmentation of each passage, as (label, start, end) in code points."""
-        tokens = Tokens(passages)
+        tokens = Tokens(passages, known)
         # Leaving out a span that scores below what its neighbours could add is always better.
         bonus = self.transitions.max(axis=0).clip(0) + self.transitions.max(axis=1).clip(0)
         promising = []
-        for at in range(0, len(tokens.real), _TOKENS_AT_ONCE):
-            first, last, features = tokens.candidates(tokens.real[at : at + _TOKENS_AT_ONCE])
+        for firsts in _in_groups(np.flatnonzero(tokens.ceilings(self.weights, bonus) > 0)):
+            first, last, features = tokens.candidates(firsts)
             scores = self.scores(features)
             span, label = np.nonzero(scores + bonus > 0)
             columns = last[span], first[span], label, scores[span, label]
@@ -295,12 +354,16 @@ def _traits(text: str) -> tuple[int, ...]:
     return zlib.crc32(word.encode()), zlib.crc32(shape.encode()), _KINDS.index(kind) + 1, *numbers
 
 
-def _hash(number: int, parts: Sequence[np.ndarray], size: int) -> np.ndarray:
-    hashes = np.full(size, number + 1, np.uint64) * _MIXER
-    for part in parts:
-        hashes = ((hashes ^ hashes >> 29) + part.astype(np.uint64)) * _MIXER
-    return hashes
+def _slots(features: _Features, size: int) -> Iterator[np.ndarray]:
+    """The rows of the weights that each feature has for `size` spans."""
+    for number, parts in sorted(features.items()):
+        hashes = np.full(1, number + 1, np.uint64) * _MIXER
+        for part in parts:
+            hashes = (hashes ^ hashes >> 29) + part.astype(np.uint64, copy=False)
+            hashes *= _MIXER
+        slots = (hashes >> 64 - _FEATURE_BITS).view(np.int64)
+        yield slots if parts else slots.repeat(size)
 
 
-def _hash_prefixes(rows: np.ndarray) -> np.ndarray:
-    return np.cumsum(rows * np.cumprod(np.full(rows.shape[1], _MIXER)), axis=1)
+def _in_groups(tokens: np.ndarray) -> Iterator[np.ndarray]:
+    return (tokens[at : at + _TOKENS_AT_ONCE] for at in range(0, len(tokens), _TOKENS_AT_ONCE))

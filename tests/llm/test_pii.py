@@ -116,12 +116,50 @@ def test_the_model_adds_what_no_pattern_finds(model, sentence, kind, value):
     assert found_in(model, sentence.format(value)) == [(kind, value)]
 
 
+@pytest.mark.parametrize(
+    ("sentence", "kind", "value"),
+    [
+        ("You can reach me at {} after lunch.", "email", "kim [AT] example [DOT] org"),
+        ("Please write to {} after lunch.", "email", "kim AT example DOT org"),
+        ("Please write to {} after lunch.", "email", "kim at example\tdot\torg"),
+        ("The results went to DR. {} last week.", "person", "Robin Example"),
+        ("NAME: {}", "person", "Robin Example"),
+    ],
+)
+def test_case_and_spacing_hide_nothing_from_the_model(model, sentence, kind, value):
+    assert found_in(model, sentence.format(value)) == [(kind, value)]
+
+
+def test_the_spans_are_those_of_scoring_every_candidate_of_every_line(model):
+    texts = [f"{prose(n, 30)} {text}" for n, (text, _) in enumerate(made_up_passages(100, seed=2))]
+    texts += [change(text) for change in (str.upper, str.title) for text in texts[:40]]
+    for text in "\n".join(texts).splitlines():
+        tokens = semi_crf.Tokens([text])
+        first, last, features = tokens.candidates(tokens.real)
+        scores = model.field.scores(features)
+        ceilings = tokens.ceilings(model.field.weights, np.zeros(len(model.kinds)))
+        assert (scores.max(axis=1) <= ceilings[first]).all()
+        # A span has two neighbours at most, whose transitions could make up for its own score.
+        cells = np.argwhere(scores > -2 * np.abs(model.field.transitions).max())
+        spans = [(last[span], first[span], label, scores[span, label]) for span, label in cells]
+        best = semi_crf.best_segmentation(spans, model.field.transitions)
+        expected = [(model.kinds[y], tokens.starts[i], tokens.ends[j]) for y, i, j in best]
+        assert [span[:3] for _, span in model.predict([(0, text)])] == expected
+
+
+def test_entities_are_found_at_the_ends_of_lines(model):
+    text = "Ask DR. Robin\n    Call (212) 555-0147\n\n12 Maple Street\nOslo"
+    expected = [("person", "Robin"), ("phone", "(212) 555-0147"), ("address", "12 Maple Street")]
+    assert found_in(model, text) == expected
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "Licensed under the Apache License, Version 2.0.",
         "In 1998 about 1,250,000 people paid $19.99 for release 3.11.4 at 10:45.",
         "See Table 4 on page 112, and order 4111111111111112 of 2024-05-17.",
+        "Schheit. Schheit. Schheit. Schheit. Schheit. Des. Des. Oueux Oueux",
         "que&&& de%%% con*** 12 la### sol$$$",
     ],
 )
