@@ -1,11 +1,14 @@
 """Published wordings of common licences, by their SPDX identifiers.
 
-There are the full texts of the short licences, the standard headers of the long ones, and one-line
-notices for all. To recognise the long full texts too, scan with the SPDX licence list as templates.
+`TEMPLATES` has the full texts of the short licences, the standard headers of the long ones, and
+one-line notices. `full_texts` has the long ones whole, with their earlier versions, which would
+otherwise pass for the later. For other licences, scan with the SPDX licence list as templates.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -100,3 +103,15 @@ TEMPLATES = [
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *((spdx, f"Licensed under {name}.") for spdx, names in _NAMES.items() for name in names),
 ]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The long licences, each with its whole text."""
+    files = (resources.files(__package__) / "license_texts").iterdir()
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files)
+
+
+def default_templates() -> list[tuple[str, str]]:
+    """All wordings. The Affero licence is nearly the text of GPL-3.0, and is told by its title."""
+    affero = ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007")
+    return [*TEMPLATES, *full_texts(), affero]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import text_or_empty
-from salesmart.llm.license_templates import PROPRIETARY, TEMPLATES
+from salesmart.llm.license_templates import PROPRIETARY, default_templates
 from salesmart.operators.frames import materialize, small_frame, unused_name
 from salesmart.operators.joins import balanced_lookup
 
@@ -53,7 +53,8 @@ def scan_licenses(
     results. `templates` has `license` and `text`, and is by default a list of common licences.
     """
     if templates is None:
-        templates = small_frame(files.sparkSession, TEMPLATES, "license string, text string")
+        wordings = default_templates()
+        templates = small_frame(files.sparkSession, wordings, "license string, text string")
     working = ("key", "folder", "notice", "own", "above")
     key, folder, notice, own, above = (unused_name(files) + name for name in working)
     path = F.col(path_col).cast("string")

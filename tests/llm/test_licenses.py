@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from salesmart.llm.license_templates import TEMPLATES
+from salesmart.llm.license_templates import TEMPLATES, full_texts
 from salesmart.llm.licenses import best_templates, scan_licenses
 from salesmart.operators.frames import small_frame
 from tests.compare import plan_of, rows_of
@@ -104,6 +104,19 @@ def test_a_stated_licence_is_found_whatever_stands_around_it(spark):
     assert dict(found.select("path", "license").collect()) == expected
 
 
+def test_the_whole_texts_of_long_licences_are_recognised_and_inherited(spark):
+    names = {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"}
+    texts, rows = dict(full_texts()), []
+    for name in names:
+        # Projects often leave out the appendix, which quotes the standard header.
+        terms = re.split(r"END OF TERMS AND CONDITIONS|\nExhibit A - ", texts[name])[0]
+        rows.append((f"{name}/LICENSE", f"Copyright Example\n\n{textwrap.fill(terms, 60)}"))
+        rows.append((f"{name}/src/x.c", "int x;"))
+    found = scan_licenses(tree(spark, rows)).collect()
+    assert {row.path: row.license for row in found} == {p: p.split("/")[0] for p, _ in rows}
+    assert min(row.license_score for row in found) > 0.85
+
+
 def test_own_templates_with_ties_and_a_licence_at_the_top(spark):
     rows = [("One", "share it"), *[("Two", "share it")] * 2, (None, "x"), ("No", None)]
     templates = small_frame(spark, rows, "license string, text string")
