@@ -3,7 +3,9 @@
 Both are variants. A work list holds the parts of the value at one depth, each with its part of the
 schema. These keywords are checked, at any depth: `type`, `enum`, `required`, `properties`,
 `additionalProperties`, `items`, `minimum`, `maximum`, `minLength`, `maxLength`, `minItems` and
-`maxItems`. Others are ignored.
+`maxItems`. Annotations such as `description` ask for no check. Any other keyword that a value
+meets, such as `$ref` or `pattern`, is a fault of the kind `unsupported_keyword`, and so is a list
+under `items`: a value that was not checked in full must not pass as valid.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from pyspark.sql import functions as F
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _MEMBERS, _ELEMENTS = "map<string, variant>", "array<variant>"
 _PARTS = "array<struct<path string, value variant, schema variant>>"
+_CHECKED = """type enum required properties additionalProperties items minimum maximum minLength
+    maxLength minItems maxItems""".split()
+_ANNOTATIONS = """$schema $id $anchor $comment $defs definitions title description default examples
+    deprecated readOnly writeOnly""".split()
 
 
 def violations(value: Column, schema_text: Column) -> Column:
@@ -76,7 +82,19 @@ def _faults(part: Column) -> Column:
         _keyword(part, "required", "array<string>"), F.map_keys(_value(part, _MEMBERS))
     )
     missing = F.transform(absent, lambda name: F.format_string("%s.%s: required", part.path, name))
-    return F.concat(F.array_compact(F.array(*faults)), F.coalesce(missing, F.array()))
+    listed = (F.coalesce(found, F.array()) for found in (missing, _unsupported(part)))
+    return F.concat(F.array_compact(F.array(*faults)), *listed)
+
+
+def _unsupported(part: Column) -> Column:
+    def is_unsupported(name: Column) -> Column:
+        by_position = (name == "items") & F.isnotnull(_keyword(part, "items", _ELEMENTS))
+        return ~name.isin(*_CHECKED, *_ANNOTATIONS) | by_position
+
+    names = F.filter(F.map_keys(F.try_variant_get(part.schema, "$", _MEMBERS)), is_unsupported)
+    return F.transform(
+        names, lambda name: F.format_string("%s: unsupported_keyword %s", part.path, name)
+    )
 
 
 def _children(part: Column) -> Column:

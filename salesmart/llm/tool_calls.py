@@ -52,7 +52,8 @@ def format_messages(log: DataFrame, tools: DataFrame) -> DataFrame:
     `json` has sorted keys, no spaces and no null fields, and numbers in their shortest decimal
     form. Arguments that are not JSON are kept as a string. `problems` lists `no_result`, `no_call`,
     `repeated_call_id`, `several_results`, `unknown_dependency`, `circular_dependency`,
-    `unknown_tool`, `unreadable_arguments` and the arguments' faults against the tool's schema.
+    `unknown_tool`, `unreadable_arguments` and the arguments' faults against the tool's schema,
+    among them `unsupported_keyword` for each rule of the schema that could not be checked.
     """
     spark = log.sparkSession
     n_buckets, conversation = shuffle_partitions(spark), F.xxhash64("conv_id")

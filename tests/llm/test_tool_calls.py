@@ -70,6 +70,29 @@ def test_arguments_are_validated_at_every_depth(spark):
     assert dict(found.collect()) == cases
 
 
+def test_rules_that_are_not_checked_are_reported(spark):
+    rules = {
+        "$ref": "#/$defs/word",
+        **dict.fromkeys(("anyOf", "oneOf", "allOf", "items"), [{"type": "string"}]),
+        "const": 2,
+        "pattern": "^a",
+        "exclusiveMinimum": 1,
+    }
+    cases = [
+        ({"properties": {"x": {name: rule}}}, [f"$.x: unsupported_keyword {name}"])
+        for name, rule in rules.items()
+    ]
+    cases += [
+        ({"not": {}, "type": "array"}, ["$: type", "$: unsupported_keyword not"]),
+        ({"title": "t", "properties": {"x": {"default": {"const": 1}}, "pattern": {}}}, []),
+        ({"properties": {"x": True, "absent": {"const": 1}}}, []),
+    ]
+    expected = {json.dumps(schema): faults for schema, faults in cases}
+    rows = materialize(small_frame(spark, zip(expected), "schema string"))
+    found = rows.select("schema", violations(F.parse_json(F.lit('{"x": 1}')), F.col("schema")))
+    assert dict(found.collect()) == expected
+
+
 def test_a_chat_is_ordered_and_written_as_canonical_json(spark):
     untidy = ' {"days": 2.0,\n "city": "K\\u00f6ln", "hours": [{"unit": "C", "at": 6}]}'
     rows = [
