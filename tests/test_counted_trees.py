@@ -1,13 +1,16 @@
 """Tree models that learn from counts, against MLlib on the single examples."""
 
+import numpy as np
 import pytest
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from salesmart.ml import classifiers, training
+from salesmart.ml.counted_trees import bootstrap_counts
 from salesmart.ml.model import CategoryModel
 from salesmart.ml.training import fit_once
+from salesmart.ml.tuning import ForestGrid, mean_accuracies
 from tests.compare import assert_same_rows
 
 
@@ -44,3 +47,37 @@ def test_boosting_on_counts_predicts_as_boosting_on_rows(examples, monkeypatch,
     boosted = classifiers.boosted_trees(2, 3)
     assert_counting_changes_no_prediction(examples, boosted, monkeypatch, tmp_path)
     assert sizes[0] == 3000 > 10 * sizes[-1]
+
+
+def test_a_tree_on_counts_has_the_leaves_of_one_on_rows(examples, monkeypatch, tmp_path):
+    tree = classifiers.random_forest(1, 6).setParams(bootstrap=False, minInstancesPerNode=45)
+    assert_counting_changes_no_prediction(examples, tree, monkeypatch, tmp_path)
+
+
+def test_the_bootstrap_draws_examples_and_not_cells(spark):
+    cells = spark.range(2, numPartitions=1).selectExpr("1 + 399 * id AS n", "id - 1 AS lot")
+    drawn = cells.select(bootstrap_counts("n", "lot", 5000))
+    draws = np.array(drawn.collect())[:, 0]
+    assert draws.mean(axis=1) == pytest.approx([1, 400], rel=0.05)
+    assert draws.var(axis=1) == pytest.approx([1, 400], rel=0.1)
+    assert (np.array(drawn.collect())[:, 0] == draws).all()
+
+
+def test_a_forest_on_counts_has_different_trees_and_finds_a_rare_category(examples, monkeypatch):
+    monkeypatch.setattr(training, "MIN_ROWS_TO_COUNT", 0)
+    forest = fit_once(examples, classifiers.random_forest(4, 3))
+    assert len({tuple(tree.featureImportances) for tree in forest.classifier.trees}) == 4
+    rare = forest.score(examples.where("category = '2'")).collect()
+    assert [row.predicted_category for row in rare] == ["2"] * 60
+
+
+def test_folds_scored_by_counts_have_the_accuracies_of_their_rows(examples, monkeypatch):
+    lines = examples.selectExpr(
+        "*", "hash(*) AS sales_order_number", "1 AS sales_order_line_number"
+    )
+    grid = ForestGrid(num_trees=(3,), max_depth=(1, 5), n_folds=2, max_search_rows=200)
+    with training.TrainingSet(lines) as prepared:
+        by_rows = mean_accuracies(prepared, grid)
+        monkeypatch.setattr(training, "MIN_ROWS_TO_COUNT", 0)
+        assert mean_accuracies(prepared, grid) == by_rows
+    assert len(set(by_rows.values())) == 2
