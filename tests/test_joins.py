@@ -155,3 +155,13 @@ def test_salting_leaves_columns_with_the_names_of_its_own_alone(spark, no_broadc
     dimension = spark.range(2).selectExpr("id AS key", "id + 1 AS salt")
     joined = balanced_lookup(rows, dimension, "key")
     assert sorted(joined.collect()) == [(0, "mine", "too", 1)] * 500 + [(1, "mine", "too", 2)] * 500
+
+
+def test_presence_flags_are_joined_without_the_values(spark, awkward_shop, no_broadcast):
+    star = open_star(spark, awkward_shop)
+    flags, wide = star.wide_presence(), star.wide()
+    shuffles = [step for step in plan_of(flags).split("\n\n") if ") Exchange\n" in step]
+    assert shuffles
+    assert not any("email_address" in step or "freight" in step for step in shuffles)
+    expected = [F.when(F.isnotnull(name), True).alias(name) for name in wide.columns]
+    assert_same_rows(flags, wide.select(*expected))
