@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import percent, ratio
 from salesmart.operators.aggregates import count_rows, cube_with_distinct_count, totals
-from salesmart.operators.frames import as_doubles, materialize
+from salesmart.operators.frames import as_doubles, estimated_bytes, materialize
 from salesmart.operators.joins import lookup, measured
 from salesmart.operators.sequences import holds_median, running_totals, with_previous
 from salesmart.plans.questions import revenue_by_income_and_category
@@ -20,6 +20,8 @@ from salesmart.sources.warehouse import open_star
 from salesmart.star import REVENUE_AND_PROFIT, revenue_and_profit
 
 _CUSTOMER = "customer_key"
+# In bytes of stored sales.
+_SALES_PER_CUBE_TASK = 4 * 1024 * 1024
 
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +112,10 @@ def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     by_customer = totals(star.sales_with(*keys), keys, measures)
     segment = [TERRITORY_GROUP, OCCUPATION, CATEGORY_NAME]
     with_occupation = star.attach_customers(by_customer, OCCUPATION, measures=list(measures))
+    by_size = estimated_bytes(star.sales) // _SALES_PER_CUBE_TASK
+    n_tasks = max(by_size, spark.sparkContext.defaultParallelism)
     cube = cube_with_distinct_count(
-        with_occupation, segment, list(measures), _CUSTOMER, "n_customers"
+        with_occupation, segment, list(measures), _CUSTOMER, "n_customers", n_tasks
     )
     return as_doubles(cube.select("rolled_up", *segment, "n_rows", "n_customers", "total_sales"))
 
