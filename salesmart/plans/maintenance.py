@@ -16,7 +16,7 @@ from salesmart.operators.aggregates import (
     totals,
 )
 from salesmart.operators.frames import as_doubles, materialize, union_all
-from salesmart.operators.joins import balanced_lookup, lookup
+from salesmart.operators.joins import HotKeys, balanced_lookup, lookup
 from salesmart.operators.merge import newer_versions, replace_rows
 from salesmart.operators.quality import count_matches, matches
 from salesmart.operators.quarantine import (
@@ -137,8 +137,9 @@ def star_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     keys = {table.name: identifying_columns(table) for table in STAR_TABLES}
     tables = TableSet(spark, f"{output}/star")
     if not tables.exists():
-        first = open_star(spark, data_dir).current()
-        tables.replace({t.name: clustered(first[t], keys[t.name]) for t in STAR_TABLES})
+        first = open_star(spark, data_dir)
+        dimensions = {t.name: clustered(first[t], keys[t.name]) for t in STAR_TABLES if t != SALES}
+        tables.replace({SALES.name: _current_sales_in_ranges(first), **dimensions})
     delivery = open_delivery(spark, data_dir).only(*(t.dataset for t in STAR_TABLES)).by_dataset()
 
     def prepare(table: TableSpec) -> tuple[DataFrame, DataFrame]:
@@ -148,12 +149,20 @@ def star_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
         return lines, materialize(_dimension_changes(stored, lines, keys[table.name]))
 
     prepared = dict(zip(keys, map_concurrently(spark, prepare, STAR_TABLES)))
-    merged = tables.merge({name: changes for name, (_, changes) in prepared.items()}, keys)
+    changes = {name: rows for name, (_, rows) in prepared.items()}
+    merged = tables.merge(changes, keys, unique=[SALES.name])
     report = union_all(_merge_account(name, *prepared[name], merged[name]) for name in keys)
     SnapshotTable(spark, f"{output}/merge_report").replace(report)
     return as_doubles(_segment_totals(Star(lambda table: merged[table.name])))
 
 
+def _current_sales_in_ranges(star: Star) -> DataFrame:
+    """One shuffle gathers the revisions of a line and makes the ranges, unless an order is huge."""
+    if HotKeys(star.sales).salts(ORDER_LINE[0]):
+        return clustered(star.current().sales, ORDER_LINE)
+    return star.with_sales(star.sales.repartitionByRange(*ORDER_LINE)).current().sales
+
+
 def _merge_account(name: str, lines: DataFrame, changes: DataFrame, merged: DataFrame) -> DataFrame:
     def count(action: str) -> Column:
         return F.count_if(F.col("action") == action)
@@ -172,8 +181,11 @@ def _merge_account(name: str, lines: DataFrame, changes: DataFrame, merged: Data
 def _segment_totals(star: Star) -> DataFrame:
     keys = ["calendar_year", CATEGORY_NAME, TERRITORY_GROUP]
     measures = {"n_rows": F.lit(1), **revenue_and_profit()}
-    by_customer = totals(star.sales_with(*keys), ["customer_key", *keys], measures)
-    with_occupation = star.attach_customers(by_customer, OCCUPATION, measures=list(measures))
+    # Summing by customer and all these keys first would cost a shuffle and save few rows.
+    sales = star.sales_with(*keys).withColumns(measures)
+    with_occupation = star.attach_customers(
+        sales, OCCUPATION, measures=list(measures), single_sales=True
+    )
     return totals(with_occupation, [*keys, OCCUPATION], list(measures))
 
 

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salesmart.operators.quarantine import accepted, quarantined
@@ -11,7 +12,7 @@ from salesmart.plans.wide_tables_sql import WIDE_SALES
 from salesmart.schema import CUSTOMERS, ORDER_LINE, PRODUCTS, SALES, STAR_TABLES
 from salesmart.sources import tables
 from salesmart.sources.tables import MergeTable, SnapshotTable, TableSet
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.made_up import csv_file, sale, write_shop
 
 
@@ -189,3 +190,30 @@ def test_the_star_is_refreshed_as_one_version(spark, tmp_path, monkeypatch):
     merged = content()
     maintenance.star_refresh(spark, shop, str(tmp_path))
     assert content() == merged
+
+
+@pytest.fixture
+def sales_shuffles(monkeypatch) -> list[str]:
+    """The shuffles of whole stored sales in all that is written."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        steps = plan_of(writer._df).split("\n\n")
+        shuffles = [step for step in steps if ") Exchange\n" in step]
+        found.extend(step for step in shuffles if "tax_amt" in step)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return found
+
+
+def shop_with_one_correction(folder) -> str:
+    header = "SalesOrderNumber,SalesOrderLineNumber,RevisionNumber,SalesAmount"
+    lines = csv_file(1, SALES.dataset, header, "1,1,2,7")
+    return write_shop(folder, [sale(1), sale(2)], lines=lines)
+
+
+def test_a_refresh_shuffles_the_sales_once_per_write(spark, tmp_path, no_broadcast, sales_shuffles):
+    result = maintenance.star_refresh(spark, shop_with_one_correction(tmp_path))
+    assert_matches_sql(result, maintenance_sql.STAR_REFRESH, str(tmp_path))
+    assert len(sales_shuffles) == 2
