@@ -17,7 +17,7 @@ from salesmart.operators.aggregates import (
 )
 from salesmart.operators.frames import as_doubles, materialize, union_all
 from salesmart.operators.joins import HotKeys, balanced_lookup, lookup
-from salesmart.operators.merge import newer_versions, replace_rows
+from salesmart.operators.merge import newer_versions
 from salesmart.operators.quality import count_matches, matches
 from salesmart.operators.quarantine import (
     BY_OUTCOME,
@@ -103,9 +103,9 @@ def sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     output = output_folder(spark, "sales_upsert", output_dir)
     table = MergeTable(spark, f"{output}/sales", ORDER_LINE)
-    stored = table.start_with(lambda: open_star(spark, data_dir).current().sales)
+    stored = table.ensure(lambda: _current_sales_in_ranges(open_star(spark, data_dir)))
     lines = _stage(open_delivery(spark, data_dir), SALES, output)
-    return as_doubles(_merge(table, stored, _sales_changes(stored, lines)).drop("loaded_at"))
+    return as_doubles(_merge(table, _sales_changes(stored, lines)).drop("loaded_at"))
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,7 +120,7 @@ def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = MergeTable(spark, f"{output}/customers", key, keys_repeat=True)
     stored = table.start_with(lambda: open_star(spark, data_dir)[CUSTOMERS])
     lines = _stage(open_delivery(spark, data_dir), CUSTOMERS, output)
-    return _merge(table, stored, _dimension_changes(stored, lines, key))
+    return _merge(table, _dimension_changes(stored, lines, key))
 
 
 def star_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -216,11 +216,9 @@ def _action(was_stored: Column) -> Column:
     return F.when(was_stored, "updated").otherwise("inserted").alias("action")
 
 
-def _merge(table: MergeTable, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    changes = materialize(changes)
-    table.merge(changes.drop("action"))
-    kept = stored.withColumn("action", F.lit("kept"))
-    return replace_rows(kept, changes, table.keys, table.keys_repeat)
+def _merge(table: MergeTable, changes: DataFrame) -> DataFrame:
+    merged = table.merge(materialize(changes), ["action"])
+    return merged.withColumn("action", F.coalesce("action", F.lit("kept")))
 
 
 def monthly_summary_refresh(

@@ -217,3 +217,12 @@ def test_a_refresh_shuffles_the_sales_once_per_write(spark, tmp_path, no_broadca
     result = maintenance.star_refresh(spark, shop_with_one_correction(tmp_path))
     assert_matches_sql(result, maintenance_sql.STAR_REFRESH, str(tmp_path))
     assert len(sales_shuffles) == 2
+
+
+def test_an_upsert_returns_its_actions_from_a_scan(spark, tmp_path, no_broadcast, sales_shuffles):
+    shop = shop_with_one_correction(tmp_path / "in")
+    merged = maintenance.sales_upsert(spark, shop, str(tmp_path))
+    assert_matches_sql(merged, maintenance_sql.SALES_UPSERT, shop)
+    assert len(sales_shuffles) == 2
+    assert "Exchange" not in plan_of(merged)
+    assert MergeTable(spark, f"{tmp_path}/sales", ORDER_LINE).read().columns == SALES.schema.names
