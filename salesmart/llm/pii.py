@@ -61,7 +61,7 @@ class PiiModel(NamedTuple):
 
     def predict(self, texts: Iterable[tuple[int, str]]) -> Iterator[tuple[int, Span]]:
         """What the field alone finds in some numbered texts."""
-        known = {}
+        known = semi_crf.Vocabulary()
         for batch in _in_batches(_lines(texts)):
             decoded = self.field.decode([passage.text for passage in batch], known)
             for (row, offset, _), entities in zip(batch, decoded):

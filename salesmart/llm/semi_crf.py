@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import string
 import zlib
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -38,6 +39,28 @@ Entity = tuple[int, int, int]
 _Features = dict[int, tuple[np.ndarray, ...]]
 
 
+class Vocabulary(dict):
+    """Numbers each spelling of a token, with the white space before it, and keeps its traits."""
+
+    def __init__(self):
+        super().__init__()
+        self._traits = array("Q")
+
+    def __missing__(self, piece: str) -> int:
+        text = piece.lstrip()
+        closes = text[:1].isalnum()
+        opens = closes or text in ("+", "(")
+        self._traits.fromlist([len(piece), len(text), "\n" in piece, opens, closes, *_traits(text)])
+        number = self[piece] = len(self)
+        return number
+
+    def describe(self, pieces: Sequence[str]) -> np.ndarray:
+        """Rows of width, length, line break, fitness to open and to close a span, `_traits`."""
+        numbers = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
+        table = np.frombuffer(self._traits, np.uint64).reshape(len(self), -1)
+        return np.ascontiguousarray(table.take(numbers, axis=0).T)
+
+
 class Tokens:
     """The tokens of some passages: runs of letters, runs of digits, and single other characters.
 
@@ -45,15 +68,13 @@ class Tokens:
     tokens from one batch of passages to the next.
     """
 
-    def __init__(self, passages: Iterable[str], known: dict | None = None):
+    def __init__(self, passages: Iterable[str], known: Vocabulary | None = None):
         border = [""] * 3
         found = [_TOKEN.findall(passage.rstrip()) + border for passage in passages]
         pieces = list(chain(border, *found, [""] * MAX_TOKENS))
-        numbers = {piece: number for number, piece in enumerate(dict.fromkeys(pieces))}
-        spelling = np.fromiter(map(numbers.get, pieces), np.int64, len(pieces))
-        distinct = [piece.lstrip() for piece in numbers]
-        widths = np.array([len(piece) for piece in numbers])[spelling]
-        lengths = np.array([len(text) for text in distinct])[spelling]
+        known = Vocabulary() if known is None else known
+        widths, lengths, opens_line, opens, closes, *traits = known.describe(pieces)
+        widths, lengths = widths.view(np.int64), lengths.view(np.int64)
 
         self.real = np.flatnonzero(lengths)
         openings = len(border) + offsets_of([len(tokens) for tokens in found])
@@ -63,23 +84,17 @@ class Tokens:
         self.ends = places[1:] - places[openings[self.passage]]
         self.starts = self.ends - lengths
 
-        known = {} if known is None else known
-        traits = [known.get(text) or known.setdefault(text, _traits(text)) for text in distinct]
-        traits = np.array(traits, np.uint64).T.take(spelling, axis=1)
         self._word, self._shape, self._kind, n_digits, too_large, luhn_even, luhn_odd = traits
         spaced = widths > lengths
         spaced[openings] = lengths[openings] > 0
         self._spaced = spaced.astype(np.uint64)
-        opens_line = np.array(["\n" in piece for piece in numbers])[spelling]
-        self._breaks = offsets_of((self.passage < 0) | opens_line)
+        self._breaks = offsets_of((self.passage < 0) | (opens_line > 0))
         self._n_digits, self._too_large = offsets_of(n_digits), offsets_of(too_large)
         # Luhn doubles every other digit from the end, so there are sums for odd and for even ends.
         ends_odd = self._n_digits[1:] % 2 == 1
         by_parity = (np.where(ends_odd == odd, luhn_even, luhn_odd) for odd in (False, True))
         self._luhn = np.array([offsets_of(sums) for sums in by_parity])
-        opens = [text[:1].isalnum() or text in ("+", "(") for text in distinct]
-        self._opens = np.array(opens)[spelling]
-        self._closes = np.array([text[:1].isalnum() for text in distinct])[spelling]
+        self._opens, self._closes = opens > 0, closes > 0
 
     def candidates(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first tokens, last tokens and features of the spans that start at some tokens.
@@ -180,7 +195,9 @@ class SemiCrf(NamedTuple):
         """The score of each candidate span under each label."""
         return sum(self.weights.take(column, axis=0) for column in features)
 
-    def decode(self, passages: Sequence[str], known: dict | None = None) -> list[list[Entity]]:
+    def decode(
+        self, passages: Sequence[str], known: Vocabulary | None = None
+    ) -> list[list[Entity]]:
         """The best segmentation of each passage, as (label, start, end) in code points."""
         tokens = Tokens(passages, known)
         # Leaving out a span that scores below what its neighbours could add is always better.
@@ -357,12 +374,13 @@ def _traits(text: str) -> tuple[int, ...]:
 def _slots(features: _Features, size: int) -> Iterator[np.ndarray]:
     """The rows of the weights that each feature has for `size` spans."""
     for number, parts in sorted(features.items()):
-        hashes = np.full(1, number + 1, np.uint64) * _MIXER
+        hashes = np.uint64((number + 1) * int(_MIXER) % 2**64)
         for part in parts:
-            hashes = (hashes ^ hashes >> 29) + part.astype(np.uint64, copy=False)
+            hashes ^= hashes >> 29
+            hashes += part.astype(np.uint64, copy=False)
             hashes *= _MIXER
-        slots = (hashes >> 64 - _FEATURE_BITS).view(np.int64)
-        yield slots if parts else slots.repeat(size)
+        hashes >>= 64 - _FEATURE_BITS
+        yield hashes.view(np.int64) if parts else np.full(size, hashes, np.int64)
 
 
 def _in_groups(tokens: np.ndarray) -> Iterator[np.ndarray]:

@@ -198,3 +198,12 @@ def test_a_model_can_be_trained_on_labelled_rows(spark):
     schema = "text string, spans array<struct<kind string, start long, end long>>"
     trained = pii.train(small_frame(spark, rows, schema))
     assert found_in(trained, "room 7 opens for QX-4821 only") == [("badge", "QX-4821")]
+
+
+def test_a_vocabulary_describes_each_spelling_once_and_changes_no_span(model, monkeypatch):
+    texts = [text for text, _ in made_up_passages(200, seed=3)]
+    expected, known = model.field.decode(texts), semi_crf.Vocabulary()
+    halves = [model.field.decode(half, known) for half in (texts[:100], texts[100:])]
+    assert halves[0] + halves[1] == expected
+    monkeypatch.delattr(semi_crf.Vocabulary, "__missing__")
+    assert model.field.decode(texts, known) == expected
