@@ -6,7 +6,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from salesmart.ml import classifiers, training
+from salesmart.ml import classifiers, training, tuning
 from salesmart.ml.counted_trees import bootstrap_counts
 from salesmart.ml.model import CategoryModel
 from salesmart.ml.training import fit_once
@@ -81,3 +81,15 @@ def test_folds_scored_by_counts_have_the_accuracies_of_their_rows(examples, monk
         monkeypatch.setattr(training, "MIN_ROWS_TO_COUNT", 0)
         assert mean_accuracies(prepared, grid) == by_rows
     assert len(set(by_rows.values())) == 2
+
+
+def test_a_forest_with_unexpected_thresholds_is_still_scored_exactly(examples, monkeypatch):
+    lines = examples.selectExpr(
+        "*", "hash(*) AS sales_order_number", "1 AS sales_order_line_number"
+    )
+    grid = ForestGrid(num_trees=(3,), max_depth=(4,), n_folds=2, max_search_rows=None)
+    with training.TrainingSet(lines) as prepared:
+        by_rows = mean_accuracies(prepared, grid)
+        monkeypatch.setattr(training, "MIN_ROWS_TO_COUNT", 0)
+        monkeypatch.setattr(tuning, "candidate_thresholds", lambda *_: [(1, 10.0)])
+        assert mean_accuracies(prepared, grid) == by_rows
