@@ -6,12 +6,13 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from salesmart.ml import classifiers, training, tuning
+from salesmart.ml import classifiers, counted_trees, training, tuning
 from salesmart.ml.counted_trees import bootstrap_counts
 from salesmart.ml.model import CategoryModel
 from salesmart.ml.training import fit_once
 from salesmart.ml.tuning import ForestGrid, mean_accuracies
-from tests.compare import assert_same_rows
+from salesmart.operators.frames import cached
+from tests.compare import assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,23 @@ def test_a_forest_on_counts_has_different_trees_and_finds_a_rare_category(exampl
     assert [row.predicted_category for row in rare] == ["2"] * 60
 
 
+def test_the_trees_of_a_forest_are_not_tied_to_one_executor(examples, monkeypatch):
+    plans = []
+
+    def fit(forest, rows, parameters=None):
+        plans.append(plan_of(rows))
+        return Estimator.fit(forest, rows, parameters)
+
+    monkeypatch.setattr(training, "MIN_ROWS_TO_COUNT", 0)
+    monkeypatch.setattr(classifiers.RandomForest, "fit", fit)
+    from_files = fit_once(examples, classifiers.random_forest(2, 3))
+    assert ["InMemoryTableScan" in plan for plan in plans] == [False, False]
+
+    monkeypatch.setattr(counted_trees, "for_many_jobs", cached)
+    from_cache = fit_once(examples, classifiers.random_forest(2, 3))
+    assert_same_rows(from_files.score(examples), from_cache.score(examples))
+
+
 def test_folds_scored_by_counts_have_the_accuracies_of_their_rows(examples, monkeypatch):
     lines = examples.selectExpr(
         "*", "hash(*) AS sales_order_number", "1 AS sales_order_line_number"
