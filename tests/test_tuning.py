@@ -11,7 +11,7 @@ from salesmart.ml.model import CategoryModel
 from salesmart.ml.training import TrainingSet
 from salesmart.plans import classification
 from salesmart.sources.warehouse import open_star
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 
 def test_scores_equal_those_of_separate_fits_on_the_rows(spark, model_shop):
@@ -59,6 +59,20 @@ def test_a_bounded_search_is_scored_on_every_example(spark, model_shop, monkeypa
     assert accuracy == pytest.approx(np.mean([np.mean(hits) for hits in scored]))
 
 
+def test_the_fits_of_a_search_are_not_tied_to_one_executor(spark, model_shop, monkeypatch):
+    plans = []
+
+    def fit(forest, rows):
+        plans.append(plan_of(rows))
+        return RandomForestClassifier.fit(forest, rows)
+
+    monkeypatch.setattr(classifiers.RandomForest, "fit", fit)
+    grid = tuning.ForestGrid(num_trees=(2,), max_depth=(2,), n_folds=2, max_search_rows=40)
+    with TrainingSet(split(open_star(spark, model_shop)).train) as training:
+        tuning.mean_accuracies(training, grid)
+    assert ["InMemoryTableScan" in plan for plan in plans] == [False, False]
+
+
 def test_the_search_sample_is_bounded_and_repeatable(spark, awkward_shop):
     train = split(open_star(spark, awkward_shop)).train
     one, other = (TrainingSet(rows, cache=False) for rows in (train, train.repartition(5)))
