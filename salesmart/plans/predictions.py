@@ -19,7 +19,6 @@ from salesmart.sources.files import short_lived_scratch
 from salesmart.sources.warehouse import open_star
 
 
-@short_lived_scratch()
 def future_purchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the category forest on each year after training it on the earlier years alone.
 
@@ -27,9 +26,9 @@ def future_purchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     year = F.col("calendar_year")
     examples = usable_examples(open_star(spark, data_dir), "calendar_year")
-    examples = materialize(examples.select(year, "category", *FEATURES))
-    years = sorted(row[0] for row in examples.select(year).distinct().collect())
+    examples = examples.select(year, "category", *FEATURES)
 
+    @short_lived_scratch()
     def test_on(test_year: int) -> tuple:
         training = TrainingSet(examples.where(year < test_year), cache=False)
         predictions = training.fit(random_forest()).score(examples.where(year == test_year))
@@ -37,9 +36,12 @@ def future_purchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         hit_rates = [F.avg((F.col("category") == guess).cast("int")) for guess in guesses]
         return test_year, training.size, *predictions.agg(F.count("*"), *hit_rates).first()
 
+    with cached(examples):
+        years = sorted(row[0] for row in examples.select(year).distinct().collect())
+        results = map_concurrently(spark, test_on, years[1:])
     return small_frame(
         spark,
-        map_concurrently(spark, test_on, years[1:]),
+        results,
         "calendar_year int, n_train bigint, n_test bigint, baseline_accuracy double, "
         "accuracy double",
     )
