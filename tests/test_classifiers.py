@@ -239,6 +239,21 @@ def test_the_regression_is_not_misled_by_nearly_equal_examples(spark):
     assert regression.log_loss(fitted, training.examples, ["x"]) == pytest.approx(np.log(2), 1e-3)
 
 
+@pytest.mark.parametrize("evenly", [True, False])
+def test_a_regression_shuffles_only_examples_that_lie_unevenly(spark, monkeypatch, evenly):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 6000, numPartitions=cores if evenly else 1).selectExpr(
+        "string(id % 100 + pmod(hash(id), 50) > 70) AS category", "double(id % 100) AS x"
+    )
+    with TrainingSet(rows, ["x"]) as training:
+        dealt = training.fit(classifiers.logistic_regression()).classifier
+        monkeypatch.setattr("salesmart.ml.training.MIN_ROWS_TO_LEAVE_IN_PLACE", 0)
+        fitted = training.fit(classifiers.logistic_regression()).classifier
+        in_place = "Sort" not in plan_of(fitted.summary.predictions)
+    assert in_place == (evenly or cores == 1)
+    assert regression.weights_of(fitted) == pytest.approx(regression.weights_of(dealt))
+
+
 def test_the_comparison_stores_its_winner_and_findings(spark, model_shop, examples, tmp_path):
     table = classification.model_comparison(spark, model_shop, str(tmp_path))
     rows = {row.model: row for row in table.collect()}
