@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import threading
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -11,6 +12,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# All threads share one standard output, so only one at a time may capture it.
+_CAPTURING = threading.Lock()
+
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in which every Parquet table of `folder` is a view."""
@@ -59,6 +63,6 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _CAPTURING, redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
