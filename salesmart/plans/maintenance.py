@@ -43,7 +43,14 @@ from salesmart.schema import (
 from salesmart.session import map_concurrently
 from salesmart.sources.delivery import ARRIVAL, Delivery, delivered_columns, open_delivery
 from salesmart.sources.files import output_folder
-from salesmart.sources.tables import MergeTable, SnapshotTable, TableSet, clustered
+from salesmart.sources.tables import (
+    STORED_IN,
+    MergeTable,
+    SnapshotTable,
+    TableSet,
+    clustered,
+    stored_in,
+)
 from salesmart.sources.warehouse import open_star
 from salesmart.star import REVENUE_AND_PROFIT, Star, revenue_and_profit
 
@@ -200,9 +207,10 @@ def _stage(delivery: Delivery, table: TableSpec, output: str) -> DataFrame:
 def _sales_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     precedence = [-F.col("revision_number").cast("bigint"), *ARRIVAL]
     winners = least_per_key(accepted(lines), ORDER_LINE, precedence)
-    newer = newer_versions(stored.select(*LINE_REVISION), winners, ORDER_LINE, "revision_number")
+    revisions = stored.select(*LINE_REVISION, stored_in())
+    newer = newer_versions(revisions, winners, ORDER_LINE, "revision_number")
     loaded = newer.withColumnRenamed("delivered_at", "loaded_at")
-    return loaded.select(*stored.columns, _action(F.isnotnull("replaced")))
+    return loaded.select(*stored.columns, _action(F.isnotnull("replaced")), f"replaced.{STORED_IN}")
 
 
 def _dimension_changes(stored: DataFrame, lines: DataFrame, key: Sequence[str]) -> DataFrame:

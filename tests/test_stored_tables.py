@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from salesmart.operators.frames import small_frame
+from salesmart.operators.merge import newer_versions
 from salesmart.operators.quarantine import accepted, quarantined
 from salesmart.plans import maintenance, maintenance_sql, questions, wide_tables
 from salesmart.plans.wide_tables_sql import WIDE_SALES
@@ -226,3 +228,90 @@ def test_an_upsert_returns_its_actions_from_a_scan(spark, tmp_path, no_broadcast
     assert len(sales_shuffles) == 2
     assert "Exchange" not in plan_of(merged)
     assert MergeTable(spark, f"{tmp_path}/sales", ORDER_LINE).read().columns == SALES.schema.names
+
+
+@pytest.fixture
+def scans_of(spark, monkeypatch, settings):
+    """Count the scans of a path in all that is written or collected."""
+    settings("spark.sql.maxMetadataStringLength", "2000")
+    frame = type(spark.range(0))
+    steps, write, collect = [], DataFrameWriter.parquet, frame.collect
+
+    def writing(writer, *arguments, **options):
+        steps.extend(plan_of(writer._df).split("\n\n"))
+        write(writer, *arguments, **options)
+
+    def collecting(rows):
+        steps.extend(plan_of(rows).split("\n\n"))
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    monkeypatch.setattr(frame, "collect", collecting)
+    return lambda path: sum(") Scan parquet" in step and path in step for step in steps)
+
+
+def test_an_upsert_searches_the_stored_sales_once(spark, tmp_path, no_broadcast, scans_of):
+    maintenance.sales_upsert(spark, shop_with_one_correction(tmp_path / "in"), str(tmp_path))
+    # One scan compares the revisions, and one rewrites the file of the corrected line.
+    assert scans_of("/sales/commit=0000000000") == 2
+    assert scans_of(f"/delivered_{SALES.name}/") == 1
+
+
+def test_few_corrections_do_not_shuffle_the_stored_sales(spark, tmp_path, many_partitions):
+    header = "SalesOrderNumber,SalesOrderLineNumber,RevisionNumber"
+    lines = csv_file(1, SALES.dataset, header, "1,1,2", "799,1,2", "800,1,1")
+    table = MergeTable(spark, f"{tmp_path}/sales", ORDER_LINE)
+
+    def unchanged_orders_by_file() -> list:
+        unchanged = table.read().where(~F.col("sales_order_number").isin(1, 799, 800))
+        files = unchanged.groupBy("_metadata.file_name").agg(F.collect_list("sales_order_number"))
+        return sorted(sorted(orders) for _, orders in files.collect())
+
+    first = write_shop(tmp_path / "first", map(sale, range(800)))
+    maintenance.sales_upsert(spark, first, str(tmp_path))
+    before, first_files = unchanged_orders_by_file(), set(table.read().inputFiles())
+    maintenance.sales_upsert(spark, write_shop(tmp_path / "next", lines=lines), str(tmp_path))
+    assert unchanged_orders_by_file() == before
+    assert len(first_files - set(table.read().inputFiles())) == 2
+    assert table.read().count() == 801
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_an_upsert_copes_with_null_keys_copies_and_empty_input(
+    spark, tmp_path, settings, many_partitions, broadcast_limit
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    header = "SalesOrderNumber,SalesOrderLineNumber,RevisionNumber"
+
+    def upsert(name: str, sales: list, *texts: str, into: str = "table") -> list[tuple]:
+        shop = write_shop(tmp_path / name, sales, lines=csv_file(1, SALES.dataset, header, *texts))
+        merged = maintenance.sales_upsert(spark, shop, str(tmp_path / into))
+        return rows_of(merged.select("sales_order_number", "revision_number", "action"))
+
+    # Made-up lines, one of them without its order number.
+    sales = [sale(None), sale(1), sale(1), sale(2, revision=None), sale(3)]
+    assert upsert("first", sales, ",1,2", "1,1,2", "1,1,2", "2,1,5", "4,1,1") == [
+        (None, 1, "kept"),
+        (1, 2, "updated"),
+        (2, None, "kept"),
+        (3, 1, "kept"),
+        (4, 1, "inserted"),
+    ]
+    assert upsert("second", [], "1,1,3", "3,1,2", "4,1,1") == [
+        (None, 1, "kept"),
+        (1, 3, "updated"),
+        (2, None, "kept"),
+        (3, 2, "updated"),
+        (4, 1, "kept"),
+    ]
+    assert upsert("nothing", [], into="empty") == []
+    assert upsert("one", [], "1,1,1", into="empty") == [(1, 1, "inserted")]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_new_version_must_top_every_stored_one(spark, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    stored = small_frame(spark, [(1, 1), (1, 3), (2, None), (2, 1), (None, 9)], "k int, v int")
+    incoming = small_frame(spark, [(1, 2), (2, 2), (3, 1), (None, 1)], "k int, v int")
+    newer = newer_versions(stored, incoming, ["k"], "v")
+    assert newer.sort("k").collect() == [(None, 1, None), (2, 2, (1,)), (3, 1, None)]
