star_refresh: find the delivery's headers once, not once per table

Symptom: Each of the seven tables scanned the whole delivery for its header lines, although that scan is meant to be shared.
Evidence: The event log shows seven identical jobs reading 500,333 lines each. The tables start side by side, so all of them ask for the headers before the first has remembered them.
Fix: Find the headers before the tables start, so that all seven use the one result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1409 -> 1254 s, shuffle 6.75 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 4.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 378 -> 378 MB; at 6 GB of input CPU 5974 -> 4837 s, shuffle 42.13 -> 31.77 GB, spill 1.75 -> 0.00 GB, read 44.30 -> 29.32 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 839 -> 571 MB; with hot keys, at 1 GB of input CPU 1332 -> 1246 s, shuffle 6.72 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 4.91 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -148,6 +148,8 @@ def star_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
         dimensions = {t.name: clustered(first[t], keys[t.name]) for t in STAR_TABLES if t != SALES}
         tables.replace({SALES.name: _current_sales_in_ranges(first), **dimensions})
     delivery = open_delivery(spark, data_dir).only(*(t.dataset for t in STAR_TABLES)).by_dataset()
+    # Find the headers now. Tables that ask for them side by side would each scan all the lines.
+    delivery.headers()
 
     def prepare(table: TableSpec) -> tuple[DataFrame, DataFrame]:
         stored, lines = tables.read(table.name), _stage(delivery, table, output)

@@ -232,7 +232,7 @@ def test_an_upsert_returns_its_actions_from_a_scan(spark, tmp_path, no_broadcast
 
 @pytest.fixture
 def scans_of(spark, monkeypatch, settings):
-    """Count the scans of a path in all that is written or collected."""
+    """Count the scans with a path or filter in all that is written or collected."""
     settings("spark.sql.maxMetadataStringLength", "2000")
     frame = type(spark.range(0))
     steps, write, collect = [], DataFrameWriter.parquet, frame.collect
@@ -247,7 +247,7 @@ def scans_of(spark, monkeypatch, settings):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", writing)
     monkeypatch.setattr(frame, "collect", collecting)
-    return lambda path: sum(") Scan parquet" in step and path in step for step in steps)
+    return lambda text: sum(") Scan parquet" in step and text in step for step in steps)
 
 
 def test_an_upsert_searches_the_stored_sales_once(spark, tmp_path, no_broadcast, scans_of):
@@ -315,3 +315,21 @@ def test_a_new_version_must_top_every_stored_one(spark, settings, broadcast_limi
     incoming = small_frame(spark, [(1, 2), (2, 2), (3, 1), (None, 1)], "k int, v int")
     newer = newer_versions(stored, incoming, ["k"], "v")
     assert newer.sort("k").collect() == [(None, 1, None), (2, 2, (1,)), (3, 1, None)]
+
+
+def test_a_refresh_looks_for_the_headers_once(spark, tmp_path, no_broadcast, scans_of):
+    # Made-up files: one with a repeated and a missing key, one without a header, one without rows.
+    header = "CustomerKey,EnglishOccupation"
+    lines = csv_file(1, CUSTOMERS.dataset, header, "100,Baker", "", "100,Pilot", ",Clerk")
+    lines += csv_file(2, PRODUCTS.dataset, "1,20", first=2)
+    lines += csv_file(3, SALES.dataset, "SalesOrderNumber")
+    shop = write_shop(tmp_path / "in", [sale(1), sale(1), sale(2, customer_key=None)], lines=lines)
+
+    result = maintenance.star_refresh(spark, shop, str(tmp_path))
+    assert rows_of(result) == [
+        (2020, "Cycles", "West", None, 1, 100, 40),
+        (2020, "Cycles", "West", "Pilot", 1, 100, 40),
+    ]
+    report = rows_of(SnapshotTable(spark, f"{tmp_path}/merge_report").read())
+    assert {(CUSTOMERS.name, 0, 1, 1, 1), (PRODUCTS.name, 0, 0, 4, 1)} < set(report)
+    assert scans_of(" EqualTo(line_number,1)") == 1
