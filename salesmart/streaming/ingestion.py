@@ -66,13 +66,18 @@ class SalesEnrichment(StatefulStreamJob):
         super().__init__(spark, output_dir)
         self.star = star
         self.sales = AppendTable(spark, f"{output_dir}/enriched_sales")
+        self._crowded: bool | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream.select(*LINE_REVISION, *SALES_KEYS, "sales_amount"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def enrich() -> DataFrame:
-            sales = self.star.with_sales(batch).sales_with(*self._ADDED)
+            star = self.star.with_sales(batch)
+            if self._crowded is None:
+                # The dimensions stand still, so the first batch measures them for all.
+                self._crowded = star.is_crowded(*self._ADDED)
+            sales = star.sales_with(*self._ADDED, crowded=self._crowded)
             return sales.select(*LINE_REVISION, "customer_key", "sales_amount", *self._ADDED)
 
         self.sales.append(batch_id, enrich)

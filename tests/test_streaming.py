@@ -8,9 +8,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salesmart.operators.joins import HotKeys
 from salesmart.operators.quarantine import accepted, quarantined
 from salesmart.plans.classification import store_naive_bayes
-from salesmart.schema import LINE_REVISION, PRODUCTS, SALES
+from salesmart.schema import CATEGORY_NAME, LINE_REVISION, PRODUCTS, SALES
 from salesmart.sources.csv_files import stream_csv_text
 from salesmart.sources.warehouse import open_star
 from salesmart.streaming.ingestion import CsvIngest, SalesEnrichment, SalesScoring
@@ -116,6 +117,41 @@ def test_no_row_is_lost_if_the_state_was_saved_but_not_the_rows(spark, star, str
     assert rows_of(job.catch_up(stream).select("sales_order_number")) == [(1,), (2,), (3,)]
 
 
+def test_a_stream_measures_each_dimension_once(
+    spark, star, stream_of, output, no_broadcast, monkeypatch
+):
+    measure, n_scans = HotKeys._measure, Counter()
+
+    def recording(hot_keys, key):
+        if "sales_amount" not in hot_keys.rows.columns:
+            n_scans[key] += 1
+        return measure(hot_keys, key)
+
+    monkeypatch.setattr(HotKeys, "_measure", recording)
+    stream = stream_of([sale(1)], [sale(1), sale(2, product_key=None)])
+    assert rows_of(SalesEnrichment(spark, output, star).catch_up(stream)) == [
+        (1, 1, 1, 100, 100, "Alpha Black", "Cycles", "West", DAY),
+        (2, 1, 1, 100, 100, None, None, "West", DAY),
+    ]
+    assert list(n_scans.values()) == [1] * 5
+
+
+@pytest.mark.parametrize("n_rows", [2, 2000])
+def test_a_repeated_product_key_multiplies_arriving_sales(
+    spark, stream_of, output, tmp_path, settings, n_rows
+):
+    # Only the products are too many for a broadcast.
+    settings("spark.sql.autoBroadcastJoinThreshold", "4k")
+    keys = [None, *[1] * n_rows, *range(2, 3000)]
+    products = {PRODUCTS: [(key, 10, f"P{n}") for n, key in enumerate(keys)]}
+    star = open_star(spark, write_shop(tmp_path / "in", dimensions=products))
+    stream = stream_of([], [sale(1), sale(1), sale(2, product_key=None)])
+    enriched = SalesEnrichment(spark, output, star).catch_up(stream)
+    found = Counter(rows_of(enriched.select("sales_order_number", CATEGORY_NAME)))
+    assert found == {(1, "Cycles"): n_rows, (2, None): 1}
+    assert star.is_crowded(CATEGORY_NAME) == (n_rows > 2)
+
+
 def test_a_return_can_bring_back_a_product_from_below_the_top(spark, star, stream_of, output):
     stream = stream_of(
         [sale(1), sale(2, product_key=2, sales_amount=90)],
